@@ -1,0 +1,55 @@
+"""Registry frames and Avro binary encoding.
+
+A frame is byte 0, a schema id in four big-endian bytes, then one Avro record.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from haulwatch.functions import ColumnOrName, as_column
+
+MAGIC = b"\x00"
+HEADER_BYTES = 5
+
+
+def frame_schema_id(payload: ColumnOrName) -> Column:
+    """The schema id in a payload's header; null if the payload is no frame."""
+    framed = (F.length(payload) >= HEADER_BYTES) & (F.substring(payload, 1, 1) == F.lit(MAGIC))
+    return F.when(framed, F.conv(F.hex(F.substring(payload, 2, 4)), 16, 10).cast("bigint"))
+
+
+def frame_body(payload: ColumnOrName) -> Column:
+    """The bytes behind a frame's header."""
+    return F.substr(payload, F.lit(HEADER_BYTES + 1))
+
+
+def frame(schema_id: int, *fields: Column) -> Column:
+    """A frame around a record of encoded fields."""
+    return F.concat(F.lit(MAGIC + schema_id.to_bytes(4, "big")), *fields)
+
+
+def encode_long(value: ColumnOrName) -> Column:
+    """An int or long in its shortest form: zigzag, then seven bits per byte, low bits first."""
+    value = as_column(value).cast("bigint")
+    zigzag = F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63))
+
+    def hex_byte(shift: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", zigzag, shift)
+        byte = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
+        return F.lpad(F.hex(byte), 2, "0")
+
+    shifts = F.sequence(F.lit(0), F.length(F.bin(zigzag)) - 1, F.lit(7))
+    return F.unhex(F.array_join(F.transform(shifts, hex_byte), ""))
+
+
+def encode_string(value: ColumnOrName) -> Column:
+    """A string: its length in bytes, then its UTF-8."""
+    return F.concat(encode_long(F.octet_length(value)), as_column(value).cast("binary"))
+
+
+def encode_optional(encode: Callable[[Column], Column], value: ColumnOrName) -> Column:
+    """A union whose first branch is null."""
+    value = as_column(value)
+    return F.when(value.isNull(), F.lit(b"\x00")).otherwise(F.concat(F.lit(b"\x02"), encode(value)))
