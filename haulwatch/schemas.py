@@ -6,7 +6,6 @@
 
 LOCATION_TOPIC = "vehicle-location"
 ENGINE_TOPIC = "vehicle-info"
-ALERT_TOPIC = "vehicle-alerts"
 ENRICHED_ALERT_TOPIC = "vehicle-alerts-enriched"
 
 ATTRIBUTES = ("vehicle_brand", "driver_name", "license_plate")
@@ -14,7 +13,6 @@ ATTRIBUTE_FIELDS = ", ".join(f"{name} string" for name in ATTRIBUTES)
 ALERT_FIELDS = "alert_type string, alert_value int, ts bigint"
 
 FIX = "log_seq bigint, vehicle_id bigint, ts bigint, lat double, lon double"
-READING = "log_seq bigint, vehicle_id bigint, ts bigint, engine_temperature int, average_rpm int"
 ALERT = f"log_seq bigint, vehicle_id bigint, {ALERT_FIELDS}"
 
 INPUTS = {

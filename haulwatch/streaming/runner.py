@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from haulwatch.run import Run
 from haulwatch.session import set_defaults
 from haulwatch.sinks.folders import Folder
-from haulwatch.sinks.scratch import cached
+from haulwatch.sinks.scratch import cached, scratch_folder
 from haulwatch.sinks.tables import BATCH
 
 # Vehicles never expire from the state, so it is kept on disk and not on the heap.

@@ -1,0 +1,36 @@
+"""Every job against an independent statement of its result, on three kinds of input."""
+
+import pytest
+
+from haulwatch.catalog import all_jobs
+from tests.support.awkward_fleet import awkward_tables
+from tests.support.tables import write_tables
+from tests.support.verdicts import assert_right
+
+every_job = pytest.mark.parametrize("job", all_jobs().values(), ids=all_jobs())
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@every_job
+def test_on_the_sample_fleet(spark, sample_dir, job):
+    assert_right(job, job(spark, sample_dir), sample_dir)
+
+
+@every_job
+@pytest.mark.usefixtures("as_if_large")
+def test_on_awkward_rows_split_like_hot_keys(spark, awkward_dir, job):
+    assert_right(job, job(spark, awkward_dir), awkward_dir)
+
+
+@every_job
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_right(job, job(spark, empty_dir), empty_dir)
