@@ -1,5 +1,7 @@
 """Column expressions. All of them are made of Spark's built-in functions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin`` for a non-empty list of integers, but a long list reaches Spark in one call."""
+    return F.expr(f"`{name}` IN ({', '.join(f'{number:d}L' for number in numbers)})")
+
+
 def floor_div(value: ColumnOrName, divisor: int) -> Column:
     """Whole-number division that rounds down, exact for every 64-bit value."""
     value = as_column(value)

@@ -1,14 +1,17 @@
 """Splits tracks into stays: runs of fixes that remain close to the run's first fix, its anchor."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 
-from haulwatch.kernels.slices import slice_bounds
+from haulwatch.kernels.slices import OPENS_SLICE
 from haulwatch.kernels.sphere import chord, unit_vectors
 
+FIX_COLUMNS = ("vehicle_id", "log_seq", "ts", "lat", "lon")
 PIECE = pa.schema(
     {
         "vehicle_id": pa.int64(),
@@ -23,6 +26,15 @@ PIECE = pa.schema(
         "end_ts": pa.int64(),
     }
 )
+PIECES_PER_BATCH = 10_000
+
+
+class StayRule(NamedTuple):
+    """A stay ends beyond an ``angle`` from its anchor or after a gap, and counts if it is long."""
+
+    angle: float
+    gap_ms: int
+    min_ms: int
 
 
 class Stay(NamedTuple):
@@ -36,27 +48,44 @@ class Stay(NamedTuple):
 
 
 def stay_pieces(
-    fixes: pa.Table, angle: float, gap_ms: int, min_ms: int, incoming: Mapping[int, Stay]
-) -> pa.Table:
-    """The part of each stay within each slice, if it is long or touches an end of the slice.
+    batches: Iterable[pa.RecordBatch], rule: StayRule, incoming: Mapping[int, Stay]
+) -> Iterator[pa.RecordBatch]:
+    """The part of each stay within each slice, if the stay is long or may go on in the next slice.
 
     A slice is named by the ``log_seq`` of its first fix. ``incoming`` holds the stay that is open
-    when a slice begins.
+    when a slice begins. Only one batch of fixes is held at a time.
     """
-    names = ("vehicle_id", "log_seq", "ts", "lat", "lon")
-    vehicle, seq, ts, lat, lon = (fixes[name].to_numpy().tolist() for name in names)
-    places, reach = list(zip(*unit_vectors(lat, lon).T.tolist())), chord(angle)
-    pieces = []
-    for start, end in slice_bounds(fixes):
-        label = (vehicle[start], ts[start], seq[start])
-        stay = incoming.get(seq[start], Stay(seq[start], ts[start], lat[start], lon[start], ts[start]))
+    pieces = (
+        (vehicle, ts, seq, *piece)
+        for (vehicle, ts, seq), fixes in groupby(_fixes(batches), key=itemgetter(0))
+        for piece in _pieces_of_slice(fixes, rule, incoming.get(seq))
+    )
+    while rows := list(islice(pieces, PIECES_PER_BATCH)):
+        yield pa.record_batch([list(column) for column in zip(*rows)], schema=PIECE)
+
+
+def _fixes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each fix as its slice, its time, its place in space, and the anchor that it would make."""
+    own_slice = None
+    for batch in batches:
+        places = unit_vectors(batch["lat"].to_numpy(), batch["lon"].to_numpy())
+        columns = (batch[name].to_numpy(False).tolist() for name in (OPENS_SLICE, *FIX_COLUMNS))
+        for place, opens, vehicle, seq, ts, lat, lon in zip(zip(*places.T.tolist()), *columns):
+            if opens:
+                own_slice = vehicle, ts, seq
+            yield own_slice, ts, place, (seq, ts, lat, lon)
+
+
+def _pieces_of_slice(fixes: Iterable[tuple], rule: StayRule, stay: Stay | None) -> Iterator[tuple]:
+    reach, size = chord(rule.angle), 0
+    anchor, centre, start_ts, last_ts = None, None, None, -math.inf
+    if stay is not None:
         *anchor, last_ts = stay
-        centre, first = unit_vectors([stay.lat], [stay.lon])[0].tolist(), start
-        for row in range(start, end):
-            if ts[row] - last_ts > gap_ms or math.dist(places[row], centre) > reach:
-                if row > first and (first == start or last_ts - ts[first] >= min_ms):
-                    pieces.append((*label, False, row - first, *anchor, last_ts))
-                anchor, centre, first = (seq[row], ts[row], lat[row], lon[row]), places[row], row
-            last_ts = ts[row]
-        pieces.append((*label, True, end - first, *anchor, last_ts))
-    return pa.table(list(map(list, zip(*pieces))), schema=PIECE)
+        centre, start_ts = unit_vectors([stay.lat], [stay.lon])[0].tolist(), stay.start_ts
+    for _, ts, place, own_anchor in fixes:
+        if ts - last_ts > rule.gap_ms or math.dist(place, centre) > reach:
+            if size and last_ts - start_ts >= rule.min_ms:
+                yield False, size, *anchor, last_ts
+            anchor, centre, start_ts, size = own_anchor, place, ts, 0
+        last_ts, size = ts, size + 1
+    yield True, size, *anchor, last_ts

@@ -18,36 +18,53 @@ NOISE_KM = 0.01
 MISMATCH_KM = 0.05
 # A step that differs from the straight line by more than this has left the known network.
 BREAK_KM = 2.0
+NO_ROAD = -1
 
 
 def choose_roads(fixes: pa.Table, earth_radius_km: float, gap_ms: int) -> pa.Table:
     """Replace each fix's ``candidates`` by the chosen ``road``, ``road_km`` and ``offset_km``.
 
-    ``connected`` tells whether the network leads there from the previous fix's choice. The search
-    is only run where there is something to decide, which is near junctions.
+    ``connected`` tells whether the network leads there from the previous fix's choice. A run is
+    an unbroken drive on one road, or on none: ``run_seq`` is the ``log_seq`` of its first fix and
+    ``run_index`` counts its fixes from 0. The search is only made where there is something to
+    decide, which is near junctions.
     """
     candidates = fixes["candidates"].combine_chunks()
     counts, flat = pc.list_value_length(candidates).to_numpy(), candidates.flatten()
-    chosen = np.cumsum(counts) - counts
-    ts, lat, lon = (fixes[name].to_numpy() for name in ("ts", "lat", "lon"))
+    on_road = counts > 0
+    chosen = np.where(on_road, np.cumsum(counts) - counts, NO_ROAD)
+    road_of = np.append(flat.field("road").dictionary_encode().indices, NO_ROAD)
+    seq, ts, lat, lon = (fixes[name].to_numpy() for name in ("log_seq", "ts", "lat", "lon"))
     places = unit_vectors(lat, lon)
     straight_km = earth_radius_km * np.linalg.norm(places - np.roll(places, 1, axis=0), axis=1)
 
-    in_trip = ~fixes[OPENS_SLICE].to_numpy() & (ts - np.roll(ts, 1) <= gap_ms)
-    follows = in_trip & (counts > 0) & (np.roll(counts, 1) > 0)
-    road = np.append(flat.field("road").dictionary_encode().indices, -1)[chosen]
-    undecided = follows & ((counts * np.roll(counts, 1) > 1) | (road != np.roll(road, 1)))
-    connected = follows | (fixes[OPENS_SLICE].to_numpy() & (counts > 0))
+    opens_slice = fixes[OPENS_SLICE].to_numpy()
+    in_trip = ~opens_slice & (ts - np.roll(ts, 1) <= gap_ms)
+    follows = in_trip & on_road & np.roll(on_road, 1)
+    undecided = follows & ((counts > 1) | np.roll(counts > 1, 1) | _changes(road_of[chosen]))
+    connected = follows | (opens_slice & on_road)
     for start, end in np.flatnonzero(np.diff(undecided, append=False)).reshape(-1, 2):
-        run = slice(start, end + 1)
-        choices, links = _best_path(candidates[run].to_pylist(), straight_km[run].tolist())
-        chosen[run] += choices
+        span = slice(start, end + 1)
+        choices, links = _best_path(candidates[span].to_pylist(), straight_km[span].tolist())
+        chosen[span] += choices
         connected[start + 1 : end + 1] = links
 
-    picked = flat.take(pa.array(chosen, mask=counts == 0))
-    result = {name: fixes[name] for name in ("log_seq", "vehicle_id", "trip_no", "ts", "lat", "lon")}
-    result |= {name: pc.struct_field(picked, name) for name in ("road", "road_km", "offset_km")}
-    return pa.table({**result, "connected": connected})
+    opens_run = ~in_trip | _changes(road_of[chosen]) | (on_road & ~connected)
+    run_start = np.flatnonzero(opens_run)[opens_run.cumsum() - 1]
+    picked = flat.take(pa.array(chosen, mask=~on_road))
+    return pa.table(
+        {
+            **{name: fixes[name] for name in ("log_seq", "vehicle_id", "ts", "lat", "lon")},
+            **{name: pc.struct_field(picked, name) for name in ("road", "road_km", "offset_km")},
+            "connected": connected,
+            "run_seq": seq[run_start],
+            "run_index": np.arange(len(seq)) - run_start,
+        }
+    )
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return values != np.roll(values, 1)
 
 
 def _best_path(options: list[list[dict]], straight_km: list[float]) -> tuple[list[int], list[bool]]:

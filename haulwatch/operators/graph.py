@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from haulwatch.kernels.components import label_components
 from haulwatch.sinks.scratch import scratch_folder, stage
+from haulwatch.tuning import SMALL_GRAPH_EDGES
 
-# A graph that has shrunk to this many edges is finished in one task.
-SMALL_GRAPH_OPTION = "spark.haulwatch.smallGraphEdges"
-DEFAULT_SMALL_GRAPH_EDGES = 100_000
 HOPS_PER_PASS = 4
 
 
@@ -24,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of
     the neighbour with the least hash, which shrinks any graph by a constant factor per pass.
     """
-    small = int(edges.sparkSession.conf.get(SMALL_GRAPH_OPTION, str(DEFAULT_SMALL_GRAPH_EDGES)))
+    small = SMALL_GRAPH_EDGES.get(edges.sparkSession)
     edges = stage(edges.select("a", "b"))
     renamings: list[DataFrame] = []
     while edges.count() > small:
@@ -101,7 +99,8 @@ def chain_members(links: DataFrame, most_links: int) -> list[int]:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     nearby = both_ways(edges).select("node", F.explode(F.array("node", "neighbour")).alias("near"))
-    return nearby.groupBy("node").agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("leader"))
+    leader = F.min_by("near", F.xxhash64("near", F.lit(seed)))
+    return nearby.groupBy("node").agg(leader.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions import clamp, holds
 from haulwatch.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, degrees_east
+from haulwatch.kernels.slices import MAX_ROWS_IN_MEMORY
 from haulwatch.kernels.viterbi import choose_roads
 from haulwatch.operators import roads
 from haulwatch.operators.graph import shortest_distances
-from haulwatch.operators.proximity import Neighbourhood
-from haulwatch.operators.speed import TRIP_GAP_MS, by_vehicle_time
+from haulwatch.operators.proximity import CELL, Neighbourhood
+from haulwatch.operators.series import Series
+from haulwatch.operators.speed import TRIP_GAP_MS
 from haulwatch.operators.tracks import flag_spikes
+from haulwatch.schemas import FIX
 from haulwatch.sinks.scratch import stage
 
 # A fix that is further than this from every road is on a detour.
@@ -22,8 +25,8 @@ PIECE_KM = 1.0
 UNSEEN_STRETCH_M = 5_000
 
 MATCH = (
-    "log_seq bigint, vehicle_id bigint, trip_no int, ts bigint, lat double, lon double, "
-    "road string, road_km double, offset_km double, connected boolean"
+    f"{FIX}, road string, road_km double, offset_km double, connected boolean, run_seq bigint, "
+    "run_index bigint"
 )
 
 
@@ -34,58 +37,65 @@ def match_tracks(fixes: DataFrame, routes: DataFrame) -> DataFrame:
     slice by slice, and is taken to be connected across the cuts.
     """
     fix = ["log_seq", "vehicle_id", "ts", "lat", "lon"]
-    near = Neighbourhood(PIECE_KM / 2 + SNAP_KM).pairs(
-        fixes.select(*fix), stage(_pieces(stage(roads.road_points(routes)))), "left"
-    )
+    pieces = stage(_pieces(stage(roads.road_points(routes))))
+    near = Neighbourhood(PIECE_KM / 2 + SNAP_KM).pairs(fixes.select(*fix), pieces, "left")
     candidate = F.struct("offset_km", "road", "road_km", "exits")
+
+    def is_nearest_of_its_road(option: Column, index: Column) -> Column:
+        return F.array_position("options.road", option.road) == index + 1
+
     candidates = (
         _project(near)
-        .select(*fix, F.when(F.col("offset_km") <= SNAP_KM, candidate).alias("candidate"))
-        .repartition("log_seq")
-        .groupBy(*fix, "candidate.road")
-        .agg(F.min("candidate").alias("candidate"))
-        .groupBy(*fix)
-        .agg(F.sort_array(F.collect_list("candidate")).alias("candidates"))
-    )
-    opens_trip = ~holds(F.col("elapsed_ms") <= TRIP_GAP_MS)
-    tracks = (
-        flag_spikes(stage(candidates))
-        .running(trips_begun=(F.sum, opens_trip.cast("int")))
-        .assign(trip_no=F.col("trips_begun").cast("int"))
-        .where(~F.col("is_spike"))
+        .select(CELL, *fix, F.when(F.col("offset_km") <= SNAP_KM, candidate).alias("candidate"))
+        .groupBy(*fix, CELL)
+        .agg(F.sort_array(F.collect_list("candidate")).alias("options"))
+        .select(*fix, F.filter("options", is_nearest_of_its_road).alias("candidates"))
     )
+    tracks = flag_spikes(stage(candidates)).where(~F.col("is_spike"))
     work = partial(choose_roads, earth_radius_km=EARTH_RADIUS_KM, gap_ms=TRIP_GAP_MS)
-    return tracks.map_slices(work, [*fix, "trip_no", "candidates"], MATCH)
+    return tracks.map_slices(work, [*fix, "candidates"], MATCH, MAX_ROWS_IN_MEMORY)
 
 
 def path_steps(matches: DataFrame) -> DataFrame:
     """Each trip as its consecutive stretches on one road, or on none.
 
     ``entered_by`` is ``start``, ``junction``, ``detour`` (off the roads) or ``rejoin`` (onto a
-    road by a way that the network does not know).
+    road by a way that the network does not know). Fixes are first summed up per run, so only runs
+    are put in order, to number them and to join those that a cut between slices has parted.
     """
+    runs = matches.groupBy("vehicle_id", "run_seq", "road").agg(
+        F.bool_and("connected").alias("connected"),
+        F.min_by("road_km", "run_index").alias("from_km"),
+        F.max_by("road_km", "run_index").alias("to_km"),
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("fixes"),
+    )
+    opens_trip = ~holds(F.col("start_ts") - F.col("prev_end_ts") <= TRIP_GAP_MS)
     entered_by = (
-        F.when(~holds(F.col("trip_no") == F.col("prev_trip")), "start")
+        F.when(opens_trip, "start")
         .when(F.isnull("road"), F.when(F.isnotnull("prev_road"), "detour"))
         .when(F.isnull("prev_road") | ~F.col("connected"), "rejoin")
         .when(F.col("road") != F.col("prev_road"), "junction")
     )
-    steps = (
-        by_vehicle_time(matches)
-        .lag(prev_trip="trip_no", prev_road="road")
+    numbered = (
+        Series.of(stage(runs), ["vehicle_id"], ["start_ts", "run_seq"])
+        .lag(prev_end_ts="end_ts", prev_road="road")
         .assign(entered_by=entered_by)
-        .running(step=(F.sum, F.isnotnull("entered_by").cast("int")))
+        .running(
+            trip_no=(F.sum, opens_trip.cast("int")),
+            step_no=(F.sum, F.isnotnull("entered_by").cast("int")),
+        )
     )
-    moment = F.struct("ts", "log_seq")
-    stretches = steps.rows.groupBy("vehicle_id", "trip_no", "step", "road").agg(
+    moment = F.struct("start_ts", "run_seq")
+    return numbered.rows.groupBy("vehicle_id", "trip_no", "step_no", "road").agg(
         F.max("entered_by").alias("entered_by"),
-        F.min_by("road_km", moment).alias("from_km"),
-        F.max_by("road_km", moment).alias("to_km"),
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count("*").alias("fixes"),
+        F.min_by("from_km", moment).alias("from_km"),
+        F.max_by("to_km", moment).alias("to_km"),
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("fixes").alias("fixes"),
     )
-    return stretches.withColumnRenamed("step", "step_no")
 
 
 def _pieces(points: DataFrame) -> DataFrame:
@@ -98,8 +108,9 @@ def _pieces(points: DataFrame) -> DataFrame:
         "step_lon": degrees_east("previous.lon", "lon") / parts,
         "step_km": F.col("dist_km") / parts,
     }
+    steps_in = F.col("part") - 0.5
     middles = (
-        (F.col(f"previous.{name}") + (F.col("part") - 0.5) * F.col(f"step_{name}")).alias(f"to_{name}")
+        (F.col(f"previous.{name}") + steps_in * F.col(f"step_{name}")).alias(f"to_{name}")
         for name in ("lat", "lon", "km")
     )
     return (

@@ -11,25 +11,24 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.functions import is_among
 from haulwatch.functions.geo import KM_PER_DEGREE, cartesian_km, haversine_km
 from haulwatch.operators.keyed import first_rows
 from haulwatch.sinks.scratch import stage
+from haulwatch.tuning import BUSY_CELL_ROWS, CROWDED_CELL_ROWS, SHUFFLE_PARTITIONS
 
+CELL = "_cell"
+# The edge of a cube, in radii.
 CELL_RADII = 4
 # Keeps floating-point error in the grid from losing a pair that is exactly one radius apart.
 SLACK_KM = 1e-6
 
-# The probes of a cell that has more than this many are shared out among several tasks.
-BUSY_CELL_OPTION = "spark.haulwatch.busyCellRows"
-DEFAULT_BUSY_CELL_ROWS = 2_000
 SAMPLES_PER_BUSY_CELL = 20
-# A cell that is not among this many of the busiest holds too small a share to matter.
+# A cell that is not among this many of the busiest holds too small a share to need sharing out.
 MAX_BUSY_CELLS = 2_000
 MAX_SHARES = 1_024
 
-# Nearest targets are first sought in a smaller radius where a cell has more than this many.
-CROWDED_CELL_OPTION = "spark.haulwatch.crowdedCellRows"
-DEFAULT_CROWDED_CELL_ROWS = 200
+# In a crowd the radius shrinks by this factor at a time, but not below the least radius.
 RADIUS_STEP = 8
 MIN_RADIUS_KM = 1e-4
 
@@ -49,10 +48,14 @@ class Neighbourhood:
     condition: Column | None = None
 
     def pairs(self, probes: DataFrame, targets: DataFrame, how: str = "inner") -> DataFrame:
-        """Every probe with every target near it, and their ``distance_km``."""
-        probes = probes.withColumn("_cell", self._cell("lat", "lon"))
+        """Every probe with every target near it, and their ``distance_km``.
+
+        All pairs of a probe have the same ``CELL``. To work on them without another shuffle,
+        group by that column and those in ``on`` as well.
+        """
+        probes = probes.withColumn(CELL, self._cell("lat", "lon"))
         probes, targets = _share_out_busy_cells(probes, self._copy_to_cells(targets))
-        same = {name: f"_to_{name}" for name in (*self.on, "_cell")}
+        same = {name: f"_to_{name}" for name in (*self.on, CELL)}
         distance = haversine_km("lat", "lon", "to_lat", "to_lon")
         near = [
             *(F.col(mine) == F.col(theirs) for mine, theirs in same.items()),
@@ -61,7 +64,7 @@ class Neighbourhood:
             distance <= self.radius_km,
         ]
         joined = probes.join(targets.withColumnsRenamed(same), near, how)
-        return joined.withColumn("distance_km", distance).drop("_cell", *same.values())
+        return joined.withColumn("distance_km", distance).drop(*same.values())
 
     def nearest(
         self,
@@ -83,19 +86,24 @@ class Neighbourhood:
             ties: Target columns that decide between equal distances.
             how: ``"left"`` keeps the probes that have no target, with nulls.
         """
+
+        def search(among: DataFrame, for_probes: DataFrame) -> DataFrame:
+            pairs, together = self.pairs(for_probes, among, how), {*probe_key, *self.on, CELL}
+            return first_rows(pairs, sorted(together), ["distance_km", *ties], count).drop(CELL)
+
         crowded = self._crowded_cells(targets)
         if crowded is None:
-            return first_rows(self.pairs(probes, targets, how), probe_key, ["distance_km", *ties], count)
+            return search(targets, probes)
 
-        targets = stage(first_rows(targets, [*self.on, "to_lat", "to_lon"], ties, count + 1).drop("rank"))
-        in_crowd = probes.join(crowded, self._cell("lat", "lon") == F.col("_cell"), "semi")
+        # Of the targets at one place, all but the first few lose every tie.
+        place = [*self.on, "to_lat", "to_lon"]
+        targets = stage(first_rows(targets, place, ties, count + 1).drop("rank"))
+        in_crowd = probes.join(crowded, self._cell("lat", "lon") == F.col(CELL), "semi")
         closer = replace(self, radius_km=self.radius_km / RADIUS_STEP)
         found = stage(closer.nearest(stage(in_crowd), targets, probe_key, ties, count))
         settled = found.where(F.col("rank") == count).select(*probe_key)
-        others = self.pairs(stage(probes.join(settled, list(probe_key), "anti")), targets, how)
-        return first_rows(others, probe_key, ["distance_km", *ties], count).unionByName(
-            found.join(settled, list(probe_key), "semi")
-        )
+        others = stage(probes.join(settled, list(probe_key), "anti"))
+        return search(targets, others).unionByName(found.join(settled, list(probe_key), "semi"))
 
     def _index(self, coordinate_km: Column) -> Column:
         return F.floor(coordinate_km / (CELL_RADII * self.radius_km))
@@ -109,16 +117,14 @@ class Neighbourhood:
         for axis in axes:
             indices = F.sequence(self._index(F.col(axis) - reach), self._index(F.col(axis) + reach))
             targets = targets.withColumn(axis, F.explode(indices))
-        return targets.withColumn("_cell", F.xxhash64(*self.on, *axes)).drop(*axes)
+        return targets.withColumn(CELL, F.xxhash64(*self.on, *axes)).drop(*axes)
 
     def _crowded_cells(self, targets: DataFrame) -> DataFrame | None:
         if self.radius_km / RADIUS_STEP < MIN_RADIUS_KM:
             return None
-        conf = targets.sparkSession.conf
-        limit = int(conf.get(CROWDED_CELL_OPTION, str(DEFAULT_CROWDED_CELL_ROWS)))
-        sizes = targets.groupBy(self._cell("to_lat", "to_lon").alias("_cell")).count()
-        crowded = sizes.where(F.col("count") > limit).select("_cell")
-        return None if crowded.isEmpty() else stage(crowded)
+        sizes = targets.groupBy(self._cell("to_lat", "to_lon").alias(CELL)).count()
+        crowded = sizes.where(F.col("count") > CROWDED_CELL_ROWS.get(targets.sparkSession))
+        return None if crowded.isEmpty() else stage(crowded.select(CELL))
 
 
 def _share_out_busy_cells(probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -127,19 +133,18 @@ def _share_out_busy_cells(probes: DataFrame, targets: DataFrame) -> tuple[DataFr
     Adaptive execution looks at the bytes that go into a join, and so misses a cell whose few rows
     make many pairs.
     """
-    conf = probes.sparkSession.conf
-    busy_rows = int(conf.get(BUSY_CELL_OPTION, str(DEFAULT_BUSY_CELL_ROWS)))
+    busy_rows = BUSY_CELL_ROWS.get(probes.sparkSession)
     fraction = min(1.0, SAMPLES_PER_BUSY_CELL / busy_rows)
-    sizes = probes.select("_cell").sample(fraction, seed=1).groupBy("_cell").count()
+    sizes = probes.select(CELL).sample(fraction, seed=1).groupBy(CELL).count()
     busiest = sizes.where(F.col("count") > busy_rows * fraction).orderBy(F.desc("count"))
-    cells = [row["_cell"] for row in busiest.take(MAX_BUSY_CELLS)]
+    cells = [row[CELL] for row in busiest.take(MAX_BUSY_CELLS)]
     if not cells:
         return probes, targets
-    tasks = min(int(conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
-    shares = F.when(F.col("_cell").isin(cells), tasks).otherwise(1)
+    tasks = min(SHUFFLE_PARTITIONS.get(probes.sparkSession), MAX_SHARES)
+    shares = F.when(is_among(CELL, cells), tasks).otherwise(1)
     own_share = F.pmod(F.hash(*probes.columns), shares)
     copies = targets.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return (
-        probes.withColumn("_cell", F.xxhash64("_cell", own_share)),
-        copies.withColumn("_cell", F.xxhash64("_cell", "_share")).drop("_share"),
+        probes.withColumn(CELL, F.xxhash64(CELL, own_share)),
+        copies.withColumn(CELL, F.xxhash64(CELL, "_share")).drop("_share"),
     )

@@ -1,34 +1,30 @@
 """Ordered work per key that stays parallel when one key holds a large share of the rows.
 
 A plain window sends all rows of a key to one task, and adaptive execution does not split it. Here
-a thin sample finds the keys that are too long and picks points at which to cut them into slices.
-Windows run per slice, and what a slice needs from the others (the row before it, the total so far)
-comes from a table with one row per slice. The sample decides only where the work is cut, never the
-result. Without a long key, every step is the plain window.
+long keys are cut into slices and windows run per slice. What a slice needs from the others, such as
+the total so far, is carried in from a table with one row per slice. Without a long key, every step
+is the plain window. All steps share one shuffle of the rows; a carry reads the long keys again.
+
+Example::
+
+    Series.of(fixes, keys=["vehicle_id"], order=["ts", "log_seq"])
+        .lag(prev_ts="ts")
+        .running(fixes_so_far=(F.sum, F.lit(1)))
+        .rows
 """
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from haulwatch.functions import ColumnOrName, holds
+from haulwatch.functions import ColumnOrName
 from haulwatch.kernels.slices import OPENS_SLICE, apply_to_whole_slices
-from haulwatch.sinks.scratch import cached
-
-SLICE_ROWS_OPTION = "spark.haulwatch.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
-SAMPLES_PER_SLICE = 16
-# Slices grow beyond their usual size rather than beyond this number. That bounds the collected
-# sample and the broadcast table of slices.
-MAX_SLICES = 32_768
-SLICE = "_slice"
+from haulwatch.operators.slicing import SLICE, Cuts
 
 # A total is F.sum, F.min or F.max, whose partial results can be combined, and the column it takes.
 Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
@@ -43,46 +39,50 @@ def combine(aggregate: Callable[[ColumnOrName], Column], first: Column, second:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in order within their key. Make one with :meth:`of` and finish with :attr:`rows`.
-
-    Attributes:
-        is_cut: True for the rows of keys that were cut into slices; None if no key was.
-    """
+    """Rows in order within their key. Make one with :meth:`of` and finish with :attr:`rows`."""
 
     _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: Column | None = None
+    _cuts: Cuts | None = None
+    # Until a step filters or shuffles the rows, the rows at the cuts can be copied for free.
+    _untouched: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Sample ``rows`` and cut the long keys. Without keys, all rows form one series.
 
         Key and order columns hold numbers or text without nulls, and together identify a row.
+        The rows are read more than once, and must be the same each time.
         """
-        keys, order = tuple(keys), tuple(order)
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        cuts = _choose_cuts(rows.select(*keys, *order, key_hash.alias("_key")))
-        if not cuts:
-            return cls(rows, keys, order)
-        is_cut = key_hash.isin(sorted({cut["_key"] for cut in cuts}))
-        return cls(_number_slices(rows, keys + order, cuts), keys, order, is_cut)
+        cuts = Cuts.choose(rows, keys, order)
+        return cls(cuts.number_slices(rows) if cuts else rows, tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that were added along the way."""
         return self._rows.drop(SLICE)
 
+    @property
+    def is_cut(self) -> Column | None:
+        """True for the rows of keys that were cut into slices; None if no key was."""
+        return self._cuts.is_long_key() if self._cuts else None
+
     def assign(self, **columns: Column) -> "Series":
         """Add columns that depend on their own row only."""
         return replace(self, _rows=self._rows.withColumns(columns))
 
     def where(self, condition: Column) -> "Series":
         """Leave rows out, so that later steps no longer see them."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._then(self._rows.where(condition))
 
     def lag(self, **columns: str) -> "Series":
-        """Add columns of the previous row, as ``new_name="column"``; null for a key's first row."""
+        """Add columns of the previous row, as ``new_name="column"``; null for a key's first row.
+
+        This is cheapest as the first step, when it needs no carry.
+        """
+        if self._cuts and self._untouched:
+            return self._lag_by_overlap(columns)
         return self._shift(columns, F.lag, F.max_by)
 
     def lead(self, **columns: str) -> "Series":
@@ -91,26 +91,51 @@ class Series:
 
     def running(self, **totals: Total) -> "Series":
         """Add totals over each row and all earlier rows of its key."""
-        return self._accumulate(totals, F.asc)
+        return self._accumulate(totals, F.asc, own_row=True)
+
+    def preceding(self, **totals: Total) -> "Series":
+        """Add totals over all earlier rows of each row's key; null for a key's first row."""
+        return self._accumulate(totals, F.asc, own_row=False)
 
     def remaining(self, **totals: Total) -> "Series":
         """Add totals over each row and all later rows of its key."""
-        return self._accumulate(totals, F.desc)
+        return self._accumulate(totals, F.desc, own_row=True)
+
+    def map_batches(
+        self,
+        task: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+        columns: Sequence[str],
+        schema: StructType | str,
+        max_slice_rows: int | None = None,
+    ) -> DataFrame:
+        """Stream ``columns`` through a kernel in order, flagging the first row of each slice.
+
+        Args:
+            max_slice_rows: Cut slices further, for kernels that can start afresh at any row.
+        """
+        index = F.row_number().over(self._within_slice()) - 1
+        opens = (index % max_slice_rows if max_slice_rows else index) == 0
+        flagged = self._rows.withColumn(OPENS_SLICE, opens)
+        ordered = flagged.sortWithinPartitions(*self._slice_keys, *self.order)
+        return ordered.select(*columns, OPENS_SLICE).mapInArrow(task, schema)
 
     def map_slices(
-        self, work: Callable[[pa.Table], pa.Table], columns: Sequence[str], schema: StructType | str
+        self,
+        work: Callable[[pa.Table], pa.Table],
+        columns: Sequence[str],
+        schema: StructType | str,
+        max_slice_rows: int | None = None,
     ) -> DataFrame:
-        """Run a kernel over Arrow tables that hold ``columns`` of whole slices, in order."""
-        opens = F.row_number().over(self._within_slice()) == 1
-        ordered = self._rows.withColumn(OPENS_SLICE, opens).sortWithinPartitions(
-            *self._slice_keys, *self.order
-        )
+        """Like :meth:`map_batches`, for a kernel that needs tables of whole slices."""
         task = partial(apply_to_whole_slices, work)
-        return ordered.select(*columns, OPENS_SLICE).mapInArrow(task, schema)
+        return self.map_batches(task, columns, schema, max_slice_rows)
+
+    def _then(self, rows: DataFrame) -> "Series":
+        return replace(self, _rows=rows, _untouched=False)
 
     @property
     def _slice_keys(self) -> list[str]:
-        return [*self.keys] if self.is_cut is None else [*self.keys, SLICE]
+        return [*self.keys, SLICE] if self._cuts else [*self.keys]
 
     def _within_slice(self, direction: Callable = F.asc) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys).orderBy(*map(direction, self.order))
@@ -124,14 +149,27 @@ class Series:
     def _carry_in(
         self, rows: DataFrame, carried: DataFrame, columns: Mapping[str, Column]
     ) -> "Series":
+        # There is one carry per slice, and the number of slices is bounded.
         carried = F.broadcast(carried.select(*self._slice_keys, "_carry"))
         joined = rows.join(carried, self._slice_keys, "left")
-        return replace(self, _rows=joined.withColumns(columns).drop("_carry", "_at_edge"))
+        return self._then(joined.withColumns(columns).drop("_carry", "_at_edge"))
+
+    def _lag_by_overlap(self, columns: Mapping[str, str]) -> "Series":
+        """Lend each slice's last row to the next slice for the length of the window."""
+        window = self._within_slice()
+        steps = F.when(self._cuts.ends_slice(), F.lit([0, 1])).otherwise(F.lit([0]))
+        return self._then(
+            self._rows.withColumn("_step", F.explode(steps))
+            .withColumn(SLICE, F.col(SLICE) + F.col("_step"))
+            .withColumns({name: F.lag(column).over(window) for name, column in columns.items()})
+            .where(F.col("_step") == 0)
+            .drop("_step")
+        )
 
     def _shift(self, columns: Mapping[str, str], shift: Callable, edge_of: Callable) -> "Series":
         window = self._within_slice()
         shifted = {name: shift(column).over(window) for name, column in columns.items()}
-        if self.is_cut is None:
+        if not self._cuts:
             return self.assign(**shifted)
         at_edge = shift(self.order[0]).over(window).isNull()
         values = F.struct(*(F.col(column).alias(name) for name, column in columns.items()))
@@ -145,10 +183,13 @@ class Series:
             },
         )
 
-    def _accumulate(self, totals: Mapping[str, Total], direction: Callable) -> "Series":
-        so_far = self._within_slice(direction).rowsBetween(Window.unboundedPreceding, 0)
+    def _accumulate(
+        self, totals: Mapping[str, Total], direction: Callable, own_row: bool
+    ) -> "Series":
+        last_row = Window.currentRow if own_row else -1
+        so_far = self._within_slice(direction).rowsBetween(Window.unboundedPreceding, last_row)
         local = {name: total(column).over(so_far) for name, (total, column) in totals.items()}
-        if self.is_cut is None:
+        if not self._cuts:
             return self.assign(**local)
         slices = self._per_slice(*(total(of).alias(name) for name, (total, of) in totals.items()))
         passed = self._across_slices(direction).rowsBetween(Window.unboundedPreceding, -1)
@@ -161,31 +202,3 @@ class Series:
                 for name, (total, _) in totals.items()
             },
         )
-
-
-def _choose_cuts(positions: DataFrame) -> list[Row]:
-    """Ascending positions that cut every long key into slices of about equal size."""
-    slice_rows = int(positions.sparkSession.conf.get(SLICE_ROWS_OPTION, str(DEFAULT_SLICE_ROWS)))
-    with cached(positions.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)) as thin:
-        size = thin.count()
-        if size <= SAMPLES_PER_SLICE:
-            return []
-        sample = thin.sample(min(1.0, MAX_SLICES * SAMPLES_PER_SLICE / size), seed=2).collect()
-    cuts = []
-    for _, group in groupby(sorted(sample), key=lambda row: row["_key"]):
-        points = list(group)
-        slices = round(len(points) / SAMPLES_PER_SLICE)
-        cuts += [points[len(points) * number // slices] for number in range(1, slices)]
-    return cuts
-
-
-def _number_slices(rows: DataFrame, columns: Sequence[str], cuts: list[Row]) -> DataFrame:
-    """Give each row the number of cuts at or before it, by a binary search, one bit per step."""
-    position = F.struct(*columns)
-    array_type = ArrayType(rows.select(*columns).schema)
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        middles = [{name: cut[name] for name in columns} for cut in cuts[2**bit - 1 :: 2 << bit]]
-        middle = F.get(F.from_json(F.lit(json.dumps(middles)), array_type), SLICE)
-        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + holds(middle <= position).cast("int"))
-    return rows

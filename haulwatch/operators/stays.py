@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulwatch.functions.geo import EARTH_RADIUS_KM
-from haulwatch.kernels.stays import PIECE, Stay, stay_pieces
+from haulwatch.kernels.stays import FIX_COLUMNS, PIECE, Stay, StayRule, stay_pieces
 from haulwatch.operators.series import Series
 from haulwatch.operators.speed import TRIP_GAP_MS, by_vehicle_time
 
@@ -24,12 +24,11 @@ Incoming = Mapping[int, Stay]
 
 def stays(fixes: DataFrame, radius_km: float, min_ms: int) -> DataFrame:
     """The runs of fixes that keep within ``radius_km`` of their first for at least ``min_ms``."""
+    rule = StayRule(radius_km / EARTH_RADIUS_KM, TRIP_GAP_MS, min_ms)
 
     def scan(series: Series, incoming: Incoming) -> DataFrame:
-        angle = radius_km / EARTH_RADIUS_KM
-        work = partial(stay_pieces, angle=angle, gap_ms=TRIP_GAP_MS, min_ms=min_ms, incoming=incoming)
-        columns = ["vehicle_id", "log_seq", "ts", "lat", "lon"]
-        return series.map_slices(work, columns, from_arrow_schema(PIECE))
+        task = partial(stay_pieces, rule=rule, incoming=incoming)
+        return series.map_batches(task, FIX_COLUMNS, from_arrow_schema(PIECE))
 
     tracks, incoming = by_vehicle_time(fixes), {}
     if tracks.is_cut is not None:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.functions import is_among
 from haulwatch.kernels.pacing import pick_paced, ways_through
 from haulwatch.kernels.slices import OPENS_SLICE
 from haulwatch.operators.graph import chain_members
@@ -23,7 +24,7 @@ def throttle(series: Series, pause: int) -> DataFrame:
     enters = F.lit(None).cast("boolean")
     if series.is_cut is not None:
         entries = _entries(series.where(series.is_cut), pause)
-        enters = F.when(series.is_cut, F.col("log_seq").isin(entries))
+        enters = F.when(series.is_cut, is_among("log_seq", entries))
     return series.assign(enters=enters).map_slices(
         partial(pick_paced, pause=pause), [*series.rows.columns, "enters"], series.rows.schema
     )
@@ -44,7 +45,11 @@ def _entries(series: Series, pause: int) -> list[int]:
             event_time=(-F.col("at"), F.bitwise_not("log_seq")),
         )
         firsts = ways.where(F.col(OPENS_SLICE)).groupBy(*series.keys)
-        heads = firsts.agg(F.min_by("log_seq", F.struct("at", "log_seq")), F.count("*")).collect()
-        on_chain = F.col("log_seq").isin([log_seq for *_, log_seq, _ in heads])
+        # One row per long key, of which there are fewer than slices.
+        heads = firsts.agg(
+            F.min_by("log_seq", F.struct("at", "log_seq")).alias("log_seq"),
+            F.count("*").alias("slices"),
+        ).collect()
+        on_chain = is_among("log_seq", (head.log_seq for head in heads))
         links = links.withColumns({"node": F.col("log_seq"), "on_chain": on_chain})
-        return chain_members(links, most_links=max(slices for *_, slices in heads) - 1)
+        return chain_members(links, most_links=max(head.slices for head in heads) - 1)

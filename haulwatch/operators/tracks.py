@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulwatch.functions import floor_div, holds
 from haulwatch.functions.clock import HOUR_MS, MINUTE_MS, event_date
 from haulwatch.functions.geo import EARTH_RADIUS_KM, haversine_km
+from haulwatch.kernels.slices import MAX_ROWS_IN_MEMORY
 from haulwatch.kernels.thinning import thin_tracks
 from haulwatch.operators.series import Series
 from haulwatch.operators.sessions import sessions
@@ -71,7 +72,8 @@ def speeding_episodes(fixes: DataFrame, limit_kmh: float) -> DataFrame:
     # The speeding fixes of one run have all seen the same number of calm ones.
     runs = measured_speeds(fixes).running(calm_fixes=(F.sum, (~speeding).cast("int")))
     totals = {"fixes": (F.sum, F.lit(1)), "peak_kmh": (F.max, "speed_kmh")}
-    episodes = sessions(runs.rows.where(speeding), ["vehicle_id", "calm_fixes"], TRIP_GAP_MS, totals)
+    run_key = ["vehicle_id", "calm_fixes"]
+    episodes = sessions(runs.rows.where(speeding), run_key, TRIP_GAP_MS, totals)
     return episodes.select("vehicle_id", "start_ts", "end_ts", *totals)
 
 
@@ -89,30 +91,33 @@ def flag_spikes(fixes: DataFrame) -> Series:
 
 def resample(fixes: DataFrame) -> DataFrame:
     """Each vehicle's place at every whole minute within its trips."""
-    # Of fixes with one ts the last counts: it is the one whose successor is later.
+    # Of fixes with one ts the last to arrive counts. Sorted to the front of them, it is the only
+    # one that sees nothing but earlier times, and the greatest of those is the fix before it.
+    reversed_ties = fixes.withColumn("tie", F.bitwise_not("log_seq"))
     spans = (
-        by_vehicle_time(fixes)
-        .lead(next_ts="ts")
-        .where(~F.col("next_ts").eqNullSafe(F.col("ts")))
-        .lead(next_lat="lat", next_lon="lon")
-        .rows
+        Series.of(reversed_ties, ["vehicle_id"], ["ts", "tie"])
+        .preceding(start=(F.max, F.struct("ts", "log_seq", "lat", "lon")))
+        .rows.where(~F.col("start.ts").eqNullSafe(F.col("ts")))
     )
-    length = F.col("next_ts") - F.col("ts")
-    covered_until = F.when(length <= TRIP_GAP_MS, F.col("next_ts") - 1).otherwise(F.col("ts"))
-    first_minute = floor_div(F.col("ts") + (MINUTE_MS - 1), MINUTE_MS) * MINUTE_MS
+    length = F.col("ts") - F.col("start.ts")
+    covered_from = F.when(length <= TRIP_GAP_MS, F.col("start.ts") + 1).otherwise(F.col("ts"))
+    last_minute = floor_div("ts", MINUTE_MS) * MINUTE_MS
     interpolated = F.col("minute_ts") != F.col("ts")
 
     def at_minute(name: str) -> Column:
-        share = (F.col("minute_ts") - F.col("ts")) / length
-        between = F.col(name) + (F.col(f"next_{name}") - F.col(name)) * share
+        start, share = F.col("start")[name], (F.col("minute_ts") - F.col("start.ts")) / length
+        between = start + (F.col(name) - start) * share
         return F.when(interpolated, between).otherwise(F.col(name)).alias(name)
 
-    minutes = F.sequence(first_minute, covered_until, F.lit(MINUTE_MS))
+    minutes = F.sequence(last_minute, covered_from, F.lit(-MINUTE_MS))
     return (
-        spans.where(first_minute <= covered_until)
+        spans.where(last_minute >= covered_from)
         .withColumn("minute_ts", F.explode(minutes))
         .select(
-            *("vehicle_id", "minute_ts", at_minute("lat"), at_minute("lon")),
+            "vehicle_id",
+            "minute_ts",
+            at_minute("lat"),
+            at_minute("lon"),
             interpolated.alias("interpolated"),
         )
     )
@@ -125,4 +130,4 @@ def simplify(fixes: DataFrame, tolerance_km: float) -> DataFrame:
     """
     work = partial(thin_tracks, angle=tolerance_km / EARTH_RADIUS_KM, gap_ms=TRIP_GAP_MS)
     columns = ["log_seq", "vehicle_id", "ts", "lat", "lon"]
-    return by_vehicle_time(fixes).map_slices(work, columns, FIX)
+    return by_vehicle_time(fixes).map_slices(work, columns, FIX, MAX_ROWS_IN_MEMORY)

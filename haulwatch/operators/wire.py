@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.functions import avro, floor_div
+from haulwatch.functions import floor_div
+from haulwatch.functions.frames import frame, frame_body, frame_schema_id
 from haulwatch.kernels.avro_reader import read_records
+from haulwatch.kernels.avro_writer import write_records
 
 MAX_WRITER_SCHEMAS = 10_000
 TOPIC_PARTITIONS = 3
@@ -69,7 +71,7 @@ def decode(
         return read_records(schema_ids, bodies, definitions, widened)
 
     # Marked this way, the call is not repeated for filters on its result.
-    record = read.asNondeterministic()("schema_id", avro.frame_body("payload"))
+    record = read.asNondeterministic()("schema_id", frame_body("payload"))
     schema_topic = _registered(schemas, "topic")
     reason = (
         F.when(F.isnull("payload"), "null_payload")
@@ -83,7 +85,7 @@ def decode(
         for path, kind in fields.items()
     }
     return (
-        messages.withColumn("schema_id", avro.frame_schema_id("payload"))
+        messages.withColumn("schema_id", frame_schema_id("payload"))
         .withColumn("_record", record)
         .withColumn("reason", reason)
         .withColumn("schema_version", _registered(schemas, "schema_version").cast("int"))
@@ -93,11 +95,9 @@ def decode(
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
-    """One copy of every message that did not decode, with its reason and its original bytes."""
-    return (
-        decoded.where(F.isnotnull("reason"))
-        .select("log_seq", "topic", "reason", "schema_id", "msg_key", "payload", "arrived_at")
-        .dropDuplicates(MESSAGE_KEY)
+    """The messages that did not decode, with their reasons and their original bytes."""
+    return decoded.where(F.isnotnull("reason")).select(
+        "log_seq", "topic", "reason", "schema_id", "msg_key", "payload", "arrived_at"
     )
 
 
@@ -108,15 +108,13 @@ def message_key() -> Column:
 
 def alert_payload(schema_id: int, texts: Sequence[str] = ()) -> Column:
     """An alert and any further text columns as a framed record; null where it is ``deleted``."""
-    record = avro.frame(
-        schema_id,
-        avro.encode_long("vehicle_id"),
-        avro.encode_optional(avro.encode_string, "alert_type"),
-        avro.encode_optional(avro.encode_long, "alert_value"),
-        avro.encode_optional(avro.encode_long, "ts"),
-        *(avro.encode_optional(avro.encode_string, name) for name in texts),
-    )
-    return F.when(~F.col("deleted"), record)
+
+    @F.arrow_udf("binary")
+    def write(records: pa.Array) -> pa.Array:
+        return write_records(records, required=["vehicle_id"])
+
+    record = write(F.struct("vehicle_id", *ALERT_FIELDS, *texts))
+    return F.when(~F.col("deleted"), frame(schema_id, record))
 
 
 def upsert_records(changes: DataFrame, schema_id: int, texts: Sequence[str] = ()) -> DataFrame:

@@ -34,47 +34,56 @@ CREATE TABLE enriched_history (
   vehicle_brand STRING, driver_name STRING, license_plate STRING
 ) USING parquet;
 
-/* Speeds count whole seconds, so only the first fix of a second has one, and it is measured from
-   the last fix of an earlier second. Reducing the feed to those two, then ordering seconds within
-   an hour and hours within a vehicle, bounds every window however much a vehicle sends. */
-CREATE TEMPORARY VIEW track_seconds AS
-SELECT vehicle_id, ts DIV 3600000 AS hour, min(fix) AS opening, max(fix) AS closing
-FROM (
-  SELECT vehicle_id, ts, struct(ts, log_seq, location.lat AS lat, location.lon AS lon) AS fix
-  FROM vehicle_location
-  WHERE vehicle_id IS NOT NULL AND ts >= 0 AND ts < 4000000000000
-    AND location.lat BETWEEN -90 AND 90 AND location.lon BETWEEN -180 AND 180
-)
-GROUP BY vehicle_id, hour, ts DIV 1000;
+CREATE TEMPORARY VIEW valid_fixes AS
+SELECT log_seq, vehicle_id, ts, location.lat, location.lon
+FROM vehicle_location
+WHERE vehicle_id IS NOT NULL AND ts >= 0 AND ts < 4000000000000
+  AND location.lat BETWEEN -90 AND 90 AND location.lon BETWEEN -180 AND 180;
+
+-- Great-circle km/h over whole seconds; null without an earlier fix, and within one second.
+CREATE TEMPORARY FUNCTION speed_between(
+  there STRUCT<ts: BIGINT, lat: DOUBLE, lon: DOUBLE>,
+  here STRUCT<ts: BIGINT, lat: DOUBLE, lon: DOUBLE>
+) RETURNS DOUBLE
+RETURN try_divide(
+  2 * 6371 * asin(least(1, sqrt(
+    pow(sin(radians(here.lat - there.lat) / 2), 2)
+    + cos(radians(there.lat)) * cos(radians(here.lat))
+    * pow(sin(radians(here.lon - there.lon) / 2), 2)
+  ))),
+  here.ts DIV 1000 - there.ts DIV 1000
+) * 3600;
 
-CREATE TEMPORARY VIEW track_moves AS
-WITH hours AS (
-  SELECT vehicle_id, hour, lag(max(closing)) OVER (PARTITION BY vehicle_id ORDER BY hour) AS carried
-  FROM track_seconds
-  GROUP BY vehicle_id, hour
+/* One window per vehicle would give a busy vehicle's whole track to one task. Range partitioning
+   cuts the tracks into slices of bounded size instead, whatever the clocks say. */
+CREATE TEMPORARY VIEW moves_within_slices AS
+WITH sliced AS (
+  SELECT *, spark_partition_id() AS slice
+  FROM (SELECT /*+ REPARTITION_BY_RANGE(vehicle_id, ts, log_seq) */ * FROM valid_fixes)
 )
 SELECT
-  vehicle_id,
-  opening AS here,
-  coalesce(lag(closing) OVER (PARTITION BY vehicle_id, hour ORDER BY opening.ts), carried) AS there
-FROM track_seconds JOIN hours USING (vehicle_id, hour);
+  *,
+  lag(struct(ts, lat, lon)) OVER track AS there,
+  lag(ts) OVER track IS NULL OR lead(ts) OVER track IS NULL AS at_edge
+FROM sliced
+WINDOW track AS (PARTITION BY vehicle_id, slice ORDER BY ts, log_seq);
 
-CREATE TEMPORARY VIEW vehicle_speed AS
-SELECT
-  here.log_seq,
-  vehicle_id,
-  here.ts,
-  sin(radians(here.lat - there.lat) / 2) AS north,
-  sin(radians(here.lon - there.lon) / 2) AS east,
-  sqrt(pow(north, 2) + cos(radians(there.lat)) * cos(radians(here.lat)) * pow(east, 2)) AS sine,
-  2 * 6371 * nanvl(asin(sine), pi() / 2) AS km,
-  km / (here.ts DIV 1000 - there.ts DIV 1000) * 3600 AS speed_kmh
-FROM track_moves;
+/* A slice's first fix follows the last fix of the slice before. Only those at the edges and those
+   that are known to be too fast take part in the second window. */
+CREATE TEMPORARY VIEW suspect_speeds AS
+WITH stitched AS (
+  SELECT *, coalesce(there, lag(struct(ts, lat, lon)) OVER edges) AS previous
+  FROM moves_within_slices
+  WHERE at_edge OR speed_between(there, struct(ts, lat, lon)) > ${haulwatch.limit.speed}
+  WINDOW edges AS (PARTITION BY vehicle_id, if(at_edge, NULL, slice) ORDER BY ts, log_seq)
+)
+SELECT log_seq, vehicle_id, ts, speed_between(previous, struct(ts, lat, lon)) AS speed_kmh
+FROM stitched;
 
 BEGIN
   INSERT INTO alert_history
   SELECT log_seq, vehicle_id, 'EXCESSIVE_SPEED', int(speed_kmh), ts
-  FROM vehicle_speed
+  FROM suspect_speeds
   WHERE speed_kmh > ${haulwatch.limit.speed};
 
   -- Both engine rules share one scan.

@@ -21,15 +21,20 @@ def sensor_feed_ingest(spark: SparkSession, settings: Settings | str) -> DataFra
     send a reading under another vehicle's key, and so to the wrong partition.
     """
     run = Run(spark, settings, "sensor_feed_ingest")
-    messages = run.inputs.table("wire_messages").where(F.col("topic") == ENGINE_TOPIC)
+    messages = run.inputs.table("wire_messages").where(F.col("topic") == ENGINE_TOPIC).distinct()
     key_matches = holds(F.col("msg_key") == F.col("vehicle_id").cast("string"))
     with cached(wire.decode(messages, run.inputs.writer_schemas(), wire.READING_FIELDS)) as decoded:
         run.snapshot("dead_letters").replace(wire.dead_letters(decoded))
         readings = decoded.where(F.isnull("reason")).select(
-            *("log_seq", "schema_version", "vehicle_id", "engine_temperature", "average_rpm", "ts"),
+            "log_seq",
+            "schema_version",
+            "vehicle_id",
+            "engine_temperature",
+            "average_rpm",
+            "ts",
             key_matches.alias("key_matches"),
         )
-        return run.snapshot("readings").replace(readings.distinct())
+        return run.snapshot("readings").replace(readings)
 
 
 @job
@@ -40,7 +45,7 @@ def wire_dead_letters(spark: SparkSession, settings: Settings | str) -> DataFram
     """
     run = Run(spark, settings, "wire_dead_letters")
     decoded = wire.decode(run.inputs.table("wire_messages"), run.inputs.writer_schemas(), fields={})
-    stored = run.snapshot("dead_letters").replace(wire.dead_letters(decoded))
+    stored = run.snapshot("dead_letters").replace(wire.dead_letters(decoded).distinct())
     return stored.select(
         "log_seq", "topic", "reason", "schema_id", F.length("payload").alias("payload_bytes")
     )
@@ -59,12 +64,14 @@ def alert_messages_encode(spark: SparkSession, settings: Settings | str) -> Data
         log_entries(run.inputs.table("alert_log"))
         .withColumn("log_partition", wire.topic_partition())
         .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
         .select(
             *order,
             wire.message_key().alias("msg_key"),
             wire.alert_payload(run.settings.alert_schema_id).alias("payload"),
         )
+        .sortWithinPartitions(*order)
     )
     stored = run.snapshot("messages").replace(messages, partition_by=["log_partition"])
-    return stored.select("log_seq", "msg_key", F.hex("payload").alias("payload_hex"), "log_partition")
+    return stored.select(
+        "log_seq", "msg_key", F.hex("payload").alias("payload_hex"), "log_partition"
+    )

@@ -163,7 +163,7 @@ def track_map_matching(spark: SparkSession, settings: Settings | str) -> DataFra
 
 def _read_deliveries(run: Run) -> DataFrame:
     """The roads of all readable files, after reporting the other files."""
-    parsed = stage(road_files.parse_files(run.inputs.table("road_files")))
+    parsed = stage(road_files.parse_files(run.inputs.spread("road_files")))
     unreadable = run.snapshot("unreadable_files").replace(road_files.unreadable(parsed))
     run.report(unreadable_files=unreadable.count())
     return road_files.delivered_roads(parsed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.catalog import job
 from haulwatch.run import Run
-from haulwatch.session import build_session
+from haulwatch.session import build_session, fork_session
 from haulwatch.settings import Settings
 
 # Quoted text and hints come first, so that a semicolon or a comment mark inside them is just text.
@@ -56,12 +56,13 @@ def sql_script_job(spark: SparkSession, settings: Settings | str) -> DataFrame:
     if run.settings.data_dir is None:
         raise ValueError("the alerting script reads its tables from data_dir")
     database = f"alerts_{uuid.uuid4().hex}"
-    session = spark.newSession()
-    session.conf.set("spark.haulwatch.dataDir", run.settings.data_dir)
-    session.conf.set("spark.haulwatch.outputDir", (run.folder / database).path)
-    session.conf.set("spark.haulwatch.database", database)
+    options = {
+        "spark.haulwatch.dataDir": run.settings.data_dir,
+        "spark.haulwatch.outputDir": (run.folder / database).path,
+        "spark.haulwatch.database": database,
+    }
     with resources.as_file(resources.files(__package__) / "alerting.sql") as script:
-        main([str(script)], session)
+        main([str(script)], fork_session(spark, options))
     return (
         spark.table(f"{database}.enriched_history")
         .groupBy("vehicle_id", "alert_type", "vehicle_brand")

@@ -62,7 +62,7 @@ def index_rejects(spark: SparkSession, settings: Settings | str) -> DataFrame:
     Dropped messages are kept in a table, with their payloads.
     """
     run = Run(spark, settings, "index_rejects")
-    vetted = documents.vet_messages(run.inputs.table("index_messages"))
+    vetted = documents.vet_messages(run.inputs.spread("index_messages"))
     evidence = F.when(documents.is_dropped(), F.col("payload")).alias("payload")
     outcomes = stage(vetted.select("log_seq", "topic", "outcome", evidence).distinct())
     run.snapshot("dropped").replace(outcomes.where(documents.is_dropped()))
@@ -83,7 +83,7 @@ def alert_dashboard(spark: SparkSession, settings: Settings | str) -> DataFrame:
     ``top_vehicles``, ``position_total``, ``positions_by_hour`` and ``position_map``.
     """
     marks = (
-        _indexed_fields(Inputs(spark, settings).table("index_messages"))
+        _indexed_fields(Inputs(spark, settings).spread("index_messages"))
         .select("vehicle", "ts", "alert_value", F.inline(_panel_marks()))
         .withColumn("value", F.when(F.isnotnull("alert_type"), F.col("alert_value")))
         .groupBy("panel", "label", "alert_type", "hour")

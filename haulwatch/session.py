@@ -4,18 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.app.name": "haulwatch",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than Spark's default cache holds for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving the master and cluster sizing to ``config`` or spark-submit."""
-    options = {
-        "spark.app.name": "haulwatch",
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # Recording a Python call site for every column makes building a plan several times slower.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        **(config or {}),
-    }
-    return SparkSession.builder.config(map=options).getOrCreate()
+    return SparkSession.builder.config(map={**DEFAULTS, **(config or {})}).getOrCreate()
+
+
+def fork_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session with views and options of its own: those of ``spark``, then the given ones."""
+    fork = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if fork.conf.isModifiable(name) or name.startswith("spark.haulwatch."):
+            fork.conf.set(name, value)
+    for name, value in options.items():
+        fork.conf.set(name, value)
+    return fork
 
 
 def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:

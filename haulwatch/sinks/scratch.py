@@ -2,23 +2,33 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.sinks.folders import Draft, Folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> Draft:
     """A new folder in the shared space that the cluster names in ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="haulwatch-"))
-        root = context.getCheckpointDir()
-    return Draft(Folder(spark, root) / "haulwatch")
+    folder = Draft(Folder(spark, _shared_root(spark)) / "haulwatch")
+    cleanup = _cleanup.get()
+    return folder if cleanup is None else cleanup.enter_context(folder)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """At the end of a block, remove the scratch folders that were made within it.
+
+    Results may still read from those folders, so they must be used up within the block. Outside
+    such a block scratch folders are kept.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -38,3 +48,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may do without its own."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is not None:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulwatch-"))
+    return context.getCheckpointDir()

@@ -58,40 +58,44 @@ class AppendTable:
 
     def last_batch(self) -> DataFrame:
         """The rows of the newest batch."""
-        return self.batch(max(self.folder.numbers(BATCH), default=0))
+        return self.batch(self._next_batch() - 1)
 
     def read(self, before: int | None = None, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one, perhaps only of some ``dates``."""
         return self._scan(self.parts(before), dates)
 
     def unseen(self, rows: DataFrame, batch: int, key: Sequence[str] = ("log_seq",)) -> DataFrame:
-        """One copy of each of the log messages in ``rows`` that no earlier batch stored."""
-        once = rows.dropDuplicates(list(key))
+        """The log messages in ``rows`` that no earlier batch stored."""
         if not self.parts(batch):
-            return once
+            return rows
         low, high = rows.agg(F.min("log_seq"), F.max("log_seq")).first()
         overlap = self.read(batch).where(F.col("log_seq").between(F.lit(low), F.lit(high)))
-        return once.join(overlap, list(key), "anti")
+        return rows.join(overlap, list(key), "anti")
 
     def parts(self, before: int | None = None, start: int = 0) -> list[Folder]:
-        """The fewest folders that hold each batch from ``start`` up to ``before`` once."""
-        spans = [(n, n, self.folder / f"{BATCH}{n}") for n in self.folder.numbers(BATCH)]
-        for name in (self.folder / MERGED).names():
-            first, last = map(int, name.split("-"))
-            spans.append((first, last, self.folder / MERGED / name))
-        parts = []
-        for first, last, folder in sorted(spans, key=lambda span: (span[0], -span[1])):
-            if first >= start and (before is None or last < before):
-                parts.append(folder)
-                start = last + 1
+        """The fewest folders that hold each batch from ``start`` up to ``before`` once.
+
+        Their names follow from the numbers, so a long-running stream never lists all its batches.
+        """
+        parts, end = [], self._next_batch() if before is None else before
+        while end > start:
+            size = _merge_size(end)
+            merged = self.folder / MERGED / f"{end - size}-{end - 1}"
+            if size > 1 and merged.exists():
+                parts.append(merged)
+                end -= size
+            else:
+                end -= 1
+                if (single := self.folder / f"{BATCH}{end}").exists():
+                    parts.append(single)
         return parts
 
+    def _next_batch(self) -> int:
+        return max(self.folder.numbers(BATCH), default=-1) + 1
+
     def _merge_through(self, batch: int) -> None:
-        size = 1
-        while (batch + 1) % (size * MERGE_FAN_IN) == 0:
-            size *= MERGE_FAN_IN
-        if size > 1:
-            first = batch + 1 - size
+        first = batch + 1 - _merge_size(batch + 1)
+        if first < batch:
             rows = self._condense(self._scan(self.parts(batch + 1, first)))
             (self.folder / MERGED).publish(f"{first}-{batch}", lambda to: self._write(rows, to))
 
@@ -165,3 +169,11 @@ class KeyedTable:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("changed_in"))
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop("_age")
+
+
+def _merge_size(batches: int) -> int:
+    """How many of the newest batches are merged once there are this many."""
+    size = 1
+    while batches % (size * MERGE_FAN_IN) == 0:
+        size *= MERGE_FAN_IN
+    return size

@@ -25,6 +25,11 @@ class Inputs:
         """All rows that a table holds now."""
         return self._load(name, self.spark.read, self.settings.source(name).path)
 
+    def spread(self, name: str) -> DataFrame:
+        """A table for work that is costly per row, dealt out to all cores if it has few files."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that begins with its oldest rows."""
         source = self.settings.source(name)

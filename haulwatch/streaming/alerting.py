@@ -47,6 +47,7 @@ def wire_alerting_job(spark: SparkSession, settings: Settings | str) -> DataFram
     """Go from undecoded feed messages to each vehicle's current alert in one stream.
 
     Messages that do not decode become dead letters; decoded rows that are invalid are quarantined.
+    The registry is read for every micro-batch, so a new schema version needs no restart.
     """
     run = Run(spark, settings, "wire_alerting_job")
     tables, quarantine = AlertTables(run), _quarantine(run)
@@ -55,21 +56,18 @@ def wire_alerting_job(spark: SparkSession, settings: Settings | str) -> DataFram
         F.col("topic") == schemas.ENGINE_TOPIC, feeds.ENGINE_FEED
     )
 
+    def decode(messages: DataFrame) -> DataFrame:
+        fields = wire.FIX_FIELDS | wire.READING_FIELDS
+        return wire.decode(messages.distinct(), run.inputs.writer_schemas(), fields)
+
     def handle(decoded: DataFrame, batch: int) -> None:
         dead_letters.upsert(wire.dead_letters(decoded), batch)
-        rows = (
-            decoded.withColumn("feed", feed)
-            .where(F.isnull("reason") & F.isnotnull("feed"))
-            .drop("topic", "msg_key", "payload", "schema_id", "schema_version", "reason")
-            .distinct()
-        )
+        rows = decoded.where(F.isnull("reason")).withColumn("feed", feed).dropna(subset="feed")
         quarantine.upsert(feeds.invalid_rows(rows), batch)
         changes = tables.promote(tables.detect(*feeds.split_feeds(rows), batch), batch)
         run.forward("vehicle_alerts", wire.upsert_records(changes, run.settings.alert_schema_id))
 
-    fields = wire.FIX_FIELDS | wire.READING_FIELDS
-    stream = wire.decode(run.inputs.stream("wire_messages"), run.inputs.writer_schemas(), fields)
-    run_stream(run, stream, handle, replayable=True)
+    run_stream(run, run.inputs.stream("wire_messages"), handle, replayable=True, prepare=decode)
     return tables.current.read().drop("log_seq")
 
 

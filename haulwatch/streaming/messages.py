@@ -10,7 +10,6 @@ from haulwatch.operators import documents, wire
 from haulwatch.run import Run
 from haulwatch.schemas import LOCATION_TOPIC
 from haulwatch.settings import Settings
-from haulwatch.sinks.scratch import cached
 from haulwatch.sinks.search_index import SearchIndex
 from haulwatch.sinks.tables import AppendTable, KeyedTable
 from haulwatch.streaming.runner import run_stream
@@ -26,21 +25,24 @@ OUTCOME = "log_seq bigint, topic string, outcome string"
 def location_feed_ingest(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Decode the framed position stream into a typed table with event time.
 
-    Values are stored as they were sent. Messages that do not decode become dead letters.
+    Values are stored as they were sent. Messages that do not decode become dead letters. The
+    registry is read for every micro-batch, so a new schema version needs no restart.
     """
     run = Run(spark, settings, "location_feed_ingest")
     positions = AppendTable(run.folder / "positions", POSITION)
     dead_letters = KeyedTable(run.folder / "dead_letters", wire.DEAD_LETTER, wire.MESSAGE_KEY)
 
+    def decode(messages: DataFrame) -> DataFrame:
+        return wire.decode(messages.distinct(), run.inputs.writer_schemas(), wire.FIX_FIELDS)
+
     def handle(decoded: DataFrame, batch: int) -> None:
         dead_letters.upsert(wire.dead_letters(decoded), batch)
         new = positions.unseen(decoded.where(F.isnull("reason")), batch)
         times = {"event_time": event_time("ts"), "epoch_second": epoch_second("ts")}
         positions.append(new.withColumns(times), batch)
 
-    messages = run.inputs.stream("wire_messages").where(F.col("topic") == LOCATION_TOPIC)
-    stream = wire.decode(messages, run.inputs.writer_schemas(), wire.FIX_FIELDS)
-    run_stream(run, stream, handle, replayable=True)
+    stream = run.inputs.stream("wire_messages").where(F.col("topic") == LOCATION_TOPIC)
+    run_stream(run, stream, handle, replayable=True, prepare=decode)
     return positions.read()
 
 
@@ -52,22 +54,25 @@ def search_index_export(spark: SparkSession, settings: Settings | str) -> DataFr
     topic, if set, also gets that topic's documents. The result lists the stored documents.
     """
     run = Run(spark, settings, "search_index_export")
-    indices = {topic: SearchIndex(run.folder / "indices", topic) for topic in documents.INDEXED_TOPICS}
+    folder = run.folder / "indices"
+    indices = {topic: SearchIndex(folder, topic) for topic in documents.INDEXED_TOPICS}
     outcomes = AppendTable(run.folder / "outcomes", OUTCOME)
     malformed = AppendTable(run.folder / "malformed", f"{OUTCOME}, payload string")
 
+    def vet(messages: DataFrame) -> DataFrame:
+        return documents.vet_messages(messages.distinct()).drop("document")
+
     def handle(vetted: DataFrame, batch: int) -> None:
-        with cached(outcomes.unseen(vetted, batch, wire.MESSAGE_KEY)) as new:
-            dropped = malformed.append(new.where(documents.is_dropped()), batch)
-            run.report(batch, malformed_messages=dropped.count())
-            for topic, index in indices.items():
-                accepted = documents.message_documents(new, topic)
-                index.append(accepted, batch)
-                run.forward(topic, accepted)
-            outcomes.append(new, batch)
-
-    stream = documents.vet_messages(run.inputs.stream("index_messages")).drop("document")
-    run_stream(run, stream, handle, replayable=True)
+        new = outcomes.unseen(vetted, batch, wire.MESSAGE_KEY)
+        dropped = malformed.append(new.where(documents.is_dropped()), batch)
+        run.report(batch, malformed_messages=dropped.count())
+        for topic, index in indices.items():
+            accepted = documents.message_documents(new, topic)
+            index.append(accepted, batch)
+            run.forward(topic, accepted)
+        outcomes.append(new, batch)
+
+    run_stream(run, run.inputs.stream("index_messages"), handle, replayable=True, prepare=vet)
     first, second = (_stored_documents(index, topic) for topic, index in indices.items())
     return first.unionByName(second)
 

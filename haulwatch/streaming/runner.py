@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from haulwatch.run import Run
 from haulwatch.session import set_defaults
 from haulwatch.sinks.folders import Folder
-from haulwatch.sinks.scratch import cached, scratch_folder
+from haulwatch.sinks.scratch import cached, stage, temporary_scratch
 from haulwatch.sinks.tables import BATCH
 
 # Vehicles never expire from the state, so it is kept on disk and not on the heap.
@@ -22,18 +22,26 @@ STATE_STORE = {
 Handler = Callable[[DataFrame, int], None]
 
 
-def run_stream(run: Run, stream: DataFrame, handle: Handler, *, replayable: bool) -> None:
+def run_stream(
+    run: Run,
+    stream: DataFrame,
+    handle: Handler,
+    *,
+    replayable: bool,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     """Call ``handle`` with each micro-batch and its number, until the stream ends or is stopped.
 
     Args:
         replayable: Whether ``handle`` recognises rows that it has seen. Only then may a new
             consumer read the inputs again into the same tables.
+        prepare: Batch work that is done once, however often ``handle`` reads the result.
     """
     first = _first_batch(run, replayable)
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            handle(rows, first + batch_id)
+        with temporary_scratch(), cached(prepare(rows)) as prepared:
+            handle(prepared, first + batch_id)
 
     _start_and_wait(run, stream.writeStream.foreachBatch(process))
 
@@ -46,8 +54,8 @@ def run_aggregate(run: Run, aggregate: DataFrame, handle: Handler) -> None:
     def process(groups: DataFrame, batch_id: int) -> None:
         # Spark commits its state only if the batch is read to its end, also on a retry that finds
         # all tables written.
-        with scratch_folder(run.spark) as scratch:
-            handle(scratch.write_rows(groups), first + batch_id)
+        with temporary_scratch():
+            handle(stage(groups), first + batch_id)
 
     _start_and_wait(run, aggregate.writeStream.outputMode("update").foreachBatch(process))
 

@@ -1,25 +1,29 @@
-"""The shared Spark session and data folders."""
+"""The shared Spark sessions and data folders, and the ``side_by_side`` marker."""
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from haulwatch import build_session
-from haulwatch.operators import graph, proximity, series
+from haulwatch import build_session, tuning
+from haulwatch.session import fork_session
 
 pytest.register_assert_rewrite("tests.support")
 
 # Thresholds so low that a few hundred rows take the paths meant for hot keys and large graphs.
 AS_IF_LARGE = {
-    series.SLICE_ROWS_OPTION: 24,
-    proximity.BUSY_CELL_OPTION: 3,
-    proximity.CROWDED_CELL_OPTION: 4,
-    graph.SMALL_GRAPH_OPTION: 5,
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+    tuning.SLICE_ROWS.name: "24",
+    tuning.BUSY_CELL_ROWS.name: "3",
+    tuning.CROWDED_CELL_ROWS.name: "4",
+    tuning.SMALL_GRAPH_EDGES.name: "5",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
 }
+CASES_AT_ONCE = 5
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -41,15 +45,32 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    for name, value in AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_IF_LARGE:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session that splits small inputs as it would split large ones."""
+    return fork_session(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all selected cases of a ``side_by_side`` test when its first case comes up.
+
+    A job on a few rows mostly waits for Spark to plan and schedule, so several fit on one machine.
+    The cases share their fixtures, and each reports its own outcome.
+    """
+    if pyfuncitem.get_closest_marker("side_by_side") is None:
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.obj
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+            for case in pyfuncitem.session.items:
+                if case.obj is test:
+                    case.stash[OUTCOME] = pool.submit(test, **shared | case.callspec.params)
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -8,7 +8,7 @@ from operator import itemgetter
 import numpy as np
 
 from haulwatch.plans.search_sql import WITH_VETTED_MESSAGES
-from haulwatch.plans.tracks_sql import GPS_SPIKES, TRIP_SUMMARY
+from haulwatch.plans.tracks_sql import GPS_SPIKES
 from haulwatch.relations_sql import WITH_RELATIONS
 from tests.support import avro
 from tests.support.brute_force import haversine, pick, tracks
@@ -91,15 +91,21 @@ def worst_fix(span: Rows) -> tuple[float, int]:
     return max(((error(fix), at) for at, fix in enumerate(span[1:-1], 1)), default=(0, 0))
 
 
+def trips(track: Rows) -> list[Rows]:
+    """A track split at its long pauses."""
+    gaps = (at for at in range(1, len(track)) if track[at]["ts"] - track[at - 1]["ts"] > 600_000)
+    return [track[start:end] for start, end in pairwise([0, *gaps, len(track)])]
+
+
 def track_simplify(rows: Rows, tables: Tables) -> None:
     kept, needed, originals = {row["log_seq"] for row in rows}, 0, []
+    columns = ("log_seq", "vehicle_id", "ts", "lat", "lon")
     for track in tracks(tables):
-        gaps = (at for at in range(1, len(track)) if track[at]["ts"] - track[at - 1]["ts"] > 600_000)
-        for trip in (track[start:end] for start, end in pairwise([0, *gaps, len(track)])):
+        for trip in trips(track):
             marks = [at for at, fix in enumerate(trip) if fix["log_seq"] in kept]
             assert (marks[0], marks[-1]) == (0, len(trip) - 1)
             assert all(worst_fix(trip[a : b + 1])[0] <= 0.1 for a, b in pairwise(marks))
-            originals += [pick(trip[at], "log_seq", "vehicle_id", "ts", "lat", "lon") for at in marks]
+            originals += [pick(trip[at], *columns) for at in marks]
             needed += min(len(trip), 2)
             spans = [trip]
             while spans:
@@ -112,20 +118,21 @@ def track_simplify(rows: Rows, tables: Tables) -> None:
 
 
 def track_map_matching(rows: Rows, tables: Tables) -> None:
-    trips = tables.sql(f"""
-        SELECT vehicle_id, trip_no, fixes - (
-            SELECT count(*) FROM ({GPS_SPIKES})
-            WHERE vehicle_id = trip.vehicle_id AND ts BETWEEN start_ts AND end_ts) AS fixes
-        FROM ({TRIP_SUMMARY}) trip""")
-    trip, covered = itemgetter("vehicle_id", "trip_no"), {}
-    for key, group in groupby(sorted(rows, key=itemgetter("vehicle_id", "step_no")), key=trip):
+    spikes, sizes = {spike["log_seq"] for spike in tables.sql(GPS_SPIKES)}, {}
+    for track in tracks(tables):
+        sound = [fix for fix in track if fix["log_seq"] not in spikes]
+        for trip_no, fixes in enumerate(trips(sound), 1):
+            sizes[fixes[0]["vehicle_id"], trip_no] = len(fixes)
+    covered, ordered = {}, sorted(rows, key=itemgetter("vehicle_id", "step_no"))
+    for trip, group in groupby(ordered, key=itemgetter("vehicle_id", "trip_no")):
         steps = list(group)
-        covered[key] = sum(step["fixes"] for step in steps)
-        assert [step["entered_by"] == "start" for step in steps] == [True] + [False] * (len(steps) - 1)
+        covered[trip] = sum(step["fixes"] for step in steps)
+        assert steps[0]["entered_by"] == "start"
         for earlier, later in pairwise(steps):
             assert earlier["end_ts"] <= later["start_ts"]
+            assert later["entered_by"] != "start"
             assert (later["entered_by"] == "detour") == (later["road"] is None)
-    assert covered == {trip(row): row["fixes"] for row in trips if row["fixes"]}
+    assert covered == sizes
 
 
 def alert_dashboard(rows: Rows, tables: Tables) -> None:

@@ -2,15 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,22 +71,6 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
         assert all(map(_same, mine, theirs)), f"{mine} != {theirs}"
 
 
-@contextmanager
-def options(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Set session options for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _sorted(rows: Rows) -> list[tuple]:
     def plain(value: object) -> object:
         if isinstance(value, datetime) and value.tzinfo:

@@ -7,6 +7,7 @@ from tests.support.awkward_fleet import awkward_tables
 from tests.support.tables import write_tables
 from tests.support.verdicts import assert_right
 
+pytestmark = pytest.mark.side_by_side
 every_job = pytest.mark.parametrize("job", all_jobs().values(), ids=all_jobs())
 
 
@@ -26,9 +27,8 @@ def test_on_the_sample_fleet(spark, sample_dir, job):
 
 
 @every_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_rows_split_like_hot_keys(spark, awkward_dir, job):
-    assert_right(job, job(spark, awkward_dir), awkward_dir)
+def test_on_awkward_rows_split_like_hot_keys(as_if_large, awkward_dir, job):
+    assert_right(job, job(as_if_large, awkward_dir), awkward_dir)
 
 
 @every_job
