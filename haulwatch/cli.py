@@ -6,22 +6,17 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from haulwatch.catalog import all_jobs
 from haulwatch.session import build_session
 from haulwatch.settings import Settings
+from haulwatch.sinks.scratch import temporary_scratch
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, and show or write its result."""
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="haulwatch", description="Run a fleet telemetry job.")
-    parser.add_argument("job", nargs="?", choices=jobs, metavar="job", help="omit to list the jobs")
-    parser.add_argument("--settings", help="TOML file with sources, sinks and limits")
-    parser.add_argument("--data-dir", help="folder with the input tables")
-    parser.add_argument("--output-dir", help="folder in which jobs keep their tables")
-    parser.add_argument("--result", help="new folder for the result as Parquet; else it is shown")
-    options = parser.parse_args(arguments)
-
+    jobs, options = all_jobs(), _parse(arguments)
     if options.job is None:
         for name, function in jobs.items():
             print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
@@ -35,8 +30,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
         data_dir=options.data_dir or settings.data_dir,
         output_dir=options.output_dir or settings.output_dir,
     )
-    result = jobs[options.job](build_session(), settings)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=40)
+    with temporary_scratch():
+        result = jobs[options.job](spark or build_session(), settings)
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show(truncate=40)
+
+
+def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="haulwatch", description="Run a fleet telemetry job.")
+    parser.add_argument("job", nargs="?", help="the job's name; omit it to list the jobs")
+    parser.add_argument("--settings", help="TOML file with sources, sinks and limits")
+    parser.add_argument("--data-dir", help="folder with the input tables")
+    parser.add_argument("--output-dir", help="folder for the job's tables; else they are not kept")
+    parser.add_argument("--result", help="new folder for the result as Parquet; else it is shown")
+    options = parser.parse_args(arguments)
+    if options.job is not None and options.job not in all_jobs():
+        parser.error(f"there is no job {options.job!r}; run without arguments to list the jobs")
+    if options.job is not None and not (options.settings or options.data_dir):
+        parser.error("name the inputs with --data-dir or --settings")
+    return options

@@ -13,7 +13,7 @@ LONG_SPAN = 256
 
 
 def thin_tracks(fixes: pa.Table, angle: float, gap_ms: int) -> pa.Table:
-    """Keep each trip's ends, then the worst fix of every span that is still more than ``angle`` off.
+    """Keep each trip's ends, then the worst fix of every span that is more than ``angle`` off.
 
     All spans of all trips in the table are refined together, one level per pass.
     """

@@ -14,6 +14,7 @@ from haulwatch.sinks.scratch import stage
 STYLES = 3
 MIN_SPEEDS = 20
 FEATURES = ("mean_kmh", "speeding_share")
+# Steps per feature, which bound the size of the collected histogram.
 HISTOGRAM_STEPS = 128
 STARTS = 30
 MAX_PASSES = 50
@@ -42,8 +43,10 @@ def driving_style_clusters(spark: SparkSession, settings: Settings | str) -> Dat
         .drop("speeds")
     )
     styled = assign_styles(vehicles)
-    centres = (F.avg(name).alias(name) for name in FEATURES)
-    run.snapshot("centres").replace(styled.groupBy("style").agg(F.count("*").alias("vehicles"), *centres))
+    centres = styled.groupBy("style").agg(
+        F.count("*").alias("vehicles"), *(F.avg(name).alias(name) for name in FEATURES)
+    )
+    run.snapshot("centres").replace(centres)
     return styled
 
 

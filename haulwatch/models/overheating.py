@@ -29,7 +29,7 @@ FEATURES = (
     "usual_rpm",
     "recent_overheat",
 )
-# Each reading takes up to three places in the time order. At one ts, overheats come first and
+# Each reading takes two of three roles in the time order. At one ts, overheats come first and
 # evidence last, so a question sees only strictly later overheats and strictly earlier evidence.
 OUTCOME, QUESTION, EVIDENCE = 0, 1, 2
 
@@ -65,8 +65,9 @@ def examples(readings: DataFrame, limits: AlertLimits) -> DataFrame:
     def evidence(value: Column) -> Column:
         return F.when(role == EVIDENCE, value)
 
+    in_roles = readings.withColumn("role", F.explode(roles))
     timeline = (
-        Series.of(readings.withColumn("role", F.explode(roles)), ["vehicle_id"], ["ts", "role", "log_seq"])
+        Series.of(in_roles, ["vehicle_id"], ["ts", "role", "log_seq"])
         .running(
             earlier=(F.sum, evidence(F.lit(1))),
             sum_engine_temperature=(F.sum, evidence(F.col("engine_temperature"))),
@@ -88,7 +89,11 @@ def examples(readings: DataFrame, limits: AlertLimits) -> DataFrame:
 
     fading = F.exp((F.col("last_overheat") - F.col("ts")) / HORIZON_MS)
     return timeline.rows.where(role == QUESTION).select(
-        *("log_seq", "vehicle_id", "held_out", "engine_temperature", "average_rpm"),
+        "log_seq",
+        "vehicle_id",
+        "held_out",
+        "engine_temperature",
+        "average_rpm",
         holds(F.col("next_overheat") - F.col("ts") <= HORIZON_MS).alias("overheats"),
         rise("engine_temperature").alias("temperature_rise"),
         rise("average_rpm").alias("rpm_rise"),

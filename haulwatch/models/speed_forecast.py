@@ -41,7 +41,11 @@ def next_speed_forecast(spark: SparkSession, settings: Settings | str) -> DataFr
         estimator = LinearRegression(labelCol="speed_kmh", solver="normal", regParam=1e-3)
         scored = fit_and_save(run, estimator, FEATURES, training).transform(rows)
     result = scored.select(
-        *("log_seq", "vehicle_id", "speed_kmh", "prev_speed_kmh", "held_out"),
+        "log_seq",
+        "vehicle_id",
+        "speed_kmh",
+        "prev_speed_kmh",
+        "held_out",
         clamp("prediction", SLOW_KMH, FAST_KMH).alias("predicted_kmh"),
     )
     errors = result.where("held_out").agg(
@@ -60,23 +64,25 @@ def examples(fixes: DataFrame) -> DataFrame:
     """
     exact = clamp(F.col("km") / F.col("elapsed_ms") * HOUR_MS, SLOW_KMH, FAST_KMH)
     own = ["log_seq", "vehicle_id", "held_out", "speed_kmh"]
-    speeds = stage(cruising_speeds(fixes).select(*own, "ts", "elapsed_ms", exact.alias("exact_kmh")))
+    speeds = cruising_speeds(fixes).select(*own, "ts", "elapsed_ms", exact.alias("exact_kmh"))
     history = (
-        by_vehicle_time(speeds)
-        .running(so_far=(F.sum, F.lit(1)), sum_kmh=(F.sum, "speed_kmh"))
-        .assign(mean_kmh=F.col("sum_kmh") / F.col("so_far"))
+        by_vehicle_time(stage(speeds))
         .lag(
             prev_ts="ts",
             prev_elapsed_ms="elapsed_ms",
             prev_speed_kmh="speed_kmh",
             prev_exact_kmh="exact_kmh",
-            usual_kmh="mean_kmh",
         )
+        .preceding(earlier=(F.sum, F.lit(1)), earlier_kmh=(F.sum, "speed_kmh"))
+        .assign(usual_kmh=F.col("earlier_kmh") / F.col("earlier"))
         .lag(older_kmh="prev_exact_kmh")
     )
     shakiness = SHAKY_MS / (SHAKY_MS + F.col("prev_elapsed_ms"))
     return history.rows.where(F.col("ts") - F.col("prev_ts") <= TRIP_GAP_MS).select(
-        *(*own, "prev_speed_kmh", "prev_exact_kmh", "usual_kmh"),
+        *own,
+        "prev_speed_kmh",
+        "prev_exact_kmh",
+        "usual_kmh",
         F.coalesce("older_kmh", "prev_exact_kmh").alias("older_exact_kmh"),
         (shakiness * (F.col("prev_exact_kmh") - F.col("usual_kmh"))).alias("shaky_deviation"),
     )

@@ -45,15 +45,22 @@ def speed_alerts(speeds: DataFrame, limits: AlertLimits) -> DataFrame:
 
 def sensor_alerts(readings: DataFrame, limits: AlertLimits) -> DataFrame:
     """Up to two alerts per reading, from a single scan. Works on streams too."""
+
+    def outcome(alert_type: str, measure: str, raised: Column) -> Column:
+        return F.struct(
+            F.lit(alert_type).alias("alert_type"),
+            F.col(measure).alias("alert_value"),
+            raised.alias("raised"),
+        )
+
     hot, revving = is_overheating(limits), is_over_revving(limits)
-    rules = F.stack(
-        F.lit(2),
-        *(F.lit(OVERHEATING), F.col("engine_temperature"), hot),
-        *(F.lit(OVER_REVVING), F.col("average_rpm"), revving),
+    outcomes = F.array(
+        outcome(OVERHEATING, "engine_temperature", hot),
+        outcome(OVER_REVVING, "average_rpm", revving),
     )
     return (
         readings.where(hot | revving)
-        .select("log_seq", "vehicle_id", "ts", rules.alias("alert_type", "alert_value", "raised"))
+        .select("log_seq", "vehicle_id", "ts", F.inline(outcomes))
         .where("raised")
         .select(*ALERT_COLUMNS)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulwatch.functions import holds
 from haulwatch.functions.plates import is_plate, plate_for
 from haulwatch.operators.alerts import enrich
-from haulwatch.operators.keyed import any_null, latest, require_key
+from haulwatch.operators.keyed import any_null, earliest, latest, require_key
 from haulwatch.operators.series import Series
 from haulwatch.operators.time_joins import as_of
 from haulwatch.schemas import ATTRIBUTES
@@ -28,6 +28,11 @@ def incomplete_requests(requests: DataFrame) -> DataFrame:
     return requests.where(any_null(["vehicle_id", *ATTRIBUTES])).distinct()
 
 
+def first_requests(requests: DataFrame) -> DataFrame:
+    """Each vehicle's oldest complete request."""
+    return earliest(complete_requests(requests), ["vehicle_id"], REQUEST_ORDER)
+
+
 def require_valid(dimension: DataFrame) -> None:
     """Fail unless there is one row per vehicle, without nulls."""
     require_key(dimension, "vehicle_id", ATTRIBUTES)
@@ -92,6 +97,29 @@ def violations(requests: DataFrame, description: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(description: DataFrame) -> DataFrame:
+    """Each rare ``spelling`` of a brand or driver, beside the ``usual_spelling`` of that name.
+
+    Spellings mean the same name if they differ only in case, white space or Unicode form.
+    """
+    tidy = F.trim(F.regexp_replace("spelling", r"[\s\p{Z}]+", " "))
+    spellings = (
+        description.unpivot([], ["vehicle_brand", "driver_name"], "attribute", "spelling")
+        .groupBy("attribute", "spelling")
+        .agg(F.count("*").alias("vehicles"))
+        .withColumn("name", F.collate(tidy, "UNICODE_CI"))
+    )
+    usual = spellings.groupBy("attribute", "name").agg(
+        F.min_by("spelling", F.struct(-F.col("vehicles"), "spelling")).alias("usual_spelling"),
+        F.max("vehicles").alias("usual_vehicles"),
+    )
+    return (
+        spellings.join(usual, ["attribute", "name"])
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .drop("name")
+    )
+
+
 def versions(description: DataFrame, requests: DataFrame) -> DataFrame:
     """Every version of each vehicle's attributes, with the period in which it held."""
     effective = latest(complete_requests(requests), ["vehicle_id", "requested_at"], ["request_id"])

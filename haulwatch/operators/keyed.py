@@ -33,6 +33,11 @@ def first_rows(
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def of_vehicles(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of the vehicles that occur in ``others``, however often."""
+    return rows.join(others.select("vehicle_id").distinct(), "vehicle_id", "semi")
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether one of the columns is null."""
     return F.array_contains(F.array(*map(F.isnull, columns)), True)

@@ -25,8 +25,12 @@ def road_points(routes: DataFrame) -> DataFrame:
     """
 
     def sortable(point: Column, position: Column) -> Column:
-        km = F.coalesce(point.km, F.lit(0.0)).alias("km")
-        return F.struct(km, position.alias("position"), point.lat.alias("lat"), point.lon.alias("lon"))
+        return F.struct(
+            F.coalesce(point.km, F.lit(0.0)).alias("km"),
+            position.alias("position"),
+            point.lat.alias("lat"),
+            point.lon.alias("lon"),
+        )
 
     def usable(point: Column) -> Column:
         return is_on_globe(point.lat, point.lon) & (F.abs(point.km) < float("inf"))
@@ -45,8 +49,13 @@ def road_points(routes: DataFrame) -> DataFrame:
         .select(
             "road",
             (F.col("index") + 1).alias("point_no"),
-            *("pair.own.km", "pair.own.lat", "pair.own.lon", "pair.previous"),
-            *("first_km", "last_km", "points"),
+            "pair.own.km",
+            "pair.own.lat",
+            "pair.own.lon",
+            "pair.previous",
+            "first_km",
+            "last_km",
+            "points",
         )
     )
 
@@ -69,7 +78,10 @@ def driving_seconds(km: ColumnOrName, speed_kmh: ColumnOrName) -> Column:
 def match_to_roads(fixes: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``road``, ``km`` and ``distance_km`` of each fix's nearest road point within 1 km."""
     targets = road_points(routes).select(
-        *("road", "km", "first_km", "last_km"),
+        "road",
+        "km",
+        "first_km",
+        "last_km",
         F.col("lat").alias("to_lat"),
         F.col("lon").alias("to_lon"),
     )

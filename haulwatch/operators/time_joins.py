@@ -48,10 +48,12 @@ def closest(
     Of equally near events the least by (``ts``, ``log_seq``) is taken.
     """
     answers = events.select(*keys, F.struct(*values).alias("_values"), *_at(DEVICE_TIME, EVENT))
+    looking_back = F.struct("_time", F.bitwise_not("_tie"), "_values")
+    looking_ahead = F.struct("_time", "_tie", "_values")
     series = (
         _interleave(probes.select("*", *_at(DEVICE_TIME, PROBE)), answers, keys)
-        .running(_last=(F.max, _of_role(EVENT, F.struct("_time", F.bitwise_not("_tie"), "_values"))))
-        .remaining(_next=(F.min, _of_role(EVENT, F.struct("_time", "_tie", "_values"))))
+        .running(_last=(F.max, _of_role(EVENT, looking_back)))
+        .remaining(_next=(F.min, _of_role(EVENT, looking_ahead)))
     )
     since, until = F.col("_time") - F.col("_last._time"), F.col("_next._time") - F.col("_time")
     chosen = F.when((since <= within_ms) & ~holds(until < since), F.col("_last._values")).when(

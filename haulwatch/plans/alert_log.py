@@ -24,7 +24,8 @@ def alert_log_compaction(spark: SparkSession, settings: Settings | str) -> DataF
     run = Run(spark, settings, "alert_log_compaction")
     log = run.inputs.table("alert_log")
     compacted = run.snapshot("alert_log").replace(
-        latest(log, ["vehicle_id"], ["log_seq"]), verify=lambda rows: require_key(rows, "vehicle_id")
+        latest(log, ["vehicle_id"], ["log_seq"]),
+        verify=lambda rows: require_key(rows, "vehicle_id"),
     )
     dropped = log.groupBy("vehicle_id").agg((F.count("*") - 1).alias("superseded"))
     return (
@@ -49,7 +50,9 @@ def alert_changelog(spark: SparkSession, settings: Settings | str) -> DataFrame:
         .lag(previous="alert")
         .rows.where(~old.eqNullSafe(new))
         .select(
-            *("log_seq", "vehicle_id", change_type.alias("change_type")),
+            "log_seq",
+            "vehicle_id",
+            change_type.alias("change_type"),
             *(old[field].alias(f"old_{name}") for name, field in fields.items()),
             *(new[field].alias(f"new_{name}") for name, field in fields.items()),
         )
@@ -103,11 +106,12 @@ def alert_brand_rollup(spark: SparkSession, settings: Settings | str) -> DataFra
 def top_alerting_drivers(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Rank the ten drivers with the most alerts of each type in each week."""
     inputs = Inputs(spark, settings)
-    ranking = Window.partitionBy("week_start", "alert_type").orderBy(F.desc("alerts"), "driver_name")
+    chart = ["week_start", "alert_type"]
+    ranking = Window.partitionBy(*chart).orderBy(F.desc("alerts"), "driver_name")
     return (
         _per_vehicle(inputs, week_start(event_date("ts")).alias("week_start"))
         .join(inputs.description(), "vehicle_id")
-        .groupBy("week_start", "alert_type", "driver_name")
+        .groupBy(*chart, "driver_name")
         .agg(
             F.sum("alerts").alias("alerts"),
             F.count("*").alias("vehicles"),
@@ -115,7 +119,7 @@ def top_alerting_drivers(spark: SparkSession, settings: Settings | str) -> DataF
         )
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= TOP_DRIVERS)
-        .select("week_start", "alert_type", "place", "driver_name", "alerts", "vehicles", "max_value")
+        .select(*chart, "place", "driver_name", "alerts", "vehicles", "max_value")
     )
 
 

@@ -94,7 +94,8 @@ def sensor_alerts_located(spark: SparkSession, settings: Settings | str) -> Data
     """Put engine alerts on the map at their vehicle's last known position, with that fix's age."""
     inputs = Inputs(spark, settings)
     raised = alerts.sensor_alerts(inputs.readings(), inputs.settings.limits)
-    located = as_of(raised, inputs.fixes(), ["vehicle_id"], ["lat", "lon", F.col("ts").alias("fix_ts")])
+    position = ["lat", "lon", F.col("ts").alias("fix_ts")]
+    located = as_of(raised, inputs.fixes(), ["vehicle_id"], position)
     return located.withColumn("fix_age_ms", F.col("ts") - F.col("fix_ts")).drop("fix_ts")
 
 
@@ -171,7 +172,9 @@ def _write_backfill(inputs: Inputs, folder: Folder) -> None:
 
 def _sweep(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Try all candidate limits in one pass: count per vehicle, add up, then unfold into rows."""
-    trials = {f"{kind}_{limit}": (kind, limit) for kind in measures for limit in CANDIDATE_LIMITS[kind]}
+    trials = {
+        f"{kind}_{limit}": (kind, limit) for kind in measures for limit in CANDIDATE_LIMITS[kind]
+    }
     per_vehicle = rows.groupBy("vehicle_id").agg(
         *(F.count(measure).alias(kind) for kind, measure in measures.items()),
         *(

@@ -10,6 +10,7 @@ from haulwatch.functions.clock import utc_date
 from haulwatch.run import Run
 from haulwatch.settings import Settings
 from haulwatch.sinks.folders import Draft
+from haulwatch.sinks.scratch import stage
 from haulwatch.sinks.snapshots import publish_version
 
 RETENTION = timedelta(days=7)
@@ -26,7 +27,12 @@ def location_archive_retention(spark: SparkSession, settings: Settings | str) ->
     """
     run = Run(spark, settings, "location_archive_retention")
     log = run.inputs.table("vehicle_location").withColumn("arrival_date", utc_date("arrived_at"))
-    newest = log.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+    received = stage(
+        log.groupBy("arrival_date").agg(
+            F.count("*").alias("rows"), F.max("arrived_at").alias("newest")
+        )
+    )
+    (newest,) = received.agg(F.unix_micros(F.max("newest"))).first()
 
     def write(archive: Draft) -> None:
         archive.write_rows(log, partition_by=["arrival_date"])
@@ -39,11 +45,9 @@ def location_archive_retention(spark: SparkSession, settings: Settings | str) ->
         .groupBy("arrival_date")
         .agg(F.count("*").alias("kept_rows"), F.min("log_seq").alias("first_kept_seq"))
     )
-    expired = (F.col("count") - F.col("kept_rows")).alias("expired_rows")
+    expired = (F.col("rows") - F.col("kept_rows")).alias("expired_rows")
     return (
-        log.groupBy("arrival_date")
-        .count()
-        .join(kept, "arrival_date", "left")
+        received.join(kept, "arrival_date", "left")
         .fillna({"kept_rows": 0})
         .select("arrival_date", "kept_rows", expired, "first_kept_seq")
     )
@@ -59,6 +63,7 @@ def expire(archive: Draft, cutoff: datetime) -> None:
     if (archive / boundary).exists():
         with Draft(archive) as remainder:
             rows = archive.spark.read.parquet((archive / boundary).path)
-            remainder.write_rows(rows.where(F.col("arrived_at") >= cutoff))
+            kept = remainder.write_rows(rows.where(F.col("arrived_at") >= cutoff))
             archive.discard(lambda name: name == boundary)
-            remainder.move_to(archive / boundary)
+            if not kept.isEmpty():
+                remainder.move_to(archive / boundary)

@@ -7,7 +7,7 @@ from haulwatch.catalog import job
 from haulwatch.functions.clock import event_time, is_usable_ts
 from haulwatch.operators import dimension
 from haulwatch.operators.alerts import ALERT_COLUMNS, log_entries
-from haulwatch.operators.keyed import ConstraintError, earliest
+from haulwatch.operators.keyed import ConstraintError
 from haulwatch.run import Run
 from haulwatch.schemas import ATTRIBUTES
 from haulwatch.settings import Settings
@@ -45,8 +45,8 @@ def vehicle_dimension_load(spark: SparkSession, settings: Settings | str) -> Dat
     run.snapshot("quarantine").replace(dimension.incomplete_requests(requests))
     table = run.snapshot("dimension")
     initial = run.inputs.description().withColumn("request_id", F.lit(None).cast("bigint"))
-    firsts = earliest(dimension.complete_requests(requests), ["vehicle_id"], dimension.REQUEST_ORDER)
-    loaded = dimension.insert_absent(table.read_or_create(initial), firsts)
+    stored = table.read_or_create(initial)
+    loaded = dimension.insert_absent(stored, dimension.first_requests(requests))
     return table.replace(loaded, verify=dimension.require_valid)
 
 
@@ -71,6 +71,12 @@ def dimension_validate(spark: SparkSession, settings: Settings | str) -> DataFra
     return dimension.violations(inputs.table("vehicle_requests"), inputs.description())
 
 
+@job
+def dimension_spelling_variants(spark: SparkSession, settings: Settings | str) -> DataFrame:
+    """Find brands and drivers that are spelt in several ways, and so are split up in reports."""
+    return dimension.spelling_variants(Inputs(spark, settings).description())
+
+
 @job
 def dimension_history(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Keep every version of each vehicle's brand, driver and plate, with the period it held for."""
@@ -98,12 +104,15 @@ def dimension_range_snapshot(spark: SparkSession, settings: Settings | str) -> D
     """
     run = Run(spark, settings, "dimension_range_snapshot")
     source = run.inputs.description()
-    lowest, highest, size = source.agg(F.min("vehicle_id"), F.max("vehicle_id"), F.count("*")).first()
+    extent = source.agg(F.min("vehicle_id"), F.max("vehicle_id"), F.count("*"))
+    lowest, highest, size = extent.first()
     ranges = id_ranges(lowest or 0, highest or 0, run.settings.snapshot_ranges)
 
     def require_all_rows(snapshot: DataFrame) -> None:
         if (copied := snapshot.count()) != size:
             raise ConstraintError(f"the snapshot has {copied} rows, but its source had {size}")
 
-    rows = read_in_ranges(source, "vehicle_id", ranges).select("vehicle_id", "range_no", *ATTRIBUTES)
-    return run.snapshot("dimension").replace(rows, verify=require_all_rows)
+    rows = read_in_ranges(source, "vehicle_id", ranges)
+    return run.snapshot("dimension").replace(
+        rows.select("vehicle_id", "range_no", *ATTRIBUTES), verify=require_all_rows
+    )

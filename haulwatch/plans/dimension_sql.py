@@ -95,3 +95,22 @@ SELECT vehicle_id,
     vehicle_brand, driver_name, license_plate
 FROM vehicle_description
 """
+
+DIMENSION_SPELLING_VARIANTS = r"""
+WITH spellings AS (
+    SELECT attribute, spelling, count(*) AS vehicles
+    FROM (
+        UNPIVOT vehicle_description ON vehicle_brand, driver_name
+        INTO NAME attribute VALUE spelling
+    )
+    GROUP BY ALL
+)
+SELECT *, first(spelling) OVER same_name AS usual_spelling,
+    first(vehicles) OVER same_name AS usual_vehicles
+FROM spellings
+WINDOW same_name AS (
+    PARTITION BY attribute,
+        lower(nfc_normalize(trim(regexp_replace(spelling, '[\s\p{Z}]+', ' ', 'g'))))
+    ORDER BY vehicles DESC, spelling)
+QUALIFY spelling <> usual_spelling
+"""

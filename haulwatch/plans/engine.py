@@ -23,7 +23,7 @@ ANOMALY_SCORE = 9.21
 
 @job
 def engine_rolling_stats(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Give each reading its vehicle's trailing ten-minute statistics, to tell trends from spikes."""
+    """Give each reading the statistics of its last ten minutes, to tell trends from spikes."""
     readings = Inputs(spark, settings).readings()
     probes = readings.select("log_seq", "vehicle_id", "ts")
     windows = trailing_totals(
@@ -71,7 +71,10 @@ def engine_temperature_fit(spark: SparkSession, settings: Settings | str) -> Dat
     )
     mean_rpm, mean_temperature = (F.col(name).cast("double") / F.col("n") for name in ("x", "y"))
     return vehicles.join(brands, "vehicle_brand").select(
-        *("vehicle_id", "vehicle_brand", "slope", "intercept"),
+        "vehicle_id",
+        "vehicle_brand",
+        "slope",
+        "intercept",
         F.col("n").cast("bigint").alias("readings"),
         mean_temperature.alias("mean_temperature"),
         (F.col("intercept") + F.col("slope") * mean_rpm).alias("expected_temperature"),
@@ -94,7 +97,11 @@ def engine_anomaly_scores(spark: SparkSession, settings: Settings | str) -> Data
     return (
         readings.join(baselines, "vehicle_id")
         .select(
-            *("log_seq", "vehicle_id", "engine_temperature", "average_rpm", score.alias("score")),
+            "log_seq",
+            "vehicle_id",
+            "engine_temperature",
+            "average_rpm",
+            score.alias("score"),
             (is_overheating(limits) | is_over_revving(limits)).alias("over_limit"),
         )
         .where(F.col("score") > ANOMALY_SCORE)

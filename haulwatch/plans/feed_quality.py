@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.catalog import job
-from haulwatch.functions import holds
+from haulwatch.functions import floor_div, holds
 from haulwatch.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, is_usable_ts, utc_date
 from haulwatch.operators import feeds
 from haulwatch.operators.lateness import with_lateness
 from haulwatch.operators.series import Series
+from haulwatch.operators.speed import TRIP_GAP_MS, by_vehicle_time
 from haulwatch.settings import Settings
 from haulwatch.sources.inputs import Inputs
 
 CANDIDATE_DELAYS_MS = (SECOND_MS, 5 * SECOND_MS, MINUTE_MS, HOUR_MS, 2 * HOUR_MS, DAY_MS)
 CHATTY_PERCENT = 1
+# Messages may take this long to arrive without the sender's clock being wrong.
+CLOCK_TOLERANCE_MIN = 1
+# A temperature is stuck once it has stood still for this many readings and this long.
+STUCK_READINGS = 10
+STUCK_MS = 10 * MINUTE_MS
 
 
 @job
@@ -52,9 +58,10 @@ def feed_health_daily(spark: SparkSession, settings: Settings | str) -> DataFram
 @job
 def watermark_delay_sweep(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Measure how many fixes and vehicles each lateness bound would lose, to help choose one."""
+    inputs = Inputs(spark, settings)
     late = {delay: f"late_{delay}" for delay in CANDIDATE_DELAYS_MS}
     per_vehicle = (
-        with_lateness(Inputs(spark, settings).fixes())
+        with_lateness(inputs.fixes(), by_arrival=inputs.is_topic("vehicle_location"))
         .groupBy("vehicle_id")
         .agg(
             F.count("*").alias("fixes"),
@@ -74,6 +81,64 @@ def watermark_delay_sweep(spark: SparkSession, settings: Settings | str) -> Data
     return per_vehicle.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+@job
+def clock_offsets(spark: SparkSession, settings: Settings | str) -> DataFrame:
+    """Find the vehicles whose clocks are off, and whose messages a lateness bound would lose.
+
+    ``behind_min`` is the commonest delay between a vehicle's clock and the arrival of its messages,
+    in whole minutes. Unlike a mean, it is not moved by late deliveries or by single wild clocks.
+    """
+    delay_ms = F.unix_millis("arrived_at") - F.col("ts")
+    delay_min = floor_div(delay_ms + MINUTE_MS // 2, MINUTE_MS).alias("delay_min")
+    status = (
+        F.when(F.col("behind_min") > CLOCK_TOLERANCE_MIN, "behind")
+        .when(F.col("behind_min") < -CLOCK_TOLERANCE_MIN, "ahead")
+        .otherwise("ok")
+    )
+    return (
+        Inputs(spark, settings)
+        .both_feeds()
+        .where(feeds.flaw().isNull())
+        .groupBy("vehicle_id", delay_min)
+        .count()
+        .groupBy("vehicle_id")
+        .agg(
+            F.sum("count").alias("messages"),
+            F.min_by("delay_min", F.struct(-F.col("count"), "delay_min")).alias("behind_min"),
+            F.max("count").alias("agreeing_messages"),
+        )
+        .withColumn("status", status)
+    )
+
+
+@job
+def stuck_sensors(spark: SparkSession, settings: Settings | str) -> DataFrame:
+    """Find the periods in which a temperature sensor stood still although the rpm changed.
+
+    Such a sensor passes every range check, yet would not report an overheating engine.
+    """
+    readings = Inputs(spark, settings).readings().dropna(subset="engine_temperature")
+    in_trip = F.col("ts") - F.col("prev_ts") <= TRIP_GAP_MS
+    repeats = holds(in_trip & (F.col("engine_temperature") == F.col("prev_temperature")))
+    return (
+        by_vehicle_time(readings)
+        .lag(prev_ts="ts", prev_temperature="engine_temperature")
+        .running(run_no=(F.sum, (~repeats).cast("int")))
+        .rows.groupBy("vehicle_id", "run_no", "engine_temperature")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("readings"),
+            F.min("average_rpm").alias("min_rpm"),
+            F.max("average_rpm").alias("max_rpm"),
+        )
+        .where(F.col("readings") >= STUCK_READINGS)
+        .where(F.col("end_ts") - F.col("start_ts") >= STUCK_MS)
+        .where(F.col("min_rpm") < F.col("max_rpm"))
+        .drop("run_no")
+    )
+
+
 @job
 def sensor_range_check(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Flag engine readings that are outside the declared ranges or come from unknown vehicles."""
@@ -89,7 +154,11 @@ def sensor_range_check(spark: SparkSession, settings: Settings | str) -> DataFra
         inputs.table("vehicle_info")
         .join(known, "vehicle_id", "left")
         .select(
-            *("log_seq", "vehicle_id", "engine_temperature", "average_rpm", "ts"),
+            "log_seq",
+            "vehicle_id",
+            "engine_temperature",
+            "average_rpm",
+            "ts",
             *((~holds(passes)).alias(flag) for flag, passes in checks.items()),
         )
         .where(F.greatest(*checks))

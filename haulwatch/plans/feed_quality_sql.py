@@ -74,3 +74,37 @@ FROM (
 )
 QUALIFY messages * 100 >= day_messages
 """
+
+CLOCK_OFFSETS = f"""{WITH_RELATIONS},
+delays AS (
+    SELECT vehicle_id, floor((epoch_us(arrived_at) // 1000 - ts) / 60000 + 0.5)::BIGINT AS delay,
+        count(*) AS n
+    FROM (FROM fixes UNION ALL BY NAME FROM readings)
+    GROUP BY ALL
+)
+SELECT vehicle_id, (sum(n) OVER (PARTITION BY vehicle_id))::BIGINT AS messages,
+    delay AS behind_min, n AS agreeing_messages,
+    CASE WHEN delay > 1 THEN 'behind' WHEN delay < -1 THEN 'ahead' ELSE 'ok' END AS status
+FROM delays
+QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY n DESC, delay) = 1
+"""
+
+STUCK_SENSORS = f"""{WITH_RELATIONS},
+compared AS (
+    SELECT *, engine_temperature = lag(engine_temperature) OVER track
+        AND ts - lag(ts) OVER track <= 600000 AS repeats
+    FROM readings
+    WHERE engine_temperature IS NOT NULL
+    WINDOW track AS (PARTITION BY vehicle_id ORDER BY ts, log_seq)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (repeats IS NOT TRUE)
+        OVER (PARTITION BY vehicle_id ORDER BY ts, log_seq) AS run_no
+    FROM compared
+)
+SELECT vehicle_id, engine_temperature, min(ts) AS start_ts, max(ts) AS end_ts,
+    count(*) AS readings, min(average_rpm) AS min_rpm, max(average_rpm) AS max_rpm
+FROM numbered
+GROUP BY vehicle_id, run_no, engine_temperature
+HAVING count(*) >= 10 AND end_ts - start_ts >= 600000 AND min_rpm < max_rpm
+"""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from haulwatch.catalog import job
 from haulwatch.functions import floor_div
-from haulwatch.functions.clock import event_date
+from haulwatch.functions.clock import MINUTE_MS, event_date
 from haulwatch.functions.geo import map_tile
 from haulwatch.operators.alerts import is_speeding
 from haulwatch.operators.graph import connected_components
 from haulwatch.operators.speed import moves
+from haulwatch.operators.tracks import trips
 from haulwatch.run import Run
 from haulwatch.settings import Settings
 from haulwatch.sinks.scratch import stage
@@ -26,6 +27,10 @@ ZONE_VEHICLES = 2
 ROW_WIDTH = 1_000 * CELLS_PER_DEGREE
 LATER_NEIGHBOURS = [1, ROW_WIDTH - 1, ROW_WIDTH, ROW_WIDTH + 1]
 
+REGIONS_PER_DEGREE = 2
+# A shorter trip is a tracker that was switched on in the yard.
+SHORTEST_TRIP_KM = 1
+
 
 @job
 def position_heatmap(spark: SparkSession, settings: Settings | str) -> DataFrame:
@@ -69,7 +74,10 @@ def active_vehicles_approx(spark: SparkSession, settings: Settings | str) -> Dat
     daily = (
         run.inputs.fixes()
         .groupBy(*_cell(per_degree=1), event_date("ts").alias("activity_date"))
-        .agg(F.count("*").alias("fixes"), F.hll_sketch_agg("vehicle_id", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("fixes"),
+            F.hll_sketch_agg("vehicle_id", SKETCH_BITS).alias("sketch"),
+        )
     )
     days = Window.partitionBy("cell_lat", "cell_lon").orderBy(F.unix_date("activity_date"))
     week = F.hll_union_agg("sketch").over(days.rangeBetween(1 - WEEK_DAYS, 0))
@@ -104,14 +112,41 @@ def speeding_zones(spark: SparkSession, settings: Settings | str) -> DataFrame:
     zone = F.coalesce("component", "node")
     zone_lat = floor_div(zone + ROW_WIDTH // 2, ROW_WIDTH)
     return hot.join(connected_components(touching), "node", "left").select(
-        *("cell_lat", "cell_lon", "alerts"),
+        "cell_lat",
+        "cell_lon",
+        "alerts",
         zone_lat.cast("int").alias("zone_lat"),
         (zone - zone_lat * ROW_WIDTH).cast("int").alias("zone_lon"),
         F.coalesce("size", F.lit(1)).alias("zone_cells"),
     )
 
 
+@job
+def trip_flows(spark: SparkSession, settings: Settings | str) -> DataFrame:
+    """Count trips between each pair of half-degree regions, with their usual length and duration.
+
+    A region is named by its south-west corner.
+    """
+
+    def corner(coordinate: str) -> Column:
+        whole_regions = F.floor(F.col(coordinate) * REGIONS_PER_DEGREE)
+        return (whole_regions / REGIONS_PER_DEGREE).alias(coordinate)
+
+    return (
+        trips(Inputs(spark, settings).fixes())
+        .where(F.col("km") >= SHORTEST_TRIP_KM)
+        .groupBy(*map(corner, ["start_lat", "start_lon", "end_lat", "end_lon"]))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_distinct("vehicle_id").alias("vehicles"),
+            F.avg("km").alias("mean_km"),
+            F.avg((F.col("end_ts") - F.col("start_ts")) / MINUTE_MS).alias("mean_minutes"),
+        )
+    )
+
+
 def _cell(per_degree: int) -> list[Column]:
     return [
-        F.floor(F.col(name) * per_degree).cast("int").alias(f"cell_{name}") for name in ("lat", "lon")
+        F.floor(F.col(name) * per_degree).cast("int").alias(f"cell_{name}")
+        for name in ("lat", "lon")
     ]

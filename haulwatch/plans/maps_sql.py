@@ -1,5 +1,6 @@
 """What the map reports return, in DuckDB SQL."""
 
+from haulwatch.plans.tracks_sql import TRIP_SUMMARY
 from haulwatch.relations_sql import WITH_RELATIONS
 
 POSITION_HEATMAP = f"""{WITH_RELATIONS},
@@ -37,3 +38,13 @@ SELECT cell_lat, cell_lon, alerts, min(cell)[1] AS zone_lat, min(cell)[2] AS zon
 FROM linked
 GROUP BY cell_lat, cell_lon, alerts
 """
+
+TRIP_FLOWS = f"""
+SELECT floor(start_lat * 2) / 2 AS start_lat, floor(start_lon * 2) / 2 AS start_lon,
+    floor(end_lat * 2) / 2 AS end_lat, floor(end_lon * 2) / 2 AS end_lon,
+    count(*) AS trips, count(DISTINCT vehicle_id) AS vehicles, avg(km) AS mean_km,
+    avg((end_ts - start_ts) / 60000) AS mean_minutes
+FROM ({TRIP_SUMMARY})
+WHERE km >= 1
+GROUP BY ALL
+"""

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from haulwatch.catalog import job
 from haulwatch.functions import holds
+from haulwatch.functions.clock import utc_date
 from haulwatch.operators import wire
 from haulwatch.operators.alerts import log_entries
 from haulwatch.run import Run
 from haulwatch.schemas import ENGINE_TOPIC
 from haulwatch.settings import Settings
 from haulwatch.sinks.scratch import cached
+from haulwatch.sources.inputs import Inputs
 
 
 @job
@@ -51,6 +53,18 @@ def wire_dead_letters(spark: SparkSession, settings: Settings | str) -> DataFram
     )
 
 
+@job
+def schema_version_usage(spark: SparkSession, settings: Settings | str) -> DataFrame:
+    """Count each day's messages and senders per schema version, to tell when one can be retired."""
+    inputs = Inputs(spark, settings)
+    return (
+        wire.decode(inputs.table("wire_messages").distinct(), inputs.writer_schemas(), fields={})
+        .where(F.isnull("reason"))
+        .groupBy("topic", "schema_version", utc_date("arrived_at").alias("arrival_date"))
+        .agg(F.count("*").alias("messages"), F.count_distinct("msg_key").alias("senders"))
+    )
+
+
 @job
 def alert_messages_encode(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Publish the alert log as upsert messages with a JSON key and a framed Avro value.

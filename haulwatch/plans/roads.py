@@ -7,7 +7,7 @@ from haulwatch.catalog import job
 from haulwatch.functions import clamp
 from haulwatch.operators import map_matching, road_files, roads
 from haulwatch.operators.alerts import is_speeding
-from haulwatch.operators.graph import shortest_distances
+from haulwatch.operators.graph import connected_components, shortest_distances
 from haulwatch.operators.keyed import first_rows, latest
 from haulwatch.operators.series import Series
 from haulwatch.operators.speed import FAST_KMH, SLOW_KMH, USUAL_KMH, measured_speeds, moves
@@ -72,7 +72,10 @@ def route_eta(spark: SparkSession, settings: Settings | str) -> DataFrame:
         .where(F.col("points") >= 2)
         .withColumn("speed_kmh", F.explode(F.lit([SLOW_KMH, USUAL_KMH, FAST_KMH])))
         .select(
-            *("road", "point_no", "speed_kmh", "km"),
+            "road",
+            "point_no",
+            "speed_kmh",
+            "km",
             *(roads.driving_seconds(km, "speed_kmh").alias(name) for name, km in stretches.items()),
         )
     )
@@ -98,7 +101,8 @@ def road_speed_profile(spark: SparkSession, settings: Settings | str) -> DataFra
     fix = ["log_seq", "vehicle_id", "speed_kmh"]
     speeds = stage(measured_speeds(inputs.fixes()).rows.select(*fix, "lat", "lon"))
     matched = roads.match_to_roads(speeds, inputs.table("road_routes"))
-    placed = stage(matched.select(*fix, "road", F.floor(F.col("km") / SECTION_KM).alias("section_no")))
+    section_no = F.floor(F.col("km") / SECTION_KM).alias("section_no")
+    placed = stage(matched.select(*fix, "road", section_no))
     ranked = (
         Series.of(placed, section, ["speed_kmh", "log_seq"])
         .running(from_slowest=(F.sum, F.lit(1)))
@@ -124,7 +128,11 @@ def vehicle_road_eta(spark: SparkSession, settings: Settings | str) -> DataFrame
     )
     last = latest(recent, ["vehicle_id"], ["ts", "log_seq"])
     return roads.match_to_roads(last, inputs.table("road_routes")).select(
-        *("vehicle_id", "ts", "road", "km", "speed_kmh"),
+        "vehicle_id",
+        "ts",
+        "road",
+        "km",
+        "speed_kmh",
         roads.driving_seconds(F.col("km") - F.col("first_km"), "speed_kmh").alias("to_start_s"),
         roads.driving_seconds(F.col("last_km") - F.col("km"), "speed_kmh").alias("to_end_s"),
     )
@@ -136,8 +144,7 @@ def road_shortest_distances(spark: SparkSession, settings: Settings | str) -> Da
 
     Paths are sought between junctions only, which are a small part of all road points.
     """
-    points = roads.road_points(Inputs(spark, settings).table("road_routes"))
-    junctions = stage(roads.junction_points(points))
+    junctions = _junctions(Inputs(spark, settings))
     starts = junctions.where(F.col("point_no") == 1).select(F.col("road").alias("source"), "node")
     links = roads.junction_links(junctions, HOUR_OF_DRIVING_M)
     return (
@@ -149,6 +156,25 @@ def road_shortest_distances(spark: SparkSession, settings: Settings | str) -> Da
     )
 
 
+@job
+def road_network_islands(spark: SparkSession, settings: Settings | str) -> DataFrame:
+    """Split the network into the parts between which no road leads, to expose missing junctions.
+
+    One row per road with a usable point. An ``island`` is named after its least road.
+    """
+    junctions = _junctions(Inputs(spark, settings)).select("road", F.col("node").alias("place"))
+    names = junctions.select("road").distinct()
+    numbered = stage(names.withColumn("node", F.monotonically_increasing_id()))
+    stops = stage(junctions.join(numbered, "road").select("place", F.col("node").alias("a")))
+    # Tying the roads at a junction to one of them connects them all, without forming every pair.
+    hubs = stage(stops.groupBy("place").agg(F.min("a").alias("b")))
+    members = stage(connected_components(stops.join(hubs, "place")).join(numbered, "node"))
+    islands = stage(members.groupBy("component").agg(F.min("road").alias("island")))
+    return members.join(islands, "component").select(
+        "road", "island", F.col("size").alias("island_roads")
+    )
+
+
 @job
 def track_map_matching(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Recover the connected road path of each trip, through junctions and detours.
@@ -157,10 +183,14 @@ def track_map_matching(spark: SparkSession, settings: Settings | str) -> DataFra
     ``step_no`` in the vehicle's time order. The choice for every single fix is kept in a table.
     """
     run = Run(spark, settings, "track_map_matching")
-    matches = map_matching.match_tracks(run.inputs.fixes(), run.inputs.table("road_routes"))
+    matches = map_matching.match_tracks(run.inputs.fixes(), run.inputs.spread("road_routes"))
     return map_matching.path_steps(run.snapshot("matched_fixes").replace(matches))
 
 
+def _junctions(inputs: Inputs) -> DataFrame:
+    return stage(roads.junction_points(roads.road_points(inputs.spread("road_routes"))))
+
+
 def _read_deliveries(run: Run) -> DataFrame:
     """The roads of all readable files, after reporting the other files."""
     parsed = stage(road_files.parse_files(run.inputs.spread("road_files")))

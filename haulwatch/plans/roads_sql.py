@@ -16,7 +16,8 @@ road_points AS (
     WHERE isfinite(km) AND abs(lat) <= 90 AND abs(lon) <= 180
 ),
 nearest AS (
-    SELECT log_seq, road, km AS road_km, {haversine("f.lat", "f.lon", "p.lat", "p.lon")} AS distance_km
+    SELECT log_seq, road, km AS road_km,
+        {haversine("f.lat", "f.lon", "p.lat", "p.lon")} AS distance_km
     FROM fixes f JOIN road_points p ON p.lat BETWEEN f.lat - 0.01 AND f.lat + 0.01
     WHERE distance_km <= 1
     QUALIFY row_number() OVER (PARTITION BY log_seq ORDER BY distance_km, road, km) = 1
@@ -64,3 +65,15 @@ SELECT vehicle_id, ts, road, road_km AS km, speed_kmh,
     (last_km - road_km) / speed_kmh * 3600 AS to_end_s
 FROM last_fixes JOIN nearest USING (log_seq) JOIN road_ends USING (road)
 """
+
+ROAD_NETWORK_ISLANDS = f"""{WITH_ROADS},
+meeting AS (
+    SELECT DISTINCT a.road, b.road AS other FROM road_points a JOIN road_points b USING (lat, lon)
+),
+linked AS (
+    FROM meeting
+    UNION
+    SELECT linked.road, meeting.other FROM linked JOIN meeting ON meeting.road = linked.other
+)
+SELECT road, min(other) AS island, count(*) AS island_roads FROM linked GROUP BY road
+"""

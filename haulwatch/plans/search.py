@@ -48,9 +48,13 @@ def alert_documents(spark: SparkSession, settings: Settings | str) -> DataFrame:
     entries = log_entries(run.inputs.table("alert_log"))
     accepted = entries.where(~F.col("deleted") & ~documents.has_bad_ts())
     index = SearchIndex(run.folder / "indices", ENRICHED_ALERT_TOPIC)
-    index.add_missing(documents.alert_documents(enrich(accepted, run.inputs.description()), "log_seq"))
-    deletions, malformed = entries.agg(F.count_if("deleted"), F.count_if(documents.has_bad_ts())).first()
-    run.report(ignored_deletions=deletions, malformed_alerts=malformed)
+    enriched = enrich(accepted, run.inputs.description())
+    index.add_missing(documents.alert_documents(enriched, "log_seq"))
+    left_out = entries.agg(
+        F.count_if("deleted").alias("ignored_deletions"),
+        F.count_if(documents.has_bad_ts()).alias("malformed_alerts"),
+    )
+    run.report(**left_out.first().asDict())
     stored = index.read(f"vehicle_id bigint, {ALERT_FIELDS}, {ATTRIBUTE_FIELDS}")
     return stored.withColumn("ts", event_time("ts"))
 
@@ -106,13 +110,17 @@ def alert_dashboard(spark: SparkSession, settings: Settings | str) -> DataFrame:
 def _indexed_fields(messages: DataFrame) -> DataFrame:
     """The fields that the panels use, from one copy of each indexed message."""
     lat, lon = documents.coordinates()
+    vehicle = documents.vehicle_keyword(F.get_json_object("payload", "$.vehicle_id"))
     texts = ("alert_type", "vehicle_brand", "driver_name")
     return (
         documents.vet_messages(messages)
         .where(F.col("outcome") == documents.INDEXED)
         .select(
-            *("topic", "log_seq", lat.alias("lat"), lon.alias("lon")),
-            documents.vehicle_keyword(F.get_json_object("payload", "$.vehicle_id")).alias("vehicle"),
+            "topic",
+            "log_seq",
+            lat.alias("lat"),
+            lon.alias("lon"),
+            vehicle.alias("vehicle"),
             json.as_integer(json.member("document", "$.ts")).alias("ts"),
             json.as_number(json.member("document", "$.alert_value")).alias("alert_value"),
             *(json.as_text(json.member("document", f"$.{name}")).alias(name) for name in texts),
@@ -125,7 +133,9 @@ def _panel_marks() -> Column:
     """The marks that a document counts towards."""
     no_text, no_time = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
 
-    def mark(panel: str, label: Column = no_text, kind: Column = no_text, hour: Column = no_time):
+    def mark(
+        panel: str, label: Column = no_text, kind: Column = no_text, hour: Column = no_time
+    ) -> Column:
         fields = {"panel": F.lit(panel), "label": label, "alert_type": kind, "hour": hour}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 

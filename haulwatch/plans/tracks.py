@@ -76,6 +76,6 @@ def speed_percentiles_approx(spark: SparkSession, settings: Settings | str) -> D
         .groupBy("vehicle_brand", "speed_date")
         .agg(
             F.count("*").alias("speeds"),
-            *(estimates[index].alias(f"p{percent}_kmh") for index, percent in enumerate(PERCENTILES)),
+            *(estimates[at].alias(f"p{percent}_kmh") for at, percent in enumerate(PERCENTILES)),
         )
     )

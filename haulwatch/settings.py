@@ -5,6 +5,18 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from haulwatch import schemas
+
+SINKS = ("vehicle_alerts", "enriched_alerts", schemas.LOCATION_TOPIC, schemas.ENRICHED_ALERT_TOPIC)
+LEAST_VALUES = {
+    "position_lateness_ms": 0,
+    "alert_lateness_ms": 0,
+    "arrival_lateness_ms": 0,
+    "cache_rows": 0,
+    "cache_ttl_s": 1,
+    "snapshot_ranges": 1,
+}
+
 
 @dataclass(frozen=True)
 class AlertLimits:
@@ -57,7 +69,7 @@ class Settings:
         sources: Input tables that are read from somewhere else, by table name.
         output_dir: Each job keeps its tables in a folder of its own below this one, and a later
             run carries on from them. Without it every run gets a new scratch folder.
-        sinks: External systems that also receive results, by sink name.
+        sinks: External systems that also receive results, under one of the names in ``SINKS``.
         limits: The alert rules.
         consumer: Name under which streams remember their position. A new name reads the inputs
             from their start again.
@@ -65,6 +77,7 @@ class Settings:
             runs until it is stopped. Without it a stream catches up and returns.
         position_lateness_ms: How far a fix may trail the newest one in the live speed stream.
         alert_lateness_ms: How far an alert may trail the newest one in the window counts.
+        arrival_lateness_ms: How far one partition of a feed may trail the others, by arrival time.
         cache_rows: Size of the dimension cache.
         cache_ttl_s: Longest life of a row in the dimension cache.
         snapshot_ranges: Number of id ranges in which the dimension is read for a snapshot.
@@ -81,12 +94,21 @@ class Settings:
     trigger_interval: str | None = None
     position_lateness_ms: int = 1_000
     alert_lateness_ms: int = 5_000
+    arrival_lateness_ms: int = 86_400_000
     cache_rows: int = 200
     cache_ttl_s: int = 600
     snapshot_ranges: int = 5
     alert_schema_id: int = 27
     enriched_schema_id: int = 28
 
+    def __post_init__(self) -> None:
+        for group, known in (("sources", schemas.INPUTS), ("sinks", SINKS)):
+            if unknown := sorted(getattr(self, group).keys() - known):
+                raise ValueError(f"unknown {group}: {', '.join(unknown)}")
+        for name, least in LEAST_VALUES.items():
+            if getattr(self, name) < least:
+                raise ValueError(f"{name} must be at least {least}")
+
     @classmethod
     def of(cls, settings: "Settings | str") -> "Settings":
         """Accept a bare data folder wherever settings are expected."""

@@ -44,6 +44,10 @@ class Inputs:
                 path = f"{parent}{slash}{{{file}}}"
         return self._load(name, reader, path)
 
+    def is_topic(self, name: str) -> bool:
+        """Whether a table comes from a partitioned topic rather than from one ordered log."""
+        return self.settings.source(name).holds_records
+
     def fixes(self) -> DataFrame:
         """The valid rows of the position feed, with flat coordinates."""
         return feeds.valid_fixes(feeds.flatten(self.table("vehicle_location")))

@@ -22,7 +22,11 @@ from haulwatch.streaming.runner import run_aggregate, run_stream
 WINDOW_MS = 15 * MINUTE_MS
 SLIDE_MS = 5 * MINUTE_MS
 GROUP = ["alert_type", "vehicle_brand"]
-GROUP_FIELDS = "alert_type string, vehicle_brand string"
+
+CURRENT_COUNT = "alert_type string, vehicle_brand string, vehicles bigint, max_value int"
+WINDOW_COUNT = (
+    "window_start bigint, alert_type string, vehicle_brand string, alerts bigint, max_value int"
+)
 
 
 @job
@@ -43,7 +47,7 @@ def current_alert_counts_stream(spark: SparkSession, settings: Settings | str) -
     per vehicle, and writes the groups that changed or emptied.
     """
     run = Run(spark, settings, "current_alert_counts_stream")
-    counts = KeyedTable(run.folder / "counts", f"{GROUP_FIELDS}, vehicles bigint, max_value int", GROUP)
+    counts = KeyedTable(run.folder / "counts", CURRENT_COUNT, key=GROUP)
 
     def recount(current: KeyedTable, batch: int) -> None:
         groups = current.read(batch + 1).groupBy(*GROUP)
@@ -63,15 +67,14 @@ def alert_window_counts_stream(spark: SparkSession, settings: Settings | str) ->
     """
     run = Run(spark, settings, "alert_window_counts_stream")
     bound, key = run.settings.alert_lateness_ms, ["window_start", *GROUP]
-    clock = StreamClock(run.folder)
-    counts = KeyedTable(
-        run.folder / "counts", f"window_start bigint, {GROUP_FIELDS}, alerts bigint, max_value int", key
-    )
+    clock, by_arrival = StreamClock(run.folder), run.inputs.is_topic("alert_log")
+    counts = KeyedTable(run.folder / "counts", WINDOW_COUNT, key)
 
     def handle(alerts: DataFrame, batch: int) -> None:
         before, _ = clock.advance(alerts, "ts", batch)
-        still_open = counts.read(batch).where(F.col("window_start") > F.lit(before) - bound - WINDOW_MS)
-        with cached(_per_slide(with_lateness(alerts, before), bound)) as slides:
+        watermark = F.lit(before) - bound
+        still_open = counts.read(batch).where(F.col("window_start") > watermark - WINDOW_MS)
+        with cached(_per_slide(with_lateness(alerts, before, by_arrival), bound)) as slides:
             late = slides.where("late").agg(F.zeroifnull(F.sum("alerts"))).first()[0]
             run.report(batch, late_alerts=late)
             added = _into_windows(enrich(slides.where(~F.col("late")), run.inputs.description()))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulwatch import schemas
 from haulwatch.functions import holds
 from haulwatch.operators import alerts
+from haulwatch.operators.keyed import of_vehicles
 from haulwatch.operators.speed import moves
 from haulwatch.run import Run
 from haulwatch.sinks.tables import KeyedTable
@@ -46,8 +47,7 @@ class AlertTables:
 
         The history is read only for vehicles whose current alert is itself among the changes.
         """
-        vehicles = changes.select("vehicle_id").distinct()
-        held = self.current.read(batch).join(vehicles, "vehicle_id", "semi")
+        held = of_vehicles(self.current.read(batch), changes)
         candidates = held.join(changes, ALERT_KEY, "anti").unionByName(
             changes.where(~F.col("deleted")).drop("deleted")
         )

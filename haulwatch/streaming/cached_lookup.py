@@ -18,8 +18,12 @@ from haulwatch.streaming.runner import run_stream
 
 SLOT = ["period", "vehicle_id"]
 ARRIVAL = ["arrived_at", "log_seq"]
-CACHE_ROW = f"period bigint, vehicle_id bigint, arrived_at timestamp, log_seq bigint, {ATTRIBUTE_FIELDS}"
-ENRICHED = f"{ALERT}, arrived_at timestamp, {ATTRIBUTE_FIELDS}, cache_hit boolean, loaded_at timestamp"
+CACHE_ROW = (
+    f"period bigint, vehicle_id bigint, arrived_at timestamp, log_seq bigint, {ATTRIBUTE_FIELDS}"
+)
+ENRICHED = (
+    f"{ALERT}, arrived_at timestamp, {ATTRIBUTE_FIELDS}, cache_hit boolean, loaded_at timestamp"
+)
 
 
 @job
@@ -29,7 +33,7 @@ def alert_enrichment_cached_stream(spark: SparkSession, settings: Settings | str
     The cache is emptied every ``cache_ttl_s`` seconds of arrival time, and then takes in the first
     ``cache_rows`` vehicles that ask; further vehicles read the dimension directly. So no attribute
     is ever staler than the time to live, and the outcome does not depend on how the stream is cut.
-    ``loaded_at`` tells when an alert's attributes were read, ``cache_hit`` whether the cache had them.
+    ``loaded_at`` tells when the attributes were read, ``cache_hit`` whether the cache had them.
     """
     run = Run(spark, settings, "alert_enrichment_cached_stream")
     clock = StreamClock(run.folder)
@@ -70,9 +74,13 @@ def _admit(alerts: DataFrame, held: DataFrame, inputs: Inputs) -> DataFrame:
 
 def _serve(alerts: DataFrame, entries: DataFrame, inputs: Inputs) -> DataFrame:
     loads = entries.select(
-        *SLOT, *ATTRIBUTES, F.col("arrived_at").alias("loaded_at"), F.col("log_seq").alias("loaded_by")
+        *SLOT,
+        *ATTRIBUTES,
+        F.col("arrived_at").alias("loaded_at"),
+        F.col("log_seq").alias("loaded_by"),
     )
-    served = alerts.join(loads, SLOT).withColumn("cache_hit", F.col("log_seq") != F.col("loaded_by"))
+    is_hit = F.col("log_seq") != F.col("loaded_by")
+    served = alerts.join(loads, SLOT).withColumn("cache_hit", is_hit)
     bypassed = _look_up(alerts.join(loads, SLOT, "anti"), inputs).withColumns(
         {"loaded_at": F.col("arrived_at"), "cache_hit": F.lit(False)}
     )

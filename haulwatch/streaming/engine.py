@@ -8,6 +8,7 @@ from haulwatch.functions import holds
 from haulwatch.functions.clock import MINUTE_MS, SECOND_MS
 from haulwatch.operators import feeds
 from haulwatch.operators.alerts import is_over_revving, is_overheating
+from haulwatch.operators.keyed import of_vehicles
 from haulwatch.operators.sessions import sessions
 from haulwatch.operators.speed import TRIP_GAP_MS, by_vehicle_time
 from haulwatch.operators.time_joins import closest, trailing_totals
@@ -66,7 +67,7 @@ def engine_sessions_stream(spark: SparkSession, settings: Settings | str) -> Dat
     }
 
     def handle(readings: DataFrame, batch: int) -> None:
-        held = table.read(batch).join(readings.select("vehicle_id").distinct(), "vehicle_id", "semi")
+        held = of_vehicles(table.read(batch), readings)
         table.replace(held, sessions(readings, ["vehicle_id"], TRIP_GAP_MS, totals, held), batch)
 
     run_stream(run, _readings(run), handle, replayable=False)
@@ -112,7 +113,8 @@ def overheat_positions_stream(spark: SparkSession, settings: Settings | str) ->
     run = Run(spark, settings, "overheat_positions_stream")
     track = AppendTable(run.folder / "fixes", FIX, by_date=True)
     located = KeyedTable(run.folder / "overheats", LOCATED_OVERHEAT, READING_KEY, by_date=True)
-    around, reading = (-POSITION_WINDOW_MS, POSITION_WINDOW_MS), [*READING_KEY, "engine_temperature"]
+    around = (-POSITION_WINDOW_MS, POSITION_WINDOW_MS)
+    reading = [*READING_KEY, "engine_temperature"]
 
     def handle(rows: DataFrame, batch: int) -> None:
         fixes, readings = feeds.split_feeds(rows)
@@ -122,7 +124,8 @@ def overheat_positions_stream(spark: SparkSession, settings: Settings | str) ->
         overheats = new.unionByName(reopened.select(*reading))
         nearby = fixes.unionByName(stored_near(track, overheats, around, batch))
         position = [F.col("ts").alias("fix_ts"), "lat", "lon"]
-        located.upsert(closest(overheats, nearby, ["vehicle_id"], position, POSITION_WINDOW_MS), batch)
+        matched = closest(overheats, nearby, ["vehicle_id"], position, POSITION_WINDOW_MS)
+        located.upsert(matched, batch)
 
     run_stream(run, run.inputs.both_streams(), handle, replayable=True)
     return located.read()

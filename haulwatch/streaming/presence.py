@@ -7,6 +7,7 @@ from haulwatch.catalog import job
 from haulwatch.functions.clock import MICROS_PER_MS, MINUTE_MS
 from haulwatch.operators import feeds
 from haulwatch.operators.alerts import enrich
+from haulwatch.operators.keyed import of_vehicles
 from haulwatch.operators.sessions import sessions
 from haulwatch.run import Run
 from haulwatch.settings import Settings
@@ -40,14 +41,13 @@ def vehicle_status_stream(spark: SparkSession, settings: Settings | str) -> Data
     def handle(updated: DataFrame, batch: int) -> None:
         board.upsert(enrich(updated, run.inputs.description()), batch)
 
+    position = newest(feeds.POSITION_FEED, "position_ts", "lat", "lon")
+    engine = newest(feeds.ENGINE_FEED, "engine_ts", "engine_temperature", "average_rpm")
     stream = (
         run.inputs.both_streams()
         .where(feeds.flaw().isNull())
         .groupBy("vehicle_id")
-        .agg(
-            newest(feeds.POSITION_FEED, "position_ts", "lat", "lon").alias("position"),
-            newest(feeds.ENGINE_FEED, "engine_ts", "engine_temperature", "average_rpm").alias("engine"),
-        )
+        .agg(position.alias("position"), engine.alias("engine"))
         .select("vehicle_id", "position.*", "engine.*")
         .drop("log_seq")
     )
@@ -71,15 +71,22 @@ def signal_loss_stream(spark: SparkSession, settings: Settings | str) -> DataFra
         before, now = clock.advance(arrivals, "ts", batch)
         signs = arrivals.dropna(subset="vehicle_id")
         stored = contacts.read(batch)
-        held = stored.join(signs.select("vehicle_id").distinct(), "vehicle_id", "semi")
+        held = of_vehicles(stored, signs)
         changed = contacts.replace(held, _contact_spans(signs, held), batch)
 
         def overdue(at: int | None) -> Column:
             return F.col("end_ts") < F.lit(at) - SILENCE_MICROS
 
-        timed_out = stored.where(overdue(now) & ~overdue(before)).join(changed, contacts.key, "anti")
-        news = changed.where(overdue(now)).unionByName(timed_out.withColumn("deleted", F.lit(False)))
-        times = {"silent_since": F.timestamp_micros("end_ts"), "back_at": F.timestamp_micros("next_ts")}
+        timed_out = (
+            stored.where(overdue(now) & ~overdue(before))
+            .join(changed, contacts.key, "anti")
+            .withColumn("deleted", F.lit(False))
+        )
+        news = changed.where(overdue(now)).unionByName(timed_out)
+        times = {
+            "silent_since": F.timestamp_micros("end_ts"),
+            "back_at": F.timestamp_micros("next_ts"),
+        }
         silences.upsert(news.withColumns(times), batch)
 
     arrival = F.unix_micros("arrived_at").alias("ts")

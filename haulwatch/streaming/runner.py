@@ -19,7 +19,7 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-Handler = Callable[[DataFrame, int], None]
+Handler = Callable[[DataFrame, int], object]
 
 
 def run_stream(

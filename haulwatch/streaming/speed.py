@@ -1,6 +1,6 @@
 """Two ways to keep a speed table as fixes arrive: drop the late ones, or repair behind them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.catalog import job
@@ -8,7 +8,7 @@ from haulwatch.functions import holds
 from haulwatch.functions.clock import utc_date
 from haulwatch.functions.geo import haversine_km
 from haulwatch.operators import feeds
-from haulwatch.operators.keyed import latest
+from haulwatch.operators.keyed import latest, of_vehicles
 from haulwatch.operators.lateness import with_lateness
 from haulwatch.operators.series import Series
 from haulwatch.operators.speed import SPEED, moves, reported_speed, speed_columns, speed_kmh
@@ -36,7 +36,7 @@ def vehicle_speed_stream(spark: SparkSession, settings: Settings | str) -> DataF
     """
     run = Run(spark, settings, "vehicle_speed_stream")
     bound = run.settings.position_lateness_ms
-    clock = StreamClock(run.folder)
+    clock, by_arrival = StreamClock(run.folder), run.inputs.is_topic("vehicle_location")
     late = AppendTable(run.folder / "late_fixes", f"{FIX}, lateness_ms bigint")
     speeds = AppendTable(run.folder / "speeds", SPEED)
     waiting = AppendTable(run.folder / "waiting", SPEED, condense=lambda rows: rows.limit(0))
@@ -45,7 +45,7 @@ def vehicle_speed_stream(spark: SparkSession, settings: Settings | str) -> DataF
     def handle(fixes: DataFrame, batch: int) -> None:
         before, now = clock.advance(fixes, "ts", batch)
         is_late, is_final = F.col("lateness_ms") > bound, F.col("ts") <= F.lit(now) - bound
-        with cached(with_lateness(fixes, before)) as timed:
+        with cached(with_lateness(fixes, before, by_arrival).drop("arrived_at")) as timed:
             run.report(batch, late_fixes=late.append(timed.where(is_late), batch).count())
             open_fixes = timed.where(~is_late).drop("lateness_ms")
             open_fixes = open_fixes.unionByName(_as_fixes(waiting.batch(batch - 1)))
@@ -54,7 +54,7 @@ def vehicle_speed_stream(spark: SparkSession, settings: Settings | str) -> DataF
                 waiting.append(measured.where(~is_final), batch)
         last_fixes.upsert(latest(_as_fixes(final), ["vehicle_id"], ["ts", "log_seq"]), batch)
 
-    run_stream(run, _fix_stream(run).drop("arrived_at"), handle, replayable=False)
+    run_stream(run, _fix_stream(run), handle, replayable=False)
     return speeds.read().unionByName(waiting.last_batch())
 
 
@@ -100,7 +100,7 @@ def _as_fixes(speeds: DataFrame) -> DataFrame:
 
 def _speeds_after(last_fixes: DataFrame, fixes: DataFrame) -> DataFrame:
     """The speeds of fixes that all come after their vehicle's last one."""
-    seeds = last_fixes.join(fixes.select("vehicle_id").distinct(), "vehicle_id", "semi")
+    seeds = of_vehicles(last_fixes, fixes)
     both = fixes.unionByName(seeds.withColumn("seed", F.lit(True)), allowMissingColumns=True)
     return moves(both).rows.where(F.isnull("seed")).select(*speed_columns())
 
@@ -124,7 +124,9 @@ def _as_known_on_arrival(overtaken: DataFrame, steps: DataFrame) -> DataFrame:
     ).running(edge=(F.max, F.when(F.col("is_edge") == 1, F.struct(*fix))))
     km = haversine_km("edge.lat", "edge.lon", "lat", "lon")
     return answered.rows.where(F.col("is_edge") == 0).select(
-        *("log_seq", "vehicle_id", "ts"),
+        "log_seq",
+        "vehicle_id",
+        "ts",
         F.col("edge.log_seq").alias("prev_seq"),
         F.col("edge.ts").alias("prev_ts"),
         speed_kmh(km, "edge.ts", "ts").alias("speed_kmh"),
@@ -132,12 +134,17 @@ def _as_known_on_arrival(overtaken: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _repairs(changes: DataFrame) -> DataFrame:
-    def values(age: str) -> list:
+    def values(age: str) -> list[Column]:
         return [F.col(name).alias(f"{age}_{name}") for name in ("prev_seq", "speed_kmh")]
 
     loaded = changes.where(~F.col("repaired")).select("log_seq", "vehicle_id", "ts", *values("old"))
     repaired = latest(changes.where("repaired"), ["log_seq"], ["changed_in"])
     return loaded.join(repaired.select("log_seq", *values("new")), "log_seq").select(
-        *("log_seq", "vehicle_id", "ts"),
-        *("old_prev_seq", "new_prev_seq", "old_speed_kmh", "new_speed_kmh"),
+        "log_seq",
+        "vehicle_id",
+        "ts",
+        "old_prev_seq",
+        "new_prev_seq",
+        "old_speed_kmh",
+        "new_speed_kmh",
     )
