@@ -67,6 +67,16 @@ def decode(kind: str | list | dict, stream: io.BytesIO) -> object:
     return None if kind == "null" else struct.unpack("<d", _take(stream, 8))[0]
 
 
+def decode_whole(schema: dict, body: bytes) -> dict | None:
+    """The record in ``body``; None unless it holds exactly one."""
+    stream = io.BytesIO(body)
+    try:
+        value = decode(schema, stream)
+    except ValueError:
+        return None
+    return None if stream.read() else value
+
+
 def open_message(message: dict, registry: list[dict]) -> dict:
     """A message with its ``schema_id`` and either its ``record`` or the ``reason`` for none."""
     payload, opened = message["payload"], {**message, "schema_id": None, "reason": None}
@@ -80,12 +90,8 @@ def open_message(message: dict, registry: list[dict]) -> dict:
         return {**opened, "reason": "unknown_schema"}
     if schema["topic"] != message["topic"]:
         return {**opened, "reason": "wrong_topic"}
-    stream = io.BytesIO(payload[5:])
-    try:
-        value = decode(json.loads(schema["definition"]), stream)
-    except ValueError:
-        return {**opened, "reason": "bad_record"}
-    if stream.read():
+    value = decode_whole(json.loads(schema["definition"]), payload[5:])
+    if value is None:
         return {**opened, "reason": "bad_record"}
     return {**opened, "schema_version": schema["schema_version"], "record": value}
 

@@ -15,9 +15,13 @@ VEHICLES = [0, 1, 2, 3, 4, 5, BUSY, 12_345_678_901, HUGE_ID, NEGATIVE_ID]
 NAN, INF = math.nan, math.inf
 ODD_CLOCKS = [None, -1, -1500, 0, 900, 1100, START // 1000, START * 1000, 4 * 10**12, -(2**63)]
 ODD_PLACES = [None, (None, 1.0), (NAN, 1.0), (1.0, INF), (90.5, 0.0), (0.0, 0.0), (-0.0, 180.0)]
+ODD_POINTS = [None, (NAN, 1.0, 1.0), (-INF, 1.0, 1.0), (2.0, None, 1.0), (2.0, 91.0, 1.0)]
 
 REGISTRY = {
-    11: ("vehicle-location", avro.record("a", vehicle_id="long", location=avro.POINT, ts=avro.MILLIS)),
+    11: (
+        "vehicle-location",
+        avro.record("a", vehicle_id="long", location=avro.POINT, ts=avro.MILLIS),
+    ),
     2**32 - 1: (
         "vehicle-location",
         avro.record(
@@ -35,7 +39,11 @@ REGISTRY = {
     263: (
         "vehicle-info",
         avro.record(
-            "d", note="string", average_rpm=["null", "int"], vehicle_id=["null", "long"], ts=["null", "long"]
+            "d",
+            note="string",
+            average_rpm=["null", "int"],
+            vehicle_id=["null", "long"],
+            ts=["null", "long"],
         ),
     ),
     27: ("vehicle-alerts", ALERT_RECORD),
@@ -85,11 +93,11 @@ def _routes(dice: random.Random) -> list[tuple]:
     for road, places in ROADS.items():
         spacing = 5.0005 if road == "east twin" else 0.7865
         points = [(n * spacing or None, *place) for n, place in enumerate(places)]
-        points += [points[3], None, (NAN, 1.0, 1.0), (-INF, 1.0, 1.0), (2.0, None, 1.0), (2.0, 91.0, 1.0)]
+        points += [points[3], *ODD_POINTS]
         dice.shuffle(points)
         routes.append((road, points))
-    odd = [("none", None), ("empty", []), ("lone", [(-3.0, 45.0, 0.05)]), ("", [(1.0, 0.0, -0.0)] * 2)]
-    return routes + odd
+    odd = {"none": None, "empty": [], "lone": [(-3.0, 45.0, 0.05)], "": [(1.0, 0.0, -0.0)] * 2}
+    return [*routes, *odd.items()]
 
 
 def _drive(dice: random.Random, places: list[tuple], ts: int, step_ms: int) -> list[tuple]:
@@ -119,10 +127,12 @@ def _fixes(dice: random.Random) -> list[tuple]:
     parked = START + 5 * DAY
     rows += [(BUSY, (45.0 + dice.random() / 2e3, 0.3), parked + n * 5_000) for n in range(80)]
     rows += [(BUSY, (45.0, 0.3), parked + 400_000)] * 60
-    rows += [(vehicle, (45.0, 0.3), parked + n * MINUTE) for vehicle in range(20, 26) for n in range(5)]
+    for vehicle in range(20, 26):
+        rows += [(vehicle, (45.0, 0.3), parked + n * MINUTE) for n in range(5)]
     rows += [(3, (45.0, 0.3), parked + n * 10 * MINUTE + n // 3) for n in range(5)]
     rows += [(vehicle, (10.0, 10.0), ts + 1) for vehicle, _, ts in dice.sample(rows, 12)]
-    rows += [(dice.choice([None, 1, BUSY]), place, START + n * 1000) for n, place in enumerate(ODD_PLACES)]
+    for n, place in enumerate(ODD_PLACES):
+        rows.append((dice.choice([None, 1, BUSY]), place, START + n * 1000))
     rows += [(2, (0.0, 180.0 * (n % 2)), ts) for n, ts in enumerate(ODD_CLOCKS)]
     return rows + dice.sample(rows, 30)
 
@@ -145,16 +155,18 @@ def _readings(dice: random.Random) -> list[tuple]:
             )
         )
     rows += [(30, 100 + n, 3000, START + n * 10 * MINUTE + n // 8) for n in range(31)]
+    rows += [(BUSY, 150, 3000 + n, START + 2 * DAY + n * 20_000) for n in range(60)]
     return rows + [(2, 230, 8000, ts) for ts in ODD_CLOCKS] + dice.sample(rows, 30) + rows[:1] * 30
 
 
 def _as_log(dice: random.Random, rows: list[tuple]) -> list[tuple]:
     """Rows that end in a ts, numbered in order of an arrival that may be days late."""
     delays = [0] * 20 + [1000, 1001, 5000, HOUR, DAY, DAY, 3 * DAY]
-    stamped = [
-        ((row[-1] if START - DAY < (row[-1] or 0) < 2 * START else START) + dice.choice(delays), row)
-        for row in rows
-    ]
+
+    def sent_at(ts: int | None) -> int:
+        return ts if START - DAY < (ts or 0) < 2 * START else START
+
+    stamped = [(sent_at(row[-1]) + dice.choice(delays), row) for row in rows]
     stamped.sort(key=lambda pair: pair[0])
     return [(n * 3 - 5, *row, instant(arrival)) for n, (arrival, row) in enumerate(stamped)]
 
@@ -162,7 +174,8 @@ def _as_log(dice: random.Random, rows: list[tuple]) -> list[tuple]:
 def _description() -> list[tuple]:
     names = ["Zoë", "Zoë", "", 'say "hi"\r\nagain\\', "\U0001f69a", "Ａ", "Zoë", " x "]
     vehicles = [0, 1, 2, BUSY, 99, 12_345_678_901, HUGE_ID, NEGATIVE_ID]
-    rows = [(v, ["Alpha", "alpha", ""][v % 3], name, "AB123456C") for v, name in zip(vehicles, names)]
+    brands = ["Alpha", "alpha", ""]
+    rows = [(v, brands[v % 3], name, "AB123456C") for v, name in zip(vehicles, names)]
     return [*rows, (30, "Steady", "Zoë", "no plate")]
 
 
@@ -187,15 +200,22 @@ def _alert_log(dice: random.Random) -> list[tuple]:
     rows, now = [], START - 10 * MINUTE
     for number in range(500):
         now += dice.choice([0, 0, 1_000, 1_000, 5_000, 9_000, 15_000, MINUTE])
-        ts = dice.choice([now] * 12 + [now - 5_000, now - 5_001, now - 9 * DAY, dice.choice(ODD_CLOCKS)])
+        odd_times = [now - 5_000, now - 5_001, now - 9 * DAY, dice.choice(ODD_CLOCKS)]
+        ts = dice.choice([now] * 12 + odd_times)
         alert = (dice.choice(kinds), dice.choice([None, 121, 121, 300, -(2**31)]), ts)
-        alert = dice.choice([alert] * 10 + [None, None, (None, None, None), rows and rows[-1][2] or None])
+        repeated = rows[-1][2] if rows else None
+        alert = dice.choice([alert] * 10 + [None, None, (None, None, None), repeated])
         vehicle = dice.choice([BUSY, dice.choice(VEHICLES)])
         rows.append((number * 2, vehicle, alert, instant(now)))
     return [(-1, 1, ("EXCESSIVE_RPM", 8000, 0), instant(START - DAY)), *rows]
 
 
-def _wire_messages(dice: random.Random, locations: list[tuple], readings: list[tuple]) -> list[tuple]:
+def _wire_messages(
+    dice: random.Random, locations: list[tuple], readings: list[tuple]
+) -> list[tuple]:
+    def point(place: tuple | None) -> dict | None:
+        return place and dict(zip(("lat", "lon"), place))
+
     def framed(strict: int, lenient: int, **value: object) -> tuple:
         schema_id = lenient if None in value.values() else dice.choice([strict, lenient])
         topic, schema = REGISTRY[schema_id]
@@ -204,7 +224,7 @@ def _wire_messages(dice: random.Random, locations: list[tuple], readings: list[t
         return topic, key, avro.frame(schema_id, schema, {**value, "note": note})
 
     messages = [
-        framed(11, 2**32 - 1, vehicle_id=vehicle, ts=ts, location=place and dict(zip(("lat", "lon"), place)))
+        framed(11, 2**32 - 1, vehicle_id=vehicle, ts=ts, location=point(place))
         for vehicle, place, ts in [row[1:4] for row in locations]
         + [(1, place, ts) for place in ODD_PLACES for ts in dice.sample(ODD_CLOCKS, 3)]
         if None not in (place or ())
@@ -262,13 +282,17 @@ def _road_files(dice: random.Random) -> list[tuple]:
         return {name: value for name, value in fields.items() if dice.random() < 0.9}
 
     def body() -> str:
-        names = dice.sample(["A-1", "a-1", "vía", 'q"uote', "", "$.x", "\U0001f69a"], dice.randrange(4))
+        odd_names = ["A-1", "a-1", "vía", 'q"uote', "", "$.x", "\U0001f69a"]
+        names = dice.sample(odd_names, dice.randrange(4))
         roads = {name: [point() for _ in range(dice.randrange(6))] for name in names}
         return json.dumps(roads, indent=dice.choice([None, 1]), ensure_ascii=dice.random() < 0.5)
 
     two = '[{"km": 2, "km": 1, "lat": 1, "lon": 1}, {"lat": "x", "lat": 2, "lon": 2}]'
-    spoilers = ["null", "5", "{}", "[null]", "[[]]", '[{"km": "1"}]', '[{"lat": true}]', '[{"km": NaN}]']
+    spoilers = ["null", "5", "{}", "[null]", "[[]]"]
+    spoilers += ['[{"km": "1"}]', '[{"lat": true}]', '[{"km": NaN}]']
     bodies = [body() for _ in range(40)] + [None, "", "[]", f'{{"A": {two}', f'{{"A": {two}}} x']
-    bodies += [f'{{"A": {two}, "B": {spoiler}}}' for spoiler in spoilers] + [f'{{"R": 5, "R": {two}}}']
+    bodies += [f'{{"A": {two}, "B": {spoiler}}}' for spoiler in spoilers]
+    bodies += [f'{{"R": 5, "R": {two}}}']
     dice.shuffle(bodies)
-    return [(n, dice.choice(["dense", "coarse"] * 4 + ["Dense"]), text) for n, text in enumerate(bodies)]
+    kinds = ["dense", "coarse"] * 4 + ["Dense"]
+    return [(n, dice.choice(kinds), text) for n, text in enumerate(bodies)]

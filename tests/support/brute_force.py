@@ -5,6 +5,7 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from datetime import UTC
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -37,7 +38,8 @@ def tracks(tables: Tables) -> Iterator[Rows]:
 def opened_messages(tables: Tables) -> Rows:
     """One copy of each wire message, decoded where possible."""
     registry = tables.sql("FROM wire_schemas")
-    return [open_message(row, registry) for row in tables.sql("SELECT DISTINCT * FROM wire_messages")]
+    messages = tables.sql("SELECT DISTINCT * FROM wire_messages")
+    return [open_message(message, registry) for message in messages]
 
 
 def decoded(tables: Tables, topic: str) -> Rows:
@@ -75,14 +77,30 @@ def location_feed_ingest(tables: Tables) -> Rows:
 
 
 def sensor_feed_ingest(tables: Tables) -> Rows:
+    def key_matches(row: dict) -> bool:
+        return row["vehicle_id"] is not None and row["msg_key"] == str(row["vehicle_id"])
+
     return [
         pick(row, "log_seq", "schema_version", "vehicle_id", "engine_temperature", "average_rpm")
         | pick(row, "ts")
-        | {"key_matches": row["vehicle_id"] is not None and row["msg_key"] == str(row["vehicle_id"])}
+        | {"key_matches": key_matches(row)}
         for row in decoded(tables, "vehicle-info")
     ]
 
 
+def schema_version_usage(tables: Tables) -> Rows:
+    keys = defaultdict(list)
+    for message in opened_messages(tables):
+        if message["reason"] is None:
+            day = message["arrived_at"].astimezone(UTC).date()
+            keys[message["topic"], message["schema_version"], day].append(message["msg_key"])
+    return [
+        {"topic": topic, "schema_version": version, "arrival_date": day}
+        | {"messages": len(senders), "senders": len(set(senders) - {None})}
+        for (topic, version, day), senders in keys.items()
+    ]
+
+
 def wire_alerting_job(tables: Tables) -> Rows:
     def valid(topic: str) -> Rows:
         rows = decoded(tables, topic)
@@ -119,13 +137,14 @@ def delivered_roads(body: str | None) -> dict[str, Rows]:
             type(value.get(name)) in (int, float, type(None)) for name in ("km", "lat", "lon")
         )
 
+    def is_road(value: object) -> bool:
+        return isinstance(value, list) and all(map(is_point, value))
+
     try:
         roads = json.loads(body or "", parse_constant=refuse)
     except ValueError:
         return {}
-    if not isinstance(roads, dict):
-        return {}
-    if not all(isinstance(points, list) and all(map(is_point, points)) for points in roads.values()):
+    if not (isinstance(roads, dict) and all(map(is_road, roads.values()))):
         return {}
     return {
         road: sorted(
@@ -160,7 +179,7 @@ def road_sources_merge(tables: Tables) -> Rows:
     for road, deliveries in newest.items():
         dense = [point for point in deliveries.get("dense", []) if point["km"] <= 200]
         coarse = [p for p in deliveries.get("coarse", []) if not dense or p["km"] > dense[-1]["km"]]
-        rows += [{"road": road, "point_no": n, **point} for n, point in enumerate(dense + coarse, 1)]
+        rows += [{"road": road, "point_no": n, **p} for n, p in enumerate(dense + coarse, 1)]
     return rows
 
 
@@ -224,7 +243,8 @@ def alert_throttle_stream(tables: Tables) -> Rows:
 
 def alert_enrichment_cached_stream(tables: Tables, size: int = 200, ttl_s: int = 600) -> Rows:
     dimension = {row["vehicle_id"]: row for row in tables.sql("FROM vehicle_description")}
-    requests = tables.sql(f"{WITH_RELATIONS} FROM requests ORDER BY requested_at DESC, request_id DESC")
+    newest_first = "FROM requests ORDER BY requested_at DESC, request_id DESC"
+    requests = tables.sql(f"{WITH_RELATIONS} {newest_first}")
     rows, cache, period = [], {}, None
     query = "FROM logged WHERE NOT deleted ORDER BY arrived_at, log_seq"
     for alert in tables.sql(f"{WITH_RELATIONS} {query}"):
@@ -234,7 +254,8 @@ def alert_enrichment_cached_stream(tables: Tables, size: int = 200, ttl_s: int =
             dimension[request["vehicle_id"]] = request
         if period != now.timestamp() // ttl_s:
             cache, period = {}, now.timestamp() // ttl_s
-        read = pick(dimension.get(vehicle, {}), *ATTRIBUTES) | {"cache_hit": False, "loaded_at": now}
+        read = pick(dimension.get(vehicle, {}), *ATTRIBUTES)
+        read |= {"cache_hit": False, "loaded_at": now}
         own = pick(alert, "log_seq", "vehicle_id", "alert_type", "alert_value", "ts", "arrived_at")
         rows.append(own | cache.get(vehicle, read))
         if len(cache) < size:

@@ -29,11 +29,14 @@ def assert_columns(rows: Rows, expected: Rows) -> None:
 
 
 def alert_messages_encode(rows: Rows, tables: Tables) -> None:
+    def payload_hex(row: dict) -> str | None:
+        return None if row["deleted"] else avro.frame(27, ALERT_RECORD, row).hex().upper()
+
     expected = [
         {
             "log_seq": row["log_seq"],
             "msg_key": f'{{"vehicle_id":{row["vehicle_id"]}}}',
-            "payload_hex": None if row["deleted"] else avro.frame(27, ALERT_RECORD, row).hex().upper(),
+            "payload_hex": payload_hex(row),
         }
         for row in tables.sql(f"{WITH_RELATIONS} FROM logged")
     ]
@@ -42,7 +45,8 @@ def alert_messages_encode(rows: Rows, tables: Tables) -> None:
     assert len(homes) == len(dict(homes))
     sizes = Counter(partition for _, partition in homes)
     assert set(sizes) <= {0, 1, 2}
-    assert all(abs(sizes[partition] - len(homes) / 3) <= math.sqrt(len(homes)) for partition in range(3))
+    for partition in range(3):
+        assert abs(sizes[partition] - len(homes) / 3) <= math.sqrt(len(homes))
 
 
 def speed_percentiles_approx(rows: Rows, tables: Tables) -> None:
@@ -59,20 +63,24 @@ def speed_percentiles_approx(rows: Rows, tables: Tables) -> None:
         for percent in (50, 85, 99):
             low = max(math.floor((percent / 100 - 0.005) * n), 1)
             high = min(math.ceil((percent / 100 + 0.005) * n), n)
-            assert speeds[low - 1] * (1 - 1e-9) <= row[f"p{percent}_kmh"] <= speeds[high - 1] * (1 + 1e-9)
+            estimate = row[f"p{percent}_kmh"]
+            assert speeds[low - 1] * (1 - 1e-9) <= estimate <= speeds[high - 1] * (1 + 1e-9)
 
 
 def active_vehicles_approx(rows: Rows, tables: Tables) -> None:
     exact = tables.sql(f"""{WITH_RELATIONS},
         cells AS (
             SELECT floor(lat)::INT AS cell_lat, floor(lon)::INT AS cell_lon,
-                epoch_ms(ts)::DATE AS activity_date, count(*) AS fixes, list(DISTINCT vehicle_id) AS ids
+                epoch_ms(ts)::DATE AS activity_date, count(*) AS fixes,
+                list(DISTINCT vehicle_id) AS ids
             FROM fixes GROUP BY ALL
         )
-        SELECT *, len(ids) AS vehicles_day, list_unique(flatten(list(ids) OVER week)) AS vehicles_week
+        SELECT *, len(ids) AS vehicles_day,
+            list_unique(flatten(list(ids) OVER week)) AS vehicles_week
         FROM cells
         WINDOW week AS (
-            PARTITION BY cell_lat, cell_lon ORDER BY activity_date RANGE INTERVAL 6 DAY PRECEDING)""")
+            PARTITION BY cell_lat, cell_lon
+            ORDER BY activity_date RANGE INTERVAL 6 DAY PRECEDING)""")
     key = itemgetter("cell_lat", "cell_lon", "activity_date", "fixes")
     assert sorted(map(key, rows)) == sorted(map(key, exact))
     for row, truth in zip(sorted(rows, key=key), sorted(exact, key=key)):
@@ -137,7 +145,8 @@ def track_map_matching(rows: Rows, tables: Tables) -> None:
 
 def alert_dashboard(rows: Rows, tables: Tables) -> None:
     def text(field: str, *kinds: str) -> str:
-        return f"if(json_type(document, '$.{field}') IN {list(kinds)}, document ->> '$.{field}', NULL)"
+        path = f"'$.{field}'"
+        return f"if(json_type(document, {path}) IN {list(kinds)}, document ->> {path}, NULL)"
 
     vehicle = text("vehicle_id", "VARCHAR", "BIGINT", "UBIGINT")
     kind, hour = text("alert_type", "VARCHAR"), "epoch_ms(ts // 3600000 * 3600000)"
@@ -165,8 +174,8 @@ def alert_dashboard(rows: Rows, tables: Tables) -> None:
                 FROM vetted WHERE outcome = 'indexed' AND topic = '{topic}' GROUP BY 1, 2, 3
             ) {top if panel.startswith("top") else ""}""")
         assert_columns(marks[panel], expected)
-    mapped, total = (sum(m["documents"] for m in marks[p]) for p in ("position_map", "position_total"))
-    assert mapped == total
+    mapped = sum(mark["documents"] for mark in marks["position_map"])
+    assert mapped == sum(mark["documents"] for mark in marks["position_total"])
 
 
 def area_under_roc(scores: np.ndarray, outcomes: np.ndarray) -> float:
@@ -180,7 +189,8 @@ def overheat_risk_model(rows: Rows, tables: Tables) -> None:
     expected = tables.sql(f"""{WITH_RELATIONS}
         SELECT log_seq, vehicle_id,
             arrived_at > (SELECT max(arrived_at) FROM vehicle_info) - INTERVAL 72 HOUR AS held_out,
-            coalesce(max(engine_temperature) OVER soon > 210, false) AS overheats, engine_temperature
+            coalesce(max(engine_temperature) OVER soon > 210, false) AS overheats,
+            engine_temperature
         FROM readings
         WHERE engine_temperature BETWEEN 80 AND 249 AND average_rpm BETWEEN 1500 AND 8999
         WINDOW soon AS (
@@ -203,7 +213,8 @@ def overheat_risk_model(rows: Rows, tables: Tables) -> None:
 def next_speed_forecast(rows: Rows, tables: Tables) -> None:
     expected = tables.sql(f"""{WITH_RELATIONS}
         SELECT log_seq, vehicle_id, speed_kmh, lag(speed_kmh) OVER track AS prev_speed_kmh,
-            arrived_at > (SELECT max(arrived_at) FROM vehicle_location) - INTERVAL 72 HOUR AS held_out
+            arrived_at > (SELECT max(arrived_at) FROM vehicle_location) - INTERVAL 72 HOUR
+                AS held_out
         FROM moves
         WHERE speed_kmh BETWEEN 75 AND 145
         WINDOW track AS (PARTITION BY vehicle_id ORDER BY ts)
@@ -215,7 +226,8 @@ def next_speed_forecast(rows: Rows, tables: Tables) -> None:
     judged = [values(row) for row in rows if row["held_out"]]
     if min(len(training), len(judged)) >= 1000:
         speeds, *forecasts = np.array(judged).T
-        model, *naive = (np.mean((guess - speeds) ** 2) for guess in (*forecasts, np.mean(training)))
+        forecasts.append(np.mean(training))
+        model, *naive = (np.mean((forecast - speeds) ** 2) for forecast in forecasts)
         assert model < min(naive)
 
 
@@ -242,6 +254,6 @@ def driving_style_clusters(rows: Rows, tables: Tables) -> None:
         centres = random.choice(points, 3)
         for _ in range(20):
             labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array([points[labels == label].mean(axis=0) for label in set(labels)])
         best = min(best, scatter(points, labels))
     assert scatter(points, styles) <= 1.02 * best + 1e-12

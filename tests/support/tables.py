@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,19 +23,22 @@ def instant(ms: float) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=ms)
 
 
-def add_file(folder: Path, table: str, rows: Iterable[tuple | dict]) -> None:
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a DataFrame."""
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
+def add_file(folder: Path, table: str, rows: Iterable[tuple]) -> None:
     """Add one file to a table's folder. A stream reads the files in the order they were added."""
-    schema = to_arrow_schema(StructType.fromDDL(schemas.INPUTS[table]))
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
     file = target / f"part-{number:04}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    pq.write_table(_arrow_table(schemas.INPUTS[table], rows), file)
     os.utime(file, (1_700_000_000 + number,) * 2)
 
 
-def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write all input tables, empty unless given, and return the data folder."""
     for table in schemas.INPUTS:
         add_file(folder, table, tables.get(table, []))
@@ -62,6 +65,12 @@ def rows_of(frame: DataFrame) -> Rows:
     return frame.toArrow().to_pylist()
 
 
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a DataFrame, as ascending plain tuples."""
+    columns = columns or frame.columns
+    return [tuple(row) for row in frame.select(*columns).coalesce(1).sort(*columns).collect()]
+
+
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Compare rows in any order, and floating-point numbers up to rounding."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
@@ -71,6 +80,11 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
         assert all(map(_same, mine, theirs)), f"{mine} != {theirs}"
 
 
+def _arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def _sorted(rows: Rows) -> list[tuple]:
     def plain(value: object) -> object:
         if isinstance(value, datetime) and value.tzinfo:
