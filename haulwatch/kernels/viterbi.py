@@ -5,102 +5,57 @@ likelier the closer its length through the network is to the straight line betwe
 Costs are negative log-likelihoods.
 """
 
-import math
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from haulwatch.kernels.slices import OPENS_SLICE
-from haulwatch.kernels.sphere import unit_vectors
+from haulwatch.kernels.slices import OPENS_SLICE, slice_bounds
 
 NOISE_KM = 0.01
 MISMATCH_KM = 0.05
-# A step that differs from the straight line by more than this has left the known network.
+# A step that differs from the straight line by this much has left the known network.
 BREAK_KM = 2.0
-NO_ROAD = -1
 
 
-def choose_roads(fixes: pa.Table, earth_radius_km: float, gap_ms: int) -> pa.Table:
-    """Replace each fix's ``candidates`` by the chosen ``road``, ``road_km`` and ``offset_km``.
+def choose_roads(runs: pa.Table) -> pa.Table:
+    """Add the ``choice`` among each run's ``options``, and whether it is ``connected``.
 
-    ``connected`` tells whether the network leads there from the previous fix's choice. A run is
-    an unbroken drive on one road, or on none: ``run_seq`` is the ``log_seq`` of its first fix and
-    ``run_index`` counts its fixes from 0. The search is only made where there is something to
-    decide, which is near junctions.
+    ``turns`` lists the ways from an ``origin`` among the previous run's options to a ``goal`` among
+    this run's, each with its ``mismatch_km``. Any other step counts as a break.
     """
-    candidates = fixes["candidates"].combine_chunks()
-    counts, flat = pc.list_value_length(candidates).to_numpy(), candidates.flatten()
-    on_road = counts > 0
-    chosen = np.where(on_road, np.cumsum(counts) - counts, NO_ROAD)
-    road_of = np.append(flat.field("road").dictionary_encode().indices, NO_ROAD)
-    seq, ts, lat, lon = (fixes[name].to_numpy() for name in ("log_seq", "ts", "lat", "lon"))
-    places = unit_vectors(lat, lon)
-    straight_km = earth_radius_km * np.linalg.norm(places - np.roll(places, 1, axis=0), axis=1)
-
-    opens_slice = fixes[OPENS_SLICE].to_numpy()
-    in_trip = ~opens_slice & (ts - np.roll(ts, 1) <= gap_ms)
-    follows = in_trip & on_road & np.roll(on_road, 1)
-    undecided = follows & ((counts > 1) | np.roll(counts > 1, 1) | _changes(road_of[chosen]))
-    connected = follows | (opens_slice & on_road)
-    for start, end in np.flatnonzero(np.diff(undecided, append=False)).reshape(-1, 2):
-        span = slice(start, end + 1)
-        choices, links = _best_path(candidates[span].to_pylist(), straight_km[span].tolist())
-        chosen[span] += choices
-        connected[start + 1 : end + 1] = links
-
-    opens_run = ~in_trip | _changes(road_of[chosen]) | (on_road & ~connected)
-    run_start = np.flatnonzero(opens_run)[opens_run.cumsum() - 1]
-    picked = flat.take(pa.array(chosen, mask=~on_road))
-    return pa.table(
-        {
-            **{name: fixes[name] for name in ("log_seq", "vehicle_id", "ts", "lat", "lon")},
-            **{name: pc.struct_field(picked, name) for name in ("road", "road_km", "offset_km")},
-            "connected": connected,
-            "run_seq": seq[run_start],
-            "run_index": np.arange(len(seq)) - run_start,
-        }
+    choices, links = [], []
+    for start, end in slice_bounds(runs):
+        track = runs.select(["options", "turns"]).slice(start, end - start).to_pylist()
+        for choice, connected in _best_path(track):
+            choices.append(choice)
+            links.append(connected)
+    return (
+        runs.drop_columns(["turns", OPENS_SLICE])
+        .append_column("choice", pa.array(choices, pa.int32()))
+        .append_column("connected", pa.array(links))
     )
 
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    return values != np.roll(values, 1)
-
-
-def _best_path(options: list[list[dict]], straight_km: list[float]) -> tuple[list[int], list[bool]]:
-    """The best candidate of each fix, and for each step whether it stays on the network."""
-    costs, steps = [_offset_cost(option) for option in options[0]], []
-    for earlier, later, straight in zip(options, options[1:], straight_km[1:]):
-        step = []
-        for option in later:
-            gaps = [min(abs(_route_km(origin, option) - straight), BREAK_KM) for origin in earlier]
-            cost, best = min((costs[i] + gap / MISMATCH_KM, i) for i, gap in enumerate(gaps))
-            step.append((cost + _offset_cost(option), best, gaps[best] < BREAK_KM))
-        steps.append(step)
-        costs = [cost for cost, _, _ in step]
-    choices, links = [costs.index(min(costs))], []
-    for step in reversed(steps):
-        _, origin, linked = step[choices[-1]]
-        choices.append(origin)
-        links.append(linked)
-    return choices[::-1], links[::-1]
+def _best_path(track: list[dict]) -> list[tuple[int, bool]]:
+    """The best option of each run, and whether the network leads there from the one before."""
+    costs = [_offset_cost(option) for option in track[0]["options"]]
+    steps = []
+    for run in track[1:]:
+        cheapest = min(costs)
+        after_break = (cheapest + BREAK_KM / MISMATCH_KM, costs.index(cheapest), False)
+        arrivals = [after_break] * len(run["options"])
+        for turn in run["turns"] or ():
+            cost = costs[turn["origin"]] + turn["mismatch_km"] / MISMATCH_KM
+            arrivals[turn["goal"]] = min(arrivals[turn["goal"]], (cost, turn["origin"], True))
+        costs = [way[0] - cheapest + _offset_cost(to) for way, to in zip(arrivals, run["options"])]
+        steps.append(arrivals)
+
+    choice, path = costs.index(min(costs)), []
+    for arrivals in reversed(steps):
+        _, origin, connected = arrivals[choice]
+        path.append((choice, connected))
+        choice = origin
+    path.append((choice, any(turn["goal"] == choice for turn in track[0]["turns"] or ())))
+    return path[::-1]
 
 
 def _offset_cost(option: dict) -> float:
-    return (option["offset_km"] / NOISE_KM) ** 2 / 2
-
-
-def _route_km(origin: dict, goal: dict) -> float:
-    """The way between two places: along one road, or through a junction that both can reach."""
-    if origin["road"] == goal["road"]:
-        return abs(origin["road_km"] - goal["road_km"])
-    out, back = _junction_km(origin), _junction_km(goal)
-    return min((out[junction] + back[junction] for junction in out.keys() & back), default=math.inf)
-
-
-def _junction_km(option: dict) -> dict[int, float]:
-    ways: dict[int, float] = {}
-    for way in option["exits"]:
-        km = abs(option["road_km"] - way["leave_km"]) + way["onward_km"]
-        ways[way["junction"]] = min(km, ways.get(way["junction"], math.inf))
-    return ways
+    return 0.0 if option["road"] is None else (option["offset_km"] / NOISE_KM) ** 2 / 2

@@ -1,8 +1,11 @@
 """Graph algorithms as repeated joins. Every pass is written to shared scratch space."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.functions import holds
 from haulwatch.kernels.components import label_components
 from haulwatch.sinks.scratch import scratch_folder, stage
 from haulwatch.tuning import SMALL_GRAPH_EDGES
@@ -38,39 +41,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots.join(stage(names), "root").drop("root")
 
 
-def shortest_distances(links: DataFrame, starts: DataFrame, limit: int) -> DataFrame:
+def shortest_distances(links: DataFrame, sources: DataFrame, limit: int) -> DataFrame:
     """The ``distance`` from every ``source`` to each ``node`` that is at most ``limit`` away.
 
-    Only nodes whose distance has just fallen are expanded, until none falls.
+    This is Bellman-Ford for all sources at once. A node is expanded again only if its distance has
+    just fallen, and a source leaves the search when none of its distances has.
 
     Args:
         links: Undirected links (``a``, ``b``) with a whole, non-negative ``length``.
-        starts: The ``node`` at which each ``source`` sets out.
+        sources: The nodes to set out from, as ``source``. Repeats are searched once.
     """
-    spark = links.sparkSession
-    directed = both_ways(links).groupBy("node", "neighbour").agg(F.min("length").alias("length"))
-    # A mark is twice the distance, plus one while the node has yet to be expanded. The least mark
-    # thus prefers a known distance to an equal new one. Each node's link to itself keeps it in the
-    # result and takes that one off.
-    onward = directed.select("node", "neighbour", (F.col("length") * 2).alias("step"))
-    in_place = directed.select("node", F.col("node").alias("neighbour"), F.lit(-1).alias("step"))
-    with scratch_folder(spark) as scratch:
-        steps = onward.unionByName(in_place.distinct()).withColumnRenamed("node", "origin")
-        steps = (scratch / "steps").write_rows(steps)
-        marks = starts.select("source", "node", F.lit(1).cast("bigint").alias("mark"))
-        unexpanded, passes = F.col("mark") % 2 == 1, 0
-        while passes == 0 or not marks.where(unexpanded).isEmpty():
+    shortest = both_ways(links).groupBy("node", "neighbour").agg(F.min("length").alias("length"))
+    # Each node also leads to itself, so that a hop keeps what is known and reads its input once.
+    in_place = both_ways(links).select("node").distinct()
+    steps = shortest.unionByName(in_place, allowMissingColumns=True)
+    start = {"node": F.col("source"), "distance": F.lit(0).cast("bigint"), "fell": F.lit(True)}
+    known = sources.select("source").distinct().withColumns(start)
+    with scratch_folder(links.sparkSession) as scratch:
+        steps = (scratch / "steps").write_rows(steps.withColumnRenamed("node", "origin"))
+        finished: list[DataFrame] = []
+        while True:
             for _ in range(HOPS_PER_PASS):
-                moved = marks.join(steps, (F.col("node") == F.col("origin")) & unexpanded, "left")
-                mark = F.col("mark") + F.coalesce("step", -(F.col("mark") % 2))
-                marks = (
-                    moved.where(mark <= 2 * limit + 1)
-                    .groupBy("source", F.coalesce("neighbour", "node").alias("node"))
-                    .agg(F.min(mark).alias("mark"))
-                )
-            passes += 1
-            marks = (scratch / f"pass-{passes}").write_rows(marks)
-        return stage(marks.select("source", "node", F.shiftright("mark", 1).alias("distance")))
+                known = _hop(known, steps, limit)
+            known = (scratch / f"pass-{len(finished)}").write_rows(known)
+            if known.where("fell").isEmpty():
+                return stage(reduce(DataFrame.unionByName, finished, known).drop("fell"))
+            searching = known.where("fell").select("source").distinct()
+            finished.append(known.join(searching, "source", "anti"))
+            known = known.join(searching, "source", "semi")
 
 
 def chain_members(links: DataFrame, most_links: int) -> list[int]:
@@ -97,6 +95,17 @@ def chain_members(links: DataFrame, most_links: int) -> list[int]:
         return [row.node for row in links.where("on_chain").select("node").collect()]
 
 
+def _hop(known: DataFrame, steps: DataFrame, limit: int) -> DataFrame:
+    reached = F.col("distance") + F.zeroifnull("length")
+    before = F.min(F.when(F.isnull("neighbour"), F.col("distance")))
+    return (
+        known.join(steps, (F.col("node") == F.col("origin")) & F.col("fell"), "left")
+        .where(reached <= limit)
+        .groupBy("source", F.coalesce("neighbour", "node").alias("node"))
+        .agg(F.min(reached).alias("distance"), (~holds(F.min(reached) == before)).alias("fell"))
+    )
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     nearby = both_ways(edges).select("node", F.explode(F.array("node", "neighbour")).alias("near"))
     leader = F.min_by("near", F.xxhash64("near", F.lit(seed)))

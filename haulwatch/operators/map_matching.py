@@ -1,21 +1,26 @@
-"""Recovers the roads that trips followed."""
+"""Recovers the roads that trips followed.
+
+Most fixes are near one road only, so tracks are first folded into runs. The ways from each run's
+possible roads to the next run's come from joins with the network, and a search along each track
+then picks the likeliest. After the first step, the work grows with the runs and not with the fixes.
+"""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions import clamp, holds
-from haulwatch.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, degrees_east
+from haulwatch.functions.geo import KM_PER_DEGREE, degrees_east, haversine_km
+from haulwatch.kernels.runs import fold_into_runs
 from haulwatch.kernels.slices import MAX_ROWS_IN_MEMORY
-from haulwatch.kernels.viterbi import choose_roads
+from haulwatch.kernels.viterbi import BREAK_KM, choose_roads
 from haulwatch.operators import roads
 from haulwatch.operators.graph import shortest_distances
-from haulwatch.operators.proximity import CELL, Neighbourhood
+from haulwatch.operators.proximity import Neighbourhood
 from haulwatch.operators.series import Series
-from haulwatch.operators.speed import TRIP_GAP_MS
+from haulwatch.operators.speed import TRIP_GAP_MS, by_vehicle_time
 from haulwatch.operators.tracks import flag_spikes
-from haulwatch.schemas import FIX
 from haulwatch.sinks.scratch import stage
 
 # A fix that is further than this from every road is on a detour.
@@ -24,78 +29,29 @@ PIECE_KM = 1.0
 # The longest way between two junctions that a vehicle is taken to drive without sending a fix.
 UNSEEN_STRETCH_M = 5_000
 
-MATCH = (
-    f"{FIX}, road string, road_km double, offset_km double, connected boolean, run_seq bigint, "
-    "run_index bigint"
+FIX_COLUMNS = ["log_seq", "vehicle_id", "ts", "lat", "lon"]
+RUN_OPTION = (
+    "vehicle_id bigint, run_seq bigint, fixes bigint, road string, offset_km double, "
+    "start_ts bigint, start_lat double, start_lon double, start_point_no int, start_km double, "
+    "end_ts bigint, end_lat double, end_lon double, end_point_no int, end_km double"
 )
 
 
 def match_tracks(fixes: DataFrame, routes: DataFrame) -> DataFrame:
-    """Every fix but the spikes, with its most likely ``road`` and ``road_km``; null off the roads.
+    """Each trip, without its spikes, as consecutive stretches on one road or on none.
 
-    Every road within reach of a fix is a candidate. A trip that is cut into slices is decoded
-    slice by slice, and is taken to be connected across the cuts.
+    ``entered_by`` is ``start``, ``junction``, ``detour`` (off the roads) or ``rejoin`` (onto a
+    road by a way that the network does not know). Every road within reach of a fix is considered.
+    A track that is cut into slices is searched slice by slice.
     """
-    fix = ["log_seq", "vehicle_id", "ts", "lat", "lon"]
-    pieces = stage(_pieces(stage(roads.road_points(routes))))
-    near = Neighbourhood(PIECE_KM / 2 + SNAP_KM).pairs(fixes.select(*fix), pieces, "left")
-    candidate = F.struct("offset_km", "road", "road_km", "exits")
-
-    def is_nearest_of_its_road(option: Column, index: Column) -> Column:
-        return F.array_position("options.road", option.road) == index + 1
-
-    candidates = (
-        _project(near)
-        .select(CELL, *fix, F.when(F.col("offset_km") <= SNAP_KM, candidate).alias("candidate"))
-        .groupBy(*fix, CELL)
-        .agg(F.sort_array(F.collect_list("candidate")).alias("options"))
-        .select(*fix, F.filter("options", is_nearest_of_its_road).alias("candidates"))
-    )
-    tracks = flag_spikes(stage(candidates)).where(~F.col("is_spike"))
-    work = partial(choose_roads, earth_radius_km=EARTH_RADIUS_KM, gap_ms=TRIP_GAP_MS)
-    return tracks.map_slices(work, [*fix, "candidates"], MATCH, MAX_ROWS_IN_MEMORY)
+    points = stage(roads.road_points(routes))
+    sound = stage(flag_spikes(fixes).rows.where(~F.col("is_spike")).select(*FIX_COLUMNS))
+    runs = stage(_with_previous(stage(_runs(stage(_candidates(sound, points))))))
+    return _stretches(stage(_choose(runs, stage(_turns(runs, points)))))
 
 
-def path_steps(matches: DataFrame) -> DataFrame:
-    """Each trip as its consecutive stretches on one road, or on none.
-
-    ``entered_by`` is ``start``, ``junction``, ``detour`` (off the roads) or ``rejoin`` (onto a
-    road by a way that the network does not know). Fixes are first summed up per run, so only runs
-    are put in order, to number them and to join those that a cut between slices has parted.
-    """
-    runs = matches.groupBy("vehicle_id", "run_seq", "road").agg(
-        F.bool_and("connected").alias("connected"),
-        F.min_by("road_km", "run_index").alias("from_km"),
-        F.max_by("road_km", "run_index").alias("to_km"),
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count("*").alias("fixes"),
-    )
-    opens_trip = ~holds(F.col("start_ts") - F.col("prev_end_ts") <= TRIP_GAP_MS)
-    entered_by = (
-        F.when(opens_trip, "start")
-        .when(F.isnull("road"), F.when(F.isnotnull("prev_road"), "detour"))
-        .when(F.isnull("prev_road") | ~F.col("connected"), "rejoin")
-        .when(F.col("road") != F.col("prev_road"), "junction")
-    )
-    numbered = (
-        Series.of(stage(runs), ["vehicle_id"], ["start_ts", "run_seq"])
-        .lag(prev_end_ts="end_ts", prev_road="road")
-        .assign(entered_by=entered_by)
-        .running(
-            trip_no=(F.sum, opens_trip.cast("int")),
-            step_no=(F.sum, F.isnotnull("entered_by").cast("int")),
-        )
-    )
-    moment = F.struct("start_ts", "run_seq")
-    return numbered.rows.groupBy("vehicle_id", "trip_no", "step_no", "road").agg(
-        F.max("entered_by").alias("entered_by"),
-        F.min_by("from_km", moment).alias("from_km"),
-        F.max_by("to_km", moment).alias("to_km"),
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.sum("fixes").alias("fixes"),
-    )
+def _in_order(runs: DataFrame) -> Series:
+    return Series.of(runs, ["vehicle_id"], ["start_ts", "run_seq"])
 
 
 def _pieces(points: DataFrame) -> DataFrame:
@@ -114,54 +70,138 @@ def _pieces(points: DataFrame) -> DataFrame:
         for name in ("lat", "lon", "km")
     )
     return (
-        roads.segments(_with_exits(points))
+        roads.segments(points)
         .where(real)
         .withColumns(steps)
         .withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-        .select("road", "exits", *steps, *middles)
+        .select("road", "point_no", *steps, *middles)
     )
 
 
-def _with_exits(points: DataFrame) -> DataFrame:
-    """Give the segment that ends at each point the junctions near its road's next exits."""
-    junctions = stage(roads.junction_points(points))
-    starts = junctions.select(F.col("node").alias("source"), "node").distinct()
-    links = roads.junction_links(junctions, UNSEEN_STRETCH_M)
-    way = F.struct(
-        F.xxhash64("node").alias("junction"),
-        F.col("km").alias("leave_km"),
-        (F.col("distance") / 1000).alias("onward_km"),
+def _candidates(fixes: DataFrame, points: DataFrame) -> DataFrame:
+    """Each fix with the closest spot on every piece near it, measured on a local plane."""
+
+    def plane(north: Column, east: Column) -> tuple[Column, Column]:
+        return east * F.col("km_per_lon"), north * KM_PER_DEGREE
+
+    x, y = plane(F.col("lat") - F.col("to_lat"), degrees_east("to_lon", "lon"))
+    dx, dy = plane(F.col("step_lat"), F.col("step_lon"))
+    share = clamp(F.zeroifnull(F.try_divide(x * dx + y * dy, dx * dx + dy * dy)), -0.5, 0.5)
+    offset = F.sqrt((x - share * dx) ** 2 + (y - share * dy) ** 2)
+    pieces = _pieces(points).withColumn("km_per_lon", F.cos(F.radians("to_lat")) * KM_PER_DEGREE)
+    near = Neighbourhood(PIECE_KM / 2 + SNAP_KM, condition=offset <= SNAP_KM)
+    return near.pairs(fixes, stage(pieces), "left").select(
+        *FIX_COLUMNS,
+        "road",
+        "point_no",
+        (F.col("to_km") + share * F.col("step_km")).alias("km"),
+        offset.alias("offset_km"),
+    )
+
+
+def _runs(candidates: DataFrame) -> DataFrame:
+    """One row per run. Its ``options`` are the roads that pass within reach of one place."""
+    fold = partial(fold_into_runs, gap_ms=TRIP_GAP_MS)
+    flat = by_vehicle_time(candidates).map_slices(
+        fold, candidates.columns, RUN_OPTION, MAX_ROWS_IN_MEMORY
+    )
+    option = ["offset_km", "road", "start_point_no", "start_km", "end_point_no", "end_km"]
+    options = F.sort_array(F.collect_list(F.struct(*option)))
+    return flat.groupBy(*flat.drop(*option).columns).agg(options.alias("options"))
+
+
+def _with_previous(runs: DataFrame) -> DataFrame:
+    """Add the previous run's options as ``origins``, and the straight line from its end."""
+    return (
+        _in_order(runs)
+        .lag(prev_ts="end_ts", prev_lat="end_lat", prev_lon="end_lon", origins="options")
+        .assign(
+            opens_trip=~holds(F.col("start_ts") - F.col("prev_ts") <= TRIP_GAP_MS),
+            straight_km=haversine_km("prev_lat", "prev_lon", "start_lat", "start_lon"),
+        )
+        .rows
+    )
+
+
+def _turns(runs: DataFrame, points: DataFrame) -> DataFrame:
+    """For each run, the ways into it that are about as long as the straight line."""
+    step = ["run_seq", "origin", "goal", "straight_km"]
+    steps = (
+        runs.where(~F.col("opens_trip"))
+        .select("*", F.posexplode("origins").alias("origin", "left"))
+        .select("*", F.posexplode("options").alias("goal", "reached"))
+        .select(*step, "left", "reached")
     )
-    ways = (
-        junctions.withColumnRenamed("node", "source")
-        .join(shortest_distances(links, starts, UNSEEN_STRETCH_M), "source")
-        .groupBy("road", "point_no")
-        .agg(F.sort_array(F.collect_list(way)).alias("ways"))
+    same_road = F.col("left.road") == F.col("reached.road")
+    along_road = steps.where(same_road).select(
+        *step, F.abs(F.col("reached.start_km") - F.col("left.end_km")).alias("route_km")
     )
-    road = Window.partitionBy("road")
-    behind = road.orderBy("point_no").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = road.orderBy(F.desc("point_no")).rowsBetween(Window.unboundedPreceding, 0)
-    nearest = F.array(*(F.last("ways", ignorenulls=True).over(side) for side in (behind, ahead)))
+    mismatch = F.abs(F.min("route_km") - F.col("straight_km"))
     return (
-        points.join(ways, ["road", "point_no"], "left")
-        .withColumn("exits", nearest)
-        .withColumn("exits", F.flatten(F.array_compact("exits")))
+        along_road.unionByName(_routes(steps.where(~same_road), points).select(*step, "route_km"))
+        .groupBy(*step)
+        .agg(mismatch.alias("mismatch_km"))
+        .where(F.col("mismatch_km") < BREAK_KM)
+        .groupBy("run_seq")
+        .agg(F.collect_list(F.struct("origin", "goal", "mismatch_km")).alias("turns"))
     )
 
 
-def _project(near: DataFrame) -> DataFrame:
-    """Add ``road_km`` and ``offset_km`` of a piece's point closest to the fix, on a local plane."""
+def _routes(steps: DataFrame, points: DataFrame) -> DataFrame:
+    """The ``route_km`` of each step from one road to another, by either exit of either road."""
+    junctions = stage(roads.junction_points(points))
+    exits = stage(roads.nearest_exits(points, junctions))
 
-    def plane(north: Column, east: Column) -> tuple[Column, Column]:
-        return east * F.cos(F.radians("to_lat")) * KM_PER_DEGREE, north * KM_PER_DEGREE
+    def with_exits(rows: DataFrame, side: str, end: str, node: str) -> DataFrame:
+        segment = {"road": F.col(f"{side}.road"), "point_no": F.col(f"{side}.{end}_point_no")}
+        to_exit = F.abs(F.col(f"{side}.{end}_km") - F.col("exit_km"))
+        joined = rows.withColumns(segment).join(exits, list(segment))
+        return joined.select(*rows.columns, F.col("exit").alias(node), to_exit.alias(f"{side}_km"))
 
-    x, y = plane(F.col("lat") - F.col("to_lat"), degrees_east("to_lon", "lon"))
-    dx, dy = plane(F.col("step_lat"), F.col("step_lon"))
-    along = F.coalesce(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0.0))
-    share = F.col("share")
-    return near.withColumn("share", clamp(along, -0.5, 0.5)).withColumns(
-        {
-            "road_km": F.col("to_km") + share * F.col("step_km"),
-            "offset_km": F.sqrt((x - share * dx) ** 2 + (y - share * dy) ** 2),
-        }
+    ends = stage(with_exits(with_exits(steps, "left", "end", "source"), "reached", "start", "node"))
+    links = roads.junction_links(junctions, UNSEEN_STRETCH_M)
+    between = shortest_distances(links, ends.select("source"), UNSEEN_STRETCH_M)
+    route = F.col("left_km") + F.col("distance") / 1000 + F.col("reached_km")
+    return ends.join(between, ["source", "node"]).withColumn("route_km", route)
+
+
+def _choose(runs: DataFrame, turns: DataFrame) -> DataFrame:
+    """Each run with its most likely option, and whether the network leads there."""
+    run = ["vehicle_id", "run_seq", "start_ts", "end_ts", "fixes", "opens_trip"]
+    runs = runs.select(*run, "options")
+    chosen = _in_order(runs.join(turns, "run_seq", "left")).map_slices(
+        choose_roads,
+        [*runs.columns, "turns"],
+        f"{runs.schema.toDDL()}, choice int, connected boolean",
+        MAX_ROWS_IN_MEMORY,
+    )
+    option = F.get("options", "choice").alias("option")
+    return chosen.select(*run, "connected", option).select(*run, "connected", "option.*")
+
+
+def _stretches(runs: DataFrame) -> DataFrame:
+    """Join the connected runs on one road, and number trips and stretches."""
+    entered_by = (
+        F.when(F.col("opens_trip"), "start")
+        .when(F.isnull("road"), F.when(F.isnotnull("prev_road"), "detour"))
+        .when(~F.col("connected"), "rejoin")
+        .when(F.col("road") != F.col("prev_road"), "junction")
+    )
+    numbered = (
+        _in_order(runs)
+        .lag(prev_road="road")
+        .assign(entered_by=entered_by)
+        .running(
+            trip_no=(F.sum, F.col("opens_trip").cast("int")),
+            step_no=(F.sum, F.isnotnull("entered_by").cast("int")),
+        )
+    )
+    moment = F.struct("start_ts", "run_seq")
+    return numbered.rows.groupBy("vehicle_id", "trip_no", "step_no", "road").agg(
+        F.max("entered_by").alias("entered_by"),
+        F.min_by("start_km", moment).alias("from_km"),
+        F.max_by("end_km", moment).alias("to_km"),
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("fixes").alias("fixes"),
     )

@@ -91,12 +91,30 @@ def match_to_roads(fixes: DataFrame, routes: DataFrame, how: str = "inner") -> D
 
 
 def junction_points(points: DataFrame) -> DataFrame:
-    """The points at which a road starts or a path can leave it. Their ``node`` is their place."""
-    places = points.groupBy("lat", "lon").agg(
-        ((F.count("*") > 1) | (F.min("point_no") == 1)).alias("is_junction")
+    """The points at which a road starts or a path can leave it. ``node`` numbers their places."""
+    places = (
+        points.groupBy("lat", "lon")
+        .agg(((F.count("*") > 1) | (F.min("point_no") == 1)).alias("is_junction"))
+        .where("is_junction")
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    return points.join(stage(places.where("is_junction")), ["lat", "lon"], "semi").select(
-        "road", "point_no", "km", F.struct("lat", "lon").alias("node")
+    # Once written, the numbers stay the same even if a task is run again.
+    return points.join(stage(places), ["lat", "lon"]).select("road", "point_no", "km", "node")
+
+
+def nearest_exits(points: DataFrame, junctions: DataFrame) -> DataFrame:
+    """For the segment that ends at each point, its road's next junction in either direction."""
+    road = Window.partitionBy("road")
+    behind = road.orderBy("point_no").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = road.orderBy(F.desc("point_no")).rowsBetween(Window.unboundedPreceding, 0)
+    junction = F.struct(F.col("node").alias("exit"), F.col("km").alias("exit_km")).alias("junction")
+    nearest = (F.last("junction", ignorenulls=True).over(side) for side in (behind, ahead))
+    point = ["road", "point_no"]
+    return (
+        points.join(junctions.select(*point, junction), point, "left")
+        .withColumn("exits", F.array(*nearest))
+        .select(*point, F.inline("exits"))
+        .dropna(subset="exit")
     )
 
 

@@ -52,8 +52,9 @@ class Series:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Sample ``rows`` and cut the long keys. Without keys, all rows form one series.
 
-        Key and order columns hold numbers or text without nulls, and together identify a row.
-        The rows are read more than once, and must be the same each time.
+        Key and order columns hold numbers or text without nulls. Rows that are equal in all of
+        them stay in one slice, in no set order. The rows are read more than once, and must be the
+        same each time.
         """
         cuts = Cuts.choose(rows, keys, order)
         return cls(cuts.number_slices(rows) if cuts else rows, tuple(keys), tuple(order), cuts)

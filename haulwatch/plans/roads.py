@@ -26,6 +26,9 @@ def road_network_load(spark: SparkSession, settings: Settings | str) -> DataFram
     """Read delivered road files into a table of drivable roads, with their points in km order.
 
     A road needs two points to be drivable. Unreadable files are listed and do not stop the load.
+
+    Returns:
+        One row per file, road and point.
     """
     run = Run(spark, settings, "road_network_load")
     drivable = _read_deliveries(run).where(F.size("points") >= 2).drop("survey")
@@ -37,6 +40,10 @@ def road_sources_merge(spark: SparkSession, settings: Settings | str) -> DataFra
     """Merge the deliveries into one network: dense points for 200 km, then coarse points.
 
     The network is also written as JSON, one ``{name: [points]}`` object per line.
+
+    Returns:
+        One row per road and point, with the delivery that it came from. Only the newest dense and
+        the newest coarse delivery of a road count.
     """
     run = Run(spark, settings, "road_sources_merge")
     network = run.snapshot("roads").replace(road_files.merge_surveys(_read_deliveries(run)))
@@ -48,7 +55,11 @@ def road_sources_merge(spark: SparkSession, settings: Settings | str) -> DataFra
 
 @job
 def route_segments(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Cut each road into segments between consecutive points, with marked and direct lengths."""
+    """Cut each road into segments between consecutive points, with marked and direct lengths.
+
+    Returns:
+        One row per road and segment, numbered in km order.
+    """
     return roads.segments(roads.road_points(Inputs(spark, settings).table("road_routes"))).select(
         "road",
         (F.col("point_no") - 1).alias("segment_no"),
@@ -61,7 +72,12 @@ def route_segments(spark: SparkSession, settings: Settings | str) -> DataFrame:
 
 @job
 def route_eta(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Tabulate driving times along every road, both ways, at slow, usual and fast speed."""
+    """Tabulate driving times along every road, both ways, at slow, usual and fast speed.
+
+    Returns:
+        One row per road point and speed: the seconds from the previous point, from the road's start
+        and from its end.
+    """
     stretches = {
         "segment_s": F.zeroifnull(F.col("km") - F.col("previous.km")),
         "eta_s": F.col("km") - F.col("first_km"),
@@ -83,7 +99,11 @@ def route_eta(spark: SparkSession, settings: Settings | str) -> DataFrame:
 
 @job
 def fix_road_matching(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Place every fix at its nearest road point; a fix with none within 1 km gets nulls."""
+    """Place every fix at its nearest road point; a fix with none within 1 km gets nulls.
+
+    Returns:
+        One row per valid fix, with the point's road and km and the distance to it.
+    """
     inputs = Inputs(spark, settings)
     fixes = inputs.fixes().select("log_seq", "vehicle_id", "lat", "lon")
     matched = roads.match_to_roads(fixes, inputs.table("road_routes"), how="left")
@@ -95,6 +115,9 @@ def road_speed_profile(spark: SparkSession, settings: Settings | str) -> DataFra
     """Profile driven speed and speeding on each ten-kilometre section of road.
 
     The median is exact. It is read off the ranks, so a busy section is never held in memory.
+
+    Returns:
+        One row per road and section on which a speed was measured.
     """
     inputs = Inputs(spark, settings)
     section = ["road", "section_no"]
@@ -119,7 +142,12 @@ def road_speed_profile(spark: SparkSession, settings: Settings | str) -> DataFra
 
 @job
 def vehicle_road_eta(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Estimate from each vehicle's last fix how long it needs to reach either end of its road."""
+    """Estimate from each vehicle's last fix how long it needs to reach either end of its road.
+
+    Returns:
+        One row per vehicle whose last fix is on a road. Its last speed is limited to 75..145 km/h,
+        and 110 is assumed if it has none.
+    """
     inputs = Inputs(spark, settings)
     last_two = first_rows(inputs.fixes(), ["vehicle_id"], [F.desc("ts"), F.desc("log_seq")], 2)
     cruising = clamp(F.coalesce("speed_kmh", F.lit(USUAL_KMH)), SLOW_KMH, FAST_KMH)
@@ -143,54 +171,70 @@ def road_shortest_distances(spark: SparkSession, settings: Settings | str) -> Da
     """Find the roads within an hour's drive of each road's start, by the shortest path.
 
     Paths are sought between junctions only, which are a small part of all road points.
+
+    Returns:
+        One row per pair of roads: the metres from the first point of one to the nearest point of
+        the other.
     """
     junctions = _junctions(Inputs(spark, settings))
-    starts = junctions.where(F.col("point_no") == 1).select(F.col("road").alias("source"), "node")
+    starts = _road_starts(junctions)
     links = roads.junction_links(junctions, HOUR_OF_DRIVING_M)
-    return (
+    reach = (
         shortest_distances(links, starts, HOUR_OF_DRIVING_M)
-        .join(junctions.select("node", "road").distinct(), "node")
-        .where(F.col("source") != F.col("road"))
-        .groupBy(F.col("source").alias("from_road"), F.col("road").alias("to_road"))
+        .join(stage(junctions.select("node", "road").distinct()), "node")
+        .groupBy("source", F.col("road").alias("to_road"))
         .agg(F.min("distance").alias("distance_m"))
     )
+    return (
+        starts.join(reach, "source")
+        .where(F.col("road") != F.col("to_road"))
+        .select(F.col("road").alias("from_road"), "to_road", "distance_m")
+    )
 
 
 @job
 def road_network_islands(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Split the network into the parts between which no road leads, to expose missing junctions.
 
-    One row per road with a usable point. An ``island`` is named after its least road.
+    An ``island`` is named after its least road.
+
+    Returns:
+        One row per road with a usable point, with its island and that island's number of roads.
     """
-    junctions = _junctions(Inputs(spark, settings)).select("road", F.col("node").alias("place"))
-    names = junctions.select("road").distinct()
-    numbered = stage(names.withColumn("node", F.monotonically_increasing_id()))
-    stops = stage(junctions.join(numbered, "road").select("place", F.col("node").alias("a")))
-    # Tying the roads at a junction to one of them connects them all, without forming every pair.
-    hubs = stage(stops.groupBy("place").agg(F.min("a").alias("b")))
-    members = stage(connected_components(stops.join(hubs, "place")).join(numbered, "node"))
-    islands = stage(members.groupBy("component").agg(F.min("road").alias("island")))
-    return members.join(islands, "component").select(
-        "road", "island", F.col("size").alias("island_roads")
+    junctions = _junctions(Inputs(spark, settings))
+    starts = _road_starts(junctions)
+    # Tying each junction of a road to the road's start connects them all, without forming pairs.
+    ties = junctions.join(starts, "road").withColumnsRenamed({"source": "a", "node": "b"})
+    members = stage(starts.join(connected_components(ties), F.col("source") == F.col("node")))
+    islands = members.groupBy("component").agg(
+        F.min("road").alias("island"), F.count("*").alias("island_roads")
     )
+    return members.join(stage(islands), "component").select("road", "island", "island_roads")
 
 
 @job
 def track_map_matching(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Recover the connected road path of each trip, through junctions and detours.
 
-    The result has one row per stretch that a trip spent on one road, or off the roads, numbered by
-    ``step_no`` in the vehicle's time order. The choice for every single fix is kept in a table.
+    Position spikes are left out. The paths are kept in a table.
+
+    Returns:
+        One row per stretch that a trip spent on one road, or off the roads, numbered by ``step_no``
+        in the vehicle's time order.
     """
     run = Run(spark, settings, "track_map_matching")
-    matches = map_matching.match_tracks(run.inputs.fixes(), run.inputs.spread("road_routes"))
-    return map_matching.path_steps(run.snapshot("matched_fixes").replace(matches))
+    paths = map_matching.match_tracks(run.inputs.fixes(), run.inputs.spread("road_routes"))
+    return run.snapshot("paths").replace(paths)
 
 
 def _junctions(inputs: Inputs) -> DataFrame:
     return stage(roads.junction_points(roads.road_points(inputs.spread("road_routes"))))
 
 
+def _road_starts(junctions: DataFrame) -> DataFrame:
+    return junctions.where(F.col("point_no") == 1).select("road", F.col("node").alias("source"))
+
+
 def _read_deliveries(run: Run) -> DataFrame:
     """The roads of all readable files, after reporting the other files."""
     parsed = stage(road_files.parse_files(run.inputs.spread("road_files")))

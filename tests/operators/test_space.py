@@ -6,7 +6,7 @@ import pytest
 
 from haulwatch import schemas
 from haulwatch.operators.graph import connected_components, shortest_distances
-from haulwatch.operators.map_matching import match_tracks, path_steps
+from haulwatch.operators.map_matching import match_tracks
 from haulwatch.operators.proximity import Neighbourhood
 from haulwatch.operators.stays import stays
 from tests.support.brute_force import haversine
@@ -67,7 +67,7 @@ def test_many_short_links_beat_one_long_link_up_to_the_limit(spark):
     links = [(n, n + 1, 1) for n in range(12)] + [(0, 9, 10), (0, -1, 0)]
     distances = shortest_distances(
         frame(spark, "a int, b int, length bigint", links),
-        frame(spark, "source string, node int", [("home", 0)]),
+        frame(spark, "source int", [(0,), (0,)]),
         limit=10,
     )
     assert tuples(distances, "node", "distance") == [(-1, 0), *((n, n) for n in range(11))]
@@ -97,10 +97,10 @@ def test_a_noisy_trip_is_matched_through_a_junction_and_a_detour(spark):
         (n, 1, n * 30_000, north * DEGREES_PER_KM, east * DEGREES_PER_KM)
         for n, (north, east) in enumerate(track)
     ]
-    matches = match_tracks(
+    path = match_tracks(
         frame(spark, schemas.FIX, fixes), frame(spark, schemas.INPUTS["road_routes"], routes)
     )
-    steps = path_steps(matches).selectExpr(
+    steps = path.selectExpr(
         "step_no", "road", "entered_by", "round(from_km, 1) AS a", "round(to_km, 1) AS b", "fixes"
     )
     assert tuples(steps) == [
