@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from haulwatch.catalog import all_jobs
+from haulwatch.catalog import Job, all_jobs
 from haulwatch.session import build_session
 from haulwatch.settings import Settings
 from haulwatch.sinks.scratch import temporary_scratch
@@ -20,8 +20,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.job is None:
         for name, function in jobs.items():
             print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
-        return
+    elif options.describe:
+        print(inspect.getdoc(jobs[options.job]))
+    else:
+        _run(jobs[options.job], options, spark)
 
+
+def _run(job: Job, options: argparse.Namespace, spark: SparkSession | None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("haulwatch").setLevel(logging.INFO)
     settings = Settings.from_file(options.settings) if options.settings else Settings()
@@ -31,7 +36,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         output_dir=options.output_dir or settings.output_dir,
     )
     with temporary_scratch():
-        result = jobs[options.job](spark or build_session(), settings)
+        result = job(spark or build_session(), settings)
         if options.result:
             result.write.parquet(options.result)
         else:
@@ -41,6 +46,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="haulwatch", description="Run a fleet telemetry job.")
     parser.add_argument("job", nargs="?", help="the job's name; omit it to list the jobs")
+    parser.add_argument("--describe", action="store_true", help="only tell what the job does")
     parser.add_argument("--settings", help="TOML file with sources, sinks and limits")
     parser.add_argument("--data-dir", help="folder with the input tables")
     parser.add_argument("--output-dir", help="folder for the job's tables; else they are not kept")
@@ -48,6 +54,6 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     options = parser.parse_args(arguments)
     if options.job is not None and options.job not in all_jobs():
         parser.error(f"there is no job {options.job!r}; run without arguments to list the jobs")
-    if options.job is not None and not (options.settings or options.data_dir):
+    if options.job is not None and not (options.describe or options.settings or options.data_dir):
         parser.error("name the inputs with --data-dir or --settings")
     return options

@@ -29,6 +29,10 @@ def driving_style_clusters(spark: SparkSession, settings: Settings | str) -> Dat
     K-means needs many starts to be reliable. They are tried on a histogram of fixed size, and only
     the best is refined over all vehicles. Styles are numbered from the slowest; their centres are
     written to a table.
+
+    Returns:
+        One row per vehicle with at least 20 open-road speeds: their mean, the share of them above
+        the speed limit, and the vehicle's ``style``.
     """
     run = Run(spark, settings, "driving_style_clusters")
     vehicles = stage(

@@ -40,6 +40,10 @@ def overheat_risk_model(spark: SparkSession, settings: Settings | str) -> DataFr
 
     A logistic regression is trained on all but the last 72 hours and saved; its quality on those
     hours is reported. Without both outcomes to learn from, every risk is the training rate.
+
+    Returns:
+        One row per sound reading within the temperature limit: whether it was ``held_out``, whether
+        the engine ``overheats`` soon after, and the predicted ``risk`` of that.
     """
     run = Run(spark, settings, "overheat_risk_model")
     held_out = is_held_out(run.inputs.table("vehicle_info"))

@@ -30,6 +30,10 @@ def next_speed_forecast(spark: SparkSession, settings: Settings | str) -> DataFr
 
     A linear regression is trained on all but the last 72 hours and saved; its error on those hours
     is reported. Without rows to learn from, the forecast is the previous speed.
+
+    Returns:
+        One row per open-road speed that follows another in the same trip, with that previous speed,
+        the forecast, and whether the row was ``held_out``.
     """
     run = Run(spark, settings, "next_speed_forecast")
     held_out = is_held_out(run.inputs.table("vehicle_location"))

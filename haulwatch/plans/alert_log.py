@@ -20,7 +20,11 @@ TOP_DRIVERS = 10
 
 @job
 def alert_log_compaction(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Compact the alert log to each vehicle's last message, keeping deletions as markers."""
+    """Compact the alert log to each vehicle's last message, keeping deletions as markers.
+
+    Returns:
+        One row per vehicle: its last message, and how many messages that one ``superseded``.
+    """
     run = Run(spark, settings, "alert_log_compaction")
     log = run.inputs.table("alert_log")
     compacted = run.snapshot("alert_log").replace(
@@ -41,6 +45,9 @@ def alert_changelog(spark: SparkSession, settings: Settings | str) -> DataFrame:
 
     Consumers that keep totals need the old value to take it back. Messages that change nothing
     are left out.
+
+    Returns:
+        One row per change, with its ``change_type`` and the alert before and after it.
     """
     old, new = F.col("previous"), F.col("alert")
     change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
@@ -61,7 +68,12 @@ def alert_changelog(spark: SparkSession, settings: Settings | str) -> DataFrame:
 
 @job
 def alert_replacement_audit(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Show how often, and how soon, one alert type hides another under the vehicle-only key."""
+    """Show how often, and how soon, one alert type hides another under the vehicle-only key.
+
+    Returns:
+        One row per pair of old and new type: the replacements, those that came within a second and
+        within a minute, and the vehicles affected.
+    """
 
     def hidden_within(ms: int) -> Column:
         visible = F.unix_micros("arrived_at") - F.unix_micros("shown_at")
@@ -86,6 +98,9 @@ def alert_brand_rollup(spark: SparkSession, settings: Settings | str) -> DataFra
     """Count alerts and alerted vehicles by brand, type and date, with subtotals.
 
     ``depth`` is the number of columns grouped by, which tells a subtotal from an unknown brand.
+
+    Returns:
+        One row per group at each depth. An alert that was logged twice counts once.
     """
     inputs = Inputs(spark, settings)
     levels = ("vehicle_brand", "alert_type", "alert_date")
@@ -104,7 +119,12 @@ def alert_brand_rollup(spark: SparkSession, settings: Settings | str) -> DataFra
 
 @job
 def top_alerting_drivers(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Rank the ten drivers with the most alerts of each type in each week."""
+    """Rank the ten drivers with the most alerts of each type in each week.
+
+    Returns:
+        One row per week, type and ``place``. Weeks start on Monday, ties go by name, and vehicles
+        without a description are left out.
+    """
     inputs = Inputs(spark, settings)
     chart = ["week_start", "alert_type"]
     ranking = Window.partitionBy(*chart).orderBy(F.desc("alerts"), "driver_name")

@@ -31,6 +31,10 @@ def vehicle_speed(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Give every fix its predecessor and the speed between them.
 
     The result is also registered as the view ``vehicle_speed``, for use in SQL.
+
+    Returns:
+        One row per valid fix. ``speed_kmh`` is 0 at a vehicle's first fix, and null if the previous
+        fix lies in the same second.
     """
     speed_table(Inputs(spark, settings).fixes()).createOrReplaceTempView(SPEED_VIEW)
     return spark.table(SPEED_VIEW)
@@ -38,14 +42,22 @@ def vehicle_speed(spark: SparkSession, settings: Settings | str) -> DataFrame:
 
 @job
 def alerts_enriched(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """List every speed, temperature and rpm alert with its brand, driver and plate."""
+    """List every speed, temperature and rpm alert with its brand, driver and plate.
+
+    Returns:
+        One row per alert, under the ``log_seq`` of the feed row that raised it.
+    """
     inputs = Inputs(spark, settings)
     return alerts.enrich(_raise_alerts(inputs), inputs.description())
 
 
 @job
 def alerts_enriched_current(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Show each vehicle's newest alert with its brand, driver and plate, writing nothing."""
+    """Show each vehicle's newest alert with its brand, driver and plate, writing nothing.
+
+    Returns:
+        One row per vehicle that has raised an alert.
+    """
     inputs = Inputs(spark, settings)
     current = alerts.current_alerts(_raise_alerts(inputs)).drop("log_seq")
     return alerts.enrich(current, inputs.description())
@@ -57,6 +69,9 @@ def telemetry_backfill_job(spark: SparkSession, settings: Settings | str) -> Dat
 
     Quarantine, speeds, alert history, current alerts and search indices appear together as one new
     version, so a rerun doubles nothing and a failed run leaves the previous version in force.
+
+    Returns:
+        One row per alert, with its event time and its vehicle's attributes.
     """
     run = Run(spark, settings, "telemetry_backfill_job")
     for table in ("vehicle_location", "vehicle_info", "vehicle_description"):
@@ -71,6 +86,9 @@ def alerts_current_merge(spark: SparkSession, settings: Settings | str) -> DataF
 
     The table starts from the alert log. A stored alert gives way only to a strictly newer one, so
     merging again changes nothing. ``action`` tells what happened to each vehicle.
+
+    Returns:
+        One row per vehicle with an alert, which was ``inserted``, ``updated`` or ``kept``.
     """
     run = Run(spark, settings, "alerts_current_merge")
     table = run.snapshot("current_alerts")
@@ -91,7 +109,11 @@ def alerts_current_merge(spark: SparkSession, settings: Settings | str) -> DataF
 
 @job
 def sensor_alerts_located(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Put engine alerts on the map at their vehicle's last known position, with that fix's age."""
+    """Put engine alerts on the map at their vehicle's last known position, with that fix's age.
+
+    Returns:
+        One row per temperature or rpm alert. The position is null before the vehicle's first fix.
+    """
     inputs = Inputs(spark, settings)
     raised = alerts.sensor_alerts(inputs.readings(), inputs.settings.limits)
     position = ["lat", "lon", F.col("ts").alias("fix_ts")]
@@ -101,7 +123,12 @@ def sensor_alerts_located(spark: SparkSession, settings: Settings | str) -> Data
 
 @job
 def threshold_sweep(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Show how many alerts and vehicles other limits would flag, before the rules are changed."""
+    """Show how many alerts and vehicles other limits would flag, before the rules are changed.
+
+    Returns:
+        One row per alert type and candidate limit: the values ``measured``, those above the limit,
+        and the vehicles behind them.
+    """
     inputs = Inputs(spark, settings)
     sensors = {alerts.OVERHEATING: "engine_temperature", alerts.OVER_REVVING: "average_rpm"}
     speeds = _sweep(measured_speeds(inputs.fixes()).rows, {alerts.SPEEDING: "speed_kmh"})
@@ -110,7 +137,12 @@ def threshold_sweep(spark: SparkSession, settings: Settings | str) -> DataFrame:
 
 @job
 def driver_scorecard(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Compare drivers by alerts per 100 km, leaving out speeds that position glitches caused."""
+    """Compare drivers by alerts per 100 km, leaving out speeds that position glitches caused.
+
+    Returns:
+        One row per driver name, with km and alerts over all of that driver's vehicles. The rate is
+        null for less than one km.
+    """
     inputs = Inputs(spark, settings)
     limits = inputs.settings.limits
     driving = (

@@ -24,6 +24,9 @@ def location_archive_retention(spark: SparkSession, settings: Settings | str) ->
 
     Age is measured from the newest message, not from the wall clock. The result tells for each
     date how many rows the archive still holds and how many expired.
+
+    Returns:
+        One row per arrival date, with the first ``log_seq`` that is still kept.
     """
     run = Run(spark, settings, "location_archive_retention")
     log = run.inputs.table("vehicle_location").withColumn("arrival_date", utc_date("arrived_at"))

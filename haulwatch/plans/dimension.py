@@ -23,6 +23,9 @@ def vehicle_dimension_seed(spark: SparkSession, settings: Settings | str) -> Dat
     """Seed a dimension with placeholder attributes for the starter fleet and all vehicles heard.
 
     Stored rows stay as they are, so a second run changes nothing.
+
+    Returns:
+        The stored dimension, one row per vehicle.
     """
     run = Run(spark, settings, "vehicle_dimension_seed")
     vehicles = spark.range(STARTER_FLEET).toDF("vehicle_id")
@@ -39,6 +42,9 @@ def vehicle_dimension_load(spark: SparkSession, settings: Settings | str) -> Dat
 
     Requests with nulls are quarantined, and the new version is published only once its key and
     required columns have been verified. ``request_id`` tells where an inserted row came from.
+
+    Returns:
+        The dimension after loading, one row per vehicle.
     """
     run = Run(spark, settings, "vehicle_dimension_load")
     requests = run.inputs.table("vehicle_requests")
@@ -55,6 +61,9 @@ def dimension_upsert(spark: SparkSession, settings: Settings | str) -> DataFrame
     """Merge requests into the stored dimension, each vehicle's newest one winning.
 
     Requests with nulls are quarantined. ``action`` tells what this run did to each vehicle.
+
+    Returns:
+        One row per vehicle, which was ``inserted``, ``updated`` or left ``unchanged``.
     """
     run = Run(spark, settings, "dimension_upsert")
     requests = run.inputs.table("vehicle_requests")
@@ -66,20 +75,35 @@ def dimension_upsert(spark: SparkSession, settings: Settings | str) -> DataFrame
 
 @job
 def dimension_validate(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """List each rule on key, required columns and plate format that an offered row breaks."""
+    """List each rule on key, required columns and plate format that an offered row breaks.
+
+    Returns:
+        One row per request and broken ``rule``: ``null_<column>``, ``key_exists``, ``key_repeated``
+        or ``bad_plate``.
+    """
     inputs = Inputs(spark, settings)
     return dimension.violations(inputs.table("vehicle_requests"), inputs.description())
 
 
 @job
 def dimension_spelling_variants(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Find brands and drivers that are spelt in several ways, and so are split up in reports."""
+    """Find brands and drivers that are spelt in several ways, and so are split up in reports.
+
+    Returns:
+        One row per spelling that is not the commonest of its name, with the number of vehicles that
+        use it and that use the commonest.
+    """
     return dimension.spelling_variants(Inputs(spark, settings).description())
 
 
 @job
 def dimension_history(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Keep every version of each vehicle's brand, driver and plate, with the period it held for."""
+    """Keep every version of each vehicle's brand, driver and plate, with the period it held for.
+
+    Returns:
+        One row per vehicle and version. ``valid_from`` is null for the state before any request,
+        and ``valid_to`` for the current one.
+    """
     run = Run(spark, settings, "dimension_history")
     history = dimension.versions(run.inputs.description(), run.inputs.table("vehicle_requests"))
     return run.snapshot("history").replace(history)
@@ -87,7 +111,12 @@ def dimension_history(spark: SparkSession, settings: Settings | str) -> DataFram
 
 @job
 def alerts_enriched_as_of(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Attribute each logged alert to whoever had the vehicle then, not to whoever has it now."""
+    """Attribute each logged alert to whoever had the vehicle then, not to whoever has it now.
+
+    Returns:
+        One row per logged alert with a usable clock. ``request_id`` names the request in force, and
+        is null where the attributes are still the original ones.
+    """
     inputs = Inputs(spark, settings)
     alerts = log_entries(inputs.table("alert_log")).where(is_usable_ts("ts")).select(*ALERT_COLUMNS)
     return dimension.enrich_as_of(
@@ -101,6 +130,9 @@ def dimension_range_snapshot(spark: SparkSession, settings: Settings | str) -> D
 
     The ranges are separate reads, so the snapshot is published only if it has as many rows as the
     source had when they were chosen.
+
+    Returns:
+        The stored snapshot, one row per vehicle, with the number of its range.
     """
     run = Run(spark, settings, "dimension_range_snapshot")
     source = run.inputs.description()

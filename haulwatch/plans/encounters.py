@@ -21,7 +21,11 @@ HELPERS = 3
 
 @job
 def vehicle_encounters(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Find the pairs of vehicles that were within 300 metres of each other in the same minute."""
+    """Find the pairs of vehicles that were within 300 metres of each other in the same minute.
+
+    Returns:
+        One row per pair, the lower id first: how many minutes they shared, and the first and last.
+    """
     places = _places(Inputs(spark, settings))
     once = F.col("vehicle_id") < F.col("other_id")
     return (
@@ -38,7 +42,12 @@ def vehicle_encounters(spark: SparkSession, settings: Settings | str) -> DataFra
 
 @job
 def convoy_groups(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Group the vehicles that spent five minutes or more together, directly or through others."""
+    """Group the vehicles that spent five minutes or more together, directly or through others.
+
+    Returns:
+        One row per vehicle with a partner: its group, named by the least vehicle id, the group's
+        size, and its own number of partners.
+    """
     partners = stage(
         vehicle_encounters(spark, settings)
         .where(F.col("shared_minutes") >= PARTNER_MINUTES)
@@ -62,6 +71,10 @@ def overheat_nearest_vehicles(spark: SparkSession, settings: Settings | str) ->
     """List, for each overheating reading, the three nearest vehicles within 50 km that could help.
 
     The search runs once per vehicle and minute, however many readings share them.
+
+    Returns:
+        One row per reading and helper, the nearest first. A reading has none if its own vehicle
+        sent no fix in that minute.
     """
     inputs = Inputs(spark, settings)
     key = ["vehicle_id", "minute_ts"]

@@ -23,7 +23,12 @@ ANOMALY_SCORE = 9.21
 
 @job
 def engine_rolling_stats(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Give each reading the statistics of its last ten minutes, to tell trends from spikes."""
+    """Give each reading the statistics of its last ten minutes, to tell trends from spikes.
+
+    Returns:
+        One row per valid reading, with the size, mean and peak temperature and mean rpm of its
+        vehicle's window. Fault codes count like any other value.
+    """
     readings = Inputs(spark, settings).readings()
     probes = readings.select("log_seq", "vehicle_id", "ts")
     windows = trailing_totals(
@@ -53,6 +58,10 @@ def engine_temperature_fit(spark: SparkSession, settings: Settings | str) -> Dat
 
     Readings are summed per vehicle first. The sums are exact decimals, so the least-squares
     formulas lose nothing to cancellation.
+
+    Returns:
+        One row per described vehicle with a sound reading: its brand's line, its own mean
+        temperature, and the one that the line expects at its mean rpm.
     """
     inputs = Inputs(spark, settings)
     x, y = F.col("average_rpm"), F.col("engine_temperature")
@@ -86,6 +95,9 @@ def engine_anomaly_scores(spark: SparkSession, settings: Settings | str) -> Data
     """Flag readings that are unusual for their own vehicle, which fixed limits can miss.
 
     ``score`` is the squared Mahalanobis distance from the vehicle's stored baseline.
+
+    Returns:
+        One row per unusual reading. ``over_limit`` tells whether a fixed limit catches it too.
     """
     run = Run(spark, settings, "engine_anomaly_scores")
     readings = sound_readings(run.inputs.table("vehicle_info"))

@@ -24,7 +24,12 @@ STUCK_MS = 10 * MINUTE_MS
 
 @job
 def feed_health_daily(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Report per feed and arrival date how many messages were invalid, resent or out of order."""
+    """Report per feed and arrival date how many messages were invalid, resent or out of order.
+
+    Returns:
+        One row per feed and date. Resent and out of order are judged against all earlier valid
+        messages of the same vehicle, and a message can be both.
+    """
     day = ["feed", "arrival_date"]
     rows = Inputs(spark, settings).both_feeds().withColumn("arrival_date", utc_date("arrived_at"))
     is_valid = feeds.flaw().isNull()
@@ -57,7 +62,12 @@ def feed_health_daily(spark: SparkSession, settings: Settings | str) -> DataFram
 
 @job
 def watermark_delay_sweep(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Measure how many fixes and vehicles each lateness bound would lose, to help choose one."""
+    """Measure how many fixes and vehicles each lateness bound would lose, to help choose one.
+
+    Returns:
+        One row per candidate bound: the late fixes, the vehicles that would lose some fixes and
+        those that would lose all.
+    """
     inputs = Inputs(spark, settings)
     late = {delay: f"late_{delay}" for delay in CANDIDATE_DELAYS_MS}
     per_vehicle = (
@@ -87,6 +97,9 @@ def clock_offsets(spark: SparkSession, settings: Settings | str) -> DataFrame:
 
     ``behind_min`` is the commonest delay between a vehicle's clock and the arrival of its messages,
     in whole minutes. Unlike a mean, it is not moved by late deliveries or by single wild clocks.
+
+    Returns:
+        One row per vehicle with a valid message; its ``status`` is ``ok``, ``behind`` or ``ahead``.
     """
     delay_ms = F.unix_millis("arrived_at") - F.col("ts")
     delay_min = floor_div(delay_ms + MINUTE_MS // 2, MINUTE_MS).alias("delay_min")
@@ -116,6 +129,9 @@ def stuck_sensors(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Find the periods in which a temperature sensor stood still although the rpm changed.
 
     Such a sensor passes every range check, yet would not report an overheating engine.
+
+    Returns:
+        One row per period of at least ten readings and ten minutes, with the range of its rpm.
     """
     readings = Inputs(spark, settings).readings().dropna(subset="engine_temperature")
     in_trip = F.col("ts") - F.col("prev_ts") <= TRIP_GAP_MS
@@ -141,7 +157,11 @@ def stuck_sensors(spark: SparkSession, settings: Settings | str) -> DataFrame:
 
 @job
 def sensor_range_check(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Flag engine readings that are outside the declared ranges or come from unknown vehicles."""
+    """Flag engine readings that are outside the declared ranges or come from unknown vehicles.
+
+    Returns:
+        One row per faulty reading, with a flag each for vehicle, temperature, rpm and clock.
+    """
     inputs = Inputs(spark, settings)
     known = inputs.description().select("vehicle_id", F.lit(True).alias("known"))
     checks = {
@@ -167,7 +187,12 @@ def sensor_range_check(spark: SparkSession, settings: Settings | str) -> DataFra
 
 @job
 def fleet_coverage(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Reconcile the dimension with both feeds: undescribed vehicles, silent ones, dead sensors."""
+    """Reconcile the dimension with both feeds: undescribed vehicles, silent ones, dead sensors.
+
+    Returns:
+        One row per vehicle known to any of the three tables, with its message counts and a
+        ``status`` of ``ok``, ``partial`` (one feed only), ``silent`` or ``undescribed``.
+    """
     inputs = Inputs(spark, settings)
     mentions = inputs.both_feeds().unionByName(inputs.description(), allowMissingColumns=True)
     status = (
@@ -195,6 +220,9 @@ def chatty_vehicles_approx(spark: SparkSession, settings: Settings | str) -> Dat
 
     An estimate would do, but the counts are exact: tasks add up per vehicle before the shuffle,
     which costs no more than a sketch and the second pass that it would need.
+
+    Returns:
+        One row per arrival date and such vehicle, with its own and the whole day's messages.
     """
     counts = (
         Inputs(spark, settings)

@@ -37,6 +37,9 @@ def position_heatmap(spark: SparkSession, settings: Settings | str) -> DataFrame
     """Sum up positions per web map tile, at three zoom levels.
 
     Tiles nest, so fixes are counted at the finest zoom only and the others follow from that.
+
+    Returns:
+        One row per zoom and occupied tile, with its fixes, distinct vehicles and newest clock.
     """
     finest = max(ZOOMS)
     x, y = map_tile("lat", "lon", finest)
@@ -69,6 +72,9 @@ def active_vehicles_approx(spark: SparkSession, settings: Settings | str) -> Dat
 
     The daily HyperLogLog sketches are stored, so that any other period or region can be merged
     from them later without reading the fixes again.
+
+    Returns:
+        One row per cell and date with a fix. The number of fixes is exact.
     """
     run = Run(spark, settings, "active_vehicles_approx")
     daily = (
@@ -95,6 +101,10 @@ def speeding_zones(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Merge touching map cells in which several vehicles speed into zones.
 
     A zone is named after its least cell, by latitude and then longitude.
+
+    Returns:
+        One row per hot cell of a hundredth of a degree, with its alerts, its zone and that zone's
+        size.
     """
     inputs = Inputs(spark, settings)
     hot = stage(
@@ -126,6 +136,9 @@ def trip_flows(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Count trips between each pair of half-degree regions, with their usual length and duration.
 
     A region is named by its south-west corner.
+
+    Returns:
+        One row per start and end region between which a trip of at least one km was made.
     """
 
     def corner(coordinate: str) -> Column:

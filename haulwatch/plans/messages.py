@@ -21,6 +21,9 @@ def sensor_feed_ingest(spark: SparkSession, settings: Settings | str) -> DataFra
 
     Messages that do not decode go to a dead-letter table. ``key_matches`` exposes producers that
     send a reading under another vehicle's key, and so to the wrong partition.
+
+    Returns:
+        One row per decodable message, with its values as they were sent.
     """
     run = Run(spark, settings, "sensor_feed_ingest")
     messages = run.inputs.table("wire_messages").where(F.col("topic") == ENGINE_TOPIC).distinct()
@@ -44,6 +47,10 @@ def wire_dead_letters(spark: SparkSession, settings: Settings | str) -> DataFram
     """List the messages that cannot be decoded, and why, so that their producers can be repaired.
 
     The stored table also keeps each message's original bytes.
+
+    Returns:
+        One row per faulty message. Its ``reason`` is the first that applies of ``null_payload``,
+        ``bad_frame``, ``unknown_schema``, ``wrong_topic`` and ``bad_record``.
     """
     run = Run(spark, settings, "wire_dead_letters")
     decoded = wire.decode(run.inputs.table("wire_messages"), run.inputs.writer_schemas(), fields={})
@@ -55,7 +62,11 @@ def wire_dead_letters(spark: SparkSession, settings: Settings | str) -> DataFram
 
 @job
 def schema_version_usage(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Count each day's messages and senders per schema version, to tell when one can be retired."""
+    """Count each day's messages and senders per schema version, to tell when one can be retired.
+
+    Returns:
+        One row per topic, version and arrival date with a decodable message.
+    """
     inputs = Inputs(spark, settings)
     return (
         wire.decode(inputs.table("wire_messages").distinct(), inputs.writer_schemas(), fields={})
@@ -71,6 +82,10 @@ def alert_messages_encode(spark: SparkSession, settings: Settings | str) -> Data
 
     Each topic partition is a folder. It is written by many tasks, and its files in name order
     hold its messages in log order.
+
+    Returns:
+        One row per message, with its key, its partition and its value in hexadecimal. A deletion
+        has a null value.
     """
     run = Run(spark, settings, "alert_messages_encode")
     order = ["log_partition", "log_seq"]

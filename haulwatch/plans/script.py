@@ -51,6 +51,10 @@ def sql_script_job(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Run the alerting application from its SQL script, and summarise the alerts that it wrote.
 
     The script gets a session of its own, so its settings and views do not leak into the caller's.
+
+    Returns:
+        One row per vehicle and alert type, with the number, the peak and the last time of its
+        alerts.
     """
     run = Run(spark, settings, "sql_script_job")
     if run.settings.data_dir is None:

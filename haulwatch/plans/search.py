@@ -27,6 +27,9 @@ def location_documents(spark: SparkSession, settings: Settings | str) -> DataFra
     """Index stored positions as documents with a keyword id, a date and a geo point.
 
     Rows that the index would refuse are set aside and counted. A rerun adds only new documents.
+
+    Returns:
+        One row per document, as read back from the index.
     """
     run = Run(spark, settings, "location_documents")
     locations = run.inputs.table("vehicle_location")
@@ -43,6 +46,9 @@ def alert_documents(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Index every version in the alert log, enriched, so that dashboards see the history.
 
     Deletions remove nothing from the index. They are counted, as are alerts with an unusable clock.
+
+    Returns:
+        One row per document, as read back from the index.
     """
     run = Run(spark, settings, "alert_documents")
     entries = log_entries(run.inputs.table("alert_log"))
@@ -64,6 +70,10 @@ def index_rejects(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Account for every message offered to the indices: indexed, ignored, or dropped and why.
 
     Dropped messages are kept in a table, with their payloads.
+
+    Returns:
+        One row per topic and ``outcome``: ``indexed``, ``null_payload``, ``not_object``, ``bad_ts``
+        or ``bad_location``.
     """
     run = Run(spark, settings, "index_rejects")
     vetted = documents.vet_messages(run.inputs.spread("index_messages"))
@@ -81,10 +91,13 @@ def index_rejects(spark: SparkSession, settings: Settings | str) -> DataFrame:
 def alert_dashboard(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Compute every panel of the operators' dashboard in one pass over the indexed documents.
 
-    A row is one mark of a ``panel``: its ``label`` (a brand, driver, vehicle or map tile), its
-    ``alert_type`` and its ``hour``, as far as the panel is split by them. The panels are
-    ``alert_total``, ``alerts_by_type``, ``alerts_by_hour``, ``alerts_by_brand``, ``top_drivers``,
-    ``top_vehicles``, ``position_total``, ``positions_by_hour`` and ``position_map``.
+    The panels are ``alert_total``, ``alerts_by_type``, ``alerts_by_hour``, ``alerts_by_brand``,
+    ``top_drivers``, ``top_vehicles``, ``position_total``, ``positions_by_hour`` and
+    ``position_map``.
+
+    Returns:
+        One row per mark of a ``panel``: its ``label`` (a brand, driver, vehicle or map tile), its
+        ``alert_type`` and its ``hour``, as far as the panel is split by them.
     """
     marks = (
         _indexed_fields(Inputs(spark, settings).spread("index_messages"))

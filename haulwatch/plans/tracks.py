@@ -20,51 +20,86 @@ PERCENTILE_ACCURACY = 2_000
 
 @job
 def trip_summary(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Split tracks into trips at pauses of more than ten minutes, with ends, size and distance."""
+    """Split tracks into trips at pauses of more than ten minutes, with ends, size and distance.
+
+    Returns:
+        One row per vehicle and trip. Jumps that no truck could drive add nothing to ``km``.
+    """
     return tracks.trips(Inputs(spark, settings).fixes())
 
 
 @job
 def vehicle_daily_usage(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Report each vehicle's daily distance, moving time, idle time and running distance total."""
+    """Report each vehicle's daily distance, moving time, idle time and running distance total.
+
+    Returns:
+        One row per vehicle and date on which it was under way. Below 5 km/h it counts as idle.
+    """
     return tracks.daily_usage(Inputs(spark, settings).fixes())
 
 
 @job
 def vehicle_stops(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Find where vehicles stayed within 100 metres for three minutes or more, and for how long."""
+    """Find where vehicles stayed within 100 metres for three minutes or more, and for how long.
+
+    Returns:
+        One row per stop, at the place of its first fix.
+    """
     return stays(Inputs(spark, settings).fixes(), POSITION_ERROR_KM, SHORTEST_STOP_MS)
 
 
 @job
 def speeding_episodes(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Fold consecutive speed alerts into episodes with a start, an end and a peak."""
+    """Fold consecutive speed alerts into episodes with a start, an end and a peak.
+
+    Returns:
+        One row per episode. A speed within the limit ends one, and so does a pause of more than ten
+        minutes.
+    """
     inputs = Inputs(spark, settings)
     return tracks.speeding_episodes(inputs.fixes(), inputs.settings.limits.speed_kmh)
 
 
 @job
 def gps_spikes(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Find isolated position jumps, each of which causes two false speed alerts."""
+    """Find isolated position jumps, each of which causes two false speed alerts.
+
+    Returns:
+        One row per fix that is out of reach of both its neighbours, while they can reach each
+        other.
+    """
     spikes = tracks.flag_spikes(Inputs(spark, settings).fixes()).rows.where("is_spike")
     return spikes.select("log_seq", "vehicle_id", "ts", "lat", "lon", F.col("km").alias("jump_km"))
 
 
 @job
 def track_resample(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Resample tracks to whole minutes, for replay and for comparing vehicles at one instant."""
+    """Resample tracks to whole minutes, for replay and for comparing vehicles at one instant.
+
+    Returns:
+        One row per vehicle and minute within a trip, ``interpolated`` unless a fix falls on it.
+    """
     return tracks.resample(Inputs(spark, settings).fixes())
 
 
 @job
 def track_simplify(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Thin tracks for storage and display, keeping every position recoverable within 100 metres."""
+    """Thin tracks for storage and display, keeping every position recoverable within 100 metres.
+
+    Returns:
+        The kept fixes, unchanged. They include both ends of every trip.
+    """
     return tracks.simplify(Inputs(spark, settings).fixes(), POSITION_ERROR_KM)
 
 
 @job
 def speed_percentiles_approx(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Estimate daily speed percentiles for each brand from mergeable sketches."""
+    """Estimate daily speed percentiles for each brand from mergeable sketches.
+
+    Returns:
+        One row per brand and date: the exact number of speeds, and their 50th, 85th and 99th
+        percentile.
+    """
     inputs = Inputs(spark, settings)
     speeds = measured_speeds(inputs.fixes()).rows.select(
         "vehicle_id", event_date("ts").alias("speed_date"), "speed_kmh"

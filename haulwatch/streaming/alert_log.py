@@ -34,6 +34,9 @@ def alert_enrichment_stream(spark: SparkSession, settings: Settings | str) -> Da
     """Follow the alert log and keep an enriched table of current alerts, deletions included.
 
     A vehicle's last message in the log wins, even if its alert is older than the one before.
+
+    Returns:
+        One row per vehicle whose last message is no deletion.
     """
     run = Run(spark, settings, "alert_enrichment_stream")
     return _follow_current_alerts(run).read()
@@ -45,6 +48,9 @@ def current_alert_counts_stream(spark: SparkSession, settings: Settings | str) -
 
     A greatest value cannot be taken back, so each batch counts the current alerts anew, one row
     per vehicle, and writes the groups that changed or emptied.
+
+    Returns:
+        One row per alert type and brand, with its vehicles and their greatest current value.
     """
     run = Run(spark, settings, "current_alert_counts_stream")
     counts = KeyedTable(run.folder / "counts", CURRENT_COUNT, key=GROUP)
@@ -64,6 +70,9 @@ def alert_window_counts_stream(spark: SparkSession, settings: Settings | str) ->
 
     Alerts that trail the newest one by more than ``alert_lateness_ms`` are dropped and counted.
     Windows are upserted while they fill, so the newest ones are always visible.
+
+    Returns:
+        One row per window, type and brand. ``window_start`` is in epoch milliseconds.
     """
     run = Run(spark, settings, "alert_window_counts_stream")
     bound, key = run.settings.alert_lateness_ms, ["window_start", *GROUP]

@@ -21,6 +21,9 @@ def telemetry_alerting_job(spark: SparkSession, settings: Settings | str) -> Dat
     Invalid rows are quarantined. Speed, temperature and rpm alerts are upserted into one table
     keyed by vehicle, and the enriched table is upserted from the stored changes of that one. The
     sinks ``vehicle_alerts`` and ``enriched_alerts``, if set, get these changes as upsert messages.
+
+    Returns:
+        The enriched table, one row per vehicle that has raised an alert.
     """
     run = Run(spark, settings, "telemetry_alerting_job")
     tables, quarantine = AlertTables(run), _quarantine(run)
@@ -48,6 +51,9 @@ def wire_alerting_job(spark: SparkSession, settings: Settings | str) -> DataFram
 
     Messages that do not decode become dead letters; decoded rows that are invalid are quarantined.
     The registry is read for every micro-batch, so a new schema version needs no restart.
+
+    Returns:
+        One row per vehicle that has raised an alert.
     """
     run = Run(spark, settings, "wire_alerting_job")
     tables, quarantine = AlertTables(run), _quarantine(run)
@@ -73,7 +79,11 @@ def wire_alerting_job(spark: SparkSession, settings: Settings | str) -> DataFram
 
 @job
 def alert_detection_stream(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Raise speed, temperature and rpm alerts from both live feeds into one history."""
+    """Raise speed, temperature and rpm alerts from both live feeds into one history.
+
+    Returns:
+        One row per alert, the same as a batch run over all rows so far would give.
+    """
     run = Run(spark, settings, "alert_detection_stream")
     tables = AlertTables(run)
 
@@ -86,7 +96,11 @@ def alert_detection_stream(spark: SparkSession, settings: Settings | str) -> Dat
 
 @job
 def sensor_alerts_stream(spark: SparkSession, settings: Settings | str) -> DataFrame:
-    """Turn the live engine feed into enriched temperature and rpm alerts, without any state."""
+    """Turn the live engine feed into enriched temperature and rpm alerts, without any state.
+
+    Returns:
+        One row per alert. A reading can raise two.
+    """
     run = Run(spark, settings, "sensor_alerts_stream")
     readings = feeds.valid_readings(run.inputs.stream("vehicle_info"))
     alerts = enrich(sensor_alerts(readings, run.settings.limits), run.inputs.description())

@@ -34,6 +34,9 @@ def alert_enrichment_cached_stream(spark: SparkSession, settings: Settings | str
     ``cache_rows`` vehicles that ask; further vehicles read the dimension directly. So no attribute
     is ever staler than the time to live, and the outcome does not depend on how the stream is cut.
     ``loaded_at`` tells when the attributes were read, ``cache_hit`` whether the cache had them.
+
+    Returns:
+        One row per logged alert.
     """
     run = Run(spark, settings, "alert_enrichment_cached_stream")
     clock = StreamClock(run.folder)

@@ -39,6 +39,9 @@ def sensor_dedup_stream(spark: SparkSession, settings: Settings | str) -> DataFr
     """Append each engine reading once, however far apart its copies arrive.
 
     Copies share their ``ts``, so a batch is checked against its own event dates of the table only.
+
+    Returns:
+        One row per distinct vehicle, clock, temperature and rpm.
     """
     run = Run(spark, settings, "sensor_dedup_stream")
     table = AppendTable(run.folder / "readings", DISTINCT_READING, by_date=True)
@@ -55,6 +58,9 @@ def engine_sessions_stream(spark: SparkSession, settings: Settings | str) -> Dat
     """Group the engine feed into running sessions, with their peaks and alert counts.
 
     A session ends after ten minutes without a reading. A late reading can extend or join sessions.
+
+    Returns:
+        One row per session, those still running included.
     """
     run = Run(spark, settings, "engine_sessions_stream")
     table = KeyedTable(run.folder / "sessions", SESSION, key=["vehicle_id", "start_ts"])
@@ -79,6 +85,9 @@ def rpm_overheat_pattern_stream(spark: SparkSession, settings: Settings | str) -
     """Detect when over-revving is followed within five minutes by the onset of overheating.
 
     A late reading can be an onset, end one, or be a cause of one. Each revises the match.
+
+    Returns:
+        One row per such onset, with the number, the first time and the peak of its causes.
     """
     run = Run(spark, settings, "rpm_overheat_pattern_stream")
     limits = run.settings.limits
@@ -109,6 +118,9 @@ def overheat_positions_stream(spark: SparkSession, settings: Settings | str) ->
 
     A reading is written at once, matched or not, and revised when a closer fix arrives, so it does
     not matter which feed runs ahead.
+
+    Returns:
+        One row per overheating reading. Its position is null if no fix is that close.
     """
     run = Run(spark, settings, "overheat_positions_stream")
     track = AppendTable(run.folder / "fixes", FIX, by_date=True)

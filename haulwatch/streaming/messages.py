@@ -27,6 +27,9 @@ def location_feed_ingest(spark: SparkSession, settings: Settings | str) -> DataF
 
     Values are stored as they were sent. Messages that do not decode become dead letters. The
     registry is read for every micro-batch, so a new schema version needs no restart.
+
+    Returns:
+        One row per decodable message. ``event_time`` is null for an unusable clock.
     """
     run = Run(spark, settings, "location_feed_ingest")
     positions = AppendTable(run.folder / "positions", POSITION)
@@ -51,7 +54,10 @@ def search_index_export(spark: SparkSession, settings: Settings | str) -> DataFr
     """Stream enriched alerts and positions into one search index per topic.
 
     Null payloads are ignored; malformed messages are set aside and counted. A sink named after a
-    topic, if set, also gets that topic's documents. The result lists the stored documents.
+    topic, if set, also gets that topic's documents.
+
+    Returns:
+        One row per stored document, with its index, vehicle, time and place.
     """
     run = Run(spark, settings, "search_index_export")
     folder = run.folder / "indices"

@@ -24,6 +24,9 @@ def alert_throttle_stream(spark: SparkSession, settings: Settings | str) -> Data
 
     Notifications are appended to an outbox, each with the number of alerts that were suppressed
     since the one before. A suppressed alert does not extend the pause.
+
+    Returns:
+        The outbox, one row per notification.
     """
     run = Run(spark, settings, "alert_throttle_stream")
     outbox = AppendTable(run.folder / "outbox", f"{ALERT}, suppressed_before bigint, at bigint")

@@ -30,6 +30,9 @@ def vehicle_status_stream(spark: SparkSession, settings: Settings | str) -> Data
     """Keep a live board with each vehicle's last known position and engine reading.
 
     Spark's state holds the two newest rows per vehicle, so a late row never overwrites them.
+
+    Returns:
+        One row per vehicle that has sent a valid message, with its driver and plate.
     """
     run = Run(spark, settings, "vehicle_status_stream")
     board = KeyedTable(run.folder / "status", STATUS, key=["vehicle_id"])
@@ -61,6 +64,9 @@ def signal_loss_stream(spark: SparkSession, settings: Settings | str) -> DataFra
 
     Time is the newest arrival in the whole feed, so a silence is reported as soon as any other
     message shows that it has lasted long enough.
+
+    Returns:
+        One row per silence. ``back_at`` is null while it lasts.
     """
     run = Run(spark, settings, "signal_loss_stream")
     clock = StreamClock(run.folder)

@@ -33,6 +33,10 @@ def vehicle_speed_stream(spark: SparkSession, settings: Settings | str) -> DataF
     Fixes that trail the newest one by more than ``position_lateness_ms`` go to a side table and are
     counted. A speed is appended once no fix can come before it any more. Until then it waits in a
     small table of its own, which the result includes.
+
+    Returns:
+        One row per fix that was on time, with its predecessor among those and the speed between
+        them.
     """
     run = Run(spark, settings, "vehicle_speed_stream")
     bound = run.settings.position_lateness_ms
@@ -64,7 +68,10 @@ def speed_late_repair(spark: SparkSession, settings: Settings | str) -> DataFram
 
     Run it once a day. It loads whatever has arrived since the last run: each fix is first inserted
     as its own date knew it, then the rows whose predecessor has changed are updated. Fixes that are
-    loaded again change nothing. The result lists every repaired fix with its old and new values.
+    loaded again change nothing.
+
+    Returns:
+        One row per repaired fix, with its old and new predecessor and speed.
     """
     run = Run(spark, settings, "speed_late_repair")
     history = FeedHistory(run.folder, "fixes", f"{FIX}, day int")

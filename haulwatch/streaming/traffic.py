@@ -24,6 +24,9 @@ def feed_traffic_stream(spark: SparkSession, settings: Settings | str) -> DataFr
 
     The log's own clock can be trusted, so Spark's watermark on it keeps the state small. A window
     is closed once both feeds are ``arrival_lateness_ms`` past its end.
+
+    Returns:
+        One row per feed and window with a message.
     """
     run = Run(spark, settings, "feed_traffic_stream")
     traffic = KeyedTable(run.folder / "traffic", TRAFFIC, key=["feed", "window_start"])

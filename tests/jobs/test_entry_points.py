@@ -18,6 +18,12 @@ def test_without_arguments_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_every_job_tells_what_it_returns(capsys):
+    for name in all_jobs():
+        cli.main([name, "--describe"])
+        assert "Returns:" in capsys.readouterr().out, name
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [(["no_such_job", "--data-dir", "."], "there is no job"), (["vehicle_speed"], "--data-dir")],
