@@ -6,15 +6,17 @@ A road arrives as one row, so its points are ordered inside that row, without a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatch.functions import ColumnOrName, as_column
+from haulwatch.functions import ColumnOrName, as_column, floor_div
 from haulwatch.functions.geo import haversine_km, is_on_globe
 from haulwatch.operators.proximity import Neighbourhood
 from haulwatch.sinks.scratch import stage
 
 MATCH_RADIUS_KM = 1.0
+# Windows along a road cover this many segments. The points between such blocks count as junctions.
+BLOCK_SEGMENTS = 512
 # Junctions are also linked to those this many further along their road, which bounds the number
 # of hops that a path needs on a road with many junctions.
-LINK_STRIDES = (1, 8, 64, 512, 4096)
+LINK_STRIDES = (1, 8, 64)
 
 
 def road_points(routes: DataFrame) -> DataFrame:
@@ -44,8 +46,9 @@ def road_points(routes: DataFrame) -> DataFrame:
             F.try_element_at("own", F.lit(1)).km.alias("first_km"),
             F.try_element_at("own", F.lit(-1)).km.alias("last_km"),
             F.size("own").alias("points"),
-            F.posexplode(F.arrays_zip("own", shifted)).alias("index", "pair"),
+            F.arrays_zip("own", shifted).alias("pairs"),
         )
+        .select("*", F.posexplode("pairs").alias("index", "pair"))
         .select(
             "road",
             (F.col("index") + 1).alias("point_no"),
@@ -91,10 +94,11 @@ def match_to_roads(fixes: DataFrame, routes: DataFrame, how: str = "inner") -> D
 
 
 def junction_points(points: DataFrame) -> DataFrame:
-    """The points at which a road starts or a path can leave it. ``node`` numbers their places."""
+    """The points at which roads meet or a block starts. ``node`` numbers their places."""
+    opens_block = F.col("point_no") % BLOCK_SEGMENTS == 1
     places = (
         points.groupBy("lat", "lon")
-        .agg(((F.count("*") > 1) | (F.min("point_no") == 1)).alias("is_junction"))
+        .agg(((F.count("*") > 1) | F.bool_or(opens_block)).alias("is_junction"))
         .where("is_junction")
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -104,15 +108,16 @@ def junction_points(points: DataFrame) -> DataFrame:
 
 def nearest_exits(points: DataFrame, junctions: DataFrame) -> DataFrame:
     """For the segment that ends at each point, its road's next junction in either direction."""
-    road = Window.partitionBy("road")
-    behind = road.orderBy("point_no").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = road.orderBy(F.desc("point_no")).rowsBetween(Window.unboundedPreceding, 0)
+    block = Window.partitionBy("road", "block")
+    behind = block.orderBy("point_no").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = block.orderBy(F.desc("point_no")).rowsBetween(Window.unboundedPreceding, 0)
     junction = F.struct(F.col("node").alias("exit"), F.col("km").alias("exit_km")).alias("junction")
     nearest = (F.last("junction", ignorenulls=True).over(side) for side in (behind, ahead))
     point = ["road", "point_no"]
     return (
-        points.join(junctions.select(*point, junction), point, "left")
+        _in_blocks(points.join(junctions.select(*point, junction), point, "left"))
         .withColumn("exits", F.array(*nearest))
+        .where(F.col("block") == _block_before_point())
         .select(*point, F.inline("exits"))
         .dropna(subset="exit")
     )
@@ -120,8 +125,8 @@ def nearest_exits(points: DataFrame, junctions: DataFrame) -> DataFrame:
 
 def junction_links(junctions: DataFrame, limit_m: int) -> DataFrame:
     """The stretches of road between junctions (``a``, ``b``) with a ``length`` up to the limit."""
-    along = Window.partitionBy("road").orderBy("point_no")
-    marked = junctions.withColumn("metre", F.round(F.col("km") * 1000))
+    along = Window.partitionBy("road", "block").orderBy("point_no")
+    marked = _in_blocks(junctions).withColumn("metre", F.round(F.col("km") * 1000))
     ahead = F.array(*(F.lead(F.struct("node", "metre"), n).over(along) for n in LINK_STRIDES))
     length = F.col("end.metre") - F.col("metre")
     return (
@@ -134,3 +139,13 @@ def junction_links(junctions: DataFrame, limit_m: int) -> DataFrame:
             length.cast("bigint").alias("length"),
         )
     )
+
+
+def _block_before_point() -> Column:
+    return floor_div(F.col("point_no") - 2, BLOCK_SEGMENTS)
+
+
+def _in_blocks(points: DataFrame) -> DataFrame:
+    """Each point in the ``block`` of the segment before it and in that of the one after it."""
+    blocks = F.sequence(_block_before_point(), floor_div(F.col("point_no") - 1, BLOCK_SEGMENTS))
+    return points.withColumn("block", F.explode(blocks))

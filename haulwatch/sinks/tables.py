@@ -16,6 +16,7 @@ from haulwatch.functions.clock import event_date
 from haulwatch.sinks.folders import Folder
 
 BATCH = "batch="
+DATE = "event_date"
 MERGED = "_merged"
 MERGE_FAN_IN = 16
 
@@ -29,7 +30,9 @@ class AppendTable:
     Args:
         folder: Where the table lives.
         schema: Its columns, in DDL.
-        by_date: File the rows by the UTC date of ``ts``, so that reads can name their dates.
+        by_date: Sort each file by the UTC date of ``ts``, so that a read of some dates skips the
+            pages of the others. A folder per date would not do: wrong clocks scatter a few rows
+            over many dates, and every task would write a tiny file for each.
         condense: Drops the rows that a merged folder no longer needs.
     """
 
@@ -102,25 +105,19 @@ class AppendTable:
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         rows = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema))
         if self._by_date:
-            dated = rows.withColumn("event_date", event_date("ts"))
-            dated.write.partitionBy("event_date").parquet(folder.path)
-        else:
-            rows.write.parquet(folder.path)
+            rows = rows.withColumn(DATE, event_date("ts")).sortWithinPartitions(DATE)
+        rows.write.parquet(folder.path)
 
     def _scan(self, folders: list[Folder], dates: Collection[date] | None = None) -> DataFrame:
-        if self._by_date:
-            wanted = None if dates is None else {f"event_date={day}" for day in dates}
-            folders = [
-                folder / name
-                for folder in folders
-                for name in folder.names()
-                if name.startswith("event_date=") and (wanted is None or name in wanted)
-            ]
         spark = self.folder.spark
         if not folders:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
             return spark.range(0).select(*nulls).where(F.lit(False))
-        return spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
+        paths = [folder.path for folder in folders]
+        if dates is None:
+            return spark.read.schema(self.schema).parquet(*paths)
+        dated = spark.read.schema(f"{self.schema.toDDL()}, {DATE} date").parquet(*paths)
+        return dated.where(F.col(DATE).isin(list(dates))).drop(DATE)
 
 
 class KeyedTable:

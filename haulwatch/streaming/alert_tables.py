@@ -9,6 +9,7 @@ from haulwatch.operators import alerts
 from haulwatch.operators.keyed import of_vehicles
 from haulwatch.operators.speed import moves
 from haulwatch.run import Run
+from haulwatch.sinks.scratch import stage
 from haulwatch.sinks.tables import KeyedTable
 from haulwatch.streaming.history import FeedHistory
 
@@ -47,10 +48,11 @@ class AlertTables:
 
         The history is read only for vehicles whose current alert is itself among the changes.
         """
-        held = of_vehicles(self.current.read(batch), changes)
-        candidates = held.join(changes, ALERT_KEY, "anti").unionByName(
-            changes.where(~F.col("deleted")).drop("deleted")
-        )
+        raised = changes.where(~F.col("deleted")).drop("deleted")
+        if not self.current.parts(batch):
+            return self.current.upsert(alerts.current_alerts(raised), batch)
+        held = stage(of_vehicles(self.current.read(batch), changes))
+        candidates = held.join(changes, ALERT_KEY, "anti").unionByName(raised)
         revised = held.join(changes, ALERT_KEY, "semi").select("vehicle_id")
         if not revised.isEmpty():
             past = self.history.read(batch + 1).join(revised, "vehicle_id", "semi")

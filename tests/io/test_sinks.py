@@ -62,12 +62,21 @@ def test_a_repeated_batch_is_stored_once_and_does_not_see_itself(spark, folder):
     assert tuples(table.read(before=1)) == [(0, "a")]
 
 
-def test_a_read_of_some_dates_opens_only_their_files(spark, folder):
+def test_a_read_of_some_dates_is_pushed_into_the_scan(spark, folder, capsys):
     table = AppendTable(folder, "ts bigint", by_date=True)
     table.append(frame(spark, "ts bigint", [(0,), (DAY_MS,), (2 * DAY_MS,)]), batch=0)
     second_day = table.read(dates=[date(1970, 1, 2)])
     assert tuples(second_day) == [(DAY_MS,)]
-    assert len(second_day.inputFiles()) == 1
+    second_day.explain("formatted")
+    assert "EqualTo(event_date,1970-01-02)" in capsys.readouterr().out
+    assert tuples(table.read(dates=[])) == []
+
+
+def test_rows_of_many_dates_make_one_sorted_file_per_task(spark, folder):
+    scattered = spark.range(50, numPartitions=1).selectExpr(f"id * 37 % 50 * {DAY_MS} AS ts")
+    stored = AppendTable(folder, "ts bigint", by_date=True).append(scattered, batch=0)
+    assert len(stored.inputFiles()) == 1
+    assert [row.ts for row in stored.collect()] == list(range(0, 50 * DAY_MS, DAY_MS))
 
 
 def test_merged_batches_keep_every_keys_last_change(spark, folder, monkeypatch):

@@ -1,10 +1,12 @@
 """Distance joins, graphs, stays and map matching, against answers that are known."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
 from haulwatch import schemas
+from haulwatch.operators import roads
 from haulwatch.operators.graph import connected_components, shortest_distances
 from haulwatch.operators.map_matching import match_tracks
 from haulwatch.operators.proximity import Neighbourhood
@@ -73,6 +75,26 @@ def test_many_short_links_beat_one_long_link_up_to_the_limit(spark):
     assert tuples(distances, "node", "distance") == [(-1, 0), *((n, n) for n in range(11))]
 
 
+def test_a_long_road_stays_connected_across_its_blocks(spark):
+    last = 2 * roads.BLOCK_SEGMENTS + 100
+    routes = [
+        ("long", [(n / 10, 0.0, n / 1000) for n in range(last + 1)]),
+        ("spur", [(0.0, 0.0, last / 1000)]),
+    ]
+    points = roads.road_points(frame(spark, schemas.INPUTS["road_routes"], routes))
+    junctions = roads.junction_points(points)
+    block_m = roads.BLOCK_SEGMENTS * 100
+
+    links = roads.junction_links(junctions, limit_m=block_m)
+    assert tuples(links, "length") == [(10_000,), (block_m,), (block_m,)]
+    marks = [0, roads.BLOCK_SEGMENTS, 2 * roads.BLOCK_SEGMENTS, last]
+    exits = roads.nearest_exits(points, junctions).where("road = 'long'")
+    assert tuples(exits, "point_no", "exit_km") == [
+        (1, 0.0),
+        *((n + 2, mark / 10) for ends in pairwise(marks) for n in range(*ends) for mark in ends),
+    ]
+
+
 def test_stays_of_a_creeping_vehicle_depend_on_every_earlier_anchor(as_if_large):
     # Fifteen metres a minute: each stay has seven fixes, wherever the slices are cut.
     rows = [(n, 1, n * 60_000, n * 0.015 * DEGREES_PER_KM, 0.0) for n in range(140)]
