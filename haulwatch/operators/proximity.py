@@ -5,6 +5,8 @@ and a target is copied to every cube within the radius (three or four on average
 so each close pair meets exactly once, at the poles and the date line as anywhere else.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -26,7 +28,8 @@ SLACK_KM = 1e-6
 SAMPLES_PER_BUSY_CELL = 20
 # A cell that is not among this many of the busiest holds too small a share to need sharing out.
 MAX_BUSY_CELLS = 2_000
-MAX_SHARES = 1_024
+SHARES_PER_TASK = 4
+MAX_SHARING_TASKS = 1_024
 
 # In a crowd the radius shrinks by this factor at a time, but not below the least radius.
 RADIUS_STEP = 8
@@ -87,13 +90,13 @@ class Neighbourhood:
             how: ``"left"`` keeps the probes that have no target, with nulls.
         """
 
-        def search(among: DataFrame, for_probes: DataFrame) -> DataFrame:
-            pairs, together = self.pairs(for_probes, among, how), {*probe_key, *self.on, CELL}
+        def search(probes: DataFrame, targets: DataFrame) -> DataFrame:
+            pairs, together = self.pairs(probes, targets, how), {*probe_key, *self.on, CELL}
             return first_rows(pairs, sorted(together), ["distance_km", *ties], count).drop(CELL)
 
         crowded = self._crowded_cells(targets)
         if crowded is None:
-            return search(targets, probes)
+            return search(probes, targets)
 
         # Of the targets at one place, all but the first few lose every tie.
         place = [*self.on, "to_lat", "to_lon"]
@@ -103,7 +106,7 @@ class Neighbourhood:
         found = stage(closer.nearest(stage(in_crowd), targets, probe_key, ties, count))
         settled = found.where(F.col("rank") == count).select(*probe_key)
         others = stage(probes.join(settled, list(probe_key), "anti"))
-        return search(targets, others).unionByName(found.join(settled, list(probe_key), "semi"))
+        return search(others, targets).unionByName(found.join(settled, list(probe_key), "semi"))
 
     def _index(self, coordinate_km: Column) -> Column:
         return F.floor(coordinate_km / (CELL_RADII * self.radius_km))
@@ -128,23 +131,44 @@ class Neighbourhood:
 
 
 def _share_out_busy_cells(probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Salt the cells with many probes.
+    """Salt the cells with many probes: deal those out, and copy the cell's targets to each share.
 
     Adaptive execution looks at the bytes that go into a join, and so misses a cell whose few rows
     make many pairs.
     """
-    busy_rows = BUSY_CELL_ROWS.get(probes.sparkSession)
-    fraction = min(1.0, SAMPLES_PER_BUSY_CELL / busy_rows)
-    sizes = probes.select(CELL).sample(fraction, seed=1).groupBy(CELL).count()
-    busiest = sizes.where(F.col("count") > busy_rows * fraction).orderBy(F.desc("count"))
-    cells = [row[CELL] for row in busiest.take(MAX_BUSY_CELLS)]
-    if not cells:
+    cells_by_shares = _busy_cells(probes)
+    if not cells_by_shares:
         return probes, targets
-    tasks = min(SHUFFLE_PARTITIONS.get(probes.sparkSession), MAX_SHARES)
-    shares = F.when(is_among(CELL, cells), tasks).otherwise(1)
+    tiers = (F.when(is_among(CELL, cells), shares) for shares, cells in cells_by_shares.items())
+    shares = F.coalesce(*tiers, F.lit(1))
     own_share = F.pmod(F.hash(*probes.columns), shares)
     copies = targets.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return (
         probes.withColumn(CELL, F.xxhash64(CELL, own_share)),
         copies.withColumn(CELL, F.xxhash64(CELL, "_share")).drop("_share"),
     )
+
+
+def _busy_cells(probes: DataFrame) -> dict[int, list[int]]:
+    """The cells that stand out in a sample, by the power of two of shares that they need.
+
+    Shares go by a cell's part of the busy cells' probes, so their sum is a few per task.
+    """
+    busy_rows = BUSY_CELL_ROWS.get(probes.sparkSession)
+    tasks = min(SHUFFLE_PARTITIONS.get(probes.sparkSession), MAX_SHARING_TASKS)
+    fraction = min(1.0, SAMPLES_PER_BUSY_CELL / busy_rows)
+    busiest = (
+        probes.select(CELL)
+        .sample(fraction, seed=1)
+        .groupBy(CELL)
+        .count()
+        .where(F.col("count") > busy_rows * fraction)
+        .orderBy(F.desc("count"))
+        .take(MAX_BUSY_CELLS)
+    )
+    per_share = max(1.0, sum(size for _, size in busiest) / (SHARES_PER_TASK * tasks))
+    cells_by_shares = defaultdict(list)
+    for cell, size in busiest:
+        if size > per_share:
+            cells_by_shares[2 ** math.ceil(math.log2(size / per_share))].append(cell)
+    return cells_by_shares

@@ -67,7 +67,7 @@ class Series:
     @property
     def is_cut(self) -> Column | None:
         """True for the rows of keys that were cut into slices; None if no key was."""
-        return self._cuts.is_long_key() if self._cuts else None
+        return self._cuts.is_long_key if self._cuts else None
 
     def assign(self, **columns: Column) -> "Series":
         """Add columns that depend on their own row only."""

@@ -7,6 +7,7 @@ the same time. They decide only how the work is shared out, never its result.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,12 +17,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from haulwatch.functions import holds
 from haulwatch.sinks.scratch import cached
-from haulwatch.tuning import SLICE_ROWS
+from haulwatch.tuning import SHUFFLE_PARTITIONS, SLICE_ROWS
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 16
-# Slices grow beyond their usual size rather than beyond this number. That bounds the collected
-# sample and every table with one row per slice.
+# Slices grow beyond their usual size rather than beyond these numbers. That bounds the collected
+# sample and every table with one row per slice, however large the input is.
+SLICES_PER_TASK = 32
 MAX_SLICES = 32_768
 
 
@@ -51,6 +53,7 @@ class Cuts:
             cuts += [points[len(points) * number // slices] for number in range(1, slices)]
         return cls(keys, positions.schema, cuts) if cuts else None
 
+    @cached_property
     def is_long_key(self) -> Column:
         """Whether a row belongs to a key that is cut."""
         return _key_hash(self.keys).isin(sorted({cut["_key"] for cut in self.rows}))
@@ -61,7 +64,7 @@ class Cuts:
         This is a binary search in generated code, which finds one bit of the number per step.
         """
         number = F.col(SLICE)
-        rows = rows.withColumns({SLICE: F.when(self.is_long_key(), 0), "_here": self._here()})
+        rows = rows.withColumns({SLICE: F.when(self.is_long_key, 0), "_here": self._here()})
         for bit in reversed(range(len(self.rows).bit_length())):
             middle = self._cut_at(number, self.rows[2**bit - 1 :: 2 ** (bit + 1)])
             rows = rows.withColumn(SLICE, number * 2 + holds(middle < F.col("_here")).cast("int"))
@@ -69,7 +72,7 @@ class Cuts:
 
     def ends_slice(self) -> Column:
         """Whether a numbered row is one of the cuts."""
-        return self.is_long_key() & (self._cut_at(F.col(SLICE), self.rows) == self._here())
+        return self.is_long_key & (self._cut_at(F.col(SLICE), self.rows) == self._here())
 
     def _here(self) -> Column:
         return F.struct(*self.position.names)
@@ -85,10 +88,12 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _sample(positions: DataFrame) -> list[Row]:
-    """A fixed number of rows for each slice, of at most ``MAX_SLICES`` slices."""
-    fraction = min(1.0, SAMPLES_PER_SLICE / SLICE_ROWS.get(positions.sparkSession))
+    """A fixed number of rows for each slice that the rows would fill."""
+    spark = positions.sparkSession
+    most_slices = min(MAX_SLICES, SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(spark))
+    fraction = min(1.0, SAMPLES_PER_SLICE / SLICE_ROWS.get(spark))
     with cached(positions.sample(fraction, seed=1)) as thin:
         size = thin.count()
         if size <= SAMPLES_PER_SLICE:
             return []
-        return thin.sample(min(1.0, MAX_SLICES * SAMPLES_PER_SLICE / size), seed=2).collect()
+        return thin.sample(min(1.0, most_slices * SAMPLES_PER_SLICE / size), seed=2).collect()

@@ -34,6 +34,7 @@ class AppendTable:
             pages of the others. A folder per date would not do: wrong clocks scatter a few rows
             over many dates, and every task would write a tiny file for each.
         condense: Drops the rows that a merged folder no longer needs.
+        merge: False for a table of which only single batches are ever read.
     """
 
     def __init__(
@@ -42,16 +43,19 @@ class AppendTable:
         schema: str,
         by_date: bool = False,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: bool = True,
     ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._by_date = by_date
         self._condense = condense
+        self._merge = merge
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows and return them as read back."""
         self.folder.publish(f"{BATCH}{batch}", lambda draft: self._write(rows, draft))
-        self._merge_through(batch)
+        if self._merge:
+            self._merge_through(batch)
         return self.batch(batch)
 
     def batch(self, batch: int) -> DataFrame:

@@ -40,7 +40,7 @@ def alert_enrichment_cached_stream(spark: SparkSession, settings: Settings | str
     """
     run = Run(spark, settings, "alert_enrichment_cached_stream")
     clock = StreamClock(run.folder)
-    cache = AppendTable(run.folder / "cache", CACHE_ROW, condense=lambda rows: rows.limit(0))
+    cache = AppendTable(run.folder / "cache", CACHE_ROW, merge=False)
     enriched = AppendTable(run.folder / "enriched_alerts", ENRICHED)
 
     def handle(alerts: DataFrame, batch: int) -> None:

@@ -43,7 +43,7 @@ def vehicle_speed_stream(spark: SparkSession, settings: Settings | str) -> DataF
     clock, by_arrival = StreamClock(run.folder), run.inputs.is_topic("vehicle_location")
     late = AppendTable(run.folder / "late_fixes", f"{FIX}, lateness_ms bigint")
     speeds = AppendTable(run.folder / "speeds", SPEED)
-    waiting = AppendTable(run.folder / "waiting", SPEED, condense=lambda rows: rows.limit(0))
+    waiting = AppendTable(run.folder / "waiting", SPEED, merge=False)
     last_fixes = KeyedTable(run.folder / "last_fixes", FIX, key=["vehicle_id"])
 
     def handle(fixes: DataFrame, batch: int) -> None:

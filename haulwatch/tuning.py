@@ -19,7 +19,7 @@ class Option(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# For ordered work, a key that has more rows than this is cut into slices of about this size.
+# For ordered work, long keys are cut into slices of at least about this many rows.
 SLICE_ROWS = Option("spark.haulwatch.sliceRows", 20_000)
 # In a distance join, the probes of a cell that has more than this many go to several tasks.
 BUSY_CELL_ROWS = Option("spark.haulwatch.busyCellRows", 2_000)

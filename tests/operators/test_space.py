@@ -9,7 +9,7 @@ from haulwatch import schemas
 from haulwatch.operators import roads
 from haulwatch.operators.graph import connected_components, shortest_distances
 from haulwatch.operators.map_matching import match_tracks
-from haulwatch.operators.proximity import Neighbourhood
+from haulwatch.operators.proximity import CELL, Neighbourhood
 from haulwatch.operators.stays import stays
 from tests.support.brute_force import haversine
 from tests.support.tables import frame, tuples
@@ -58,6 +58,14 @@ def test_the_nearest_targets_are_exact_in_a_crowd_and_outside_it(sides):
     ]
 
 
+def test_copies_of_one_probe_are_dealt_out_to_many_shares(as_if_large):
+    copies = as_if_large.range(3_000).selectExpr("id AS probe", "45d AS lat", "3d AS lon")
+    target = frame(as_if_large, "to_lat double, to_lon double", [(45.0, 3.0)])
+    shares = Neighbourhood(1).pairs(copies, target).groupBy(CELL).count()
+    sizes = [size for (size,) in tuples(shares, "count")]
+    assert sum(sizes) == 3_000 and max(sizes) < 300
+
+
 def test_components_of_a_long_chain_and_a_star(as_if_large):
     chain, star = [(n, n + 1) for n in range(99)], [(500, n) for n in range(200, 250)]
     found = connected_components(frame(as_if_large, "a bigint, b bigint", chain + star))
