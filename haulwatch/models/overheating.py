@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.catalog import job
-from haulwatch.functions import clamp, holds
+from haulwatch.functions import clamp, floor_div, holds
 from haulwatch.functions.clock import MINUTE_MS
 from haulwatch.models.training import fit_and_save, is_held_out
 from haulwatch.operators.alerts import is_overheating
@@ -19,6 +19,8 @@ from haulwatch.sinks.scratch import stage
 HORIZON_MS = 5 * MINUTE_MS
 # A vehicle's averages start from the reading itself, weighted like this many earlier readings.
 PRIOR_READINGS = 3
+# Sound measures are below this, so a time and a measure fit one number that sorts by the time.
+MEASURE_SPAN = 10_000
 RISK_STEPS = 10_000
 FEATURES = (
     "engine_temperature",
@@ -69,6 +71,9 @@ def examples(readings: DataFrame, limits: AlertLimits) -> DataFrame:
     def evidence(value: Column) -> Column:
         return F.when(role == EVIDENCE, value)
 
+    def stamped(measure: str) -> Column:
+        return F.col("ts") * MEASURE_SPAN + F.col(measure)
+
     in_roles = readings.withColumn("role", F.explode(roles))
     timeline = (
         Series.of(in_roles, ["vehicle_id"], ["ts", "role", "log_seq"])
@@ -76,7 +81,8 @@ def examples(readings: DataFrame, limits: AlertLimits) -> DataFrame:
             earlier=(F.sum, evidence(F.lit(1))),
             sum_engine_temperature=(F.sum, evidence(F.col("engine_temperature"))),
             sum_average_rpm=(F.sum, evidence(F.col("average_rpm"))),
-            last=(F.max, evidence(F.struct("ts", "log_seq", "engine_temperature", "average_rpm"))),
+            last_engine_temperature=(F.max, evidence(stamped("engine_temperature"))),
+            last_average_rpm=(F.max, evidence(stamped("average_rpm"))),
             last_overheat=(F.max, evidence(F.when(hot, F.col("ts")))),
         )
         .where(role != EVIDENCE)
@@ -84,8 +90,9 @@ def examples(readings: DataFrame, limits: AlertLimits) -> DataFrame:
     )
 
     def rise(measure: str) -> Column:
-        is_recent = F.col("ts") - F.col("last.ts") <= HORIZON_MS
-        return F.when(is_recent, F.col(measure) - F.col("last")[measure]).otherwise(0)
+        last = F.col(f"last_{measure}")
+        is_recent = F.col("ts") - floor_div(last, MEASURE_SPAN) <= HORIZON_MS
+        return F.when(is_recent, F.col(measure) - last % MEASURE_SPAN).otherwise(0)
 
     def usual(measure: str) -> Column:
         total = F.zeroifnull(f"sum_{measure}") + PRIOR_READINGS * F.col(measure)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions import ColumnOrName, as_column, floor_div, holds
 from haulwatch.operators.series import Series, Total, combine
+from haulwatch.sinks.scratch import stage
 
 # A whole-number time, and a number that tells apart the rows with equal key and time.
 Moment = tuple[ColumnOrName, ColumnOrName]
@@ -45,8 +46,12 @@ def closest(
 ) -> DataFrame:
     """Add the ``values`` of the key's event nearest to each probe's ``ts``; null without one.
 
-    Of equally near events the least by (``ts``, ``log_seq``) is taken.
+    Of equally near events the least by (``ts``, ``log_seq``) is taken. Only the events in the time
+    blocks around a probe are sorted.
     """
+    probes = stage(probes)
+    touched = touched_blocks(probes, keys, (-within_ms, within_ms), within_ms)
+    events = stage(in_blocks(events, touched, within_ms))
     answers = events.select(*keys, F.struct(*values).alias("_values"), *_at(DEVICE_TIME, EVENT))
     looking_back = F.struct("_time", F.bitwise_not("_tie"), "_values")
     looking_ahead = F.struct("_time", "_tie", "_values")
@@ -101,6 +106,25 @@ def trailing_totals(
     return _probes(series.remaining(**totals_of(ECHO))).select(*probes.columns, *whole)
 
 
+def touched_blocks(
+    rows: DataFrame, keys: Sequence[str], offsets_ms: tuple[int, int], block_ms: int
+) -> DataFrame:
+    """Each key's time blocks that overlap the offsets around some row, by their ``block_start``."""
+    first, last = (_block_start(F.col("ts") + offset, block_ms) for offset in offsets_ms)
+    starts = F.explode(F.sequence(first, last, F.lit(block_ms))).alias("block_start")
+    return stage(rows.select(*keys, starts).distinct())
+
+
+def in_blocks(rows: DataFrame, blocks: DataFrame, block_ms: int) -> DataFrame:
+    """The rows that fall in one of their key's ``blocks``."""
+    placed = rows.withColumn("block_start", _block_start("ts", block_ms))
+    return placed.join(blocks, blocks.columns, "semi").select(*rows.columns)
+
+
+def _block_start(ts: ColumnOrName, block_ms: int) -> Column:
+    return floor_div(ts, block_ms) * block_ms
+
+
 def _at(moment: Moment, role: int | Column) -> list[Column]:
     time, tie = map(as_column, moment)
     return [time.alias("_time"), F.lit(role).alias("_role"), tie.alias("_tie")]
