@@ -42,7 +42,7 @@ class AppendTable:
         folder: Folder,
         schema: str,
         by_date: bool = False,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
         merge: bool = True,
     ):
         self.folder = folder
@@ -103,7 +103,9 @@ class AppendTable:
     def _merge_through(self, batch: int) -> None:
         first = batch + 1 - _merge_size(batch + 1)
         if first < batch:
-            rows = self._condense(self._scan(self.parts(batch + 1, first)))
+            rows = self._scan(self.parts(batch + 1, first))
+            if self._condense is not None:
+                rows = self._condense(rows)
             (self.folder / MERGED).publish(f"{first}-{batch}", lambda to: self._write(rows, to))
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
@@ -125,13 +127,26 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per key, stored as the changes that each batch made to it."""
+    """A table with one row per key, stored as the changes that each batch made to it.
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], by_date: bool = False):
+    Args:
+        key: The columns that identify a row. With ``by_date``, ``ts`` must be one of them.
+        keep_history: Keep replaced rows when batches are merged, for readers of ``changes``.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: Sequence[str],
+        by_date: bool = False,
+        keep_history: bool = False,
+    ):
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
+        condense = None if keep_history else self._last_changes
         self.changes = AppendTable(
-            folder, f"{schema}, deleted boolean, changed_in bigint", by_date, self._last_changes
+            folder, f"{schema}, deleted boolean, changed_in bigint", by_date, condense
         )
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:

@@ -75,9 +75,10 @@ def speed_late_repair(spark: SparkSession, settings: Settings | str) -> DataFram
     """
     run = Run(spark, settings, "speed_late_repair")
     history = FeedHistory(run.folder, "fixes", f"{FIX}, day int")
-    speeds = KeyedTable(run.folder / "speeds", REPAIRABLE_SPEED, key=["log_seq"])
+    speeds = KeyedTable(run.folder / "speeds", REPAIRABLE_SPEED, key=["log_seq"], keep_history=True)
 
     def store(rows: DataFrame, batch: int, repaired: bool) -> None:
+        # A load makes two batches of the table: first its inserts, then its repairs.
         values = {"speed_kmh": reported_speed(), "repaired": F.lit(repaired)}
         speeds.upsert(rows.withColumns(values), 2 * batch + repaired)
 

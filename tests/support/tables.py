@@ -33,9 +33,10 @@ def add_file(folder: Path, table: str, rows: Iterable[tuple]) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    file = target / f"part-{number:04}.parquet"
-    pq.write_table(_arrow_table(schemas.INPUTS[table], rows), file)
-    os.utime(file, (1_700_000_000 + number,) * 2)
+    hidden = target / "_arriving"
+    pq.write_table(_arrow_table(schemas.INPUTS[table], rows), hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(target / f"part-{number:04}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
