@@ -15,7 +15,7 @@ from haulwatch.operators.speed import SPEED, moves, reported_speed, speed_column
 from haulwatch.run import Run
 from haulwatch.schemas import FIX
 from haulwatch.settings import Settings
-from haulwatch.sinks.scratch import cached
+from haulwatch.sinks.scratch import cached, stage
 from haulwatch.sinks.tables import AppendTable, KeyedTable
 from haulwatch.streaming.history import FeedHistory, StreamClock
 from haulwatch.streaming.runner import run_stream
@@ -85,13 +85,17 @@ def speed_late_repair(spark: SparkSession, settings: Settings | str) -> DataFram
     def handle(fixes: DataFrame, batch: int) -> None:
         known = history.add(fixes.withColumn("day", F.unix_date(utc_date("arrived_at"))), batch)
         is_new, follows_new = ~F.col("stored"), ~F.col("prev_stored")
-        steps = moves(known, prev_day="day", prev_stored="stored").rows.where(is_new | follows_new)
-        overtaken = holds(F.col("prev_day") > F.col("day"))
-        with cached(steps):
-            on_arrival = _as_known_on_arrival(steps.where(is_new & overtaken), steps)
-            in_order = steps.where(is_new & ~overtaken).select(*on_arrival.columns)
-            store(in_order.unionByName(on_arrival), batch, repaired=False)
-            store(steps.where(~is_new | overtaken), batch, repaired=True)
+        steps = stage(
+            moves(known, prev_day="day", prev_stored="stored")
+            .rows.where(is_new | follows_new)
+            .withColumn("overtaken", holds(F.col("prev_day") > F.col("day")))
+            .drop("km", "elapsed_ms")
+        )
+        overtaken = F.col("overtaken")
+        on_arrival = _as_known_on_arrival(steps.where(is_new & overtaken), steps)
+        in_order = steps.where(is_new & ~overtaken).select(*on_arrival.columns)
+        store(in_order.unionByName(on_arrival), batch, repaired=False)
+        store(steps.where(~is_new | overtaken), batch, repaired=True)
 
     run_stream(run, _fix_stream(run), handle, replayable=True)
     return _repairs(speeds.changes.read())
