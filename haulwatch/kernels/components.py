@@ -13,10 +13,15 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return
     edges = pa.Table.from_batches(batches)
     nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
+    root = find_roots(*np.split(ends, 2), len(nodes))
+    yield pa.record_batch({"node": nodes, "root": nodes[root]})
+
+
+def find_roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes that are numbered from 0, the least node that the edges connect each one to."""
+    root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "root": nodes[root]})
+    return root

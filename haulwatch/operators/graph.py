@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions import holds
 from haulwatch.kernels.components import label_components
+from haulwatch.operators.lookup import lookup
 from haulwatch.sinks.scratch import scratch_folder, stage
 from haulwatch.tuning import SMALL_GRAPH_EDGES
 
@@ -34,11 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots = edges.coalesce(1).mapInArrow(label_components, "node bigint, root bigint")
     for leaders in reversed(renamings):
-        rooted = leaders.join(stage(roots).withColumnRenamed("node", "leader"), "leader", "left")
+        rooted = lookup(leaders, stage(roots).toDF("leader", "root"), "leader", ["node"])
         roots = rooted.select("node", F.coalesce("root", "leader").alias("root"))
     roots = stage(roots)
     names = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(stage(names), "root").drop("root")
+    return lookup(roots, stage(names), "root", ["node"], "inner").drop("root")
 
 
 def shortest_distances(links: DataFrame, sources: DataFrame, limit: int) -> DataFrame:
@@ -113,7 +114,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    renamed = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+    renamed = lookup(edges, leaders.toDF("a", "new_a"), "a", ["b"])
+    renamed = lookup(renamed, leaders.toDF("b", "new_b"), "b", ["a"])
     return (
         renamed.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
