@@ -5,9 +5,10 @@ their prefixes in common. A *light* set, whose prefix is short, lists all pairs
 elements, and meets the light sets that list one of the same. A *heavy* set would list too many, and
 scans the inverted list of each element instead. The boundary is where the two cost least together.
 
-Either way the candidates lie in buckets, and a group of near copies fills whole buckets. So members
-are first compared with the most central one of their bucket. That connects such a group with a few
-comparisons for each member, and only pairs that are not yet connected need a comparison after it.
+A group of near copies would make either way quadratic, so two exact steps come first. Sets that
+differ only in elements of their own are folded into one. Every set is then compared with the most
+central one of each of its lists, which connects a group with a few comparisons per member. The join
+runs on the lists that still hold several components, and pairs only across them.
 """
 
 from fractions import Fraction
@@ -34,7 +35,7 @@ def least_overlap(size: Column, threshold: Fraction) -> Column:
 
 
 def linked_sets(sets: DataFrame, threshold: Fraction, boundary: int | None = None) -> DataFrame:
-    """The ``id`` of each set with a link, and the least id that links lead to as ``component``.
+    """The least id that links lead to, as ``component`` of each ``id`` that may have a link.
 
     Args:
         sets: ``id`` and ``elements``, an array of distinct bigints. Rows with one id are copies.
@@ -42,30 +43,59 @@ def linked_sets(sets: DataFrame, threshold: Fraction, boundary: int | None = Non
         boundary: The longest prefix of a light set. It is chosen by cost unless given, and never
             changes the result.
     """
-    sets = stage(rank_elements(stage(sets.dropDuplicates(["id"])), threshold))
-    if boundary is None:
-        boundary = cheapest_boundary(sets)
-    postings = stage(_post(sets, boundary))
+    ranked = _rank_elements(stage(sets.dropDuplicates(["id"])), threshold)
+    # Twins have the same size and share the same elements, and so the same links to other sets.
+    halves = (F.xxhash64(F.lit(half), "size", "shares").alias(half) for half in ("a", "b"))
+    ranked = stage(ranked.withColumn("twins", F.struct(*halves)))
+    eldest = stage(ranked.groupBy("twins").agg(F.min("id").alias("id")))
+    components = _connect(stage(ranked.join(eldest, "id", "semi")), threshold, boundary)
+
+    known = eldest.join(components, "id", "left").withColumnRenamed("id", "eldest")
+    links_twins = _is_similar(F.size("shares"), F.col("size"), F.col("size"), threshold)
+    members = ranked.select("id", "twins", links_twins.alias("links_twins"))
+    component = F.coalesce("component", F.when(F.col("links_twins"), F.col("eldest")))
+    named = lookup(members, stage(known), "twins", ["id"]).withColumn("component", component)
+    return named.select("id", "component").dropna()
+
+
+def cheapest_boundary(prefixes: DataFrame) -> int:
+    """The length of ``prefix`` up to which listing subsets makes the whole join cheapest.
+
+    ``scanned`` is the number of list entries that a set has to scan if it is heavy.
+    """
+    length = F.size("prefix")
+    subsets = length.cast("double") * (length - 1) / SUBSET_SIZE
+    saving = F.sum(F.col("scanned") - SUBSET_COST * subsets)
+    by_length = prefixes.where(length <= MAX_LIGHT_PREFIX).groupBy(length).agg(saving)
+    boundary, saved, most_saved = 0, 0.0, 0.0
+    for longest, more in sorted(by_length.collect()):
+        saved += more
+        if saved > most_saved:
+            boundary, most_saved = longest, saved
+    return boundary
+
 
-    pivots = postings.where("seeks").groupBy("bucket")
-    pivots = pivots.agg(F.max_by(_member(), F.struct("centrality", "id")).alias("other"))
-    with_pivot = lookup(postings, stage(pivots), "bucket", ["id"], "inner")
-    first_links = stage(_verify(_candidates(with_pivot, threshold), sets, threshold))
+def _connect(sets: DataFrame, threshold: Fraction, boundary: int | None) -> DataFrame:
+    def follow(links: DataFrame) -> DataFrame:
+        return connected_components(links).select(F.col("node").alias("id"), "component")
 
-    components = connected_components(first_links).select(F.col("node").alias("id"), "component")
-    postings = postings.join(stage(components), "id", "left")
-    postings = postings.withColumn("component", F.coalesce("component", "id"))
-    more_links = _verify(_candidates(_unconnected(postings), threshold), sets, threshold)
-    components = connected_components(first_links.unionByName(more_links))
-    return components.select(F.col("node").alias("id"), "component")
+    with_pivots = _with_pivots(_post_prefixes(sets, "centrality"))
+    first_links = stage(_verify(_candidates(with_pivots, threshold), sets, threshold))
 
+    labelled = sets.join(stage(follow(first_links)), "id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+    prefixes = stage(_open_prefixes(stage(_post_prefixes(labelled, "component")), threshold))
+    if boundary is None:
+        boundary = cheapest_boundary(prefixes)
+    met = _across_components(_post_by_size(prefixes, boundary), threshold)
+    return follow(first_links.unionByName(_verify(_candidates(met, threshold), sets, threshold)))
 
-def rank_elements(sets: DataFrame, threshold: Fraction) -> DataFrame:
+
+def _rank_elements(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Keep of each set the elements that it ``shares`` with any other, rarest first.
 
     Its own elements would come before these and match nothing, so they only shorten the
-    ``prefix``. ``scanned`` is the length of the prefix's inverted lists, and ``needs`` the number
-    of its elements that a partner's prefix must have.
+    ``prefix``. A set ``needs`` so many elements of it in a partner's prefix.
     """
     element = F.explode("elements").alias("element")
     postings = sets.withColumn("size", F.size("elements")).select("id", "size", element)
@@ -75,76 +105,105 @@ def rank_elements(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     overlap = least_overlap(F.col("size"), threshold)
     prefix = F.least(F.size("ranked") - overlap + SUBSET_SIZE, F.size("ranked"))
-    lengths = F.slice("ranked.count", 1, prefix)
+    counts = F.aggregate(F.slice("ranked.count", 1, prefix), F.lit(0.0), lambda a, b: a + b)
     return sets.where(F.size("ranked") >= overlap).select(
         "id",
         "size",
         F.col("ranked.element").alias("shares"),
         prefix.alias("prefix"),
-        F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length - 1).alias("scanned"),
         F.least(overlap, F.lit(SUBSET_SIZE)).alias("needs"),
+        # A set whose rarest elements are common lies in the middle of its group.
+        (counts / F.col("size")).cast("float").alias("centrality"),
     )
 
 
-def cheapest_boundary(ranked: DataFrame) -> int:
-    """The prefix length up to which listing subsets makes the whole join cheapest."""
-    subsets = F.col("prefix").cast("double") * (F.col("prefix") - 1) / SUBSET_SIZE
-    saving = F.sum(F.col("scanned") - SUBSET_COST * subsets)
-    by_length = ranked.where(F.col("prefix") <= MAX_LIGHT_PREFIX).groupBy("prefix").agg(saving)
-    boundary, saved, most_saved = 0, 0.0, 0.0
-    for length, more in sorted(by_length.collect()):
-        saved += more
-        if saved > most_saved:
-            boundary, most_saved = length, saved
-    return boundary
+def _posting(bucket: Column, reach: Column, worth: int, seeks: Column | bool) -> Column:
+    """A set's entry in the bucket of an element or of a subset.
 
+    ``worth`` is the number of common elements that a meeting there shows, and ``reach`` the
+    greatest overlap that is still possible if they are among the first two. Two sets meet if one
+    of them ``seeks``.
+    """
+    return record(bucket=bucket, reach=reach, worth=worth, seeks=seeks)
 
-def _post(sets: DataFrame, boundary: int) -> DataFrame:
-    """Put every set into its buckets.
 
-    ``worth`` is the number of common elements that a meeting in the bucket shows, and ``reach`` the
-    greatest overlap that is still possible if they are among the first two. A light set stands in
-    the inverted lists too, but ``seeks`` no partners there.
-    """
-    prefix = F.slice("shares", 1, F.col("prefix"))
-    is_light = (F.col("prefix") <= boundary) & (F.col("needs") == SUBSET_SIZE)
+def _post_prefixes(sets: DataFrame, carried: str) -> DataFrame:
+    def single(element: Column, at: Column) -> Column:
+        reach = F.least(F.size("shares"), F.size("shares") - at + SUBSET_SIZE - 1)
+        return _posting(element, reach, 1, True)
+
+    singles = F.transform(F.slice("shares", 1, F.col("prefix")), single)
+    return sets.select("id", "size", "needs", carried, F.inline(singles))
+
 
-    def posting(bucket: Column, last: Column, worth: int, seeks: Column) -> Column:
-        reach = F.least(F.size("shares"), F.size("shares") - last + SUBSET_SIZE - 1)
-        return record(bucket=bucket, reach=reach, worth=worth, seeks=seeks)
+def _post_by_size(prefixes: DataFrame, boundary: int) -> DataFrame:
+    """Heavy sets seek in the inverted lists; light ones only stand there, and seek by subsets."""
+    is_light = (F.size("prefix") <= boundary) & (F.col("needs") == SUBSET_SIZE)
+
+    def subset(first: Column, last: Column) -> Column:
+        reach = F.least(first.reach, last.reach)
+        return _posting(F.xxhash64(first.bucket, last.bucket), reach, SUBSET_SIZE, True)
 
     def subsets_ending(last: Column, at: Column) -> Column:
-        return F.transform(
-            F.slice("shares", 1, at),
-            lambda first: posting(F.xxhash64(first, last), at, SUBSET_SIZE, F.lit(True)),
-        )
+        return F.transform(F.slice("prefix", 1, at), lambda first: subset(first, last))
 
-    singles = F.transform(prefix, lambda element, at: posting(element, at, 1, ~is_light))
-    subsets = F.when(is_light, F.flatten(F.transform(prefix, subsets_ending))).otherwise(F.array())
-    # A set whose rarest elements are common lies in the middle of its group.
-    centrality = (F.col("scanned") / F.col("size")).cast("float").alias("centrality")
-    return sets.select("id", "size", "needs", centrality, F.inline(F.concat(singles, subsets)))
+    singles = F.transform("prefix", lambda entry: _posting(entry.bucket, entry.reach, 1, ~is_light))
+    subsets = F.when(is_light, F.flatten(F.transform("prefix", subsets_ending)))
+    postings = F.concat(singles, subsets.otherwise(F.array()))
+    return prefixes.select("id", "size", "needs", "component", F.inline(postings))
 
 
 def _member(*more: str) -> Column:
     return F.struct("id", "size", "needs", "reach", "seeks", *more)
 
 
-def _unconnected(postings: DataFrame) -> DataFrame:
-    """Each posting with every ``other`` one of its bucket that lies in another component.
+def _with_pivots(postings: DataFrame) -> DataFrame:
+    """Each posting with the most central one of its bucket as ``other``."""
+    pivot = F.max_by(_member(), F.struct("centrality", "id")).alias("other")
+    return lookup(postings, stage(postings.groupBy("bucket").agg(pivot)), "bucket", ["id"], "inner")
 
-    Of two such postings at least one lies outside the bucket's largest component, so the members
-    of that component never meet each other.
+
+def _in_open_buckets(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings of the buckets with several components, with the ``largest`` one of these.
+
+    ``rivals`` is about the number of the bucket's postings that are not of the own component. A
+    posting whose reach would not do even for the bucket's smallest set is left out.
     """
     parts = postings.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"), F.bool_or("seeks").alias("seeks")
+        F.count("*").alias("members"),
+        F.bool_or("seeks").alias("seeks"),
+        F.min("size").alias("smallest"),
     )
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", F.struct("members", "component")).alias("largest"),
-        ((F.count("*") > 1) & F.bool_or("seeks")).alias("is_open"),
+        F.max("members").alias("insiders"),
+        (F.sum("members") - F.max("members")).alias("outsiders"),
+        F.bool_or("seeks").alias("sought"),
+        F.min("smallest").alias("smallest"),
+    )
+    open_buckets = stage(buckets.where("sought AND outsiders > 0"))
+    rivals = F.col("outsiders") + F.expr("if(component = largest, 0, insiders - 1)")
+    return (
+        lookup(postings, open_buckets, "bucket", ["id"], "inner")
+        .where(_is_similar(F.col("reach"), F.col("size"), F.col("smallest"), threshold))
+        .select(*postings.columns, "largest", rivals.alias("rivals"))
     )
-    open_buckets = stage(buckets.where("is_open").drop("is_open"))
-    postings = stage(lookup(postings, open_buckets, "bucket", ["id"], "inner"))
+
+
+def _open_prefixes(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """What is left of each ``prefix`` that another component has too, in one order for all."""
+    prefix = F.sort_array(F.collect_list(F.struct("bucket", "reach"))).alias("prefix")
+    by_set = _in_open_buckets(postings, threshold).groupBy("id", "size", "needs", "component")
+    return by_set.agg(prefix, F.sum("rivals").alias("scanned")).where("size(prefix) >= needs")
+
+
+def _across_components(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each posting with every ``other`` one of its bucket that lies in another component.
+
+    Of two such postings at least one lies outside the bucket's largest component, so the members
+    of that component never meet each other.
+    """
+    postings = stage(_in_open_buckets(postings, threshold))
     outsiders = postings.where("component != largest")
     outsiders = outsiders.select("bucket", _member("component").alias("other"))
     met = lookup(postings, outsiders, "bucket", ["id"], "inner")

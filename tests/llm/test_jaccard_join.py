@@ -8,7 +8,7 @@ import pytest
 
 from haulwatch.llm import set_join
 from haulwatch.llm.jaccard_join import drop_near_duplicates, jaccard_groups
-from haulwatch.llm.set_join import cheapest_boundary, linked_sets, rank_elements
+from haulwatch.llm.set_join import cheapest_boundary, linked_sets
 from tests.llm.support import TEXTS, keeps_clashes, least_reachable, made_up_words, with_clashes
 from tests.support.tables import frame, rows_of, tuples
 
@@ -54,11 +54,9 @@ def test_no_boundary_between_light_and_heavy_loses_a_link(spark, threshold, boun
 
 
 def test_short_prefixes_with_long_lists_are_light_and_long_ones_heavy(spark):
-    rng = random.Random(1)
-    small = [rng.sample(range(30), 10) for _ in range(200)]
-    large = [list(range(1000 * family, 1000 * family + 200)) for family in (1, 2, 3) * 2]
-    ranked = rank_elements(frame(spark, SETS, enumerate(small + large)), FOUR_FIFTHS)
-    assert cheapest_boundary(ranked) == 4
+    lengths_and_scans = [(2, 1), (4, 500), (4, 900), (9, 100), (40, 3000), (5000, 10**9)]
+    rows = [(list(range(length)), scanned) for length, scanned in lengths_and_scans]
+    assert cheapest_boundary(frame(spark, "prefix array<int>, scanned bigint", rows)) == 4
 
 
 def test_a_large_group_of_near_copies_takes_few_comparisons_per_member(spark, monkeypatch):
