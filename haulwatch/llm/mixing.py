@@ -98,7 +98,7 @@ def _sample(
     expected = F.zeroifnull(F.try_divide("target", "source_size")).cast(COPIES)
     sources = stage(sources.select("group", "source_size", "target", expected.alias("amount")))
 
-    sums = PrefixSums.of(lookup(outline, sources, "group", ["position"]))
+    sums = PrefixSums.of(lookup(outline, sources, "group", ["position"]), bulk="size")
     draw = F.pmod(F.xxhash64(F.lit(seed), "group"), F.lit(10**COPY_DIGITS))
     start = F.col("amount_before") + (draw / 10**COPY_DIGITS).cast(COPIES)
     crossed = F.floor(start + F.col("amount")) - F.floor(start)

@@ -31,11 +31,19 @@ class PrefixSums:
     _earlier_blocks: DataFrame
 
     @classmethod
-    def of(cls, outline: DataFrame) -> "PrefixSums":
-        """Prepare the sums from a table that is cheap to read twice."""
+    def of(cls, outline: DataFrame, bulk: str = "amount") -> "PrefixSums":
+        """Prepare the sums from a table that is cheap to read.
+
+        Args:
+            bulk: The column that tells how large a whole row is. No block gets much more than
+                twice its share of it, or of the rows.
+        """
+        mean_bulk = float(outline.agg(F.avg(bulk)).first()[0] or 1)
+        votes = F.array_repeat("position", (F.col(bulk) / mean_bulk).cast("int") + 1)
+        weighted = outline.select(F.explode(votes).alias("position"))
         blocks = min(MAX_BLOCKS, BLOCKS_PER_TASK * SHUFFLE_PARTITIONS.get(outline.sparkSession))
         shares = _array(f"{number / blocks:.9f}D" for number in range(1, blocks))
-        cuts = outline.agg(F.percentile_approx("position", shares, 4 * blocks)).first()[0]
+        cuts = weighted.agg(F.percentile_approx("position", shares, 4 * blocks)).first()[0]
         block = count_up_to(F.col("position"), _array(f"{cut}L" for cut in cuts or [0]))
 
         totals = outline.withColumn("block", block).groupBy("group", "block")
