@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 OPENS_SLICE = "_opens_slice"
-# Slices grow with the data. A kernel that can start afresh at any row gets no more than this.
+# Slices grow with the data. A kernel whose result does not depend on cuts gets no more than this.
 MAX_ROWS_IN_MEMORY = 500_000
 
 

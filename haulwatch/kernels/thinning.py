@@ -4,41 +4,37 @@ import numpy as np
 import pyarrow as pa
 
 from haulwatch.kernels.slices import OPENS_SLICE
-from haulwatch.kernels.sphere import chord, unit_vectors
+from haulwatch.kernels.sphere import unit_vectors
 
-# A regular zigzag would lose one fix per pass. Now and then long spans are halved instead.
-HALVING_PERIOD = 8
-HALVING_AFTER = 32
-LONG_SPAN = 256
+# Errors are ranked in steps of this angle, about a millimetre, so that rounding decides nothing.
+ERROR_STEP = 1.6e-10
 
 
 def thin_tracks(fixes: pa.Table, angle: float, gap_ms: int) -> pa.Table:
     """Keep each trip's ends, then the worst fix of every span that is more than ``angle`` off.
 
-    All spans of all trips in the table are refined together, one level per pass.
+    Of equally bad fixes the one nearest the span's middle is kept, and of two such the first. All
+    spans of all trips in the table are refined together, one level per pass.
     """
     ts, lat, lon = (fixes[name].to_numpy() for name in ("ts", "lat", "lon"))
     places = unit_vectors(lat, lon)
     opens_trip = fixes[OPENS_SLICE].to_numpy() | (np.diff(ts, prepend=ts[0]) > gap_ms)
     keep = opens_trip | np.roll(opens_trip, -1)
-    pending, passes = np.flatnonzero(~keep), 0
+    pending = np.flatnonzero(~keep)
     while len(pending):
         kept = np.flatnonzero(keep)
         following = kept.searchsorted(pending)
         before, after = kept[following - 1], kept[following]
         share = (ts[pending] - ts[before]) / np.maximum(ts[after] - ts[before], 1)
         expected = unit_vectors(*(x[before] + share * (x[after] - x[before]) for x in (lat, lon)))
-        error = np.linalg.norm(places[pending] - expected, axis=1)
+        error = 2 * np.arcsin(np.minimum(1, np.linalg.norm(places[pending] - expected, axis=1) / 2))
 
         _, starts, span = np.unique(before, return_index=True, return_inverse=True)
-        worst = np.maximum.reduceat(error, starts)
-        split = np.minimum.reduceat(np.where(error == worst[span], pending, len(ts)), starts)
-        passes += 1
-        if passes > HALVING_AFTER and passes % HALVING_PERIOD == 0:
-            first, last = before[starts], after[starts]
-            split = np.where(last - first > LONG_SPAN, (first + last) // 2, split)
-
-        too_far = worst > chord(angle)
-        keep[split[too_far]] = True
-        pending = pending[too_far[span] & ~keep[pending]]
+        too_far = np.maximum.reduceat(error, starts)[span] > angle
+        steps = np.floor(error / ERROR_STEP)
+        is_worst = steps == np.maximum.reduceat(steps, starts)[span]
+        off_middle = np.where(is_worst, np.abs(2 * pending - before - after + 0.5), np.inf)
+        splits = off_middle == np.minimum.reduceat(off_middle, starts)[span]
+        keep[pending[too_far & splits]] = True
+        pending = pending[too_far & ~keep[pending]]
     return fixes.filter(keep).drop_columns(OPENS_SLICE)

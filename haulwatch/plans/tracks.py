@@ -9,6 +9,7 @@ from haulwatch.operators import tracks
 from haulwatch.operators.alerts import enrich
 from haulwatch.operators.speed import POSITION_ERROR_KM, measured_speeds
 from haulwatch.operators.stays import stays
+from haulwatch.operators.thinning import simplify
 from haulwatch.settings import Settings
 from haulwatch.sources.inputs import Inputs
 
@@ -89,7 +90,7 @@ def track_simplify(spark: SparkSession, settings: Settings | str) -> DataFrame:
     Returns:
         The kept fixes, unchanged. They include both ends of every trip.
     """
-    return tracks.simplify(Inputs(spark, settings).fixes(), POSITION_ERROR_KM)
+    return simplify(Inputs(spark, settings).fixes(), POSITION_ERROR_KM)
 
 
 @job
