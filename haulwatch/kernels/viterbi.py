@@ -16,46 +16,38 @@ BREAK_KM = 2.0
 
 
 def choose_roads(runs: pa.Table) -> pa.Table:
-    """Add the ``choice`` among each run's ``options``, and whether it is ``connected``.
+    """The ``choice`` among the ``offsets`` of each run's roads, and the ``turn`` that leads to it.
 
-    ``turns`` lists the ways from an ``origin`` among the previous run's options to a ``goal`` among
-    this run's, each with its ``mismatch_km``. Any other step counts as a break.
+    A slice is a stretch of doubt: what comes before it is one certain road, or nothing. ``turns``
+    lists the ways from an ``origin`` among the previous run's roads to a ``goal`` among this run's,
+    each with its ``mismatch_km``. Any other step counts as a break, and has the turn -1.
     """
-    choices, links = [], []
+    path = []
     for start, end in slice_bounds(runs):
-        track = runs.select(["options", "turns"]).slice(start, end - start).to_pylist()
-        for choice, connected in _best_path(track):
-            choices.append(choice)
-            links.append(connected)
-    return (
-        runs.drop_columns(["turns", OPENS_SLICE])
-        .append_column("choice", pa.array(choices, pa.int32()))
-        .append_column("connected", pa.array(links))
-    )
-
-
-def _best_path(track: list[dict]) -> list[tuple[int, bool]]:
-    """The best option of each run, and whether the network leads there from the one before."""
-    costs = [_offset_cost(option) for option in track[0]["options"]]
-    steps = []
-    for run in track[1:]:
+        path += _best_path(runs.select(["offsets", "turns"]).slice(start, end - start).to_pylist())
+    choices, turns = (pa.array(numbers, pa.int32()) for numbers in zip(*path))
+    return pa.table({"run_seq": runs["run_seq"], "choice": choices, "turn": turns})
+
+
+def _best_path(stretch: list[dict]) -> list[tuple[int, int]]:
+    costs, steps = [0.0], []
+    for run in stretch:
         cheapest = min(costs)
-        after_break = (cheapest + BREAK_KM / MISMATCH_KM, costs.index(cheapest), False)
-        arrivals = [after_break] * len(run["options"])
-        for turn in run["turns"] or ():
+        after_break = (cheapest + BREAK_KM / MISMATCH_KM, costs.index(cheapest), -1)
+        arrivals = [after_break] * len(run["offsets"])
+        for number, turn in enumerate(run["turns"] or ()):
             cost = costs[turn["origin"]] + turn["mismatch_km"] / MISMATCH_KM
-            arrivals[turn["goal"]] = min(arrivals[turn["goal"]], (cost, turn["origin"], True))
-        costs = [way[0] - cheapest + _offset_cost(to) for way, to in zip(arrivals, run["options"])]
+            arrivals[turn["goal"]] = min(arrivals[turn["goal"]], (cost, turn["origin"], number))
+        costs = [way[0] - cheapest + _offset_cost(km) for way, km in zip(arrivals, run["offsets"])]
         steps.append(arrivals)
 
     choice, path = costs.index(min(costs)), []
     for arrivals in reversed(steps):
-        _, origin, connected = arrivals[choice]
-        path.append((choice, connected))
+        _, origin, turn = arrivals[choice]
+        path.append((choice, turn))
         choice = origin
-    path.append((choice, any(turn["goal"] == choice for turn in track[0]["turns"] or ())))
     return path[::-1]
 
 
-def _offset_cost(option: dict) -> float:
-    return 0.0 if option["road"] is None else (option["offset_km"] / NOISE_KM) ** 2 / 2
+def _offset_cost(offset_km: float | None) -> float:
+    return ((offset_km or 0.0) / NOISE_KM) ** 2 / 2

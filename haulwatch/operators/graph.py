@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions import holds
@@ -42,31 +42,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(roots, stage(names), "root", ["node"], "inner").drop("root")
 
 
-def shortest_distances(links: DataFrame, sources: DataFrame, limit: int) -> DataFrame:
+def shortest_distances(links: DataFrame, sources: DataFrame, limit: int | Column) -> DataFrame:
     """The ``distance`` from every ``source`` to each ``node`` that is at most ``limit`` away.
 
     This is Bellman-Ford for all sources at once. A node is expanded again only if its distance has
     just fallen, and a source leaves the search when none of its distances has.
 
     Args:
-        links: Undirected links (``a``, ``b``) with a whole, non-negative ``length``.
+        links: Undirected links (``a``, ``b``) with a whole, non-negative ``length``. If they have
+            ``legs``, a description of the link from ``a`` and one from ``b``, the result lists
+            those along each path as ``via``.
         sources: The nodes to set out from, as ``source``. Repeats are searched once.
+        limit: A number, or a column of ``sources`` of which each source takes its greatest value.
     """
-    shortest = both_ways(links).groupBy("node", "neighbour").agg(F.min("length").alias("length"))
+    directed, traced = both_ways(links), "legs" in links.columns
+    best = [F.min("length").alias("length")]
+    start = {"node": F.col("source"), "distance": F.lit(0).cast("bigint"), "fell": F.lit(True)}
+    if traced:
+        directed = both_ways(links.withColumn("start", F.col("a")))
+        leg = F.col("legs")[(F.col("node") != F.col("start")).cast("int")]
+        best.append(F.min_by(leg, F.struct("length", leg)).alias("leg"))
+        start["via"] = F.array().cast(links.schema["legs"].dataType)
+    shortest = directed.groupBy("node", "neighbour").agg(*best)
     # Each node also leads to itself, so that a hop keeps what is known and reads its input once.
-    in_place = both_ways(links).select("node").distinct()
+    in_place = directed.select("node").distinct()
     steps = shortest.unionByName(in_place, allowMissingColumns=True)
-    start = {"node": F.col("source"), "distance": F.lit(0).cast("bigint"), "fell": F.lit(True)}
-    known = sources.select("source").distinct().withColumns(start)
+    known = sources.groupBy("source").agg(F.max(F.lit(limit)).alias("limit")).withColumns(start)
     with scratch_folder(links.sparkSession) as scratch:
         steps = (scratch / "steps").write_rows(steps.withColumnRenamed("node", "origin"))
         finished: list[DataFrame] = []
         while True:
             for _ in range(HOPS_PER_PASS):
-                known = _hop(known, steps, limit)
+                known = _hop(known, steps, traced)
             known = (scratch / f"pass-{len(finished)}").write_rows(known)
             if known.where("fell").isEmpty():
-                return stage(reduce(DataFrame.unionByName, finished, known).drop("fell"))
+                return stage(reduce(DataFrame.unionByName, finished, known).drop("fell", "limit"))
             searching = known.where("fell").select("source").distinct()
             finished.append(known.join(searching, "source", "anti"))
             known = known.join(searching, "source", "semi")
@@ -96,14 +106,18 @@ def chain_members(links: DataFrame, most_links: int) -> list[int]:
         return [row.node for row in links.where("on_chain").select("node").collect()]
 
 
-def _hop(known: DataFrame, steps: DataFrame, limit: int) -> DataFrame:
+def _hop(known: DataFrame, steps: DataFrame, traced: bool) -> DataFrame:
     reached = F.col("distance") + F.zeroifnull("length")
     before = F.min(F.when(F.isnull("neighbour"), F.col("distance")))
+    best = [F.min(reached).alias("distance"), (~holds(F.min(reached) == before)).alias("fell")]
+    if traced:
+        via = F.when(F.isnull("neighbour"), F.col("via")).otherwise(F.concat("via", F.array("leg")))
+        best.append(F.min_by(via, F.struct(reached, F.size(via), via)).alias("via"))
     return (
         known.join(steps, (F.col("node") == F.col("origin")) & F.col("fell"), "left")
-        .where(reached <= limit)
-        .groupBy("source", F.coalesce("neighbour", "node").alias("node"))
-        .agg(F.min(reached).alias("distance"), (~holds(F.min(reached) == before)).alias("fell"))
+        .where(reached <= F.col("limit"))
+        .groupBy("source", "limit", F.coalesce("neighbour", "node").alias("node"))
+        .agg(*best)
     )
 
 

@@ -1,8 +1,8 @@
 """Recovers the roads that trips followed.
 
 Most fixes are near one road only, so tracks are first folded into runs. The ways from each run's
-possible roads to the next run's come from joins with the network, and a search along each track
-then picks the likeliest. After the first step, the work grows with the runs and not with the fixes.
+possible roads to the next run's come from joins with the network, and a search picks the likeliest.
+A run with one road settles everything before it, so each stretch of doubt is searched on its own.
 """
 
 from functools import partial
@@ -19,15 +19,14 @@ from haulwatch.operators import roads
 from haulwatch.operators.graph import shortest_distances
 from haulwatch.operators.proximity import Neighbourhood
 from haulwatch.operators.series import Series
-from haulwatch.operators.speed import TRIP_GAP_MS, by_vehicle_time
+from haulwatch.operators.speed import TOP_SPEED_KMH, TRIP_GAP_MS, by_vehicle_time
 from haulwatch.operators.tracks import flag_spikes
 from haulwatch.sinks.scratch import stage
 
 # A fix that is further than this from every road is on a detour.
 SNAP_KM = 0.1
 PIECE_KM = 1.0
-# The longest way between two junctions that a vehicle is taken to drive without sending a fix.
-UNSEEN_STRETCH_M = 5_000
+METRES_PER_MS = TOP_SPEED_KMH / 3600
 
 FIX_COLUMNS = ["log_seq", "vehicle_id", "ts", "lat", "lon"]
 RUN_OPTION = (
@@ -35,6 +34,7 @@ RUN_OPTION = (
     "start_ts bigint, start_lat double, start_lon double, start_point_no int, start_km double, "
     "end_ts bigint, end_lat double, end_lon double, end_point_no int, end_km double"
 )
+CHOICE = "run_seq bigint, choice int, turn int"
 
 
 def match_tracks(fixes: DataFrame, routes: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def match_tracks(fixes: DataFrame, routes: DataFrame) -> DataFrame:
 
     ``entered_by`` is ``start``, ``junction``, ``detour`` (off the roads) or ``rejoin`` (onto a
     road by a way that the network does not know). Every road within reach of a fix is considered.
-    A track that is cut into slices is searched slice by slice.
+    A road that was driven between two fixes has no ``fixes``, and the time of the later one.
     """
     points = stage(roads.road_points(routes))
     sound = stage(flag_spikes(fixes).rows.where(~F.col("is_spike")).select(*FIX_COLUMNS))
@@ -117,6 +117,7 @@ def _with_previous(runs: DataFrame) -> DataFrame:
         .lag(prev_ts="end_ts", prev_lat="end_lat", prev_lon="end_lon", origins="options")
         .assign(
             opens_trip=~holds(F.col("start_ts") - F.col("prev_ts") <= TRIP_GAP_MS),
+            elapsed_ms=F.col("start_ts") - F.col("prev_ts"),
             straight_km=haversine_km("prev_lat", "prev_lon", "start_lat", "start_lon"),
         )
         .rows
@@ -130,25 +131,30 @@ def _turns(runs: DataFrame, points: DataFrame) -> DataFrame:
         runs.where(~F.col("opens_trip"))
         .select("*", F.posexplode("origins").alias("origin", "left"))
         .select("*", F.posexplode("options").alias("goal", "reached"))
-        .select(*step, "left", "reached")
+        .select(*step, "elapsed_ms", "left", "reached")
     )
     same_road = F.col("left.road") == F.col("reached.road")
     along_road = steps.where(same_road).select(
         *step, F.abs(F.col("reached.start_km") - F.col("left.end_km")).alias("route_km")
     )
+    across_roads = _routes(steps.where(~same_road), points).select(*step, "route_km", "via")
     mismatch = F.abs(F.min("route_km") - F.col("straight_km"))
+    turn = F.struct("origin", "goal", "mismatch_km", "via")
     return (
-        along_road.unionByName(_routes(steps.where(~same_road), points).select(*step, "route_km"))
+        along_road.unionByName(across_roads, allowMissingColumns=True)
         .groupBy(*step)
-        .agg(mismatch.alias("mismatch_km"))
+        .agg(mismatch.alias("mismatch_km"), F.min(F.struct("route_km", "via")).via.alias("via"))
         .where(F.col("mismatch_km") < BREAK_KM)
         .groupBy("run_seq")
-        .agg(F.collect_list(F.struct("origin", "goal", "mismatch_km")).alias("turns"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
 
 
 def _routes(steps: DataFrame, points: DataFrame) -> DataFrame:
-    """The ``route_km`` of each step from one road to another, by either exit of either road."""
+    """The ``route_km`` of each step from one road to another, by either exit of either road.
+
+    The search from an exit ends where a route would be a break, or too long to drive in the time.
+    """
     junctions = stage(roads.junction_points(points))
     exits = stage(roads.nearest_exits(points, junctions))
 
@@ -159,24 +165,46 @@ def _routes(steps: DataFrame, points: DataFrame) -> DataFrame:
         return joined.select(*rows.columns, F.col("exit").alias(node), to_exit.alias(f"{side}_km"))
 
     ends = stage(with_exits(with_exits(steps, "left", "end", "source"), "reached", "start", "node"))
-    links = roads.junction_links(junctions, UNSEEN_STRETCH_M)
-    between = shortest_distances(links, ends.select("source"), UNSEEN_STRETCH_M)
+    slack_m = BREAK_KM * 1000
+    limit = F.least(F.col("straight_km") * 1000, F.col("elapsed_ms") * METRES_PER_MS) + slack_m
+    longest_m = round(TRIP_GAP_MS * METRES_PER_MS + slack_m)
+    links = stage(roads.junction_links(junctions, longest_m, with_legs=True))
+    between = shortest_distances(links, ends, limit)
     route = F.col("left_km") + F.col("distance") / 1000 + F.col("reached_km")
     return ends.join(between, ["source", "node"]).withColumn("route_km", route)
 
 
 def _choose(runs: DataFrame, turns: DataFrame) -> DataFrame:
-    """Each run with its most likely option, and whether the network leads there."""
-    run = ["vehicle_id", "run_seq", "start_ts", "end_ts", "fixes", "opens_trip"]
-    runs = runs.select(*run, "options")
-    chosen = _in_order(runs.join(turns, "run_seq", "left")).map_slices(
-        choose_roads,
-        [*runs.columns, "turns"],
-        f"{runs.schema.toDDL()}, choice int, connected boolean",
-        MAX_ROWS_IN_MEMORY,
+    """Each run on its most likely road, after a ``leg`` for each stretch that was driven to it."""
+    follows_doubt = ~F.col("opens_trip") & (F.size("origins") > 1)
+    in_doubt = follows_doubt | (F.size("options") > 1)
+    runs = runs.join(turns, "run_seq", "left")
+    numbered = _in_order(runs.where(in_doubt)).running(doubt=(F.sum, (~follows_doubt).cast("int")))
+    searched = (
+        Series(numbered.rows, ("vehicle_id", "doubt"), numbered.order)
+        .assign(
+            offsets=F.col("options.offset_km"),
+            turns=F.transform("turns", lambda turn: turn.dropFields("via")),
+        )
+        .map_slices(choose_roads, ["run_seq", "offsets", "turns"], CHOICE)
+    )
+    option = F.get("options", F.zeroifnull("choice"))
+    turn = F.get("turns", F.zeroifnull("turn"))
+    # Two certain runs on one road are the parts of one run that a slice has cut.
+    goes_on = ~in_doubt & holds(F.get("origins", 0).road == option.road)
+    own_leg = F.struct(*(option[name].alias(name) for name in ("road", "start_km", "end_km")))
+    legs = F.concat(F.coalesce(turn.via, F.array()), F.array(own_leg))
+    is_own = F.col("leg") == F.size("legs") - 1
+    return (
+        runs.join(searched, "run_seq", "left")
+        .withColumns({"legs": legs, "connected": turn.isNotNull() | goes_on})
+        .select("*", F.posexplode("legs").alias("leg", "driven"))
+        .select(
+            *("vehicle_id", "run_seq", "leg", "start_ts", "opens_trip", "connected", "driven.*"),
+            F.when(is_own, F.col("end_ts")).otherwise(F.col("start_ts")).alias("end_ts"),
+            F.when(is_own, F.col("fixes")).otherwise(0).alias("fixes"),
+        )
     )
-    option = F.get("options", "choice").alias("option")
-    return chosen.select(*run, "connected", option).select(*run, "connected", "option.*")
 
 
 def _stretches(runs: DataFrame) -> DataFrame:
@@ -188,7 +216,7 @@ def _stretches(runs: DataFrame) -> DataFrame:
         .when(F.col("road") != F.col("prev_road"), "junction")
     )
     numbered = (
-        _in_order(runs)
+        Series.of(runs, ["vehicle_id"], ["start_ts", "run_seq", "leg"])
         .lag(prev_road="road")
         .assign(entered_by=entered_by)
         .running(
@@ -196,12 +224,14 @@ def _stretches(runs: DataFrame) -> DataFrame:
             step_no=(F.sum, F.isnotnull("entered_by").cast("int")),
         )
     )
-    moment = F.struct("start_ts", "run_seq")
+    # A stretch with fixes reaches from its first one to its last.
+    first = F.struct(F.col("fixes") == 0, *numbered.order)
+    last = F.struct(F.col("fixes") > 0, *numbered.order)
     return numbered.rows.groupBy("vehicle_id", "trip_no", "step_no", "road").agg(
         F.max("entered_by").alias("entered_by"),
-        F.min_by("start_km", moment).alias("from_km"),
-        F.max_by("end_km", moment).alias("to_km"),
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
+        F.min_by("start_km", first).alias("from_km"),
+        F.max_by("end_km", last).alias("to_km"),
+        F.min_by("start_ts", first).alias("start_ts"),
+        F.max_by("end_ts", last).alias("end_ts"),
         F.sum("fixes").alias("fixes"),
     )

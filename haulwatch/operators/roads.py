@@ -123,11 +123,20 @@ def nearest_exits(points: DataFrame, junctions: DataFrame) -> DataFrame:
     )
 
 
-def junction_links(junctions: DataFrame, limit_m: int) -> DataFrame:
-    """The stretches of road between junctions (``a``, ``b``) with a ``length`` up to the limit."""
+def junction_links(junctions: DataFrame, limit_m: int, with_legs: bool = False) -> DataFrame:
+    """The stretches of road between junctions (``a``, ``b``) with a ``length`` up to the limit.
+
+    Args:
+        with_legs: Add ``legs``: the stretch's road and its km at both ends, for either direction.
+    """
+
+    def leg(start: str, end: str) -> Column:
+        return F.struct("road", F.col(start).alias("start_km"), F.col(end).alias("end_km"))
+
+    legs = [F.array(leg("km", "end.km"), leg("end.km", "km")).alias("legs")] if with_legs else []
     along = Window.partitionBy("road", "block").orderBy("point_no")
     marked = _in_blocks(junctions).withColumn("metre", F.round(F.col("km") * 1000))
-    ahead = F.array(*(F.lead(F.struct("node", "metre"), n).over(along) for n in LINK_STRIDES))
+    ahead = F.array(*(F.lead(F.struct("node", "metre", "km"), n).over(along) for n in LINK_STRIDES))
     length = F.col("end.metre") - F.col("metre")
     return (
         marked.withColumn("ends", ahead)
@@ -137,6 +146,7 @@ def junction_links(junctions: DataFrame, limit_m: int) -> DataFrame:
             F.col("node").alias("a"),
             F.col("end.node").alias("b"),
             length.cast("bigint").alias("length"),
+            *legs,
         )
     )
 

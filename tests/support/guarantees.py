@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import numpy as np
 
+from haulwatch.plans.roads_sql import WITH_ROADS
 from haulwatch.plans.search_sql import WITH_VETTED_MESSAGES
 from haulwatch.plans.tracks_sql import GPS_SPIKES
 from haulwatch.relations_sql import WITH_RELATIONS
@@ -131,6 +132,9 @@ def track_map_matching(rows: Rows, tables: Tables) -> None:
         sound = [fix for fix in track if fix["log_seq"] not in spikes]
         for trip_no, fixes in enumerate(trips(sound), 1):
             sizes[fixes[0]["vehicle_id"], trip_no] = len(fixes)
+    places = {}
+    for point in tables.sql(f"{WITH_ROADS} FROM road_points"):
+        places.setdefault(point["road"], set()).add((point["lat"], point["lon"]))
     covered, ordered = {}, sorted(rows, key=itemgetter("vehicle_id", "step_no"))
     for trip, group in groupby(ordered, key=itemgetter("vehicle_id", "trip_no")):
         steps = list(group)
@@ -140,6 +144,8 @@ def track_map_matching(rows: Rows, tables: Tables) -> None:
             assert earlier["end_ts"] <= later["start_ts"]
             assert later["entered_by"] != "start"
             assert (later["entered_by"] == "detour") == (later["road"] is None)
+            if later["entered_by"] == "junction":
+                assert places[earlier["road"]] & places[later["road"]]
     assert covered == sizes
 
 
