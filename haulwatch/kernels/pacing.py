@@ -1,40 +1,81 @@
-"""Picks rows so that each is at least a pause later than the one picked before it."""
+"""Picks rows so that each is at least a pause later than the one picked before it.
 
-from bisect import bisect_left
+Both routines hold one batch of rows at a time, however long a slice is.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from haulwatch.kernels.slices import OPENS_SLICE, slice_bounds
+from haulwatch.kernels.slices import OPENS_SLICE
+
+NEVER = np.iinfo(np.int64).max
 
 
-def pick_paced(rows: pa.Table, pause: int) -> pa.Table:
+def pick_paced(batches: Iterable[pa.RecordBatch], pause: int) -> Iterator[pa.RecordBatch]:
     """The picked rows.
 
     A slice's first pick is the row where ``enters`` is true, or its first row where that is null.
     """
-    times = rows["at"].to_numpy().tolist()
-    ends = np.array([end for _, end in slice_bounds(rows)])
-    entries = np.flatnonzero(rows["enters"].fill_null(rows[OPENS_SLICE]).to_numpy())
-    picked = []
-    for row, end in zip(entries.tolist(), ends[ends.searchsorted(entries, "right")].tolist()):
-        while row < end:
-            picked.append(row)
-            row = bisect_left(times, times[row] + pause, row + 1, end)
-    return rows.take(np.array(picked, np.int64)).drop_columns(["enters", OPENS_SLICE])
-
-
-def ways_through(rows: pa.Table, pause: int) -> pa.Table:
-    """For every row that could be its slice's first pick: when the slice's last pause would end."""
-    all_times = rows["at"].to_numpy()
-    entries, free_at = [], []
-    for start, end in slice_bounds(rows):
-        times = all_times[start:end]
-        following = times.searchsorted(times + pause)
-        last = np.where(following < len(times), following, np.arange(len(times)))
-        while (last[last] != last).any():
-            last = last[last]
-        _, possible = np.unique(times[: following[0] + 1], return_index=True)
-        entries.append(start + possible)
-        free_at.append(times[last[possible]] + pause)
-    return rows.take(np.concatenate(entries)).append_column("free_at", [np.concatenate(free_at)])
+    free_at = NEVER
+    for batch in batches:
+        times, picked = batch["at"].to_numpy(), []
+        enters = batch["enters"].fill_null(batch[OPENS_SLICE]).to_numpy(False)
+        for opens, start, end in _parts_of_slices(batch):
+            if opens:
+                free_at = NEVER
+            if enters[start:end].any():
+                start += enters[start:end].argmax()
+                free_at = times[start]
+            while (start := start + times[start:end].searchsorted(free_at)) < end:
+                picked.append(start)
+                free_at = times[start] + pause
+        yield batch.take(np.array(picked, np.int64)).drop_columns(["enters", OPENS_SLICE])
+
+
+def ways_through(batches: Iterable[pa.RecordBatch], pause: int) -> Iterator[pa.RecordBatch]:
+    """For every row that could be its slice's first pick: when the slice's last pause would end.
+
+    Those are the rows of the slice's first pause and the one after it, one for each time.
+    """
+    entries: list[pa.RecordBatch] = []
+    free_at = np.empty(0, np.int64)
+    for batch in batches:
+        for opens, start, end in _parts_of_slices(batch):
+            times = batch["at"].to_numpy()[start:end]
+            if opens:
+                yield from _with_exits(entries, free_at)
+                entries, free_at = [], free_at[:0]
+                closes_at, newest = times[0] + pause, times[0] - 1
+            if newest < closes_at:
+                early = times[: times.searchsorted(closes_at) + 1]
+                possible = np.flatnonzero(np.diff(early, prepend=newest))
+                entries.append(batch.take(start + possible))
+                free_at, newest = np.append(free_at, early[possible]), early[-1]
+            free_at = _advance(free_at, times, pause)
+    yield from _with_exits(entries, free_at)
+
+
+def _advance(free_at: np.ndarray, times: np.ndarray, pause: int) -> np.ndarray:
+    """When each way's last pause ends after it has picked its rows among ``times``."""
+    following = times.searchsorted(times + pause)
+    last = np.where(following < len(times), following, np.arange(len(times)))
+    while (last[last] != last).any():
+        last = last[last]
+    first = times.searchsorted(free_at)
+    return np.where(first < len(times), times[last.take(first, mode="clip")] + pause, free_at)
+
+
+def _with_exits(entries: list[pa.RecordBatch], free_at: np.ndarray) -> list[pa.RecordBatch]:
+    if not entries:
+        return []
+    return pa.Table.from_batches(entries).append_column("free_at", [free_at]).to_batches()
+
+
+def _parts_of_slices(batch: pa.RecordBatch) -> Iterator[tuple[bool, int, int]]:
+    """The stretches of a batch that lie in one slice, and whether each opens its slice."""
+    opens = batch[OPENS_SLICE].to_numpy(False)
+    bounds = sorted({0, *np.flatnonzero(opens).tolist(), batch.num_rows})
+    return ((opens[start], start, end) for start, end in pairwise(bounds))

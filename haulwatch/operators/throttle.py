@@ -25,7 +25,7 @@ def throttle(series: Series, pause: int) -> DataFrame:
     if series.is_cut is not None:
         entries = _entries(series.where(series.is_cut), pause)
         enters = F.when(series.is_cut, is_among("log_seq", entries))
-    return series.assign(enters=enters).map_slices(
+    return series.assign(enters=enters).map_batches(
         partial(pick_paced, pause=pause), [*series.rows.columns, "enters"], series.rows.schema
     )
 
@@ -34,7 +34,7 @@ def _entries(series: Series, pause: int) -> list[int]:
     """The ``log_seq`` of the first row that passes in each slice."""
     columns = [*series.keys, "log_seq", "at"]
     schema = f"{series.rows.select(*columns).schema.toDDL()}, {OPENS_SLICE} boolean, free_at bigint"
-    with cached(series.map_slices(partial(ways_through, pause=pause), columns, schema)) as ways:
+    with cached(series.map_batches(partial(ways_through, pause=pause), columns, schema)) as ways:
         # With time negated, the last way in at or before a moment is the first at or after it.
         links = as_of(
             ways,

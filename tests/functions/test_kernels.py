@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from haulwatch.kernels.avro_reader import read_records
 from haulwatch.kernels.avro_writer import write_records
 from haulwatch.kernels.components import label_components
-from haulwatch.kernels.pacing import pick_paced
+from haulwatch.kernels.pacing import pick_paced, ways_through
 from haulwatch.kernels.slices import OPENS_SLICE, apply_to_whole_slices
 from haulwatch.kernels.thinning import thin_tracks
 from tests.support import avro
@@ -79,15 +79,25 @@ def test_slices_are_handed_over_whole_wherever_batches_end(sizes, batch_rows):
 
 
 @repeatable
-@given(st.lists(st.integers(0, 12), min_size=1))
-def test_a_suppressed_row_does_not_extend_the_pause(gaps):
-    times, expected = list(accumulate(gaps)), []
-    for time in times:
-        if not expected or time >= expected[-1] + 10:
-            expected.append(time)
+@given(st.lists(st.integers(0, 12), min_size=1), st.integers(1, 12))
+def test_a_suppressed_row_does_not_extend_the_pause_wherever_batches_end(gaps, batch_rows):
+    def picks(times: list[int]) -> list[int]:
+        picked = []
+        for time in times:
+            if not picked or time >= picked[-1] + 10:
+                picked.append(time)
+        return picked
+
+    times = list(accumulate(gaps))
     opens = [index == 0 for index in range(len(times))]
     rows = pa.table({"at": times, "enters": pa.nulls(len(times), pa.bool_()), OPENS_SLICE: opens})
-    assert pick_paced(rows, pause=10)["at"].to_pylist() == expected
+    batches = pa.concat_tables([rows, rows]).combine_chunks().to_batches(batch_rows)
+    assert pa.Table.from_batches(pick_paced(batches, 10))["at"].to_pylist() == picks(times) * 2
+
+    ways = pa.Table.from_batches(ways_through(batches, 10)).to_pylist()
+    entries = sorted({b for a, b in pairwise([times[0], *times]) if a < times[0] + 10})
+    exits = [(entry, picks(times[times.index(entry) :])[-1] + 10) for entry in entries]
+    assert [(way["at"], way["free_at"]) for way in ways] == exits * 2
 
 
 @repeatable
