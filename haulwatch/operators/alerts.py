@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.clock import is_usable_ts
 from haulwatch.operators.keyed import latest
+from haulwatch.operators.lookup import is_broadcast, lookup
 from haulwatch.schemas import ATTRIBUTES
 from haulwatch.settings import AlertLimits
+from haulwatch.sinks.scratch import stage
 
 # The alert types, as consumers of the alert topics know them.
 SPEEDING = "EXCESSIVE_SPEED"
@@ -79,11 +81,13 @@ def current_alerts(alerts: DataFrame) -> DataFrame:
 def enrich(rows: DataFrame, description: DataFrame) -> DataFrame:
     """Add brand, driver and plate, which are null for a vehicle that is not described.
 
-    The dimension grows with the fleet, so there is no broadcast hint: Spark broadcasts it while
-    its measured size allows, and beyond that shuffles and splits the partitions of busy vehicles.
+    The dimension grows with the fleet. It is broadcast while its size allows, and beyond that the
+    rows of busy vehicles are dealt out over several tasks.
     """
     attributes = description.select("vehicle_id", *ATTRIBUTES)
-    return rows.join(attributes, "vehicle_id", "left").select(*rows.columns, *ATTRIBUTES)
+    if not is_broadcast(attributes):
+        rows = stage(rows)
+    return lookup(rows, attributes, "vehicle_id", rows.columns).select(*rows.columns, *ATTRIBUTES)
 
 
 def log_entries(alert_log: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from haulwatch.functions import holds
 from haulwatch.functions.plates import is_plate, plate_for
 from haulwatch.operators.alerts import enrich
 from haulwatch.operators.keyed import any_null, earliest, latest, require_key
+from haulwatch.operators.lookup import lookup
 from haulwatch.operators.series import Series
 from haulwatch.operators.time_joins import as_of
 from haulwatch.schemas import ATTRIBUTES
@@ -58,19 +59,25 @@ def insert_absent(stored: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def apply_newest(stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """The dimension after each vehicle's newest request, with the ``action`` that this took."""
-    attributes = F.struct(*ATTRIBUTES)
+    """The dimension after each vehicle's newest request, with the ``action`` that this took.
+
+    Each row keeps the ``requested_at`` and ``request_id`` that set it, null if none did. So an
+    older request never replaces a newer one, even if it is delivered to a later run.
+    """
+    row = F.struct(*REQUEST_ORDER, F.struct(*ATTRIBUTES).alias("attributes"))
     newest = latest(complete_requests(requests), ["vehicle_id"], REQUEST_ORDER)
+    stored = stored.unionByName(newest.limit(0), allowMissingColumns=True)
     action = (
         F.when(F.isnull("old"), "inserted")
-        .when(F.col("new") != F.col("old"), "updated")
+        .when(F.col("row.attributes") != F.col("old.attributes"), "updated")
         .otherwise("unchanged")
     )
+    order = (f"row.{name}" for name in REQUEST_ORDER)
     return (
-        stored.select("vehicle_id", attributes.alias("old"))
-        .join(newest.select("vehicle_id", attributes.alias("new")), "vehicle_id", "full")
-        .select("vehicle_id", F.coalesce("new", "old").alias("row"), action.alias("action"))
-        .select("vehicle_id", "row.*", "action")
+        stored.select("vehicle_id", row.alias("old"))
+        .join(newest.select("vehicle_id", row.alias("new")), "vehicle_id", "full")
+        .withColumn("row", F.greatest("old", "new"))
+        .select("vehicle_id", "row.attributes.*", action.alias("action"), *order)
     )
 
 
@@ -91,8 +98,7 @@ def violations(requests: DataFrame, description: DataFrame) -> DataFrame:
         "bad_plate": ~is_plate("license_plate"),
     }
     broken = F.array_compact(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
-    # Spark splits a skewed join only if neither side comes straight from an aggregate on its key.
-    return requests.join(stage(keys), "vehicle_id", "left").select(
+    return lookup(requests, stage(keys), "vehicle_id", ["request_id"]).select(
         "request_id", F.explode(broken).alias("rule"), "vehicle_id"
     )
 

@@ -16,9 +16,13 @@ SAMPLES_PER_SALT = 16
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
 ) -> DataFrame:
-    """``rows.join(table, key, how)`` for a left, inner, semi or anti join, in even tasks.
+    """``rows.join(table, on, how)`` for a left, inner, semi or anti join, in even tasks.
 
     A table that passes Spark's own size check is broadcast. Otherwise ``rows`` are sampled, the
     rows of each hot key are dealt out over several tasks, and the table's rows for that key are
@@ -27,17 +31,18 @@ def lookup(
     Args:
         spread_by: Columns in which the rows of one key differ.
     """
+    key = [on] if isinstance(on, str) else list(on)
     hot = None if is_broadcast(table) else _hot_keys(rows, key)
     if hot is None:
         return rows.join(table, key, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot"), "left").drop("_hot")
+        return side.join(F.broadcast(hot), F.xxhash64(*key) == F.col("_hot"), "left").drop("_hot")
 
     salts = F.coalesce("_salts", F.lit(1))
     dealt = with_salts(rows).withColumn("_salts", F.pmod(F.xxhash64(*spread_by), salts))
     copied = with_salts(table).withColumn("_salts", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salts"], how).drop("_salts")
+    return dealt.join(copied, [*key, "_salts"], how).drop("_salts")
 
 
 def is_broadcast(table: DataFrame) -> bool:
@@ -46,10 +51,10 @@ def is_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The hash of each hot key with its number of salts; None if no key is hot."""
     spark = rows.sparkSession
-    with cached(rows.select(F.xxhash64(key).alias("_hot"))) as keys:
+    with cached(rows.select(F.xxhash64(*key).alias("_hot"))) as keys:
         fraction = SAMPLES_PER_TASK * SHUFFLE_PARTITIONS.get(spark) / max(keys.count(), 1)
         counts = keys.sample(min(1.0, fraction), seed=1).groupBy("_hot").count()
         hot = counts.where(F.col("count") >= SAMPLES_OF_HOT_KEY)

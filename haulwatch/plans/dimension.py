@@ -70,7 +70,7 @@ def dimension_upsert(spark: SparkSession, settings: Settings | str) -> DataFrame
     run.snapshot("quarantine").replace(dimension.incomplete_requests(requests))
     table = run.snapshot("dimension")
     stored = table.read_or_create(run.inputs.description())
-    return table.replace(dimension.apply_newest(stored, requests))
+    return table.replace(dimension.apply_newest(stored, requests)).drop(*dimension.REQUEST_ORDER)
 
 
 @job

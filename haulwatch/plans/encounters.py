@@ -8,6 +8,7 @@ from haulwatch.functions import floor_div
 from haulwatch.functions.clock import MINUTE_MS
 from haulwatch.operators.alerts import is_overheating
 from haulwatch.operators.graph import both_ways, connected_components
+from haulwatch.operators.lookup import lookup
 from haulwatch.operators.proximity import Neighbourhood
 from haulwatch.settings import Settings
 from haulwatch.sinks.scratch import stage
@@ -89,7 +90,7 @@ def overheat_nearest_vehicles(spark: SparkSession, settings: Settings | str) ->
     helpers = Neighbourhood(HELP_RADIUS_KM, on=["minute_ts"], condition=others).nearest(
         in_trouble, _as_targets(places), probe_key=key, ties=["other_id"], count=HELPERS
     )
-    return overheats.join(stage(helpers), key).select(
+    return lookup(overheats, stage(helpers), key, ["log_seq"], "inner").select(
         "log_seq",
         F.col("rank").alias("helper_no"),
         "vehicle_id",

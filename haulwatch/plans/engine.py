@@ -7,6 +7,7 @@ from haulwatch.catalog import job
 from haulwatch.functions.clock import MINUTE_MS
 from haulwatch.operators.alerts import is_over_revving, is_overheating
 from haulwatch.operators.feeds import sound_readings
+from haulwatch.operators.lookup import lookup
 from haulwatch.operators.time_joins import trailing_totals
 from haulwatch.run import Run
 from haulwatch.settings import Settings
@@ -107,7 +108,7 @@ def engine_anomaly_scores(spark: SparkSession, settings: Settings | str) -> Data
     correlation, limits = F.col("correlation"), run.settings.limits
     score = (heat * heat - 2 * correlation * heat * revs + revs * revs) / (1 - correlation**2)
     return (
-        readings.join(baselines, "vehicle_id")
+        lookup(readings, baselines, "vehicle_id", ["log_seq"], "inner")
         .select(
             "log_seq",
             "vehicle_id",

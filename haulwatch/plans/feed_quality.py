@@ -8,6 +8,7 @@ from haulwatch.functions import floor_div, holds
 from haulwatch.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, is_usable_ts, utc_date
 from haulwatch.operators import feeds
 from haulwatch.operators.lateness import with_lateness
+from haulwatch.operators.lookup import lookup
 from haulwatch.operators.series import Series
 from haulwatch.operators.speed import TRIP_GAP_MS, by_vehicle_time
 from haulwatch.settings import Settings
@@ -171,8 +172,7 @@ def sensor_range_check(spark: SparkSession, settings: Settings | str) -> DataFra
         "bad_ts": is_usable_ts("ts"),
     }
     return (
-        inputs.table("vehicle_info")
-        .join(known, "vehicle_id", "left")
+        lookup(inputs.table("vehicle_info"), known, "vehicle_id", ["log_seq"])
         .select(
             "log_seq",
             "vehicle_id",

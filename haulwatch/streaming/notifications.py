@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from haulwatch.catalog import job
 from haulwatch.functions.clock import MICROS_PER_MS, MINUTE_MS
 from haulwatch.operators.alerts import ALERT_COLUMNS, log_entries
+from haulwatch.operators.lookup import lookup
 from haulwatch.operators.series import Series
 from haulwatch.operators.throttle import throttle
 from haulwatch.run import Run
 from haulwatch.schemas import ALERT
 from haulwatch.settings import Settings
+from haulwatch.sinks.scratch import stage
 from haulwatch.sinks.tables import AppendTable, KeyedTable
 from haulwatch.streaming.runner import run_stream
 
@@ -38,7 +40,7 @@ def alert_throttle_stream(spark: SparkSession, settings: Settings | str) -> Data
 
     def handle(alerts: DataFrame, batch: int) -> None:
         arrivals = alerts.groupBy(*CHANNEL).agg(F.count("*").alias("backlog"))
-        held = channels.read(batch).join(arrivals, CHANNEL, "semi")
+        held = stage(channels.read(batch).join(arrivals, CHANNEL, "semi"))
         sent = outbox.append(_notifications(alerts, held), batch).select(
             *CHANNEL,
             (F.col("at") + PAUSE_MICROS).alias("free_at"),
@@ -64,7 +66,7 @@ def alert_throttle_stream(spark: SparkSession, settings: Settings | str) -> Data
 def _notifications(alerts: DataFrame, channels: DataFrame) -> DataFrame:
     """The alerts to send, given when each channel is ``free_at`` and its unreported ``backlog``."""
     eligible = (
-        Series.of(alerts.join(channels, CHANNEL, "left"), CHANNEL, ["at", "log_seq"])
+        Series.of(lookup(alerts, channels, CHANNEL, ["log_seq"]), CHANNEL, ["at", "log_seq"])
         .running(position=(F.sum, F.lit(1)))
         .where(F.isnull("free_at") | (F.col("at") >= F.col("free_at")))
     )

@@ -22,7 +22,7 @@ def plan(spark, sample_dir, capsys):
     """A job's physical plan where no table is small enough to broadcast and one vehicle is hot."""
     options = {"spark.sql.autoBroadcastJoinThreshold": "-1", tuning.SLICE_ROWS.name: "1000"}
 
-    def plan(name: str) -> str:
+    def plan(name: str, options: dict[str, str] = options) -> str:
         all_jobs()[name](fork_session(spark, options), sample_dir).explain("formatted")
         return capsys.readouterr().out
 
@@ -41,11 +41,16 @@ def test_speeds_take_one_filtered_scan_and_one_shuffle_by_slice(plan):
     assert "arrived_at" not in text
 
 
-def test_both_engine_rules_share_a_scan_and_a_large_dimension_is_not_broadcast(plan):
-    text = plan("alerts_enriched")
+def test_both_engine_rules_share_a_scan(plan):
+    text = plan("alerts_enriched", options={})
     assert text.count("vehicle_info.parquet") == 1
     assert "Or(GreaterThan(engine_temperature,210),GreaterThan(average_rpm,7500))" in text
-    assert "Broadcast" not in text
+
+
+def test_a_large_dimension_is_not_broadcast_and_busy_vehicles_are_salted(plan):
+    text = plan("alerts_enriched")
+    assert operators(text).count("SortMergeJoin") == 1
+    assert len(re.findall(r"hashpartitioning\(vehicle_id#\w+, _salts#", text)) == 2
 
 
 def test_the_nearest_road_point_is_picked_where_the_join_left_it(plan):
