@@ -2,7 +2,7 @@
 --
 -- It takes three session options:
 --   spark.haulwatch.dataDir    the folder with the input tables
---   spark.haulwatch.outputDir  a new folder for the two alert tables
+--   spark.haulwatch.outputDir  the folder for the two alert tables
 --   spark.haulwatch.database   the name under which they are listed in the catalog
 
 SET haulwatch.limit.speed = 120;
@@ -10,38 +10,45 @@ SET haulwatch.limit.temperature = 210;
 SET haulwatch.limit.rpm = 7500;
 SET spark.sql.adaptive.skewJoin.enabled = true;
 
-CREATE TEMPORARY VIEW vehicle_location (
+CREATE OR REPLACE TEMPORARY VIEW vehicle_location (
   log_seq BIGINT, vehicle_id BIGINT, location STRUCT<lat: DOUBLE, lon: DOUBLE>, ts BIGINT
 ) USING parquet OPTIONS (path '${spark.haulwatch.dataDir}/vehicle_location.parquet');
 
-CREATE TEMPORARY VIEW vehicle_info (
+CREATE OR REPLACE TEMPORARY VIEW vehicle_info (
   log_seq BIGINT, vehicle_id BIGINT, engine_temperature INT, average_rpm INT, ts BIGINT
 ) USING parquet OPTIONS (path '${spark.haulwatch.dataDir}/vehicle_info.parquet');
 
-CREATE TEMPORARY VIEW vehicle_description (
+CREATE OR REPLACE TEMPORARY VIEW vehicle_description (
   vehicle_id BIGINT, vehicle_brand STRING, driver_name STRING, license_plate STRING
 ) USING parquet OPTIONS (path '${spark.haulwatch.dataDir}/vehicle_description.parquet');
 
-CREATE DATABASE ${spark.haulwatch.database} LOCATION '${spark.haulwatch.outputDir}';
+CREATE DATABASE IF NOT EXISTS ${spark.haulwatch.database} LOCATION '${spark.haulwatch.outputDir}';
 USE ${spark.haulwatch.database};
 
-CREATE TABLE alert_history (
-  log_seq BIGINT, vehicle_id BIGINT, alert_type STRING, alert_value INT, ts BIGINT
-) USING parquet;
+-- Every run writes a partition of its own, and counts once it is listed in complete_runs.
+DECLARE OR REPLACE VARIABLE this_run BIGINT DEFAULT unix_micros(current_timestamp());
+CREATE TABLE IF NOT EXISTS complete_runs (run_id BIGINT) USING parquet LOCATION 'complete_runs';
 
-CREATE TABLE enriched_history (
+CREATE TABLE IF NOT EXISTS alert_runs (
+  log_seq BIGINT, vehicle_id BIGINT, alert_type STRING, alert_value INT, ts BIGINT, run_id BIGINT
+) USING parquet PARTITIONED BY (run_id) LOCATION 'alert_runs';
+
+CREATE TABLE IF NOT EXISTS enriched_runs (
   log_seq BIGINT, vehicle_id BIGINT, alert_type STRING, alert_value INT, ts BIGINT,
-  vehicle_brand STRING, driver_name STRING, license_plate STRING
-) USING parquet;
+  vehicle_brand STRING, driver_name STRING, license_plate STRING, run_id BIGINT
+) USING parquet PARTITIONED BY (run_id) LOCATION 'enriched_runs';
+
+CREATE OR REPLACE VIEW enriched_history AS
+SELECT * EXCEPT (run_id) FROM enriched_runs WHERE run_id = (SELECT max(run_id) FROM complete_runs);
 
-CREATE TEMPORARY VIEW valid_fixes AS
+CREATE OR REPLACE TEMPORARY VIEW valid_fixes AS
 SELECT log_seq, vehicle_id, ts, location.lat, location.lon
 FROM vehicle_location
 WHERE vehicle_id IS NOT NULL AND ts >= 0 AND ts < 4000000000000
   AND location.lat BETWEEN -90 AND 90 AND location.lon BETWEEN -180 AND 180;
 
 -- Great-circle km/h over whole seconds; null without an earlier fix, and within one second.
-CREATE TEMPORARY FUNCTION speed_between(
+CREATE OR REPLACE TEMPORARY FUNCTION speed_between(
   there STRUCT<ts: BIGINT, lat: DOUBLE, lon: DOUBLE>,
   here STRUCT<ts: BIGINT, lat: DOUBLE, lon: DOUBLE>
 ) RETURNS DOUBLE
@@ -56,7 +63,7 @@ RETURN try_divide(
 
 /* One window per vehicle would give a busy vehicle's whole track to one task. Range partitioning
    cuts the tracks into slices of bounded size instead, whatever the clocks say. */
-CREATE TEMPORARY VIEW moves_within_slices AS
+CREATE OR REPLACE TEMPORARY VIEW moves_within_slices AS
 WITH sliced AS (
   SELECT *, spark_partition_id() AS slice
   FROM (SELECT /*+ REPARTITION_BY_RANGE(vehicle_id, ts, log_seq) */ * FROM valid_fixes)
@@ -70,7 +77,7 @@ WINDOW track AS (PARTITION BY vehicle_id, slice ORDER BY ts, log_seq);
 
 /* A slice's first fix follows the last fix of the slice before. Only those at the edges and those
    that are known to be too fast take part in the second window. */
-CREATE TEMPORARY VIEW suspect_speeds AS
+CREATE OR REPLACE TEMPORARY VIEW suspect_speeds AS
 WITH stitched AS (
   SELECT *, coalesce(there, lag(struct(ts, lat, lon)) OVER edges) AS previous
   FROM moves_within_slices
@@ -81,14 +88,14 @@ SELECT log_seq, vehicle_id, ts, speed_between(previous, struct(ts, lat, lon)) AS
 FROM stitched;
 
 BEGIN
-  INSERT INTO alert_history
-  SELECT log_seq, vehicle_id, 'EXCESSIVE_SPEED', int(speed_kmh), ts
+  INSERT INTO alert_runs
+  SELECT log_seq, vehicle_id, 'EXCESSIVE_SPEED', int(speed_kmh), ts, this_run
   FROM suspect_speeds
   WHERE speed_kmh > ${haulwatch.limit.speed};
 
   -- Both engine rules share one scan.
-  INSERT INTO alert_history
-  SELECT log_seq, vehicle_id, alert_type, alert_value, ts
+  INSERT INTO alert_runs
+  SELECT log_seq, vehicle_id, alert_type, alert_value, ts, this_run
   FROM vehicle_info
   LATERAL VIEW stack(
     2,
@@ -97,6 +104,8 @@ BEGIN
   ) AS alert_type, alert_value, alert_limit
   WHERE vehicle_id IS NOT NULL AND ts >= 0 AND ts < 4000000000000 AND alert_value > alert_limit;
 
-  INSERT INTO enriched_history BY NAME
-  SELECT * FROM alert_history LEFT JOIN vehicle_description USING (vehicle_id);
+  INSERT INTO enriched_runs BY NAME
+  SELECT * FROM alert_runs LEFT JOIN vehicle_description USING (vehicle_id) WHERE run_id = this_run;
+
+  INSERT INTO complete_runs SELECT this_run;
 END

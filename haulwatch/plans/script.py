@@ -21,15 +21,23 @@ TOKEN = re.compile(
       | (?P<comment> --[^\n]* | /\*.*?\*/ ) | (?P<end> ; | \Z ) | .""",
     re.DOTALL | re.VERBOSE,
 )
+OPENS_BLOCK = re.compile(r"(?i)(?:^|:|(?<=\bBEGIN)|\b(?:THEN|ELSE|DO|LOOP|REPEAT))\s*\bBEGIN\b")
+CLOSES_BLOCK = re.compile(r"(?i)\s*END(?:\s+(?!(?:IF|CASE|WHILE|LOOP|REPEAT|FOR)\b)\w+)?\s*")
 
 
 def statements(script: str) -> Iterator[str]:
     """The script's statements without comments. A ``BEGIN ... END`` block stays one statement."""
-    text = ""
+    # The words since the last semicolon, without any quoted text.
+    text, clause, depth = "", "", 0
     for token in TOKEN.finditer(script):
-        in_block = token["end"] and re.match(r"(?is)\s*BEGIN\b(?!.*;\s*END\s*\Z)", text)
-        if token["end"] is None or in_block:
+        if token["end"] is None:
             text += " " if token["comment"] else token[0]
+            clause += token[0] if len(token[0]) == 1 else " "
+            continue
+        depth += len(OPENS_BLOCK.findall(clause)) - bool(CLOSES_BLOCK.fullmatch(clause))
+        clause = ""
+        if depth > 0 and token["end"]:
+            text += token[0]
         elif text.strip():
             yield text.strip()
             text = ""
@@ -51,6 +59,8 @@ def sql_script_job(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Run the alerting application from its SQL script, and summarise the alerts that it wrote.
 
     The script gets a session of its own, so its settings and views do not leak into the caller's.
+    Each output folder has one database. A later run adds its alerts under a new ``run_id``, and
+    the view ``enriched_history`` shows the newest complete run.
 
     Returns:
         One row per vehicle and alert type, with the number, the peak and the last time of its
@@ -59,7 +69,7 @@ def sql_script_job(spark: SparkSession, settings: Settings | str) -> DataFrame:
     run = Run(spark, settings, "sql_script_job")
     if run.settings.data_dir is None:
         raise ValueError("the alerting script reads its tables from data_dir")
-    database = f"alerts_{uuid.uuid4().hex}"
+    database = f"alerts_{uuid.uuid5(uuid.NAMESPACE_URL, run.folder.path).hex}"
     options = {
         "spark.haulwatch.dataDir": run.settings.data_dir,
         "spark.haulwatch.outputDir": (run.folder / database).path,

@@ -57,6 +57,8 @@ def test_a_job_runs_by_a_settings_file_and_leaves_no_scratch_behind(spark, tmp_p
         ("A 'it\\'s;'; B", ["A 'it\\'s;'", "B"]),
         ("SELECT /*+ REBALANCE */ 1", ["SELECT /*+ REBALANCE */ 1"]),
         ("begin A CASE END; B; end; C", ["begin A CASE END; B; end", "C"]),
+        ("BEGIN BEGIN A; END; B; END; C", ["BEGIN BEGIN A; END; B; END", "C"]),
+        ("BEGIN IF x THEN A; END IF; END; C", ["BEGIN IF x THEN A; END IF; END", "C"]),
     ],
 )
 def test_a_script_is_split_at_the_semicolons_between_statements(text, expected):
