@@ -23,6 +23,11 @@ def flatten(locations: DataFrame) -> DataFrame:
     return locations.select("*", "location.lat", "location.lon").drop("location")
 
 
+def location() -> Column:
+    """The nested location of a flat row; null if it has neither coordinate."""
+    return F.when(F.coalesce("lat", "lon").isNotNull(), F.struct("lat", "lon")).alias("location")
+
+
 def valid_fixes(rows: DataFrame) -> DataFrame:
     """The flat position rows that have a vehicle, a usable clock and a place on the globe."""
     valid = F.isnotnull("vehicle_id") & is_usable_ts("ts") & is_on_globe("lat", "lon")

@@ -1,5 +1,6 @@
 """Messages as they travel on the topics: framed Avro values under text keys."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from haulwatch.functions import floor_div
 from haulwatch.functions.frames import frame, frame_body, frame_schema_id
 from haulwatch.kernels.avro_reader import read_records
 from haulwatch.kernels.avro_writer import write_records
+from haulwatch.schemas import ATTRIBUTES, ENRICHED_ALERT_TOPIC
 
 MAX_WRITER_SCHEMAS = 10_000
 TOPIC_PARTITIONS = 3
@@ -29,6 +31,8 @@ READING_FIELDS = {
     "average_rpm": "int",
 }
 ALERT_FIELDS = {"alert_type": "string", "alert_value": "int", "ts": "bigint"}
+ENRICHED_FIELDS = {"vehicle_id": "bigint", **ALERT_FIELDS, **dict.fromkeys(ATTRIBUTES, "string")}
+AVRO_TYPES = {"bigint": "long", "int": "int", "string": "string"}
 
 DEAD_LETTER = (
     "log_seq bigint, topic string, reason string, schema_id bigint, msg_key string, "
@@ -54,6 +58,15 @@ def load_writer_schemas(registry: DataFrame) -> list[WriterSchema]:
     return [WriterSchema(*row) for row in rows]
 
 
+def enriched_alert_schema(schema_id: int) -> WriterSchema:
+    """The schema of what :func:`alert_payload` writes for an alert with its attributes."""
+    types = {name: ["null", AVRO_TYPES[kind]] for name, kind in ENRICHED_FIELDS.items()}
+    types["vehicle_id"] = "long"
+    fields = [{"name": name, "type": kind} for name, kind in types.items()]
+    record = {"type": "record", "name": "EnrichedAlert", "fields": fields}
+    return WriterSchema(schema_id, ENRICHED_ALERT_TOPIC, 1, json.dumps(record))
+
+
 def decode(
     messages: DataFrame, schemas: Sequence[WriterSchema], fields: Mapping[str, str]
 ) -> DataFrame:

@@ -36,7 +36,7 @@ class Run:
         text = json.dumps(figures)
         label = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}" if batch is None else f"{batch:012d}"
         logger.info("%s %s: %s", self.job_name, label, text)
-        (self.folder / "_reports").write_text(f"{label}.json", text)
+        (self.folder / "_reports").write_text(f"{label}-{next(iter(figures))}.json", text)
 
     def forward(self, sink: str, rows: DataFrame) -> None:
         """Send rows to an external sink, at least once, if the settings name that sink."""

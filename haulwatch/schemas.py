@@ -14,6 +14,7 @@ ALERT_FIELDS = "alert_type string, alert_value int, ts bigint"
 
 FIX = "log_seq bigint, vehicle_id bigint, ts bigint, lat double, lon double"
 ALERT = f"log_seq bigint, vehicle_id bigint, {ALERT_FIELDS}"
+ENRICHED_ALERT = f"{ALERT}, {ATTRIBUTE_FIELDS}"
 
 INPUTS = {
     "vehicle_location": (

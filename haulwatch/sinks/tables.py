@@ -5,34 +5,42 @@ the tables as they were ``before`` it, so every batch takes effect exactly once.
 only its own rows or changes, however large the table has grown.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulwatch.functions.clock import event_date
 from haulwatch.sinks.folders import Folder
 
 BATCH = "batch="
-DATE = "event_date"
 MERGED = "_merged"
 MERGE_FAN_IN = 16
+# A table that grows with the feed is merged only this often, so no batch rewrites all of it.
+MERGE_LEVELS = 2
+
+# Ranges of ``ts``, each from its start up to but not its end.
+Periods = Sequence[tuple[int, int]]
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, and so plans away."""
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 class AppendTable:
     """A table that only grows.
 
-    Every 16 batches are also merged into one folder, every 16 of those into another and so on,
-    so that a reader opens a few dozen folders at most.
+    Every 16 batches are also merged into one folder, and every 16 of those into another. Only a
+    table that is condensed and not kept by time is merged further, as it does not grow with them.
 
     Args:
         folder: Where the table lives.
         schema: Its columns, in DDL.
-        by_date: Sort each file by the UTC date of ``ts``, so that a read of some dates skips the
-            pages of the others. A folder per date would not do: wrong clocks scatter a few rows
-            over many dates, and every task would write a tiny file for each.
+        by_time: Sort each file by ``ts``, so that a read of some periods skips the pages of the
+            others. A folder per date would not do: wrong clocks scatter a few rows over many
+            dates, and every task would write a tiny file for each.
         condense: Drops the rows that a merged folder no longer needs.
         merge: False for a table of which only single batches are ever read.
     """
@@ -41,13 +49,13 @@ class AppendTable:
         self,
         folder: Folder,
         schema: str,
-        by_date: bool = False,
+        by_time: bool = False,
         condense: Callable[[DataFrame], DataFrame] | None = None,
         merge: bool = True,
     ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
-        self._by_date = by_date
+        self._by_time = by_time
         self._condense = condense
         self._merge = merge
 
@@ -67,9 +75,9 @@ class AppendTable:
         """The rows of the newest batch."""
         return self.batch(self._next_batch() - 1)
 
-    def read(self, before: int | None = None, dates: Collection[date] | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` one, perhaps only of some ``dates``."""
-        return self._scan(self.parts(before), dates)
+    def read(self, before: int | None = None, periods: Periods | None = None) -> DataFrame:
+        """The rows of all batches, or of those ``before`` one, perhaps only of some periods."""
+        return self._scan(self.parts(before), periods)
 
     def unseen(self, rows: DataFrame, batch: int, key: Sequence[str] = ("log_seq",)) -> DataFrame:
         """The log messages in ``rows`` that no earlier batch stored."""
@@ -86,7 +94,7 @@ class AppendTable:
         """
         parts, end = [], self._next_batch() if before is None else before
         while end > start:
-            size = _merge_size(end)
+            size = self._merge_size(end)
             merged = self.folder / MERGED / f"{end - size}-{end - 1}"
             if size > 1 and merged.exists():
                 parts.append(merged)
@@ -101,7 +109,7 @@ class AppendTable:
         return max(self.folder.numbers(BATCH), default=-1) + 1
 
     def _merge_through(self, batch: int) -> None:
-        first = batch + 1 - _merge_size(batch + 1)
+        first = batch + 1 - self._merge_size(batch + 1)
         if first < batch:
             rows = self._scan(self.parts(batch + 1, first))
             if self._condense is not None:
@@ -110,27 +118,31 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         rows = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema))
-        if self._by_date:
-            rows = rows.withColumn(DATE, event_date("ts")).sortWithinPartitions(DATE)
+        if self._by_time:
+            rows = rows.sortWithinPartitions("ts")
         rows.write.parquet(folder.path)
 
-    def _scan(self, folders: list[Folder], dates: Collection[date] | None = None) -> DataFrame:
+    def _scan(self, folders: list[Folder], periods: Periods | None = None) -> DataFrame:
         spark = self.folder.spark
         if not folders:
-            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
-            return spark.range(0).select(*nulls).where(F.lit(False))
-        paths = [folder.path for folder in folders]
-        if dates is None:
-            return spark.read.schema(self.schema).parquet(*paths)
-        dated = spark.read.schema(f"{self.schema.toDDL()}, {DATE} date").parquet(*paths)
-        return dated.where(F.col(DATE).isin(list(dates))).drop(DATE)
+            return no_rows(spark, self.schema.toDDL())
+        rows = spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
+        return rows if periods is None else rows.where(_within(periods))
+
+    def _merge_size(self, batches: int) -> int:
+        """How many of the newest batches are merged once there are this many."""
+        grows = self._by_time or self._condense is None
+        size, largest = 1, MERGE_FAN_IN**MERGE_LEVELS if grows else batches
+        while size < largest and batches % (size * MERGE_FAN_IN) == 0:
+            size *= MERGE_FAN_IN
+        return size
 
 
 class KeyedTable:
     """A table with one row per key, stored as the changes that each batch made to it.
 
     Args:
-        key: The columns that identify a row. With ``by_date``, ``ts`` must be one of them.
+        key: The columns that identify a row. With ``by_time``, ``ts`` must be one of them.
         keep_history: Keep replaced rows when batches are merged, for readers of ``changes``.
     """
 
@@ -139,14 +151,14 @@ class KeyedTable:
         folder: Folder,
         schema: str,
         key: Sequence[str],
-        by_date: bool = False,
+        by_time: bool = False,
         keep_history: bool = False,
     ):
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
         condense = None if keep_history else self._last_changes
         self.changes = AppendTable(
-            folder, f"{schema}, deleted boolean, changed_in bigint", by_date, condense
+            folder, f"{schema}, deleted boolean, changed_in bigint", by_time, condense
         )
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -170,9 +182,9 @@ class KeyedTable:
         )
         return self.upsert(differences.select("row.*", "deleted"), batch)
 
-    def read(self, before: int | None = None, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, periods: Periods | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch."""
-        changes = self.changes.read(before, dates)
+        changes = self.changes.read(before, periods)
         if len(self.parts(before)) > 1:
             changes = self._last_changes(changes)
         return changes.where(~F.col("deleted")).select(*self.columns)
@@ -187,9 +199,9 @@ class KeyedTable:
         return ranked.where(F.col("_age") == 1).drop("_age")
 
 
-def _merge_size(batches: int) -> int:
-    """How many of the newest batches are merged once there are this many."""
-    size = 1
-    while batches % (size * MERGE_FAN_IN) == 0:
-        size *= MERGE_FAN_IN
-    return size
+def _within(periods: Periods) -> str:
+    """A condition that Parquet can test, nested evenly so that a long list stays shallow."""
+    if len(periods) > 1:
+        half = len(periods) // 2
+        return f"({_within(periods[:half])} OR {_within(periods[half:])})"
+    return "".join(f"ts >= {start}L AND ts < {end}L" for start, end in periods) or "false"

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.operators import wire
+from haulwatch.operators import feeds, wire
 
 RECORD = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -42,9 +42,8 @@ def table_from_records(
         case "index_messages":
             return messages.drop("msg_key").withColumn("payload", F.col("payload").cast("string"))
         case "vehicle_location":
-            location = F.when(F.coalesce("lat", "lon").isNotNull(), F.struct("lat", "lon"))
             return wire.decode(messages, registry(), wire.FIX_FIELDS).select(
-                "log_seq", "vehicle_id", location.alias("location"), "ts", "arrived_at"
+                "log_seq", "vehicle_id", feeds.location(), "ts", "arrived_at"
             )
         case "vehicle_info":
             return wire.decode(messages, registry(), wire.READING_FIELDS).select(

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from haulwatch import schemas
 from haulwatch.functions import holds
+from haulwatch.functions.clock import HOUR_MS
 from haulwatch.operators import alerts
 from haulwatch.operators.keyed import of_vehicles
 from haulwatch.operators.speed import moves
 from haulwatch.run import Run
 from haulwatch.sinks.scratch import stage
 from haulwatch.sinks.tables import KeyedTable
-from haulwatch.streaming.history import FeedHistory
+from haulwatch.streaming.history import FeedHistory, stored_near
 
-ALERT_KEY = ["vehicle_id", "log_seq", "alert_type"]
+ALERT_KEY = ["vehicle_id", "log_seq", "alert_type", "ts"]
 
 
 class AlertTables:
@@ -26,7 +27,9 @@ class AlertTables:
     def __init__(self, run: Run):
         self._limits = run.settings.limits
         self._fixes = FeedHistory(run.folder, "fixes", schemas.FIX)
-        self.history = KeyedTable(run.folder / "alert_history", schemas.ALERT, ALERT_KEY)
+        self.history = KeyedTable(
+            run.folder / "alert_history", schemas.ALERT, ALERT_KEY, by_time=True
+        )
         self.current = KeyedTable(run.folder / "current_alerts", schemas.ALERT, ["vehicle_id"])
 
     def detect(self, fixes: DataFrame, readings: DataFrame, batch: int) -> DataFrame:
@@ -46,15 +49,20 @@ class AlertTables:
     def promote(self, changes: DataFrame, batch: int) -> DataFrame:
         """Carry changes of the history over to the current alerts, and return theirs.
 
-        The history is read only for vehicles whose current alert is itself among the changes.
+        The history is read only for vehicles whose current alert is itself among the changes: first
+        the hour before that alert, and further back only if that hour holds no other.
         """
         raised = changes.where(~F.col("deleted")).drop("deleted")
         if not self.current.parts(batch):
             return self.current.upsert(alerts.current_alerts(raised), batch)
         held = stage(of_vehicles(self.current.read(batch), changes))
         candidates = held.join(changes, ALERT_KEY, "anti").unionByName(raised)
-        revised = held.join(changes, ALERT_KEY, "semi").select("vehicle_id")
+        revised = held.join(changes, ALERT_KEY, "semi")
         if not revised.isEmpty():
-            past = self.history.read(batch + 1).join(revised, "vehicle_id", "semi")
-            candidates = candidates.unionByName(past)
+            recent = stored_near(self.history, revised, (-HOUR_MS, 0), batch + 1)
+            candidates = candidates.unionByName(recent)
+            revised = revised.join(recent, "vehicle_id", "anti")
+            if not revised.isEmpty():
+                past = of_vehicles(self.history.read(batch + 1), revised)
+                candidates = candidates.unionByName(past)
         return self.current.replace(held, alerts.current_alerts(candidates), batch)

@@ -9,9 +9,10 @@ from haulwatch.operators import feeds, wire
 from haulwatch.operators.alerts import enrich, sensor_alerts
 from haulwatch.run import Run
 from haulwatch.settings import Settings
-from haulwatch.sinks.tables import KeyedTable
+from haulwatch.sinks.schema_store import SchemaStore
+from haulwatch.sinks.tables import AppendTable, KeyedTable
 from haulwatch.streaming.alert_tables import AlertTables
-from haulwatch.streaming.runner import append_stream, run_stream
+from haulwatch.streaming.runner import run_stream
 
 
 @job
@@ -32,6 +33,7 @@ def telemetry_alerting_job(spark: SparkSession, settings: Settings | str) -> Dat
         f"vehicle_id bigint, {schemas.ALERT_FIELDS}, {schemas.ATTRIBUTE_FIELDS}",
         key=["vehicle_id"],
     )
+    SchemaStore(run.folder).add(wire.enriched_alert_schema(run.settings.enriched_schema_id))
 
     def handle(rows: DataFrame, batch: int) -> None:
         quarantine.upsert(feeds.invalid_rows(rows), batch)
@@ -103,8 +105,13 @@ def sensor_alerts_stream(spark: SparkSession, settings: Settings | str) -> DataF
     """
     run = Run(spark, settings, "sensor_alerts_stream")
     readings = feeds.valid_readings(run.inputs.stream("vehicle_info"))
-    alerts = enrich(sensor_alerts(readings, run.settings.limits), run.inputs.description())
-    return append_stream(run, alerts, "enriched_alerts")
+    enriched = AppendTable(run.folder / "enriched_alerts", schemas.ENRICHED_ALERT)
+
+    def handle(alerts: DataFrame, batch: int) -> None:
+        enriched.append(enrich(alerts, run.inputs.description()), batch)
+
+    run_stream(run, sensor_alerts(readings, run.settings.limits), handle, replayable=False)
+    return enriched.read()
 
 
 def _quarantine(run: Run) -> KeyedTable:

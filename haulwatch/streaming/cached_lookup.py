@@ -4,23 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.catalog import job
-from haulwatch.functions import floor_div
+from haulwatch.functions import holds, is_among
 from haulwatch.operators.alerts import ALERT_COLUMNS, log_entries
 from haulwatch.operators.dimension import enrich_as_of
-from haulwatch.operators.keyed import earliest, first_rows
+from haulwatch.operators.keyed import latest, of_vehicles
+from haulwatch.operators.series import Series
+from haulwatch.operators.throttle import throttle
+from haulwatch.operators.time_joins import as_of
 from haulwatch.run import Run
 from haulwatch.schemas import ALERT, ATTRIBUTE_FIELDS, ATTRIBUTES
 from haulwatch.settings import Settings
+from haulwatch.sinks.scratch import stage
 from haulwatch.sinks.tables import AppendTable
 from haulwatch.sources.inputs import Inputs
-from haulwatch.streaming.history import StreamClock
 from haulwatch.streaming.runner import run_stream
 
-SLOT = ["period", "vehicle_id"]
-ARRIVAL = ["arrived_at", "log_seq"]
-CACHE_ROW = (
-    f"period bigint, vehicle_id bigint, arrived_at timestamp, log_seq bigint, {ATTRIBUTE_FIELDS}"
-)
+# Up to so many vehicles are named to the dimension's source, which then reads only their rows.
+MAX_NAMED_VEHICLES = 1_000
+ARRIVAL = ("at", "log_seq")
+CACHE_ROW = f"vehicle_id bigint, loaded_at timestamp, {ATTRIBUTE_FIELDS}"
 ENRICHED = (
     f"{ALERT}, arrived_at timestamp, {ATTRIBUTE_FIELDS}, cache_hit boolean, loaded_at timestamp"
 )
@@ -30,61 +32,57 @@ ENRICHED = (
 def alert_enrichment_cached_stream(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Enrich live alerts from a changing dimension, through a bounded cache whose rows expire.
 
-    The cache is emptied every ``cache_ttl_s`` seconds of arrival time, and then takes in the first
-    ``cache_rows`` vehicles that ask; further vehicles read the dimension directly. So no attribute
-    is ever staler than the time to live, and the outcome does not depend on how the stream is cut.
-    ``loaded_at`` tells when the attributes were read, ``cache_hit`` whether the cache had them.
+    A row serves for ``cache_ttl_s`` seconds of arrival time from its own ``loaded_at``. Only misses
+    are looked up, so a micro-batch of hits reads no dimension table. What a micro-batch loads also
+    serves its own later alerts; after it the ``cache_rows`` newest rows are kept. ``cache_hit``
+    tells that an alert needed no lookup.
 
     Returns:
         One row per logged alert.
     """
     run = Run(spark, settings, "alert_enrichment_cached_stream")
-    clock = StreamClock(run.folder)
+    ttl = run.settings.cache_ttl_s * 1_000_000
     cache = AppendTable(run.folder / "cache", CACHE_ROW, merge=False)
     enriched = AppendTable(run.folder / "enriched_alerts", ENRICHED)
 
     def handle(alerts: DataFrame, batch: int) -> None:
-        period, _ = clock.advance(alerts, "period", batch)
-        unexpired = cache.batch(batch - 1).where(F.col("period") == F.lit(period))
-        entries = cache.append(_admit(alerts, unexpired, run.inputs), batch)
-        enriched.append(_serve(alerts, entries, run.inputs), batch)
+        held = cache.batch(batch - 1)
+        is_hit = holds(F.col("at") < F.unix_micros("loaded_at") + ttl)
+        asked = alerts.join(F.broadcast(held), "vehicle_id", "left").withColumn("cache_hit", is_hit)
+        served, misses = asked.where("cache_hit"), asked.where(~is_hit).select(*alerts.columns)
+        if not misses.isEmpty():
+            asking = stage(throttle(Series.of(misses, ["vehicle_id"], ARRIVAL), ttl))
+            loads = stage(_look_up(asking, run.inputs))
+            served = served.unionByName(_serve(misses, loads))
+            held = held.unionByName(loads.select(*held.columns))
+        newest = latest(held, ["vehicle_id"], ["loaded_at"]).sort(F.desc("loaded_at"), "vehicle_id")
+        cache.append(newest.limit(run.settings.cache_rows), batch)
+        enriched.append(served, batch)
 
-    period = floor_div(F.unix_seconds("arrived_at"), run.settings.cache_ttl_s)
     stream = (
         log_entries(run.inputs.stream("alert_log"))
         .where(~F.col("deleted"))
-        .select(*ALERT_COLUMNS, "arrived_at", period.alias("period"))
+        .select(*ALERT_COLUMNS, "arrived_at", F.unix_micros("arrived_at").alias("at"))
     )
     run_stream(run, stream, handle, replayable=False)
     return enriched.read()
 
 
-def _look_up(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Read the dimension anew, as it stood when each row arrived."""
-    sources = inputs.description(), inputs.table("vehicle_requests")
-    return enrich_as_of(rows, F.col("arrived_at"), *sources).drop("request_id")
+def _look_up(alerts: DataFrame, inputs: Inputs) -> DataFrame:
+    """Read the rows of the alerts' vehicles anew, as they stood when each alert arrived."""
+    vehicles = alerts.select("vehicle_id").distinct().take(MAX_NAMED_VEHICLES + 1)
 
+    def narrowed(table: DataFrame) -> DataFrame:
+        if len(vehicles) > MAX_NAMED_VEHICLES:
+            return of_vehicles(table, alerts)
+        return table.where(is_among("vehicle_id", (row.vehicle_id for row in vehicles)))
 
-def _admit(alerts: DataFrame, held: DataFrame, inputs: Inputs) -> DataFrame:
-    """What the cache holds in each period of a batch, with the alert that loaded each row."""
-    asks = earliest(alerts.select(*SLOT, *ARRIVAL), SLOT, ARRIVAL).join(held, SLOT, "anti")
-    queue = asks.withColumn("is_new", F.lit(True)).unionByName(
-        held.select(*SLOT, *ARRIVAL, F.lit(False).alias("is_new"))
-    )
-    admitted = first_rows(queue, ["period"], ["is_new", *ARRIVAL], inputs.settings.cache_rows)
-    return held.unionByName(_look_up(admitted.where("is_new").select(*SLOT, *ARRIVAL), inputs))
+    sources = map(narrowed, (inputs.description(), inputs.table("vehicle_requests")))
+    arrival = F.col("arrived_at")
+    return enrich_as_of(alerts, arrival, *sources).withColumn("loaded_at", arrival)
 
 
-def _serve(alerts: DataFrame, entries: DataFrame, inputs: Inputs) -> DataFrame:
-    loads = entries.select(
-        *SLOT,
-        *ATTRIBUTES,
-        F.col("arrived_at").alias("loaded_at"),
-        F.col("log_seq").alias("loaded_by"),
-    )
-    is_hit = F.col("log_seq") != F.col("loaded_by")
-    served = alerts.join(loads, SLOT).withColumn("cache_hit", is_hit)
-    bypassed = _look_up(alerts.join(loads, SLOT, "anti"), inputs).withColumns(
-        {"loaded_at": F.col("arrived_at"), "cache_hit": F.lit(False)}
-    )
-    return served.drop("loaded_by").unionByName(bypassed)
+def _serve(misses: DataFrame, loads: DataFrame) -> DataFrame:
+    loaded = [*ATTRIBUTES, "loaded_at", F.col("log_seq").alias("loaded_by")]
+    served = as_of(misses, loads, ["vehicle_id"], loaded, ARRIVAL, ARRIVAL)
+    return served.withColumn("cache_hit", F.col("log_seq") != F.col("loaded_by")).drop("loaded_by")

@@ -38,13 +38,13 @@ LOCATED_OVERHEAT = f"{TEMPERATURE}, fix_ts bigint, lat double, lon double"
 def sensor_dedup_stream(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Append each engine reading once, however far apart its copies arrive.
 
-    Copies share their ``ts``, so a batch is checked against its own event dates of the table only.
+    Copies share their ``ts``, so a batch is checked against its own time blocks of the table only.
 
     Returns:
         One row per distinct vehicle, clock, temperature and rpm.
     """
     run = Run(spark, settings, "sensor_dedup_stream")
-    table = AppendTable(run.folder / "readings", DISTINCT_READING, by_date=True)
+    table = AppendTable(run.folder / "readings", DISTINCT_READING, by_time=True)
 
     def handle(readings: DataFrame, batch: int) -> None:
         table.append(readings.subtract(stored_near(table, readings, (0, 0), batch)), batch)
@@ -92,8 +92,8 @@ def rpm_overheat_pattern_stream(spark: SparkSession, settings: Settings | str) -
     run = Run(spark, settings, "rpm_overheat_pattern_stream")
     limits = run.settings.limits
     temperatures = FeedHistory(run.folder, "temperatures", TEMPERATURE)
-    revs = AppendTable(run.folder / "over_revving", RPM, by_date=True)
-    onsets = KeyedTable(run.folder / "onsets", TEMPERATURE, READING_KEY, by_date=True)
+    revs = AppendTable(run.folder / "over_revving", RPM, by_time=True)
+    onsets = KeyedTable(run.folder / "onsets", TEMPERATURE, READING_KEY, by_time=True)
     matches = KeyedTable(run.folder / "matches", MATCH, key=["log_seq"])
 
     def handle(readings: DataFrame, batch: int) -> None:
@@ -123,8 +123,8 @@ def overheat_positions_stream(spark: SparkSession, settings: Settings | str) ->
         One row per overheating reading. Its position is null if no fix is that close.
     """
     run = Run(spark, settings, "overheat_positions_stream")
-    track = AppendTable(run.folder / "fixes", FIX, by_date=True)
-    located = KeyedTable(run.folder / "overheats", LOCATED_OVERHEAT, READING_KEY, by_date=True)
+    track = AppendTable(run.folder / "fixes", FIX, by_time=True)
+    located = KeyedTable(run.folder / "overheats", LOCATED_OVERHEAT, READING_KEY, by_time=True)
     around = (-POSITION_WINDOW_MS, POSITION_WINDOW_MS)
     reading = [*READING_KEY, "engine_temperature"]
 

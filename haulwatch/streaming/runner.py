@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulwatch.run import Run
 from haulwatch.session import set_defaults
@@ -19,6 +19,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+REPORT_EVERY_S = 5
+
 Handler = Callable[[DataFrame, int], object]
 
 
@@ -29,6 +31,7 @@ def run_stream(
     *,
     replayable: bool,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    flush_every: str | None = None,
 ) -> None:
     """Call ``handle`` with each micro-batch and its number, until the stream ends or is stopped.
 
@@ -36,6 +39,8 @@ def run_stream(
         replayable: Whether ``handle`` recognises rows that it has seen. Only then may a new
             consumer read the inputs again into the same tables.
         prepare: Batch work that is done once, however often ``handle`` reads the result.
+        flush_every: The time between micro-batches while a stream without ``trigger_interval``
+            catches up. It then also takes in what arrives meanwhile.
     """
     first = _first_batch(run, replayable)
 
@@ -43,11 +48,14 @@ def run_stream(
         with temporary_scratch(), cached(prepare(rows)) as prepared:
             handle(prepared, first + batch_id)
 
-    _start_and_wait(run, stream.writeStream.foreachBatch(process))
+    _start_and_wait(run, stream.writeStream.foreachBatch(process), flush_every)
 
 
 def run_aggregate(run: Run, aggregate: DataFrame, handle: Handler) -> None:
-    """Call ``handle`` with the groups that each micro-batch updates in a streaming aggregate."""
+    """Call ``handle`` with the groups that each micro-batch updates in a streaming aggregate.
+
+    Where a watermark drops input, the micro-batch's report tells how much.
+    """
     set_defaults(run.spark, STATE_STORE)
     first = _first_batch(run, replayable=True)
 
@@ -60,14 +68,6 @@ def run_aggregate(run: Run, aggregate: DataFrame, handle: Handler) -> None:
     _start_and_wait(run, aggregate.writeStream.outputMode("update").foreachBatch(process))
 
 
-def append_stream(run: Run, stream: DataFrame, table: str) -> DataFrame:
-    """Append a stateless stream to a table through Spark's own file sink, and return the table."""
-    _first_batch(run, replayable=False)
-    path = (run.folder / table).path
-    _start_and_wait(run, stream.writeStream.format("parquet").option("path", path))
-    return run.spark.read.schema(stream.schema).parquet(path)
-
-
 def _consumer(run: Run) -> Folder:
     return run.folder / "_consumers" / run.settings.consumer
 
@@ -84,12 +84,25 @@ def _first_batch(run: Run, replayable: bool) -> int:
     return int(consumer.read_text("first_batch"))
 
 
-def _start_and_wait(run: Run, writer: DataStreamWriter) -> None:
-    interval = run.settings.trigger_interval
+def _start_and_wait(run: Run, writer: DataStreamWriter, flush_every: str | None = None) -> None:
+    interval = run.settings.trigger_interval or flush_every
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = (_consumer(run) / "checkpoint").path
     query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     try:
-        query.awaitTermination()
+        if interval and not run.settings.trigger_interval:
+            query.processAllAvailable()
+        else:
+            while not query.awaitTermination(REPORT_EVERY_S):
+                _report_drops(run, query)
+            _report_drops(run, query)
     finally:
         query.stop()
+
+
+def _report_drops(run: Run, query: StreamingQuery) -> None:
+    """Spark counts what its watermark drops after partial aggregation, so this is a lower bound."""
+    for progress in query.recentProgress:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            batch = int(_consumer(run).read_text("first_batch")) + progress.batchId
+            run.report(batch, dropped_by_watermark=dropped)

@@ -8,16 +8,16 @@ from haulwatch.functions import holds
 from haulwatch.functions.clock import utc_date
 from haulwatch.functions.geo import haversine_km
 from haulwatch.operators import feeds
-from haulwatch.operators.keyed import latest, of_vehicles
-from haulwatch.operators.lateness import with_lateness
+from haulwatch.operators.keyed import latest
 from haulwatch.operators.series import Series
-from haulwatch.operators.speed import SPEED, moves, reported_speed, speed_columns, speed_kmh
+from haulwatch.operators.speed import moves, reported_speed, speed_kmh
 from haulwatch.run import Run
 from haulwatch.schemas import FIX
 from haulwatch.settings import Settings
-from haulwatch.sinks.scratch import cached, stage
-from haulwatch.sinks.tables import AppendTable, KeyedTable
-from haulwatch.streaming.history import FeedHistory, StreamClock
+from haulwatch.sinks.scratch import stage
+from haulwatch.sinks.tables import KeyedTable
+from haulwatch.streaming.history import FeedHistory
+from haulwatch.streaming.live_speeds import LiveSpeeds
 from haulwatch.streaming.runner import run_stream
 
 REPAIRABLE_SPEED = (
@@ -39,27 +39,9 @@ def vehicle_speed_stream(spark: SparkSession, settings: Settings | str) -> DataF
         them.
     """
     run = Run(spark, settings, "vehicle_speed_stream")
-    bound = run.settings.position_lateness_ms
-    clock, by_arrival = StreamClock(run.folder), run.inputs.is_topic("vehicle_location")
-    late = AppendTable(run.folder / "late_fixes", f"{FIX}, lateness_ms bigint")
-    speeds = AppendTable(run.folder / "speeds", SPEED)
-    waiting = AppendTable(run.folder / "waiting", SPEED, merge=False)
-    last_fixes = KeyedTable(run.folder / "last_fixes", FIX, key=["vehicle_id"])
-
-    def handle(fixes: DataFrame, batch: int) -> None:
-        before, now = clock.advance(fixes, "ts", batch)
-        is_late, is_final = F.col("lateness_ms") > bound, F.col("ts") <= F.lit(now) - bound
-        with cached(with_lateness(fixes, before, by_arrival).drop("arrived_at")) as timed:
-            run.report(batch, late_fixes=late.append(timed.where(is_late), batch).count())
-            open_fixes = timed.where(~is_late).drop("lateness_ms")
-            open_fixes = open_fixes.unionByName(_as_fixes(waiting.batch(batch - 1)))
-            with cached(_speeds_after(last_fixes.read(batch), open_fixes)) as measured:
-                final = speeds.append(measured.where(is_final), batch)
-                waiting.append(measured.where(~is_final), batch)
-        last_fixes.upsert(latest(_as_fixes(final), ["vehicle_id"], ["ts", "log_seq"]), batch)
-
-    run_stream(run, _fix_stream(run), handle, replayable=False)
-    return speeds.read().unionByName(waiting.last_batch())
+    speeds = LiveSpeeds(run, "vehicle_location")
+    run_stream(run, _fix_stream(run), speeds.advance, replayable=False)
+    return speeds.final().unionByName(speeds.waiting())
 
 
 @job
@@ -67,8 +49,8 @@ def speed_late_repair(spark: SparkSession, settings: Settings | str) -> DataFram
     """Load each arrival date into the speed table, and correct speeds that late fixes change.
 
     Run it once a day. It loads whatever has arrived since the last run: each fix is first inserted
-    as its own date knew it, then the rows whose predecessor has changed are updated. Fixes that are
-    loaded again change nothing.
+    as its own date knew it, then the rows whose predecessor has changed are updated. A date may be
+    loaded in several parts, and fixes that are loaded again change nothing.
 
     Returns:
         One row per repaired fix, with its old and new predecessor and speed.
@@ -92,10 +74,12 @@ def speed_late_repair(spark: SparkSession, settings: Settings | str) -> DataFram
             .drop("km", "elapsed_ms")
         )
         overtaken = F.col("overtaken")
-        on_arrival = _as_known_on_arrival(steps.where(is_new & overtaken), steps)
-        in_order = steps.where(is_new & ~overtaken).select(*on_arrival.columns)
+        # A stored fix of a date that is still being loaded is loaded anew, and not repaired.
+        is_loading = F.col("day") >= F.lit(steps.where(is_new).agg(F.min("day")).first()[0])
+        on_arrival = _as_known_on_arrival(steps.where(is_loading & overtaken), steps)
+        in_order = steps.where(is_loading & ~overtaken).select(*on_arrival.columns)
         store(in_order.unionByName(on_arrival), batch, repaired=False)
-        store(steps.where(~is_new | overtaken), batch, repaired=True)
+        store(steps.where(~is_loading | overtaken), batch, repaired=True)
 
     run_stream(run, _fix_stream(run), handle, replayable=True)
     return _repairs(speeds.changes.read())
@@ -105,18 +89,6 @@ def _fix_stream(run: Run) -> DataFrame:
     return feeds.valid_fixes(feeds.flatten(run.inputs.stream("vehicle_location")))
 
 
-def _as_fixes(speeds: DataFrame) -> DataFrame:
-    place = F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
-    return speeds.select("log_seq", "vehicle_id", "ts", *place)
-
-
-def _speeds_after(last_fixes: DataFrame, fixes: DataFrame) -> DataFrame:
-    """The speeds of fixes that all come after their vehicle's last one."""
-    seeds = of_vehicles(last_fixes, fixes)
-    both = fixes.unionByName(seeds.withColumn("seed", F.lit(True)), allowMissingColumns=True)
-    return moves(both).rows.where(F.isnull("seed")).select(*speed_columns())
-
-
 def _as_known_on_arrival(overtaken: DataFrame, steps: DataFrame) -> DataFrame:
     """The moves that fixes had on their arrival day, before their true predecessors came.
 
@@ -149,7 +121,8 @@ def _repairs(changes: DataFrame) -> DataFrame:
     def values(age: str) -> list[Column]:
         return [F.col(name).alias(f"{age}_{name}") for name in ("prev_seq", "speed_kmh")]
 
-    loaded = changes.where(~F.col("repaired")).select("log_seq", "vehicle_id", "ts", *values("old"))
+    loaded = latest(changes.where(~F.col("repaired")), ["log_seq"], ["changed_in"])
+    loaded = loaded.select("log_seq", "vehicle_id", "ts", *values("old"))
     repaired = latest(changes.where("repaired"), ["log_seq"], ["changed_in"])
     return loaded.join(repaired.select("log_seq", *values("new")), "log_seq").select(
         "log_seq",

@@ -23,7 +23,8 @@ def feed_traffic_stream(spark: SparkSession, settings: Settings | str) -> DataFr
     """Count each feed's messages per five minutes of arrival, with the invalid and stale ones.
 
     The log's own clock can be trusted, so Spark's watermark on it keeps the state small. A window
-    is closed once both feeds are ``arrival_lateness_ms`` past its end.
+    is closed once both feeds are ``arrival_lateness_ms`` past its end. What arrives for it later
+    is dropped, and reported as ``dropped_by_watermark``.
 
     Returns:
         One row per feed and window with a message.

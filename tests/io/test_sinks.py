@@ -1,6 +1,5 @@
 """Tables appear whole, take each batch once, and remove nothing but their own drafts."""
 
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -62,19 +61,19 @@ def test_a_repeated_batch_is_stored_once_and_does_not_see_itself(spark, folder):
     assert tuples(table.read(before=1)) == [(0, "a")]
 
 
-def test_a_read_of_some_dates_is_pushed_into_the_scan(spark, folder, capsys):
-    table = AppendTable(folder, "ts bigint", by_date=True)
+def test_a_read_of_some_periods_is_pushed_into_the_scan(spark, folder, capsys):
+    table = AppendTable(folder, "ts bigint", by_time=True)
     table.append(frame(spark, "ts bigint", [(0,), (DAY_MS,), (2 * DAY_MS,)]), batch=0)
-    second_day = table.read(dates=[date(1970, 1, 2)])
+    second_day = table.read(periods=[(1, 5), (DAY_MS, 2 * DAY_MS)])
     assert tuples(second_day) == [(DAY_MS,)]
     second_day.explain("formatted")
-    assert "EqualTo(event_date,1970-01-02)" in capsys.readouterr().out
-    assert tuples(table.read(dates=[])) == []
+    assert f"And(GreaterThanOrEqual(ts,{DAY_MS}),LessThan(ts," in capsys.readouterr().out
+    assert tuples(table.read(periods=[])) == []
 
 
 def test_rows_of_many_dates_make_one_sorted_file_per_task(spark, folder):
     scattered = spark.range(50, numPartitions=1).selectExpr(f"id * 37 % 50 * {DAY_MS} AS ts")
-    stored = AppendTable(folder, "ts bigint", by_date=True).append(scattered, batch=0)
+    stored = AppendTable(folder, "ts bigint", by_time=True).append(scattered, batch=0)
     assert len(stored.inputFiles()) == 1
     assert [row.ts for row in stored.collect()] == list(range(0, 50 * DAY_MS, DAY_MS))
 
@@ -90,6 +89,15 @@ def test_merged_batches_keep_every_keys_last_change(spark, folder, monkeypatch):
     assert tuples(table.read(before=3)) == [(1, "c"), (2, "b")]
 
 
+def test_no_batch_rewrites_the_whole_of_a_growing_table(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
+    table = AppendTable(folder, "id bigint")
+    for batch in range(8):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert {Path(part.path).name for part in table.parts()} == {"0-3", "4-7"}
+    assert tuples(table.read()) == [(batch,) for batch in range(8)]
+
+
 def test_replacing_rows_writes_only_the_differences(spark, folder):
     table = KeyedTable(folder, PAIR, key=["k"])
     table.upsert(frame(spark, PAIR, [(None, "same"), (1, "old"), (2, "gone")]), batch=0)

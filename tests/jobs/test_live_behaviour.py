@@ -1,27 +1,23 @@
 """What streams do from one delivery to the next, told in a few rows each."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
 
-from haulwatch import Settings
+from haulwatch import Endpoint, Settings
+from haulwatch.plans.dimension import dimension_upsert
 from haulwatch.session import fork_session
 from haulwatch.streaming.alerting import sensor_alerts_stream, telemetry_alerting_job
 from haulwatch.streaming.cached_lookup import alert_enrichment_cached_stream
 from haulwatch.streaming.presence import signal_loss_stream
-from tests.support import brute_force
-from tests.support.awkward_fleet import HOUR, MINUTE, awkward_tables
-from tests.support.tables import (
-    Tables,
-    add_file,
-    assert_same_rows,
-    instant,
-    rows_of,
-    tuples,
-    write_tables,
-)
+from haulwatch.streaming.rules import run_rules
+from haulwatch.streaming.speed import speed_late_repair
+from haulwatch.streaming.traffic import feed_traffic_stream
+from tests.support.awkward_fleet import HOUR, MINUTE
+from tests.support.tables import add_file, instant, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -62,11 +58,60 @@ def test_a_silence_is_reported_before_the_vehicle_returns(spark, tmp_path, setti
     assert silences() == [(1, 40 * MINUTE)]
 
 
-def test_vehicles_that_find_the_cache_full_read_the_dimension_directly(spark, tmp_path, settings):
-    write_tables(tmp_path, **awkward_tables())
-    rows = rows_of(alert_enrichment_cached_stream(spark, replace(settings, cache_rows=2)))
-    assert_same_rows(rows, brute_force.alert_enrichment_cached_stream(Tables(tmp_path), size=2))
-    assert max((row["arrived_at"] - row["loaded_at"]).total_seconds() for row in rows) < 600
+def test_cached_rows_expire_on_their_own_and_hits_read_no_dimension(spark, tmp_path, settings):
+    def hits(*asks: tuple[int, int], **sources: Endpoint) -> list[bool]:
+        alerts = [(at, of, ("EXCESSIVE_RPM", 8000, 0), instant(at * 1000)) for of, at in asks]
+        add_file(tmp_path, "alert_log", alerts)
+        small = replace(settings, cache_rows=2, sources=sources)
+        found = tuples(alert_enrichment_cached_stream(spark, small), "log_seq", "cache_hit")
+        return [hit for _, hit in found[-len(asks) :]]
+
+    write_tables(tmp_path)
+    gone = Endpoint(path=str(tmp_path / "gone"))
+    assert hits((3, 597), (2, 598), (1, 599)) == [False] * 3
+    assert hits((1, 601), vehicle_description=gone, vehicle_requests=gone) == [True]
+    # Vehicle 3 had to make room.
+    assert hits((3, 602), (2, 603), (1, 1200)) == [False, True, False]
+
+
+def test_a_date_that_is_loaded_in_two_parts_needs_no_repair(spark, tmp_path, settings):
+    write_tables(tmp_path, vehicle_location=[fix(0, 1, 0), fix(1, 1, 2 * MINUTE)])
+    speed_late_repair(spark, settings)
+    add_file(tmp_path, "vehicle_location", [fix(2, 1, MINUTE)])
+    assert speed_late_repair(spark, settings).isEmpty()
+
+
+def test_a_newer_request_survives_an_older_one_in_a_later_run(spark, tmp_path, settings):
+    for number, driver in ((2, "Newer"), (1, "Older")):
+        request = (number, 1, "Alpha", driver, "AB123456C", instant(number))
+        data_dir = write_tables(tmp_path / driver, vehicle_requests=[request])
+        result = dimension_upsert(spark, replace(settings, data_dir=data_dir))
+    assert tuples(result, "driver_name", "action") == [("Newer", "unchanged")]
+
+
+def test_what_the_watermark_drops_is_reported(spark, tmp_path, settings):
+    reading = (0, 1, 100, 2000, 5, instant(72 * HOUR))
+    write_tables(tmp_path, vehicle_location=[fix(0, 1, 72 * HOUR)], vehicle_info=[reading])
+    feed_traffic_stream(spark, settings)
+    add_file(tmp_path, "vehicle_location", [fix(1, 1, HOUR)])
+    assert feed_traffic_stream(spark, settings).count() == 2
+    reports = [json.loads(file.read_text()) for file in tmp_path.glob("out/*/_reports/0*.json")]
+    assert reports == [{"dropped_by_watermark": 1}]
+
+
+def test_live_rules_come_from_the_script_alone(spark, tmp_path, settings):
+    write_tables(tmp_path, vehicle_info=[(0, 1, 85, 8000, 5, instant(5))])
+    script = """
+        SET cold = 90;
+        INSERT INTO vehicle_alerts SELECT log_seq, vehicle_id, 'COLD', engine_temperature, ts
+        FROM vehicle_info WHERE engine_temperature < ${cold};
+        SET cold = 0;
+        INSERT INTO enriched_alerts SELECT *, 'any', 'nobody', 'none' FROM vehicle_alerts
+    """
+    alert = (0, 1, "COLD", 85, 5, "any", "nobody", "none", True)
+    assert tuples(run_rules(spark, settings, script)) == [alert]
+    with pytest.raises(ValueError, match="not elsewhere"):
+        run_rules(spark, settings, "INSERT INTO elsewhere SELECT 1")
 
 
 def test_with_a_trigger_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, settings):

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from haulwatch.catalog import all_jobs
 from haulwatch.plans.alerting import telemetry_backfill_job
 from haulwatch.relations_sql import WITH_RELATIONS
 from haulwatch.sinks.search_index import SearchIndex
-from tests.support import brute_force
+from tests.support import avro, brute_force
 from tests.support.awkward_fleet import awkward_tables
 from tests.support.tables import Rows, Tables, assert_same_rows, rows_of, write_tables
 
@@ -63,6 +64,7 @@ def outputs(spark, data_dir, tmp_path):
         ("location_archive_retention", None),
         ("location_documents", None),
         ("sensor_feed_ingest", None),
+        ("sql_script_job", None),
         ("telemetry_backfill_job", None),
         ("vehicle_dimension_load", None),
         ("vehicle_dimension_seed", None),
@@ -136,6 +138,22 @@ def test_exported_documents_keep_every_field_and_have_ids_of_their_own(outputs):
     assert outputs.json("_reports/[0-9]*.json") == [{"malformed_messages": malformed}]
 
 
+def test_published_alerts_decode_by_their_stored_schema_and_damage_is_set_aside(outputs):
+    outputs.run("wire_search_job")
+    registry, sent = outputs.json("_schemas/[0-9]*.json"), outputs.stored("vehicle-alerts-enriched")
+    records = [avro.open_message(message, registry)["record"] for message in sent]
+    indexed = outputs.json("indices/vehicle-alerts-enriched/*/part-*")
+    assert records and len({document["_id"] for document in indexed}) == len(indexed)
+    assert_same_rows([brute_force.pick(it["_source"], *records[0]) for it in indexed], records)
+
+    opened = brute_force.opened_messages(outputs.tables)
+    assert {"null_payload", "bad_record"} <= {message["reason"] for message in opened}
+    letter = itemgetter("log_seq", "reason", "payload")
+    damaged = {letter(it) for it in opened if it["reason"] not in (None, "null_payload")}
+    aside = outputs.stored("dead_letters")
+    assert {letter(it) for it in aside if it["reason"] not in ("bad_ts", "bad_location")} == damaged
+
+
 def test_each_partition_holds_its_messages_in_log_order(outputs):
     outputs.run("alert_messages_encode")
     for partition in range(3):

@@ -126,6 +126,51 @@ def wire_alerting_job(tables: Tables) -> Rows:
     ]
 
 
+def wire_search_job(tables: Tables) -> Rows:
+    def is_valid(row: dict) -> bool:
+        return row["vehicle_id"] is not None and is_usable(row.get("ts"))
+
+    positions = [
+        row
+        for row in sorted(decoded(tables, "vehicle-location"), key=itemgetter("log_seq"))
+        if (row.get("ts") is None or is_usable(row["ts"]))
+        and ("lat" not in row or (abs(row["lat"]) <= 90 and abs(row["lon"]) <= 180))
+    ]
+    fixes, newest = [], 0
+    for fix in (row for row in positions if is_valid(row) and "lat" in row):
+        newest = max(newest, fix["ts"])
+        if fix["ts"] >= newest - 1000:
+            fixes.append(fix)
+    rules = (("ENGINE_OVERHEAT", "engine_temperature", 210), ("EXCESSIVE_RPM", "average_rpm", 7500))
+    alerts = [
+        (row, kind, row[measure])
+        for row in filter(is_valid, decoded(tables, "vehicle-info"))
+        for kind, measure, limit in rules
+        if (row.get(measure) or 0) > limit
+    ]
+    for a, b in pairwise(sorted(fixes, key=itemgetter("vehicle_id", "ts", "log_seq"))):
+        seconds = b["ts"] // 1000 - a["ts"] // 1000
+        if a["vehicle_id"] == b["vehicle_id"] and seconds:
+            if (speed := haversine(a, b) / seconds * 3600) > 120:
+                alerts.append((b, "EXCESSIVE_SPEED", int(speed)))
+
+    def document(index: str, row: dict, values: dict) -> dict:
+        vehicle, ts = row["vehicle_id"], row.get("ts")
+        return {
+            "index_name": index,
+            "log_seq": row["log_seq"],
+            "vehicle_id": None if vehicle is None else str(vehicle),
+            "event_time": None if ts is None else instant(ts),
+        } | pick(values, "lat", "lon", "alert_type", "alert_value", *ATTRIBUTES)
+
+    described = {row["vehicle_id"]: row for row in tables.sql("FROM vehicle_description")}
+    documents = [document("vehicle-location", row, pick(row, "lat", "lon")) for row in positions]
+    for row, kind, value in alerts:
+        values = described.get(row["vehicle_id"], {}) | {"alert_type": kind, "alert_value": value}
+        documents.append(document("vehicle-alerts-enriched", row, values))
+    return documents
+
+
 def delivered_roads(body: str | None) -> dict[str, Rows]:
     """The roads of a file with their points in km order; none if the file is unreadable."""
 
@@ -241,23 +286,22 @@ def alert_throttle_stream(tables: Tables) -> Rows:
     return sent
 
 
-def alert_enrichment_cached_stream(tables: Tables, size: int = 200, ttl_s: int = 600) -> Rows:
+def alert_enrichment_cached_stream(tables: Tables) -> Rows:
     dimension = {row["vehicle_id"]: row for row in tables.sql("FROM vehicle_description")}
     newest_first = "FROM requests ORDER BY requested_at DESC, request_id DESC"
     requests = tables.sql(f"{WITH_RELATIONS} {newest_first}")
-    rows, cache, period = [], {}, None
+    rows, cache = [], {}
     query = "FROM logged WHERE NOT deleted ORDER BY arrived_at, log_seq"
     for alert in tables.sql(f"{WITH_RELATIONS} {query}"):
         now, vehicle = alert["arrived_at"], alert["vehicle_id"]
         while requests and requests[-1]["requested_at"] <= now:
             request = requests.pop()
             dimension[request["vehicle_id"]] = request
-        if period != now.timestamp() // ttl_s:
-            cache, period = {}, now.timestamp() // ttl_s
+        if vehicle in cache and (now - cache[vehicle]["loaded_at"]).total_seconds() >= 600:
+            del cache[vehicle]
         read = pick(dimension.get(vehicle, {}), *ATTRIBUTES)
         read |= {"cache_hit": False, "loaded_at": now}
         own = pick(alert, "log_seq", "vehicle_id", "alert_type", "alert_value", "ts", "arrived_at")
         rows.append(own | cache.get(vehicle, read))
-        if len(cache) < size:
-            cache.setdefault(vehicle, read | {"cache_hit": True})
+        cache.setdefault(vehicle, read | {"cache_hit": True})
     return rows
