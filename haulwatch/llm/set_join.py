@@ -22,8 +22,9 @@ from haulwatch.operators.lookup import lookup
 from haulwatch.sinks.scratch import stage
 
 SUBSET_SIZE = 2
-# A listed subset is written and shuffled, while a scanned entry is only compared.
-SUBSET_COST = 8
+# A listed subset is written and shuffled several times, which takes microseconds. A scanned entry
+# is only compared, in tens of nanoseconds.
+SUBSET_COST = 100
 # Prefixes beyond this length list half a million subsets or more, and are always heavy.
 MAX_LIGHT_PREFIX = 1_000
 

@@ -54,7 +54,7 @@ def test_no_boundary_between_light_and_heavy_loses_a_link(spark, threshold, boun
 
 
 def test_short_prefixes_with_long_lists_are_light_and_long_ones_heavy(spark):
-    lengths_and_scans = [(2, 1), (4, 500), (4, 900), (9, 100), (40, 3000), (5000, 10**9)]
+    lengths_and_scans = [(2, 1), (4, 5_000), (4, 9_000), (9, 1_000), (40, 30_000), (5000, 10**12)]
     rows = [(list(range(length)), scanned) for length, scanned in lengths_and_scans]
     assert cheapest_boundary(frame(spark, "prefix array<int>, scanned bigint", rows)) == 4
 
