@@ -1,17 +1,23 @@
 """Splits tracks into stays: runs of fixes that remain close to the run's first fix, its anchor."""
 
-import math
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
-from haulwatch.kernels.slices import OPENS_SLICE
+from haulwatch.kernels.slices import slice_bounds
 from haulwatch.kernels.sphere import chord, unit_vectors
 
 FIX_COLUMNS = ("vehicle_id", "log_seq", "ts", "lat", "lon")
+STAY = {
+    "anchor_seq": pa.int64(),
+    "start_ts": pa.int64(),
+    "lat": pa.float64(),
+    "lon": pa.float64(),
+    "end_ts": pa.int64(),
+}
+WAY_IN = {"ts": pa.int64(), "lat": pa.float64(), "lon": pa.float64(), "last": pa.struct(STAY)}
 PIECE = pa.schema(
     {
         "vehicle_id": pa.int64(),
@@ -19,14 +25,12 @@ PIECE = pa.schema(
         "slice_seq": pa.int64(),
         "closes_slice": pa.bool_(),
         "fixes": pa.int64(),
-        "anchor_seq": pa.int64(),
-        "start_ts": pa.int64(),
-        "lat": pa.float64(),
-        "lon": pa.float64(),
-        "end_ts": pa.int64(),
+        **STAY,
+        "ways_in": pa.list_(pa.struct(WAY_IN)),
     }
 )
-PIECES_PER_BATCH = 10_000
+FIRST_LOOK_ROWS = 64
+DISTANCES_AT_ONCE = 2**18
 
 
 class StayRule(NamedTuple):
@@ -47,45 +51,86 @@ class Stay(NamedTuple):
     end_ts: int
 
 
+class Track:
+    """Consecutive fixes of one vehicle."""
+
+    def __init__(self, ts: Sequence, lat: Sequence, lon: Sequence, rule: StayRule):
+        self._ts, self._places, self._rule = np.asarray(ts), unit_vectors(lat, lon), rule
+        self._after_gaps = np.append(np.flatnonzero(np.diff(ts) > rule.gap_ms) + 1, len(ts))
+        steps = np.linalg.norm(np.diff(self._places, axis=0), axis=1)
+        lingers = (steps <= chord(rule.angle)) | (rule.min_ms <= 0)
+        self._lingering = np.append(np.flatnonzero(lingers), len(ts) - 1)
+
+    def first_anchor(self, before: Stay | None) -> int:
+        """The first row that does not join the stay which is open before the track."""
+        if before is None or self._ts[0] - before.end_ts > self._rule.gap_ms:
+            return 0
+        return self._leave(unit_vectors([before.lat], [before.lon]), np.array([0]))[0]
+
+    def stays_from(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The anchor and end of the stay at each anchor, passing over all stays of a single fix."""
+        anchors = self._lingering[self._lingering.searchsorted(anchors)]
+        return anchors, self._leave(self._places[anchors], anchors + 1)
+
+    def last_anchors(self, most: int) -> np.ndarray:
+        """For each row that can be the first anchor, the last one; nothing if they are too many."""
+        surely_out = self._leave(self._places[:1], np.array([0]), radii=2.001)[0]
+        anchors = np.arange(surely_out + 1 if surely_out < min(most, len(self._ts)) else 0)
+        going_on = np.arange(len(anchors))
+        while len(going_on):
+            starts, ends = self.stays_from(anchors[going_on])
+            anchors[going_on] = np.where(ends < len(self._ts), ends, starts)
+            going_on = going_on[ends < len(self._ts)]
+        return anchors
+
+    def _leave(self, centres: np.ndarray, starts: np.ndarray, radii: float = 1) -> np.ndarray:
+        """From each start on, the first row that is out of its centre's reach or after a gap."""
+        limits = self._after_gaps[self._after_gaps.searchsorted(starts)]
+        ends, pending, width = starts.copy(), np.arange(len(starts)), FIRST_LOOK_ROWS
+        while len(pending):
+            rows = ends[pending, None] + np.arange(width)
+            offsets = self._places.take(rows, axis=0, mode="clip") - centres[pending, None]
+            is_out = np.linalg.norm(offsets, axis=2) > radii * chord(self._rule.angle)
+            is_out |= rows >= limits[pending, None]
+            found = is_out.any(axis=1)
+            ends[pending] += np.where(found, is_out.argmax(axis=1), width)
+            width = min(2 * width, FIRST_LOOK_ROWS + DISTANCES_AT_ONCE // len(pending))
+            pending = pending[~found]
+        return ends
+
+
 def stay_pieces(
-    batches: Iterable[pa.RecordBatch], rule: StayRule, incoming: Mapping[int, Stay]
-) -> Iterator[pa.RecordBatch]:
+    fixes: pa.Table, rule: StayRule, incoming: Mapping[int, Stay], most_ways: int
+) -> pa.Table:
     """The part of each stay within each slice, if the stay is long or may go on in the next slice.
 
     A slice is named by the ``log_seq`` of its first fix. ``incoming`` holds the stay that is open
-    when a slice begins. Only one batch of fixes is held at a time.
+    when a slice begins. The piece that closes a slice also lists its ``ways_in``, if there are at
+    most ``most_ways``: each fix that can be the first anchor, with the ``last`` stay it leads to.
     """
-    pieces = (
-        (vehicle, ts, seq, *piece)
-        for (vehicle, ts, seq), fixes in groupby(_fixes(batches), key=itemgetter(0))
-        for piece in _pieces_of_slice(fixes, rule, incoming.get(seq))
-    )
-    while rows := list(islice(pieces, PIECES_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*rows)], schema=PIECE)
-
-
-def _fixes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each fix as its slice, its time, its place in space, and the anchor that it would make."""
-    own_slice = None
-    for batch in batches:
-        places = unit_vectors(batch["lat"].to_numpy(), batch["lon"].to_numpy())
-        columns = (batch[name].to_numpy(False).tolist() for name in (OPENS_SLICE, *FIX_COLUMNS))
-        for place, opens, vehicle, seq, ts, lat, lon in zip(zip(*places.T.tolist()), *columns):
-            if opens:
-                own_slice = vehicle, ts, seq
-            yield own_slice, ts, place, (seq, ts, lat, lon)
-
-
-def _pieces_of_slice(fixes: Iterable[tuple], rule: StayRule, stay: Stay | None) -> Iterator[tuple]:
-    reach, size = chord(rule.angle), 0
-    anchor, centre, start_ts, last_ts = None, None, None, -math.inf
-    if stay is not None:
-        *anchor, last_ts = stay
-        centre, start_ts = unit_vectors([stay.lat], [stay.lon])[0].tolist(), stay.start_ts
-    for _, ts, place, own_anchor in fixes:
-        if ts - last_ts > rule.gap_ms or math.dist(place, centre) > reach:
-            if size and last_ts - start_ts >= rule.min_ms:
-                yield False, size, *anchor, last_ts
-            anchor, centre, start_ts, size = own_anchor, place, ts, 0
-        last_ts, size = ts, size + 1
-    yield True, size, *anchor, last_ts
+    columns, pieces = [fixes[name].to_numpy() for name in FIX_COLUMNS], []
+    for start, end in slice_bounds(fixes):
+        pieces += _pieces([column[start:end] for column in columns], rule, incoming, most_ways)
+    return pa.Table.from_pylist([dict(zip(PIECE.names, piece)) for piece in pieces], PIECE)
+
+
+def _pieces(
+    columns: list[np.ndarray], rule: StayRule, incoming: Mapping[int, Stay], most_ways: int
+) -> Iterator[tuple]:
+    vehicle, seq, ts, lat, lon = columns
+    track, before = Track(ts, lat, lon, rule), incoming.get(seq[0])
+
+    def stay(anchor: int, end: int) -> Stay:
+        return Stay(seq[anchor], ts[anchor], lat[anchor], lon[anchor], ts[end - 1])
+
+    end = track.first_anchor(before)
+    found = [(end, before._replace(end_ts=ts[end - 1]))] if end else []
+    while end < len(ts):
+        (anchor,), (end,) = track.stays_from(np.array([end]))
+        found.append((end - anchor, stay(anchor, end)))
+    for size, closed in found[:-1]:
+        if closed.end_ts - closed.start_ts >= rule.min_ms:
+            yield vehicle[0], ts[0], seq[0], False, size, *closed, []
+    lasts = (stay(anchor, end) for anchor in (track.last_anchors(most_ways) if most_ways else ()))
+    size, still_open = found[-1]
+    yield vehicle[0], ts[0], seq[0], True, size, *still_open, list(zip(ts, lat, lon, lasts))

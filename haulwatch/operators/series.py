@@ -39,7 +39,10 @@ def combine(aggregate: Callable[[ColumnOrName], Column], first: Column, second:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in order within their key. Make one with :meth:`of` and finish with :attr:`rows`."""
+    """Rows in order within their key. Make one with :meth:`of` and finish with :attr:`rows`.
+
+    One that is constructed directly is not cut, for keys that a kernel must see whole.
+    """
 
     _rows: DataFrame
     keys: tuple[str, ...]
@@ -69,6 +72,11 @@ class Series:
         """True for the rows of keys that were cut into slices; None if no key was."""
         return self._cuts.is_long_key if self._cuts else None
 
+    @property
+    def cuts(self) -> int:
+        """How many cuts there are in all keys together."""
+        return len(self._cuts.rows) if self._cuts else 0
+
     def assign(self, **columns: Column) -> "Series":
         """Add columns that depend on their own row only."""
         return replace(self, _rows=self._rows.withColumns(columns))

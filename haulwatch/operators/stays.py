@@ -1,9 +1,10 @@
 """Where vehicles stood.
 
 Whether a fix opens a new stay depends on the anchor of the stay before it, so a track has to be
-read in order. A long track is still read in slices side by side: each slice starts from a guess of
-the stay that is open before it, and is read again only if its neighbour proves the guess wrong.
-Any pause or jump within a slice makes its end independent of its start, so two passes are usual.
+read in order. A long track is still read in slices side by side. Each slice starts from a guess of
+the stay that is open before it, and reports where every possible first anchor would lead. Following
+these reports gives the true start of all slices, and a second pass confirms it. Only a slice that
+begins with a long halt has too many possible first anchors, and is read again if its guess changes.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulwatch.functions.geo import EARTH_RADIUS_KM
-from haulwatch.kernels.stays import FIX_COLUMNS, PIECE, Stay, StayRule, stay_pieces
+from haulwatch.kernels.slices import MAX_ROWS_IN_MEMORY
+from haulwatch.kernels.stays import FIX_COLUMNS, PIECE, Stay, StayRule, Track, stay_pieces
 from haulwatch.operators.series import Series
 from haulwatch.operators.speed import TRIP_GAP_MS, by_vehicle_time
 
+# All slices together report about so many ways in at most.
+MAX_WAYS_IN = 200_000
+
 Incoming = Mapping[int, Stay]
 
 
@@ -26,13 +31,15 @@ def stays(fixes: DataFrame, radius_km: float, min_ms: int) -> DataFrame:
     """The runs of fixes that keep within ``radius_km`` of their first for at least ``min_ms``."""
     rule = StayRule(radius_km / EARTH_RADIUS_KM, TRIP_GAP_MS, min_ms)
 
-    def scan(series: Series, incoming: Incoming) -> DataFrame:
-        task = partial(stay_pieces, rule=rule, incoming=incoming)
-        return series.map_batches(task, FIX_COLUMNS, from_arrow_schema(PIECE))
+    def scan(series: Series, incoming: Incoming, most_ways: int = 0) -> DataFrame:
+        work = partial(stay_pieces, rule=rule, incoming=incoming, most_ways=most_ways)
+        return series.map_slices(work, FIX_COLUMNS, from_arrow_schema(PIECE), MAX_ROWS_IN_MEMORY)
 
     tracks, incoming = by_vehicle_time(fixes), {}
     if tracks.is_cut is not None:
-        incoming = _settle(partial(scan, tracks.where(tracks.is_cut)))
+        long_tracks = tracks.where(tracks.is_cut)
+        slices = 2 * tracks.cuts + long_tracks.rows.count() // MAX_ROWS_IN_MEMORY
+        incoming = _settle(partial(scan, long_tracks, most_ways=MAX_WAYS_IN // slices), rule)
     return (
         scan(tracks, incoming)
         .groupBy("vehicle_id", "anchor_seq", "start_ts", "lat", "lon")
@@ -42,18 +49,18 @@ def stays(fixes: DataFrame, radius_km: float, min_ms: int) -> DataFrame:
     )
 
 
-def _settle(scan: Callable[[Incoming], DataFrame]) -> Incoming:
+def _settle(scan: Callable[[Incoming], DataFrame], rule: StayRule) -> Incoming:
     """The stay that is open before each slice. Only one row per slice is collected."""
     incoming: Incoming = {}
     while True:
         ends = sorted(scan(incoming).where("closes_slice").collect())
-        guesses = _next_guesses(ends, incoming)
+        guesses = _next_guesses(ends, incoming, rule)
         if guesses == incoming:
             return incoming
         incoming = guesses
 
 
-def _next_guesses(ends: list[Row], used: Incoming) -> Incoming:
+def _next_guesses(ends: list[Row], used: Incoming, rule: StayRule) -> Incoming:
     guesses = {}
     for _, slices in groupby(ends, key=lambda end: end.vehicle_id):
         open_stay = None
@@ -62,7 +69,10 @@ def _next_guesses(ends: list[Row], used: Incoming) -> Incoming:
             if open_stay is not None:
                 guesses[end.slice_seq] = open_stay
                 never_moved = (stay.start_ts, stay.anchor_seq) <= (end.slice_ts, end.slice_seq)
-                if never_moved and open_stay != used.get(end.slice_seq):
+                if end.ways_in:
+                    *fixes, lasts = zip(*end.ways_in)
+                    stay = Stay(*lasts[Track(*fixes, rule).first_anchor(open_stay)])
+                elif never_moved and open_stay != used.get(end.slice_seq):
                     # A parked vehicle will most likely keep the corrected anchor as well.
                     stay = open_stay._replace(end_ts=stay.end_ts)
             open_stay = stay

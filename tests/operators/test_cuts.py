@@ -1,4 +1,4 @@
-"""Thinned and matched tracks are the same however their work is cut into slices."""
+"""Stops, thinned tracks and matched paths are the same however their work is cut into slices."""
 
 import math
 import random
@@ -6,11 +6,13 @@ import random
 import pytest
 
 from haulwatch import schemas
+from haulwatch.operators import stays
 from haulwatch.operators.map_matching import match_tracks
 from haulwatch.operators.thinning import simplify
 from tests.support.tables import frame, tuples
 
 DEGREES_PER_KM = 1 / 111.19493
+ALONG_THE_EQUATOR = ("id log_seq", "7L vehicle_id", "id * 100 ts", "0D lat")
 
 
 def road(name: str, start: tuple, end: tuple) -> tuple:
@@ -27,9 +29,20 @@ def track(vehicle: int, places_km: list[tuple], every_ms: int) -> list[tuple]:
     ]
 
 
+def test_a_long_steady_track_is_settled_in_two_passes(spark, monkeypatch):
+    # Ten fixes a second and 3 m apart, so every 34th is an anchor; at the end the truck stands.
+    lon = f"least(id, 297000) * 0.003D * {DEGREES_PER_KM}D lon"
+    fixes = spark.range(300_000).selectExpr(*ALONG_THE_EQUATOR, lon)
+    passes, guess = [], stays._next_guesses
+    monkeypatch.setattr(stays, "_next_guesses", lambda *given: passes.append(1) or guess(*given))
+    anchor = 297_000 // 34 * 34
+    found = stays.stays(fixes, radius_km=0.1, min_ms=180_000)
+    assert tuples(found, "start_ts", "fixes") == [(anchor * 100, 300_000 - anchor)]
+    assert len(passes) == 2
+
+
 def test_a_very_long_straight_trip_keeps_only_its_ends(spark):
-    columns = ["id log_seq", "7L vehicle_id", "id * 100 ts", "0D lat", "id * 2e-5 lon"]
-    kept = simplify(spark.range(200_000).selectExpr(*columns), tolerance_km=0.1)
+    kept = simplify(spark.range(200_000).selectExpr(*ALONG_THE_EQUATOR, "id * 2e-5 lon"), 0.1)
     assert tuples(kept, "log_seq") == [(0,), (199_999,)]
 
 
