@@ -1,53 +1,92 @@
 """The archive of the position log, with one folder per arrival date."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulwatch import schemas
 from haulwatch.catalog import job
 from haulwatch.functions.clock import utc_date
 from haulwatch.run import Run
 from haulwatch.settings import Settings
-from haulwatch.sinks.folders import Draft
+from haulwatch.sinks.folders import Draft, Folder
 from haulwatch.sinks.scratch import stage
-from haulwatch.sinks.snapshots import publish_version
+from haulwatch.sinks.snapshots import VERSION, latest_version, publish_version
+from haulwatch.sinks.tables import no_rows
 
 RETENTION = timedelta(days=7)
 EPOCH = datetime.fromtimestamp(0, UTC)
-DATE_FOLDER = "arrival_date="
+MANIFEST = "_manifest.json"
+
+
+class Archive:
+    """Each version writes only the dates that changed, and names the folders of all dates.
+
+    Its manifest also lists the folders that it has ``retired``. Nothing reads those any more, and
+    the storage's own rules are to delete them.
+    """
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def read(self) -> DataFrame:
+        """The archived rows, with their ``arrival_date``."""
+        spark, schema = self._folder.spark, schemas.INPUTS["vehicle_location"]
+        paths = [(self._folder / name).path for name in self._dates().values()]
+        rows = spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+        return _dated(rows)
+
+    def update(self, log: DataFrame, cutoff: datetime) -> None:
+        """Add the rows that the archive lacks, and leave out all that arrived before the cutoff."""
+        held, before, is_kept = self.read(), self._dates(), F.col("arrived_at") >= cutoff
+        new = log.where(is_kept).join(held, "log_seq", "anti")
+        changed = held.where(~is_kept).unionByName(new).select("arrival_date").distinct()
+        dates = [day for (day,) in changed.collect()]
+        rows = held.where(is_kept & F.col("arrival_date").isin(dates)).unionByName(new)
+        version = f"{VERSION}{max(self._folder.numbers(VERSION), default=-1) + 1}"
+
+        def write(draft: Draft) -> None:
+            draft.write_rows(rows, partition_by=["arrival_date"])
+            after = {day: before[day] for day in before.keys() - set(map(str, dates))}
+            for name in draft.names():
+                if name.startswith("arrival_date="):
+                    after[name.partition("=")[2]] = f"{version}/{name}"
+            retired = sorted(set(before.values()) - set(after.values()))
+            draft.write_text(MANIFEST, json.dumps({"dates": after, "retired": retired}))
+
+        if dates:
+            publish_version(self._folder, write)
+
+    def _dates(self) -> dict[str, str]:
+        version = latest_version(self._folder)
+        return json.loads(version.read_text(MANIFEST))["dates"] if version else {}
 
 
 @job
 def location_archive_retention(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """Archive the position log by arrival date, and expire what is more than seven days old.
 
-    Age is measured from the newest message, not from the wall clock. The result tells for each
-    date how many rows the archive still holds and how many expired.
+    Age is measured from the newest message, not from the wall clock. Whole dates expire without
+    being rewritten; only the date of the cutoff and those with new rows are written.
 
     Returns:
-        One row per arrival date, with the first ``log_seq`` that is still kept.
+        One row per arrival date, with the number of rows that the archive still holds and that
+        expired, and the first ``log_seq`` that is still kept.
     """
     run = Run(spark, settings, "location_archive_retention")
-    log = run.inputs.table("vehicle_location").withColumn("arrival_date", utc_date("arrived_at"))
+    log, archive = _dated(run.inputs.table("vehicle_location")), Archive(run.folder / "archive")
     received = stage(
         log.groupBy("arrival_date").agg(
             F.count("*").alias("rows"), F.max("arrived_at").alias("newest")
         )
     )
     (newest,) = received.agg(F.unix_micros(F.max("newest"))).first()
+    archive.update(log, cutoff=EPOCH + timedelta(microseconds=newest or 0) - RETENTION)
 
-    def write(archive: Draft) -> None:
-        archive.write_rows(log, partition_by=["arrival_date"])
-        expire(archive, cutoff=EPOCH + timedelta(microseconds=newest or 0) - RETENTION)
-
-    archive = publish_version(run.folder / "archive", write)
-    kept = (
-        spark.read.schema(log.schema)
-        .parquet(archive.path)
-        .groupBy("arrival_date")
-        .agg(F.count("*").alias("kept_rows"), F.min("log_seq").alias("first_kept_seq"))
-    )
+    by_date = archive.read().groupBy("arrival_date")
+    kept = by_date.agg(F.count("*").alias("kept_rows"), F.min("log_seq").alias("first_kept_seq"))
     expired = (F.col("rows") - F.col("kept_rows")).alias("expired_rows")
     return (
         received.join(kept, "arrival_date", "left")
@@ -56,17 +95,5 @@ def location_archive_retention(spark: SparkSession, settings: Settings | str) ->
     )
 
 
-def expire(archive: Draft, cutoff: datetime) -> None:
-    """Remove the rows that arrived before the cutoff from an archive that this run has written.
-
-    Earlier dates go as whole folders. Only the date of the cutoff itself is rewritten.
-    """
-    boundary = f"{DATE_FOLDER}{cutoff.astimezone(UTC).date()}"
-    archive.discard(lambda name: name.startswith(DATE_FOLDER) and name < boundary)
-    if (archive / boundary).exists():
-        with Draft(archive) as remainder:
-            rows = archive.spark.read.parquet((archive / boundary).path)
-            kept = remainder.write_rows(rows.where(F.col("arrived_at") >= cutoff))
-            archive.discard(lambda name: name == boundary)
-            if not kept.isEmpty():
-                remainder.move_to(archive / boundary)
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("arrival_date", utc_date("arrived_at"))

@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 
 from haulwatch import Endpoint, Settings
+from haulwatch.plans.archive import location_archive_retention
 from haulwatch.plans.dimension import dimension_upsert
 from haulwatch.session import fork_session
 from haulwatch.streaming.alerting import sensor_alerts_stream, telemetry_alerting_job
@@ -89,6 +90,20 @@ def test_a_newer_request_survives_an_older_one_in_a_later_run(spark, tmp_path, s
     assert tuples(result, "driver_name", "action") == [("Newer", "unchanged")]
 
 
+def test_a_later_run_expires_dates_and_writes_only_those_that_changed(spark, tmp_path, settings):
+    hours = [1, 3 * 24 + 1, 3 * 24 + 20, 5 * 24]
+    write_tables(tmp_path, vehicle_location=[fix(at, 1, at * HOUR) for at in hours])
+    location_archive_retention(spark, settings)
+    add_file(tmp_path, "vehicle_location", [fix(999, 1, (10 * 24 + 12) * HOUR)])
+    result = tuples(location_archive_retention(spark, settings))
+    assert [row[1:3] for row in result] == [(0, 1), (1, 1), (1, 0), (1, 0)]
+
+    (second,) = tmp_path.glob("out/*/archive/version=1")
+    assert sorted(folder.name[-2:] for folder in second.glob("arrival_date=*")) == ["04", "11"]
+    retired = json.loads((second / "_manifest.json").read_text())["retired"]
+    assert retired == [f"version=0/arrival_date=1970-01-{day}" for day in ("01", "04")]
+
+
 def test_what_the_watermark_drops_is_reported(spark, tmp_path, settings):
     reading = (0, 1, 100, 2000, 5, instant(72 * HOUR))
     write_tables(tmp_path, vehicle_location=[fix(0, 1, 72 * HOUR)], vehicle_info=[reading])
