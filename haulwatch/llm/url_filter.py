@@ -60,7 +60,9 @@ def count_unigrams(
     with temporary_scratch():
         counts = stage(words.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word").count())
         total = (counts.agg(F.sum("count")).first()[0] or 0) + 1
-        known = dict(counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).collect())
+        # Collected directly, the best words of every single task would come along.
+        commonest = stage(counts.orderBy(F.desc("count"), "word").limit(vocabulary_size))
+        known = dict(commonest.collect())
     shares = {word: count / total for word, count in known.items()}
     shares |= {word: max(SEED_SHARE, shares.get(word, 0)) for word in seed_words}
     rarest = min(shares.values(), default=SEED_SHARE)
