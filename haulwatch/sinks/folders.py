@@ -103,8 +103,3 @@ class Draft(Folder):
         """Rename the draft in one step."""
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
-
-    def discard(self, unwanted: Callable[[str], bool]) -> None:
-        """Remove the entries of this draft whose names are ``unwanted``."""
-        for name in filter(unwanted, self.names()):
-            self._files.delete((self / name)._hadoop_path, True)
