@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions import holds
 from haulwatch.kernels.components import label_components
+from haulwatch.kernels.reach import GroupSearch
 from haulwatch.operators.lookup import lookup
 from haulwatch.sinks.scratch import scratch_folder, stage
-from haulwatch.tuning import SMALL_GRAPH_EDGES
+from haulwatch.tuning import SHARED_GRAPH_ROWS, SHUFFLE_PARTITIONS, SMALL_GRAPH_EDGES
 
 HOPS_PER_PASS = 4
 
@@ -82,6 +83,32 @@ def shortest_distances(links: DataFrame, sources: DataFrame, limit: int | Column
             known = known.join(searching, "source", "semi")
 
 
+def distances_to_groups(
+    links: DataFrame, sources: DataFrame, members: DataFrame, limit: int
+) -> DataFrame:
+    """The ``distance`` from every ``source`` to the nearest node of each ``group`` within ``limit``.
+
+    Near a hub, sources reach far more nodes than groups. So a graph that passes a size check is
+    sent to all tasks, which share out the sources and shuffle no pair of a source and a node. A
+    larger graph is searched by joins, with the same result.
+
+    Args:
+        links: Undirected links (``a``, ``b``) with a whole, non-negative ``length``.
+        sources: The nodes to set out from, as ``source``. Repeats are searched once.
+        members: The nodes of each group (``node``, ``group``). All ids are ``bigint``.
+    """
+    spark = links.sparkSession
+    links, members = stage(links), stage(members.select("node", "group").distinct())
+    if 2 * links.count() + members.count() > SHARED_GRAPH_ROWS.get(spark):
+        reached = shortest_distances(links, sources, limit)
+        in_groups = lookup(reached, members, "node", ["source"], "inner")
+        return in_groups.groupBy("source", "group").agg(F.min("distance").alias("distance"))
+    steps = both_ways(links).groupBy("node", "neighbour").agg(F.min("length").alias("length"))
+    search = GroupSearch(steps.toArrow(), members.toArrow(), limit)
+    shares = sources.select("source").repartition(SHUFFLE_PARTITIONS.get(spark), "source")
+    return shares.distinct().mapInArrow(search, "source bigint, group bigint, distance bigint")
+
+
 def chain_members(links: DataFrame, most_links: int) -> list[int]:
     """The nodes on the chains that begin where ``on_chain`` is true; there must be few of them.
 

@@ -1,5 +1,7 @@
 """Decoding captured messages and encoding alerts as messages."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +48,18 @@ def sensor_feed_ingest(spark: SparkSession, settings: Settings | str) -> DataFra
 def wire_dead_letters(spark: SparkSession, settings: Settings | str) -> DataFrame:
     """List the messages that cannot be decoded, and why, so that their producers can be repaired.
 
-    The stored table also keeps each message's original bytes.
+    It covers the captured messages, and the feeds and the alert log where they are read from
+    topics. The stored table also keeps each message's original bytes.
 
     Returns:
         One row per faulty message. Its ``reason`` is the first that applies of ``null_payload``,
-        ``bad_frame``, ``unknown_schema``, ``wrong_topic`` and ``bad_record``.
+        ``bad_frame``, ``unknown_schema``, ``wrong_topic`` and ``bad_record``. On the alert topic a
+        null payload is a deletion and no fault, and a key that names no vehicle is a ``bad_key``.
     """
     run = Run(spark, settings, "wire_dead_letters")
     decoded = wire.decode(run.inputs.table("wire_messages"), run.inputs.writer_schemas(), fields={})
-    stored = run.snapshot("dead_letters").replace(wire.dead_letters(decoded).distinct())
+    faulty = reduce(DataFrame.unionByName, run.inputs.dead_letters(), wire.dead_letters(decoded))
+    stored = run.snapshot("dead_letters").replace(faulty.distinct())
     return stored.select(
         "log_seq", "topic", "reason", "schema_id", F.length("payload").alias("payload_bytes")
     )

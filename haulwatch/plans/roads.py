@@ -7,7 +7,7 @@ from haulwatch.catalog import job
 from haulwatch.functions import clamp
 from haulwatch.operators import map_matching, road_files, roads
 from haulwatch.operators.alerts import is_speeding
-from haulwatch.operators.graph import connected_components, shortest_distances
+from haulwatch.operators.graph import connected_components, distances_to_groups
 from haulwatch.operators.keyed import first_rows, latest
 from haulwatch.operators.series import Series
 from haulwatch.operators.speed import FAST_KMH, SLOW_KMH, USUAL_KMH, measured_speeds, moves
@@ -179,16 +179,14 @@ def road_shortest_distances(spark: SparkSession, settings: Settings | str) -> Da
     junctions = _junctions(Inputs(spark, settings))
     starts = _road_starts(junctions)
     links = roads.junction_links(junctions, HOUR_OF_DRIVING_M)
-    reach = (
-        shortest_distances(links, starts, HOUR_OF_DRIVING_M)
-        .join(stage(junctions.select("node", "road").distinct()), "node")
-        .groupBy("source", F.col("road").alias("to_road"))
-        .agg(F.min("distance").alias("distance_m"))
-    )
+    number = F.monotonically_increasing_id().alias("group")
+    names = stage(starts.select("road").distinct().select("road", number))
     return (
-        starts.join(reach, "source")
-        .where(F.col("road") != F.col("to_road"))
-        .select(F.col("road").alias("from_road"), "to_road", "distance_m")
+        distances_to_groups(links, starts, junctions.join(names, "road"), HOUR_OF_DRIVING_M)
+        .join(names.withColumnRenamed("road", "to_road"), "group")
+        .join(starts.withColumnRenamed("road", "from_road"), "source")
+        .where(F.col("from_road") != F.col("to_road"))
+        .select("from_road", "to_road", F.col("distance").alias("distance_m"))
     )
 
 

@@ -72,6 +72,16 @@ class Inputs:
         """The registry of the schemas that producers write messages with."""
         return load_writer_schemas(self.table("wire_schemas"))
 
+    def dead_letters(self) -> list[DataFrame]:
+        """For each table that is decoded from a topic, the records that could not be used."""
+        return [
+            topics.dead_letters(
+                name, self._open(name, self.spark.read, source.path), self.writer_schemas()
+            )
+            for name, source in self.settings.sources.items()
+            if name in topics.DECODED_TABLES and source.holds_records
+        ]
+
     def check_schema(self, name: str) -> None:
         """Fail if stored files lack a declared column, which would otherwise be read as nulls."""
         source = self.settings.source(name)
@@ -84,14 +94,20 @@ class Inputs:
         if missing:
             raise ValueError(f"{name} lacks the declared columns {', '.join(missing)}")
 
-    def _load(
+    def _open(
         self, name: str, reader: DataFrameReader | DataStreamReader, path: str | None
     ) -> DataFrame:
         source, schema = self.settings.source(name), schemas.INPUTS[name]
         reader = reader.format(source.format).options(**source.spark_options())
         if source.format in FILE_FORMATS:
             reader = reader.schema(topics.RECORD if source.holds_records else schema)
-        rows = reader.load(path)
+        return reader.load(path)
+
+    def _load(
+        self, name: str, reader: DataFrameReader | DataStreamReader, path: str | None
+    ) -> DataFrame:
+        source, schema = self.settings.source(name), schemas.INPUTS[name]
+        rows = self._open(name, reader, path)
         if source.holds_records:
             return topics.table_from_records(name, rows, self.writer_schemas)
         return rows if source.format in FILE_FORMATS else rows.to(StructType.fromDDL(schema))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.operators import feeds, wire
@@ -11,6 +11,8 @@ RECORD = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 )
 MAX_PARTITIONS = 2**16
+# The input tables whose records are decoded as they are read.
+DECODED_TABLES = ("vehicle_location", "vehicle_info", "alert_log")
 
 
 def log_messages(records: DataFrame) -> DataFrame:
@@ -34,6 +36,7 @@ def table_from_records(
 
     A feed message that does not decode becomes a row of nulls, which jobs then set aside as
     invalid. In the alert log it is skipped, because a null alert there means a deletion.
+    :func:`dead_letters` lists both kinds.
     """
     messages = log_messages(records)
     match table:
@@ -54,11 +57,28 @@ def table_from_records(
     raise ValueError(f"{table} cannot be read from a topic")
 
 
+def dead_letters(table: str, records: DataFrame, registry: list[wire.WriterSchema]) -> DataFrame:
+    """The records that give an input table no values, with their reasons and original bytes.
+
+    On the alert topic, an otherwise sound message whose key names no vehicle is a ``bad_key``.
+    """
+    decoded = wire.decode(log_messages(records), registry, fields={})
+    if table == "alert_log":
+        decoded = decoded.withColumn("reason", _alert_fault())
+    return wire.dead_letters(decoded)
+
+
+def _keyed_vehicle() -> Column:
+    return F.from_json("msg_key", "vehicle_id bigint").vehicle_id
+
+
+def _alert_fault() -> Column:
+    undecodable = F.when(F.isnotnull("payload"), F.col("reason"))
+    return F.coalesce(undecodable, F.when(_keyed_vehicle().isNull(), "bad_key"))
+
+
 def _alert_log(decoded: DataFrame) -> DataFrame:
-    key = F.from_json("msg_key", "vehicle_id bigint")
     alert = F.when(F.isnull("reason"), F.struct("alert_type", "alert_value", "ts"))
-    return (
-        decoded.where(F.isnull("reason") | F.isnull("payload"))
-        .select("log_seq", key.vehicle_id.alias("vehicle_id"), alert.alias("alert"), "arrived_at")
-        .where(F.isnotnull("vehicle_id"))
+    return decoded.where(_alert_fault().isNull()).select(
+        "log_seq", _keyed_vehicle().alias("vehicle_id"), alert.alias("alert"), "arrived_at"
     )

@@ -8,15 +8,14 @@ from haulwatch.functions import holds
 from haulwatch.functions.clock import MINUTE_MS, SECOND_MS
 from haulwatch.operators import feeds
 from haulwatch.operators.alerts import is_over_revving, is_overheating
-from haulwatch.operators.keyed import of_vehicles
 from haulwatch.operators.sessions import sessions
 from haulwatch.operators.speed import TRIP_GAP_MS, by_vehicle_time
-from haulwatch.operators.time_joins import closest, touched_blocks, trailing_totals
+from haulwatch.operators.time_joins import closest, trailing_totals
 from haulwatch.run import Run
 from haulwatch.schemas import FIX
 from haulwatch.settings import AlertLimits, Settings
 from haulwatch.sinks.tables import AppendTable, KeyedTable
-from haulwatch.streaming.history import BLOCK_MS, FeedHistory, periods_of, stored_near
+from haulwatch.streaming.history import BLOCK_MS, FeedHistory, spans_near, stored_near
 from haulwatch.streaming.runner import run_stream
 
 CAUSE_WINDOW_MS = 5 * MINUTE_MS
@@ -73,13 +72,7 @@ def engine_sessions_stream(spark: SparkSession, settings: Settings | str) -> Dat
     }
 
     def handle(readings: DataFrame, batch: int) -> None:
-        held = table.read(batch)
-        if table.parts(batch):
-            near = touched_blocks(readings, [], (-TRIP_GAP_MS, TRIP_GAP_MS), BLOCK_MS)
-            # Both ends are in the key, so Spark tests this in the scan, before changes are merged.
-            periods = periods_of(near, BLOCK_MS)
-            overlaps = (f"end_ts >= {start}L AND start_ts < {end}L" for start, end in periods)
-            held = of_vehicles(held.where(" OR ".join(overlaps) or "false"), readings)
+        held = spans_near(table, readings, TRIP_GAP_MS, BLOCK_MS, batch)
         table.replace(held, sessions(readings, ["vehicle_id"], TRIP_GAP_MS, totals, held), batch)
 
     run_stream(run, _readings(run), handle, replayable=False)

@@ -11,8 +11,9 @@ from haulwatch.operators.keyed import of_vehicles
 from haulwatch.operators.sessions import sessions
 from haulwatch.run import Run
 from haulwatch.settings import Settings
+from haulwatch.sinks.scratch import stage
 from haulwatch.sinks.tables import KeyedTable
-from haulwatch.streaming.history import StreamClock
+from haulwatch.streaming.history import StreamClock, spans_near
 from haulwatch.streaming.runner import run_aggregate, run_stream
 
 SILENCE_MICROS = 30 * MINUTE_MS * MICROS_PER_MS
@@ -21,7 +22,7 @@ STATUS = (
     "vehicle_id bigint, position_ts bigint, lat double, lon double, engine_ts bigint, "
     "engine_temperature int, average_rpm int, driver_name string, license_plate string"
 )
-CONTACT = "vehicle_id bigint, start_ts bigint, end_ts bigint, next_ts bigint"
+SPAN = "vehicle_id bigint, start_ts bigint, end_ts bigint"
 SILENCE = "vehicle_id bigint, silent_since timestamp, back_at timestamp"
 
 
@@ -63,37 +64,31 @@ def signal_loss_stream(spark: SparkSession, settings: Settings | str) -> DataFra
     """Alert when a tracker has been silent for thirty minutes, and note when it returns.
 
     Time is the newest arrival in the whole feed, so a silence is reported as soon as any other
-    message shows that it has lasted long enough.
+    message shows that it has lasted long enough. A micro-batch reads each vehicle's first and last
+    sign of life, and of the past silences only those into which its own rows may fall.
 
     Returns:
         One row per silence. ``back_at`` is null while it lasts.
     """
     run = Run(spark, settings, "signal_loss_stream")
     clock = StreamClock(run.folder)
-    contacts = KeyedTable(run.folder / "contacts", CONTACT, key=["vehicle_id", "end_ts"])
+    heard = KeyedTable(run.folder / "heard", SPAN, key=["vehicle_id"])
+    gaps = KeyedTable(run.folder / "gaps", SPAN, key=["vehicle_id", "start_ts", "end_ts"])
     silences = KeyedTable(run.folder / "silences", SILENCE, key=["vehicle_id", "silent_since"])
 
     def handle(arrivals: DataFrame, batch: int) -> None:
         before, now = clock.advance(arrivals, "ts", batch)
-        signs = arrivals.dropna(subset="vehicle_id")
-        stored = contacts.read(batch)
-        held = of_vehicles(stored, signs)
-        changed = contacts.replace(held, _contact_spans(signs, held), batch)
-
-        def overdue(at: int | None) -> Column:
-            return F.col("end_ts") < F.lit(at) - SILENCE_MICROS
-
-        timed_out = (
-            stored.where(overdue(now) & ~overdue(before))
-            .join(changed, contacts.key, "anti")
-            .withColumn("deleted", F.lit(False))
+        signs, known = arrivals.dropna(), heard.read(batch)
+        held = spans_near(gaps, signs, 0, SILENCE_MICROS, batch)
+        earlier = _around_gaps(of_vehicles(known, signs), held)
+        contacts = stage(sessions(signs, ["vehicle_id"], SILENCE_MICROS, earlier=earlier))
+        ends = F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")
+        heard.upsert(contacts.groupBy("vehicle_id").agg(*ends), batch)
+        left = _between(contacts)
+        gaps.replace(held, left, batch)
+        silences.replace(
+            _silences(held, known, before), _silences(left, heard.read(batch + 1), now), batch
         )
-        news = changed.where(overdue(now)).unionByName(timed_out)
-        times = {
-            "silent_since": F.timestamp_micros("end_ts"),
-            "back_at": F.timestamp_micros("next_ts"),
-        }
-        silences.upsert(news.withColumns(times), batch)
 
     arrival = F.unix_micros("arrived_at").alias("ts")
     stream = run.inputs.stream("vehicle_location").select("vehicle_id", arrival)
@@ -101,8 +96,26 @@ def signal_loss_stream(spark: SparkSession, settings: Settings | str) -> DataFra
     return silences.read()
 
 
-def _contact_spans(signs: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each vehicle's stretches without a silence, with the start of the next one."""
-    spans = sessions(signs, ["vehicle_id"], SILENCE_MICROS, earlier=earlier)
-    in_order = Window.partitionBy("vehicle_id").orderBy("session_no")
-    return spans.withColumn("next_ts", F.lead("start_ts").over(in_order))
+def _between(spans: DataFrame) -> DataFrame:
+    """The stretches from the end of each of a vehicle's spans to the start of its next one."""
+    next_start = F.lead("start_ts").over(Window.partitionBy("vehicle_id").orderBy("start_ts"))
+    stretches = spans.select("vehicle_id", "end_ts", next_start)
+    return stretches.toDF("vehicle_id", "start_ts", "end_ts").dropna()
+
+
+def _around_gaps(heard: DataFrame, gaps: DataFrame) -> DataFrame:
+    """What some gaps leave of the time from each vehicle's first sign of life to its last."""
+    never = F.lit(None).cast("bigint")
+    outside = F.stack(F.lit(2), never, "start_ts", "end_ts", never)
+    return _between(gaps.union(heard.select("vehicle_id", outside)))
+
+
+def _silences(gaps: DataFrame, heard: DataFrame, now: int | None) -> DataFrame:
+    """The silences that have ended, and those that have lasted long enough by ``now``."""
+    overdue = heard.where(F.col("end_ts") < F.lit(now) - SILENCE_MICROS)
+    lasting = overdue.select("vehicle_id", F.col("end_ts").alias("start_ts"))
+    return gaps.unionByName(lasting, allowMissingColumns=True).select(
+        "vehicle_id",
+        F.timestamp_micros("start_ts").alias("silent_since"),
+        F.timestamp_micros("end_ts").alias("back_at"),
+    )

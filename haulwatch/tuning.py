@@ -27,5 +27,7 @@ BUSY_CELL_ROWS = Option("spark.haulwatch.busyCellRows", 2_000)
 CROWDED_CELL_ROWS = Option("spark.haulwatch.crowdedCellRows", 200)
 # A graph that has shrunk to this many edges is finished in one task.
 SMALL_GRAPH_EDGES = Option("spark.haulwatch.smallGraphEdges", 100_000)
+# A graph of at most this many directed links and group members is sent to every searching task.
+SHARED_GRAPH_ROWS = Option("spark.haulwatch.sharedGraphRows", 3_000_000)
 # Spark's own setting for the number of tasks after a shuffle.
 SHUFFLE_PARTITIONS = Option("spark.sql.shuffle.partitions", 200)

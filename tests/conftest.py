@@ -20,6 +20,7 @@ AS_IF_LARGE = {
     tuning.BUSY_CELL_ROWS.name: "3",
     tuning.CROWDED_CELL_ROWS.name: "4",
     tuning.SMALL_GRAPH_EDGES.name: "5",
+    tuning.SHARED_GRAPH_ROWS.name: "5",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
 }
 CASES_AT_ONCE = 5

@@ -7,6 +7,7 @@ import pytest
 
 from haulwatch import Endpoint, Settings, schemas
 from haulwatch.plans.alert_log import alert_changelog
+from haulwatch.plans.messages import wire_dead_letters
 from haulwatch.sources import topics
 from haulwatch.sources.inputs import Inputs
 from haulwatch.sources.ranges import id_ranges
@@ -117,3 +118,28 @@ def test_on_the_alert_topic_a_null_value_deletes_but_a_damaged_one_does_not(spar
     source = dump("vehicle-alerts", [alert, alert[:-1], alert, None], key=b'{"vehicle_id":1}')
     changes = alert_changelog(spark, Settings(data_dir, {"alert_log": source}))
     assert tuples(changes, "change_type", "new_value") == [("delete", None), ("insert", 8000)]
+
+
+def test_records_that_give_a_table_no_values_become_dead_letters(spark, data_dir, dump):
+    # The damaged messages are made up for the test.
+    alert = framed(27, alert_type="EXCESSIVE_RPM", alert_value=8000, ts=5)
+    reading = framed(12, ts=5, engine_temperature=230, average_rpm=2000)
+    sources = {
+        "alert_log": dump("vehicle-alerts", [alert, alert[:-1], None], key=b'{"vehicle_id":1}'),
+        "vehicle_info": dump("vehicle-info", [reading, b"noise", None]),
+    }
+    settings = Settings(data_dir, sources)
+    assert tuples(wire_dead_letters(spark, settings), "topic", "reason") == [
+        ("vehicle-alerts", "bad_record"),
+        ("vehicle-info", "bad_frame"),
+        ("vehicle-info", "null_payload"),
+    ]
+    assert tuples(Inputs(spark, settings).dead_letters()[0], "payload") == [(alert[:-1],)]
+
+
+def test_alerts_and_deletions_without_a_vehicle_become_dead_letters(spark, data_dir, dump):
+    # The damaged key is made up for the test.
+    alert = framed(27, alert_type="EXCESSIVE_RPM", alert_value=8000, ts=5)
+    settings = Settings(data_dir, {"alert_log": dump("vehicle-alerts", [alert, None], key=b"{")})
+    assert Inputs(spark, settings).table("alert_log").isEmpty()
+    assert tuples(wire_dead_letters(spark, settings), "reason") == [("bad_key",)] * 2

@@ -59,6 +59,20 @@ def test_a_silence_is_reported_before_the_vehicle_returns(spark, tmp_path, setti
     assert silences() == [(1, 40 * MINUTE)]
 
 
+def test_late_signs_split_shorten_and_end_only_the_silences_they_fall_in(spark, tmp_path, settings):
+    def silences_after(*minutes: int) -> list[tuple]:
+        add_file(tmp_path, "vehicle_location", [fix(at, 1, at * MINUTE) for at in minutes])
+        ends = (f"unix_millis({end}) DIV {MINUTE} AS {end}" for end in ("silent_since", "back_at"))
+        return tuples(signal_loss_stream(spark, settings).selectExpr(*ends))
+
+    write_tables(tmp_path)
+    first = [(100, 200), (200, 400), (400, 600), (600, 650)]
+    assert silences_after(100, 200, 400, 600, 650) == first
+    revised = [(0, 100), (100, 140), (140, 200), (200, 400), (400, 590), (650, 900)]
+    assert silences_after(0, 140, 590, 625, 900) == revised
+    assert silences_after(140, 910) == revised
+
+
 def test_cached_rows_expire_on_their_own_and_hits_read_no_dimension(spark, tmp_path, settings):
     def hits(*asks: tuple[int, int], **sources: Endpoint) -> list[bool]:
         alerts = [(at, of, ("EXCESSIVE_RPM", 8000, 0), instant(at * 1000)) for of, at in asks]
