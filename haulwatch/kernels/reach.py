@@ -66,7 +66,7 @@ class GroupSearch:
                 to_node[reached] = to_group[found] = UNREACHED
 
     def _search(self, starts: np.ndarray, distance: np.ndarray) -> np.ndarray:
-        """Fill in ``distance``, a row of nodes per start, and return the cells that were reached."""
+        """Fill in ``distance``, a row of nodes per start, and return the cells reached."""
         frontier = np.arange(len(starts)) * len(self._nodes) + starts
         distance[frontier] = 0
         reached = [frontier]

@@ -86,7 +86,7 @@ def shortest_distances(links: DataFrame, sources: DataFrame, limit: int | Column
 def distances_to_groups(
     links: DataFrame, sources: DataFrame, members: DataFrame, limit: int
 ) -> DataFrame:
-    """The ``distance`` from every ``source`` to the nearest node of each ``group`` within ``limit``.
+    """The ``distance`` from every ``source`` to the nearest node of each ``group`` in reach.
 
     Near a hub, sources reach far more nodes than groups. So a graph that passes a size check is
     sent to all tasks, which share out the sources and shuffle no pair of a source and a node. A
@@ -96,6 +96,7 @@ def distances_to_groups(
         links: Undirected links (``a``, ``b``) with a whole, non-negative ``length``.
         sources: The nodes to set out from, as ``source``. Repeats are searched once.
         members: The nodes of each group (``node``, ``group``). All ids are ``bigint``.
+        limit: The greatest distance that is in reach.
     """
     spark = links.sparkSession
     links, members = stage(links), stage(members.select("node", "group").distinct())
