@@ -13,9 +13,9 @@ class Memo(dict):
         self._function = function
         self._capacity = capacity
 
-    def __missing__(self, key: str | tuple) -> object:
+    def __missing__(self, key: str | int) -> object:
         value = self._function(key)
-        if len(key) <= MAX_KEY_LENGTH:
+        if isinstance(key, int) or len(key) <= MAX_KEY_LENGTH:
             if len(self) >= self._capacity:
                 self.clear()
             self[key] = value

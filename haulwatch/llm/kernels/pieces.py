@@ -7,11 +7,10 @@ with the one before, and step back where none is. A position from which the sear
 is never entered again, so the work is linear in the length of the text.
 """
 
-import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import lru_cache
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -20,91 +19,113 @@ import pyarrow as pa
 from haulwatch.llm.kernels.memo import Memo
 
 SPACE = "▁"
-WORD = re.compile(" *[^ ]+| +")
+# UTF-8 has no such byte, so no piece reaches across it.
+WORD_END = b"\xff"
 # Each byte that is no part of a character decodes to a replacement character of its own.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 NO_MERGE = float("-inf")
+# An encoder remembers words and their ids up to this size, and then starts afresh.
+MAX_KNOWN_BYTES = 16 * 2**20
+NOTHING_KNOWN = (pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32())))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A merge-type model with byte fallback. Its pieces are written with plain spaces.
+    """A merge-type model with byte fallback.
 
     Attributes:
-        ids: The id of each piece of text.
-        scores: The score of each piece of text; higher ones are merged first.
+        pieces: The text of each id, with plain spaces; empty for bytes and special ids.
+        scores: The score of each id; higher ones are merged first.
         byte_ids: The id of each byte, for characters that are no piece.
         surfaces: What each id decodes to; nothing for the ids that mark a begin or an end.
     """
 
-    ids: dict[str, int]
-    scores: dict[str, float]
-    byte_ids: list[int]
-    surfaces: list[bytes]
+    pieces: tuple[str, ...]
+    scores: tuple[float, ...]
+    byte_ids: tuple[int, ...]
+    surfaces: tuple[bytes, ...]
 
 
 class Encoder:
-    """Turns texts into ids."""
+    """Turns texts into ids. It works on UTF-8, where a byte that starts no piece is its own."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        ids = {piece.encode(): number for number, piece in enumerate(vocabulary.pieces) if piece}
+        self._pieces = vocabulary.pieces
+        self._scores = dict(zip(vocabulary.pieces, vocabulary.scores))
+        self._lengths = np.array([len(surface) for surface in vocabulary.surfaces], np.int32)
+        self._word_end = vocabulary.byte_ids[ord(WORD_END)]
+        self._of_byte = np.array(
+            [ids.get(bytes([byte]), own) for byte, own in enumerate(vocabulary.byte_ids)], np.int32
+        )
         self._automaton = ahocorasick.Automaton()
-        self._shorter: dict[str, str] = {}
-        for piece in vocabulary.ids:
+        self._shorter: list[int | None] = [None] * len(vocabulary.pieces)
+        for piece, number in ids.items():
             if len(piece) > 1:
-                self._automaton.add_word(piece, piece)
-                prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
-                self._shorter[piece] = next(filter(vocabulary.ids.__contains__, prefixes), piece[0])
+                self._automaton.add_word(piece.decode("latin-1"), number)
+                prefixes = (piece[:length] for length in range(len(piece) - 1, 0, -1))
+                self._shorter[number] = next((ids[it] for it in prefixes if it in ids), None)
         self._automaton.make_automaton()
         self._compatible = Memo(self._merges_back)
-        self._words = Memo(self._encode_word)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a text. No piece reaches across the start of a word, so words are cached."""
-        words = WORD.findall(" " + text.replace(SPACE, " ")) if text else ()
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
-
-    def _encode_word(self, word: str) -> bytes:
-        ids, known = array("i"), self._vocabulary.ids
-        for piece in self._search(word):
-            if piece in known:
-                ids.append(known[piece])
-            else:
-                ids.extend(self._vocabulary.byte_ids[byte] for byte in piece.encode())
-        return ids.tobytes()
-
-    def _search(self, word: str) -> list[str]:
-        # Matches come in the order of their ends, so the longest one from each start comes last.
-        longest = list(word)
-        for last, piece in self._automaton.iter(word):
-            longest[last - len(piece) + 1] = piece
-
-        failed = bytearray(len(word) // 8 + 1)
-        chosen, position, piece = [""], 0, longest[0]
+        self._known = NOTHING_KNOWN
+
+    def encode(self, texts: Sequence[str | None]) -> pa.ListArray:
+        """The ids of each text. No piece spans two words, so only new words are searched."""
+        words, first_words = _split_words(texts)
+        known, ids = self._known
+        numbered = pa.concat_arrays([known, words]).dictionary_encode()
+        ids = pa.concat_arrays([ids, self._encode_words(numbered.dictionary[len(known) :])])
+        is_full = numbered.dictionary.nbytes + ids.nbytes > MAX_KNOWN_BYTES
+        self._known = NOTHING_KNOWN if is_full else (numbered.dictionary, ids)
+        by_word = ids.take(numbered.indices[len(known) :])
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, by one search through all of them."""
+        data = WORD_END.join([b"", *words.to_numpy(zero_copy_only=False), b""])
+        found = np.array(self._search(memoryview(self._longest_pieces(data))), np.int32)
+        ends = np.flatnonzero(found == self._word_end)
+        return pa.ListArray.from_arrays(ends - np.arange(len(ends)), np.delete(found, ends))
+
+    def _longest_pieces(self, data: bytes) -> np.ndarray:
+        """The longest piece that starts at each position."""
+        matches = chain.from_iterable(self._automaton.iter(data.decode("latin-1")))
+        last, piece = np.fromiter(matches, np.int32).reshape(-1, 2).T
+        start, furthest = last - self._lengths[piece] + 1, np.zeros(len(data), np.int32)
+        np.maximum.at(furthest, start, last)
+        is_longest = furthest[start] == last
+        longest = self._of_byte[np.frombuffer(data, np.uint8)]
+        longest[start[is_longest]] = piece[is_longest]
+        return longest
+
+    def _search(self, longest: Sequence[int]) -> list[int]:
+        lengths, shorter, compatible = self._lengths.tolist(), self._shorter, self._compatible
+        size, ids = len(longest), len(lengths)
+        failed = bytearray(size // 8 + 1)
+        chosen, position, piece = [self._word_end], 0, longest[0]
         while True:
-            end = position + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and self._compatible[chosen[-1], piece]:
+            end = position + lengths[piece]
+            if compatible[chosen[-1] * ids + piece] and not failed[end >> 3] >> (end & 7) & 1:
                 chosen.append(piece)
-                if end == len(word):
+                if end == size:
                     return chosen[1:]
                 position, piece = end, longest[end]
-            elif len(piece) > 1:
-                piece = self._shorter[piece]
-            else:
+            elif (piece := shorter[piece]) is None:
                 failed[position >> 3] |= 1 << (position & 7)
                 piece = chosen.pop()
-                position -= len(piece)
+                position -= lengths[piece]
 
-    def _merges_back(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the characters of two pieces gives those. The first may be empty."""
-        score, parts = self._vocabulary.scores.get, list("".join(pair))
+    def _merges_back(self, pair: int) -> bool:
+        """Whether merging the characters of two pieces gives those. Bytes take no part."""
+        pieces = [self._pieces[number] for number in divmod(pair, len(self._pieces))]
+        score, parts = self._scores.get, list("".join(pieces))
         while len(parts) > 1:
             scores = [score(left + right, NO_MERGE) for left, right in pairwise(parts)]
             if (best := max(scores)) == NO_MERGE:
                 break
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [piece for piece in pair if piece]
+        return parts == [piece for piece in pieces if piece]
 
 
 class Decoder:
@@ -113,7 +134,7 @@ class Decoder:
     def __init__(self, vocabulary: Vocabulary):
         self._surfaces = np.array(vocabulary.surfaces, dtype=object)
         self._is_mark = np.array([not surface for surface in vocabulary.surfaces])
-        self._opens_word = {number for piece, number in vocabulary.ids.items() if piece[0] == " "}
+        self._opens_word = [piece.startswith(" ") for piece in vocabulary.pieces]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding put first. Skips unknown ids."""
@@ -122,14 +143,14 @@ class Decoder:
         # The bytes on the two sides of a mark do not make a character together.
         stretches = np.split(ids, np.flatnonzero(marks)) if marks.any() else [ids]
         text = "".join(_to_text(b"".join(self._surfaces[part].tolist())) for part in stretches)
-        return text[1:] if text and ids[marks.argmin()] in self._opens_word else text
+        return text[1:] if text and self._opens_word[ids[marks.argmin()]] else text
 
 
 def encode_texts(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Encode batches of texts."""
-    encoder = Encoder(vocabulary)
+    encoder = _encoder_of(vocabulary)
     for texts in batches:
-        yield pa.array([encoder.encode(text.as_py()) for text in texts], pa.list_(pa.int32()))
+        yield encoder.encode(texts.to_pylist())
 
 
 def decode_ids(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -140,6 +161,26 @@ def decode_ids(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[
         yield pa.array(list(map(decoder.decode, each)), pa.string())
 
 
+@lru_cache(maxsize=1)
+def _encoder_of(vocabulary: Vocabulary) -> Encoder:
+    """A worker's tasks share one encoder, and so the pairs that it has checked."""
+    return Encoder(vocabulary)
+
+
+def _split_words(texts: Sequence[str | None]) -> tuple[pa.Array, np.ndarray]:
+    """All words, each with the spaces before it, and the offsets of the texts among them."""
+    spaced = [f" {text}".replace(SPACE, " ").encode() if text else b"" for text in texts]
+    data, bounds = b"".join(spaced), np.cumsum([0, *map(len, spaced)])
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words, cuts.searchsorted(bounds)
+
+
 def _to_text(data: bytes) -> str:
     try:
         return data.decode()

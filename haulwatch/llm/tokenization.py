@@ -5,7 +5,6 @@ That library only reads the model file. Both directions work row by row, and shu
 
 import re
 
-import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +25,24 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             has no piece that spans two words.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    vocabulary = Vocabulary(ids={}, scores={}, byte_ids=[], surfaces=[])
-    for number in range(model.get_piece_size()):
+    numbers = range(model.get_piece_size())
+    byte_ids = tuple(filter(model.is_byte, numbers))
+
+    def piece_and_surface(number: int) -> tuple[str, bytes]:
         if model.is_byte(number):
-            vocabulary.surfaces.append(bytes([len(vocabulary.byte_ids)]))
-            vocabulary.byte_ids.append(number)
-        elif model.is_control(number) or model.is_unknown(number):
-            vocabulary.surfaces.append(model.decode([number]).encode())
-        else:
-            piece = model.id_to_piece(number).replace(SPACE, " ")
-            vocabulary.surfaces.append(piece.encode())
-            vocabulary.ids[piece], vocabulary.scores[piece] = number, model.get_score(number)
+            return "", bytes([byte_ids.index(number)])
+        if model.is_control(number) or model.is_unknown(number):
+            return "", model.decode([number]).encode()
+        piece = model.id_to_piece(number).replace(SPACE, " ")
+        return piece, piece.encode()
+
+    texts, surfaces = zip(*map(piece_and_surface, numbers))
+    vocabulary = Vocabulary(texts, tuple(map(model.get_score, numbers)), byte_ids, surfaces)
     if (
-        len(vocabulary.byte_ids) != 256
-        or any(re.search("[^ ] ", piece) for piece in vocabulary.ids)
-        or not np.array_equal(pieces.Encoder(vocabulary).encode(PROBE), model.encode(PROBE))
+        len(byte_ids) != 256
+        or not set("".join(texts)) <= set(texts)
+        or any(re.search("[^ ] ", piece) for piece in texts)
+        or pieces.Encoder(vocabulary).encode([PROBE]).to_pylist() != [model.encode(PROBE)]
     ):
         raise ValueError(f"{model_file} is not a plain merge-type model with byte fallback")
     return vocabulary
@@ -49,10 +51,11 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace ``token_ids``: the ids of the whole ``text``, without begin and end marks.
 
-    Null and empty texts have no ids. All rows are kept, repeated ones too, with all their columns.
+    Null and empty texts have no ids, and bytes that are not UTF-8 count as U+FFFD. All rows are
+    kept, repeated ones too, with all their columns.
     """
-    spark = documents.sparkSession
-    ids = apply_kernel(spark, pieces.encode_texts, vocabulary, F.col("text"), "array<int>")
+    text = F.make_valid_utf8("text")
+    ids = apply_kernel(documents.sparkSession, pieces.encode_texts, vocabulary, text, "array<int>")
     return documents.withColumn("token_ids", ids)
 
 

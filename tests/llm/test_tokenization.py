@@ -42,16 +42,16 @@ def decoder(vocabulary):
 
 
 @settings(max_examples=600, deadline=None)
-@given(text=AWKWARD)
-def test_any_text_is_encoded_as_the_library_does(library, encoder, text):
-    assert encoder.encode(text).tolist() == library.encode(text)
+@given(texts=st.lists(AWKWARD, max_size=5))
+def test_any_texts_are_encoded_as_the_library_does(library, encoder, texts):
+    assert encoder.encode(texts).to_pylist() == list(map(library.encode, texts))
 
 
 def test_every_piece_and_every_run_of_one_sign_is_encoded_alike(library, vocabulary, encoder):
-    pieces = list(vocabulary.ids)
+    pieces = [piece for piece in vocabulary.pieces if piece]
     runs = [f"a{sign * length}b" for sign in " -=.a" for length in range(1, 70)]
     texts = [*pieces, *map(str.__add__, pieces, reversed(pieces)), *runs]
-    assert [encoder.encode(text).tolist() for text in texts] == library.encode(texts)
+    assert encoder.encode(texts).to_pylist() == library.encode(texts)
 
 
 @settings(max_examples=600, deadline=None)
@@ -60,6 +60,13 @@ def test_any_ids_are_decoded_as_the_library_does(library, decoder, ids):
     assert decoder.decode(np.array(ids, np.int32)) == library.decode(ids)
 
 
+def test_forgetting_the_known_words_changes_no_ids(library, encoder, monkeypatch):
+    monkeypatch.setattr("haulwatch.llm.kernels.pieces.MAX_KNOWN_BYTES", 300)
+    for number in range(40):
+        texts = [f"the {number}th lorry  ", "", f"overtakes lorry no{number - 1}"]
+        assert encoder.encode(texts).to_pylist() == library.encode(texts)
+
+
 def test_the_cache_stays_small():
     memo = Memo(len, capacity=3)
     assert [memo["x" * length] for length in range(50)] == list(range(50))
@@ -79,6 +86,13 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(as_if_large, library, vo
     assert tokenization.encode(frame(as_if_large, TEXTS, []), vocabulary).isEmpty()
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, library, vocabulary):
+    # A corrupted text, made up for the test.
+    documents = spark.sql("SELECT cast(X'61FF2062' AS string) AS text")
+    found = tokenization.encode(documents, vocabulary).select("token_ids").first()[0]
+    assert found == library.encode("a\N{REPLACEMENT CHARACTER} b")
+
+
 def test_null_and_unknown_ids_are_skipped(spark, library, vocabulary):
     lists = [(None,), ([],), ([None, -1, 2**40, 32_000, *library.encode("fine")],)]
     decoded = tokenization.decode(frame(spark, "token_ids array<bigint>", lists), vocabulary)
