@@ -48,8 +48,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         ``doc_id``, ``lang``, ``source``, ``token_ids``, ``n_tokens`` and ``round_trips``. A null
         text counts as empty.
     """
-    vocabulary = corpus.piece_vocabulary()
-    return tokenization.decode(tokenization.encode(docs, vocabulary), vocabulary).select(
+    return tokenization.round_trip(docs, corpus.piece_vocabulary()).select(
         "doc_id",
         "lang",
         "source",

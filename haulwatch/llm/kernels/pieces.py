@@ -145,6 +145,11 @@ class Decoder:
         text = "".join(_to_text(b"".join(self._surfaces[part].tolist())) for part in stretches)
         return text[1:] if text and self._opens_word[ids[marks.argmin()]] else text
 
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids. Null lists count as empty, and null ids are skipped."""
+        each = (ids.values.drop_null().to_numpy() for ids in lists.fill_null([]))
+        return pa.array(list(map(self.decode, each)), pa.string())
+
 
 def encode_texts(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Encode batches of texts."""
@@ -155,15 +160,19 @@ def encode_texts(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterato
 
 def decode_ids(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Decode batches of id lists."""
+    return map(Decoder(vocabulary).decode_lists, batches)
+
+
+def round_trip_texts(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Encode batches of texts as ``ids``, and decode those again as ``text``."""
     decoder = Decoder(vocabulary)
-    for lists in batches:
-        each = (ids.values.drop_null().to_numpy() for ids in lists.fill_null([]))
-        yield pa.array(list(map(decoder.decode, each)), pa.string())
+    for ids in encode_texts(vocabulary, batches):
+        yield pa.StructArray.from_arrays([ids, decoder.decode_lists(ids)], ["ids", "text"])
 
 
 @lru_cache(maxsize=1)
 def _encoder_of(vocabulary: Vocabulary) -> Encoder:
-    """A worker's tasks share one encoder, and so the pairs that it has checked."""
+    """A worker's tasks share one encoder, and so the words and pairs that it knows."""
     return Encoder(vocabulary)
 
 

@@ -104,8 +104,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         ``decoded_sha256``.
     """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    vocabulary = corpus.piece_vocabulary()
-    return tokenization.decode(tokenization.encode(documents, vocabulary), vocabulary).select(
+    return tokenization.round_trip(documents, corpus.piece_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _sha256(F.btrim(F.to_json("token_ids"), F.lit("[]"))).alias("ids_sha256"),

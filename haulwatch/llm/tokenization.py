@@ -9,6 +9,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.llm.columns import pack, unpack
 from haulwatch.llm.kernels import pieces
 from haulwatch.llm.kernels.pieces import SPACE, Vocabulary
 from haulwatch.llm.tasks import apply_kernel
@@ -69,3 +70,12 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ids = F.col("token_ids").try_cast("array<int>")
     text = apply_kernel(rows.sparkSession, pieces.decode_ids, vocabulary, ids, "string")
     return rows.withColumn("decoded_text", text)
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    spark, text = documents.sparkSession, F.make_valid_utf8("text")
+    returns = "ids array<int>, text string"
+    both = apply_kernel(spark, pieces.round_trip_texts, vocabulary, text, returns)
+    results = {"token_ids": F.col("coded.ids"), "decoded_text": F.col("coded.text")}
+    return unpack(pack(documents, coded=both).withColumns(results), *results)

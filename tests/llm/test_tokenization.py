@@ -73,17 +73,22 @@ def test_the_cache_stays_small():
     assert len(memo) <= 3 and max(memo.values()) <= MAX_KEY_LENGTH
 
 
-def test_odd_rows_make_the_round_trip_without_a_shuffle(as_if_large, library, vocabulary):
+def in_two_steps(documents, vocabulary):
+    return tokenization.decode(tokenization.encode(documents, vocabulary), vocabulary)
+
+
+@pytest.mark.parametrize("trip", [in_two_steps, tokenization.round_trip])
+def test_odd_rows_make_the_round_trip_without_a_shuffle(as_if_large, library, vocabulary, trip):
     rows = [(1, None), (2, ""), (None, " <s> 𝄞"), (3, "same"), (3, "same"), (4, "ab中" * 100_000)]
     documents = with_clashes(frame(as_if_large, TEXTS, rows), "token_ids", "decoded_text")
-    result = tokenization.decode(tokenization.encode(documents, vocabulary), vocabulary)
+    result = trip(documents, vocabulary)
     assert "Exchange" not in plan_of(result)
     found = rows_of(result)
     assert len(found) == len(rows) and keeps_clashes(found)
     for row in found:
         assert row["token_ids"] == library.encode(row["text"] or "")
         assert row["decoded_text"] == (row["text"] or "")
-    assert tokenization.encode(frame(as_if_large, TEXTS, []), vocabulary).isEmpty()
+    assert trip(frame(as_if_large, TEXTS, []), vocabulary).isEmpty()
 
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, library, vocabulary):
