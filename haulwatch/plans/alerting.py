@@ -12,6 +12,7 @@ from haulwatch.operators.speed import is_driven, measured_speeds, moves, speed_t
 from haulwatch.operators.time_joins import as_of
 from haulwatch.run import Run
 from haulwatch.schemas import ENRICHED_ALERT_TOPIC, LOCATION_TOPIC
+from haulwatch.session import concurrently
 from haulwatch.settings import Settings
 from haulwatch.sinks.folders import Folder
 from haulwatch.sinks.search_index import SearchIndex
@@ -185,21 +186,27 @@ def _write_backfill(inputs: Inputs, folder: Folder) -> None:
     def enriched(rows: DataFrame) -> DataFrame:
         return alerts.enrich(rows.withColumn("event_time", event_time("ts")), inputs.description())
 
-    (folder / "quarantine").write_rows(feeds.invalid_rows(inputs.both_feeds()))
-    speeds = (folder / "speeds").write_rows(speed_table(inputs.fixes()))
+    def index(topic: str, rows: DataFrame) -> None:
+        SearchIndex(folder / "indices", topic).append(rows, batch=0)
+
+    def write_enriched() -> None:
+        rows = (folder / "enriched_history").write_rows(enriched(history))
+        index(ENRICHED_ALERT_TOPIC, documents.alert_documents(rows, "log_seq", "alert_type"))
 
+    def write_current() -> None:
+        current = (folder / "current_alerts").write_rows(alerts.current_alerts(history))
+        (folder / "enriched_alerts").write_rows(enriched(current))
+
+    locations = inputs.table("vehicle_location")
+    speeds, *_ = concurrently(
+        folder.spark,
+        lambda: (folder / "speeds").write_rows(speed_table(inputs.fixes())),
+        lambda: (folder / "quarantine").write_rows(feeds.invalid_rows(inputs.both_feeds())),
+        lambda: index(LOCATION_TOPIC, documents.position_documents(locations)),
+    )
     raised = alerts.all_alerts(speeds, inputs.readings(), inputs.settings.limits)
     history = (folder / "alert_history").write_rows(raised)
-    enriched_history = (folder / "enriched_history").write_rows(enriched(history))
-    current = (folder / "current_alerts").write_rows(alerts.current_alerts(history))
-    (folder / "enriched_alerts").write_rows(enriched(current))
-
-    indices = {
-        ENRICHED_ALERT_TOPIC: documents.alert_documents(enriched_history, "log_seq", "alert_type"),
-        LOCATION_TOPIC: documents.position_documents(inputs.table("vehicle_location")),
-    }
-    for topic, rows in indices.items():
-        SearchIndex(folder / "indices", topic).append(rows, batch=0)
+    concurrently(folder.spark, write_enriched, write_current)
 
 
 def _sweep(rows: DataFrame, measures: dict[str, str]) -> DataFrame:

@@ -1,7 +1,10 @@
 """Spark session set-up. Every job also runs on a session that the caller built."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -36,3 +39,15 @@ def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
     for name, value in options.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at once, and return their results in order.
+
+    They share the caller's job group and scratch space. If one fails, the others come to their end
+    before its error is raised, so nothing still writes while the caller cleans up.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [step.result() for step in running]
