@@ -23,7 +23,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns:
         ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the matches of each pattern;
         ``base_sha256`` of their spans; ``spans``, all findings as ``kind:start:end`` with commas
-        between; and ``n_random``, the findings that only the randomness tests made.
+        between; and ``n_random``, the findings that only the randomness tests made. A pattern's
+        span is its whole match, so that of an assignment starts at the name.
     """
 
     def count(kind: str) -> Column:
@@ -34,7 +35,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(spans, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(count(pattern.kind) for pattern in PATTERNS),
         _sha256(listed(F.filter("secrets", lambda it: it.kind != RANDOM))).alias("base_sha256"),

@@ -61,6 +61,7 @@ def find_secrets(
     patterns: Sequence[Pattern] = PATTERNS,
     min_length: int = 16,
     false_discovery_rate: float = 0.05,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """The secrets in the ``text`` of each row. The texts are read once and never shuffled.
 
@@ -71,15 +72,17 @@ def find_secrets(
         patterns: Known shapes. Their matches are leftmost and do not overlap within one kind.
         min_length: The shortest run that is tested for randomness.
         false_discovery_rate: The share of the ``random`` findings that may be not random.
+        whole_matches: Start a pattern's span where its match starts, such as at the name in
+            ``token=...``, and not where the secret does.
 
     Returns:
         ``doc_id`` and ``secrets``, an array of (kind, start, end) by start and then in the order
         of ``patterns``. Places count code points from 0 and exclude the end. Kind ``random`` marks
-        a run that passed the tests, unless a pattern found the very same span.
+        a run that passed the tests, unless a pattern found the very same secret.
     """
     text = or_empty("text")
     known = F.concat(
-        F.array().cast("array<struct<start: int, rank: int, end: int>>"),
+        F.array().cast("array<struct<start: int, rank: int, end: int, match_start: int>>"),
         *(_known_secrets(text, pattern, rank) for rank, pattern in enumerate(patterns)),
     )
     candidates = F.transform(_matches(text, f"({KEY_CHARACTER}{{{min_length},}})"), _graded)
@@ -89,7 +92,9 @@ def find_secrets(
     pass_marks = _pass_marks(scanned.select(F.inline("runs")), false_discovery_rate)
     passed = F.filter("runs", lambda run: run.grade >= pass_marks[run.stratum])
     new = F.array_except(F.transform(passed, _place), F.transform("known", _place))
-    found = F.concat("known", F.transform(new, lambda place: _ranked(place, len(patterns))))
+    start = "match_start" if whole_matches else "start"
+    matched = F.transform("known", lambda it: record(start=it[start], rank=it.rank, end=it.end))
+    found = F.concat(matched, F.transform(new, lambda place: _ranked(place, len(patterns))))
     kinds = F.lit([*(pattern.kind for pattern in patterns), RANDOM])
 
     def named(span: Column) -> Column:
@@ -212,28 +217,33 @@ def _pass_marks(candidates: DataFrame, false_discovery_rate: float) -> Column:
 
 
 def _matches(text: Column, regex: str) -> Column:
-    """Group 1 of every match, as (start, end, value).
+    """Group 1 of every match, as (start, end, value), with the whole match's ``match_start``.
 
     Spark reports no places, so they are summed up from the lengths of matches and gaps.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        return record(start=end - F.length(value), end=end, value=value)
+    def span(match: Column, end: Column) -> Column:
+        start, match_start = end - F.length(match.value), end - F.length(match.whole)
+        return record(start=start, end=end, value=match.value, match_start=match_start)
 
-    def locate(values: Column) -> Column:
-        gaps = F.slice(F.split(text, regex), 1, F.size(values))
-        whole = F.regexp_extract_all(text, F.lit(regex), 0)
+    def locate(whole: Column) -> Column:
+        gaps = F.slice(F.split(text, regex), 1, F.size(whole))
+        values = F.regexp_extract_all(text, F.lit(regex), 1)
+        matches = F.zip_with(whole, values, lambda match, value: record(whole=match, value=value))
         steps = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(values, let(steps, running_sums), span)
-        return F.when(F.size(values) > 0, spans).otherwise(F.array())
+        spans = F.zip_with(matches, let(steps, running_sums), span)
+        return F.when(F.size(whole) > 0, spans).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(regex), 1), locate)
+    return let(F.regexp_extract_all(text, F.lit(regex), 0), locate)
 
 
 def _known_secrets(text: Column, pattern: Pattern, rank: int) -> Column:
+    def ranked(match: Column) -> Column:
+        return record(start=match.start, rank=rank, end=match.end, match_start=match.match_start)
+
     matches = _matches(text, pattern.regex)
     long_enough = F.filter(matches, lambda match: match.end - match.start >= pattern.min_length)
-    return F.transform(long_enough, lambda match: _ranked(_place(match), rank))
+    return F.transform(long_enough, ranked)
 
 
 def _place(span: Column) -> Column:
