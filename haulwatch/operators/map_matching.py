@@ -156,7 +156,9 @@ def _routes(steps: DataFrame, points: DataFrame) -> DataFrame:
     The search from an exit ends where a route would be a break, or too long to drive in the time.
     """
     junctions = stage(roads.junction_points(points))
-    exits = stage(roads.nearest_exits(points, junctions))
+    # Neighbouring segments share their exits, so millions of rows make files small enough for Spark
+    # to broadcast, and fill gigabytes in every task. A merge join shares them out and can spill.
+    exits = stage(roads.nearest_exits(points, junctions)).hint("merge")
 
     def with_exits(rows: DataFrame, side: str, end: str, node: str) -> DataFrame:
         segment = {"road": F.col(f"{side}.road"), "point_no": F.col(f"{side}.{end}_point_no")}

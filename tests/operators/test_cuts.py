@@ -2,11 +2,12 @@
 
 import math
 import random
+import re
 
 import pytest
 
 from haulwatch import schemas
-from haulwatch.operators import stays
+from haulwatch.operators import map_matching, stays
 from haulwatch.operators.map_matching import match_tracks
 from haulwatch.operators.thinning import simplify
 from tests.support.tables import frame, tuples
@@ -75,3 +76,21 @@ def test_a_matched_path_is_connected(spark, as_if_large, is_cut):
         *((2, 1, "A2", "start", 2), (2, 2, "B2", "junction", 0), (2, 3, "C2", "junction", 2)),
         *((8, 1, "A8", "start", 2), (8, 2, "B8", "junction", 0), (8, 3, "C8", "junction", 2)),
     ]
+
+
+def test_the_exits_of_all_segments_are_not_sent_to_every_task(spark, monkeypatch, capsys):
+    stage = map_matching.stage
+
+    def explained(rows):
+        if "left_km" in rows.columns:
+            rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(map_matching, "stage", explained)
+    routes = [road("A", (0, 0), (0, 3)), road("B", (0, 3), (3, 3))]
+    path = match_tracks(
+        frame(spark, schemas.FIX, track(1, [(0, 2), (1, 3)], 100_000)),
+        frame(spark, schemas.INPUTS["road_routes"], routes),
+    )
+    assert tuples(path, "road", "entered_by") == [("A", "start"), ("B", "junction")]
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"] * 2
